@@ -1,0 +1,43 @@
+"""Size checks that decide between broadcasting, shuffling and splitting."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_SPLIT_SETTING = "spark.troylake.rowsPerSplit"
+DEFAULT_ROWS_PER_SPLIT = 25_000
+
+# Nothing is split into more pieces than this, and no more keys than this count as hot. It is the
+# proven bound of every helper table that the operators broadcast or collect.
+MAX_SPLITS = 32_768
+
+_BYTES_PER_SCAN_TASK = 128 * 2**20
+
+
+def rows_per_split(spark: SparkSession) -> int:
+    """The number of rows beyond which one key is spread over several tasks."""
+    return int(spark.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, from file sizes. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def use_all_cores(rows: DataFrame, bytes_per_task: int = 2**18) -> DataFrame:
+    """Spread a small scan whose rows are costly to process; a large one has splits enough."""
+    size = estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // bytes_per_task, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else rows
+
+
+def task_count(spark: SparkSession) -> int:
+    """A partition count for steps whose cost isn't their size, which Spark would coalesce."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(shuffle_partitions, 4 * cores))

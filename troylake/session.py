@@ -1,0 +1,62 @@
+"""Building a Spark session and working within one that the caller owns."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+import troylake
+
+T = TypeVar("T")
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even when that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams accept rows of any age, so their state has to be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(app_name: str = "troylake") -> SparkSession:
+    """Return the active session, or start one with the recommended settings."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one session setting for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Submit independent steps at once, so that one's stragglers don't idle the cluster.
+
+    Every step runs to its end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's functions along with the Python tasks that call them.
+
+    Executors then need NumPy and PyArrow, but no installed copy of the package.
+    """
+    cloudpickle.register_pickle_by_value(troylake)

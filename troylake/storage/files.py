@@ -1,0 +1,98 @@
+"""Small file operations on any file system that Spark can reach."""
+
+import json
+from dataclasses import dataclass
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path or URI on local disk, HDFS or an object store."""
+
+    spark: SparkSession
+    uri: str
+
+    def __str__(self) -> str:
+        return self.uri
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def hadoop(self) -> tuple[Any, Any]:
+        """The Hadoop file system and path behind this location."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        files, path = self.hadoop()
+        return files.exists(path)
+
+    def absolute(self) -> str:
+        """The full URI, as a catalog needs it."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it doesn't exist."""
+        files, path = self.hadoop()
+        if not files.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+
+    def modified_at(self) -> float:
+        """Seconds since the epoch."""
+        files, path = self.hadoop()
+        return files.getFileStatus(path).getModificationTime() / 1000
+
+    def read_json(self) -> dict:
+        files, path = self.hadoop()
+        stream = files.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, content: dict) -> None:
+        """Write beside this file and rename, so that nobody reads half of it."""
+        files, path = self.hadoop()
+        draft = path.suffix(".draft")
+        stream = files.create(draft, True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if files.exists(path) or not files.rename(draft, path):
+            raise FileExistsError(self.uri)
+
+    def touch(self, exclusive: bool = False) -> None:
+        """Write an empty file. If ``exclusive``, raise ``FileExistsError`` when there is one."""
+        files, path = self.hadoop()
+        try:
+            files.create(path, not exclusive).close()
+        except Py4JJavaError as error:
+            if exclusive and files.exists(path):
+                raise FileExistsError(self.uri) from error
+            raise
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Numbered JSON records in a folder. They are only ever added, so a stop can't tear one."""
+
+    folder: Location
+
+    def append(self, **record: Any) -> None:
+        (self.folder / f"{len(self._names()):08d}.json").write_json(record)
+
+    def records(self) -> list[dict]:
+        return [(self.folder / name).read_json() for name in self._names()]
+
+    def latest(self) -> dict | None:
+        names = self._names()
+        return (self.folder / names[-1]).read_json() if names else None
+
+    def _names(self) -> list[str]:
+        return [name for name in self.folder.names() if name.endswith(".json")]

@@ -1,0 +1,62 @@
+"""Intermediate results, kept where the loss of an executor can't take them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from troylake.operators.sizing import fits_broadcast
+from troylake.storage.files import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="troylake-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+class Scratch:
+    """A new, uniquely named folder inside the shared one.
+
+    As a context manager it removes that folder on exit. Otherwise the folder stays, for results
+    that are still to be read.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.name = f"troylake_{uuid.uuid4().hex}"
+        self.folder = shared_folder(spark) / self.name
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return the written copy, with no lineage and a known size."""
+        path = str(self.folder / uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        files, path = self.folder.hadoop()
+        files.delete(path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch folder that outlives the call, and read them back."""
+    return Scratch(rows.sparkSession).materialize(rows)
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """``table`` with a size that a join can trust.
+
+    The estimate for an aggregate is as large as its input. Writing it out shows the real size,
+    which often spares the other side of the join its shuffle.
+    """
+    return table if fits_broadcast(table) else materialize(table)
