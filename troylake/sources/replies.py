@@ -11,7 +11,7 @@ from troylake.functions.dates import local_date
 from troylake.functions.numbers import nan_to_null
 from troylake.operators.joins import lookup
 from troylake.operators.series import newest_version
-from troylake.schemas import DOUBLE, FAILED, SUCCESS, FeedKind
+from troylake.schemas import DOUBLE, FAILED, SUCCESS, TABLES, FeedKind
 
 MAX_ATTEMPTS = 3
 
@@ -85,13 +85,9 @@ def reply_entries(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> Data
 
 def snapshot_rows(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> DataFrame:
     """The ``chosen`` replies in the shape of the landed table, with local dates and lineage."""
-    measures = [name for name in kind.entry_schema.names if name != "date_text"]
-    return reply_entries(replies, chosen, kind).select(
-        "source_id",
-        local_date(F.col("date_text")).alias(kind.date),
-        *measures,
-        F.col("fetched_at").alias("ingested_at"),
-    )
+    landed = {kind.date: local_date(F.col("date_text")), "ingested_at": F.col("fetched_at")}
+    entries = reply_entries(replies, chosen, kind)
+    return entries.withColumns(landed).select(*TABLES[kind.table].names)
 
 
 def _dates(kind: FeedKind) -> Column:
