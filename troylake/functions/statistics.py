@@ -1,20 +1,16 @@
 """Aggregates that give null, not an error, on a constant series."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pearson(x: Column | str, y: Column | str, window: WindowSpec | None = None) -> Column:
-    """Pearson's r over a group or a window in which ``x`` and ``y`` are both present.
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Pearson's r over a group in which ``x`` and ``y`` are both present.
 
     Centred moments keep their precision on nearly constant data, where raw sums cancel. The
     built-in ``corr`` is avoided because it raises on zero variance under ANSI mode.
     """
-    moments = (F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y))
-    if window is not None:
-        moments = (moment.over(window) for moment in moments)
-    covariance, spread_x, spread_y = moments
-    return F.try_divide(covariance, spread_x * spread_y)
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def value_range(value: Column | str) -> Column:

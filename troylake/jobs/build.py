@@ -1,6 +1,5 @@
 """Building and validating the fifteen models from the landed snapshots."""
 
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from troylake.jobs import mart_tables
 from troylake.jobs.ingest import snapshot_table
-from troylake.operators.checks import Check, raise_on_failure, validate
+from troylake.operators.checks import raise_on_failure, stack, validate
 from troylake.operators.joins import union_all
 from troylake.plans import marts, monthly, staging
 from troylake.plans.quality import MART_CHECKS, STAGING_CHECKS
@@ -38,9 +37,8 @@ def attach_sources(warehouse: Warehouse, feeds: Feeds) -> None:
 
 def publish_staging(warehouse: Warehouse) -> None:
     """Define the staging views over the landing namespace."""
-    for model in staging.MODELS:
-        definition = staging.view_definition(model, warehouse.landing.qualified)
-        warehouse.models.publish_view(model, definition)
+    for name, model in staging.MODELS.items():
+        warehouse.models.publish_view(name, model.view(warehouse.landing.qualified))
 
 
 def build_marts(warehouse: Warehouse) -> None:
@@ -52,12 +50,10 @@ def build_marts(warehouse: Warehouse) -> None:
 
         def valuation_chain() -> None:
             observation_totals = monthly.totals(landed(SERIES.table), SERIES)
-            panel = scratch.materialize(
-                marts.panel_of_totals(catalog, quote_totals, observation_totals)
-            )
-            mart_tables.PRICE_RATE_CORRELATION.store(models, marts.price_rate_correlation(panel))
-            mart_tables.MARKET_SUMMARY.store(models, marts.market_summary(panel))
-            mart_tables.VALUATION_INDEX.store(models, marts.valuation_index(panel))
+            panel = marts.panel_of_totals(catalog, quote_totals, observation_totals)
+            scored = scratch.materialize(marts.with_score(panel).drop(*marts.COMPONENTS))
+            for mart, read_off in mart_tables.PANEL_MARTS:
+                mart.store(models, read_off(scored))
 
         def drivers() -> None:
             mart_tables.MARKET_DRIVERS.store(models, marts.market_drivers(catalog, quote_totals))
@@ -105,16 +101,20 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def validate_models(
-    warehouse: Warehouse, checks: Mapping[str, Sequence[Check]] = ALL_CHECKS, strict: bool = False
-) -> DataFrame:
+def mart_report(warehouse: Warehouse) -> DataFrame:
+    """The outcome of each check on the stored marts."""
+    tables = {mart: warehouse.models.table(mart) for mart in MART_CHECKS}
+    return validate(stack(tables), MART_CHECKS)
+
+
+def validate_models(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Run every check on the published models and store the outcome as ``quality_report``.
 
     Failed checks remove no rows. With ``strict`` they raise ``ChecksFailed``, after the report is
     stored.
     """
-    models = {model: warehouse.models.table(model) for model in checks}
-    report = warehouse.models.store("quality_report", validate(models, checks))
+    staging_report = validate(staging.stacked(warehouse.landing.table), STAGING_CHECKS)
+    report = warehouse.models.store("quality_report", staging_report.union(mart_report(warehouse)))
     if strict:
         raise_on_failure(report)
     return report

@@ -11,28 +11,46 @@ from troylake.storage.files import Location
 from troylake.storage.scratch import Scratch, materialize
 from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
 
-_SCHEMA = struct(source_id=TEXT, quote_date=DATE, close_price=DOUBLE, ingested_at=TIME)
+_SCHEMA = struct(
+    source_id=TEXT, quote_date=DATE, close_price=DOUBLE, ingested_at=TIME, starting_close=DOUBLE
+)
 
 
 class CloseTable:
-    """One close per source and day, starting from the current closes of ``landed``.
+    """One close per source and day.
 
     It is bucketed by day, since new quotes cover many sources but few days. The newest version wins
     a merge, so merges can come in any order and any number of times, and nothing is ever deleted.
     """
 
-    def __init__(
-        self, location: Location, buckets: int = DEFAULT_BUCKETS, landed: DataFrame | None = None
-    ):
-        seed = None if landed is None else daily_closes(landed)
-        self._table = KeyedTable(location, _SCHEMA, "quote_date", buckets, seed)
+    def __init__(self, location: Location, buckets: int = DEFAULT_BUCKETS):
+        self._table = KeyedTable(location, _SCHEMA, "quote_date", buckets)
+
+    def start_from(self, quotes: DataFrame) -> None:
+        """Create the table with the current closes of ``quotes``, unless it exists."""
+        if not self._table.exists():
+            closes = daily_closes(quotes)
+            self._table.overwrite(closes.withColumn("starting_close", F.col("close_price")))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("starting_close")
+
+    def read_with_changes(self) -> DataFrame:
+        """The closes, each ``inserted``, ``updated`` or ``unchanged`` since ``start_from``.
+
+        A new load time alone is no change.
+        """
+        change = (
+            F.when(F.col("starting_close").isNull(), "inserted")
+            .when(F.col("starting_close") != F.col("close_price"), "updated")
+            .otherwise("unchanged")
+        )
+        return self._table.read().withColumn("change_kind", change).drop("starting_close")
 
     def merge(self, quotes: DataFrame) -> None:
         """Insert new days and update those with a newer version."""
-        self._table.merge(dated_closes(quotes), daily_closes)
+        updates = dated_closes(quotes).withColumn("starting_close", F.lit(None).cast("double"))
+        self._table.merge(updates, _newest_per_day)
 
     def merge_replies(self, replies: DataFrame, catalog: DataFrame) -> None:
         """Merge the bars of every successful fetch, not only of each source's latest."""
@@ -41,16 +59,14 @@ class CloseTable:
             self.merge(snapshot_rows(replies, fetched, QUOTES))
 
 
-def with_change_kind(closes: DataFrame, closes_before: DataFrame) -> DataFrame:
-    """Label each close ``inserted``, ``updated`` or ``unchanged``. A new load time is no change."""
-    before = closes_before.select("source_id", "quote_date", F.col("close_price").alias("before"))
-    change = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") != F.col("close_price"), "updated")
-        .otherwise("unchanged")
-    )
-    return closes.join(before, ["source_id", "quote_date"], "left").select(
-        *closes.columns, change.alias("change_kind")
+def _newest_per_day(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy("source_id", "quote_date")
+        .agg(
+            F.max(F.struct("ingested_at", "close_price")).alias("newest"),
+            F.max("starting_close").alias("starting_close"),
+        )
+        .select("source_id", "quote_date", "newest.*", "starting_close")
     )
 
 

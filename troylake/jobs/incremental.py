@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.dates import clock_time
-from troylake.jobs.mart_tables import MARKET_SUMMARY, PRICE_RATE_CORRELATION, VALUATION_INDEX, Mart
+from troylake.jobs.mart_tables import PANEL_MARTS, Mart
 from troylake.operators.joins import lookup, union_all
 from troylake.plans import marts
 from troylake.plans.catalog import instruments, prefilter, sources
@@ -22,12 +22,6 @@ from troylake.storage.files import Journal, Location
 from troylake.storage.scratch import Scratch
 from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
 
-_FROM_PANEL = {
-    PRICE_RATE_CORRELATION.name: marts.price_rate_correlation,
-    MARKET_SUMMARY.name: marts.market_summary,
-    VALUATION_INDEX.name: marts.valuation_index,
-}
-
 
 def affected_catalog(catalog: DataFrame, changed: DataFrame) -> DataFrame:
     """The instruments that rows of the ``changed`` sources affect, and the series they need.
@@ -43,7 +37,7 @@ def affected_catalog(catalog: DataFrame, changed: DataFrame) -> DataFrame:
         .agg(F.bool_or(is_series).alias("series_changed"))
     )
     return (
-        lookup(members, markets, ["market_id"], census=catalog.select("market_id"))
+        lookup(members, markets, ["market_id"], census=catalog)
         .where(is_series | F.col("series_changed") | F.col("changed"))
         .select("source_id", "market_id", "feed_role")
     )
@@ -53,15 +47,13 @@ class InstrumentMarts:
     """The correlation, summary and valuation marts, stored so that instruments can be replaced."""
 
     def __init__(
-        self,
-        folder: Location,
-        buckets: int = DEFAULT_BUCKETS,
-        kept: Sequence[Mart] = (PRICE_RATE_CORRELATION, MARKET_SUMMARY, VALUATION_INDEX),
+        self, folder: Location, buckets: int = DEFAULT_BUCKETS, kept: Sequence[Mart] | None = None
     ):
         self.folder = folder
+        self._read_off = {m.name: read for m, read in PANEL_MARTS if kept is None or m in kept}
         self._tables = {
             mart.name: KeyedTable(folder / mart.name, mart.schema, "source_id", buckets)
-            for mart in kept
+            for mart, _ in PANEL_MARTS
         }
         self._coverage = Journal(folder / "_coverage")
 
@@ -93,15 +85,16 @@ class InstrumentMarts:
                 )
                 catalog = scratch.materialize(affected_catalog(catalog, changed))
                 quotes, observations = prefilter(quotes, catalog), prefilter(observations, catalog)
-            self.replace(catalog, scratch.materialize(marts.panel(catalog, quotes, observations)))
+            scored = marts.with_score(marts.panel(catalog, quotes, observations))
+            self.replace(catalog, scratch.materialize(scored.drop(*marts.COMPONENTS)))
         self._coverage.append(until=until.isoformat())
 
-    def replace(self, catalog: DataFrame, panel: DataFrame) -> None:
-        """Swap the rows of the instruments in ``catalog`` for those that ``panel`` gives."""
+    def replace(self, catalog: DataFrame, scored: DataFrame) -> None:
+        """Swap the rows of the instruments in ``catalog`` for those of a ``scored`` panel."""
         affected = instruments(catalog).select("source_id")
         swaps = [
-            partial(table.replace, affected, _FROM_PANEL[name](panel))
-            for name, table in self._tables.items()
+            partial(self._tables[name].replace, affected, read_off(scored))
+            for name, read_off in self._read_off.items()
         ]
         run_together(self.folder.spark, *swaps)
 

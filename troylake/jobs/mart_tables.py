@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-from troylake.operators.sizing import task_count
+from troylake.operators.sizing import fits_broadcast, task_count
+from troylake.plans import marts
 from troylake.schemas import DATE, DOUBLE, INT, TEXT, struct
 from troylake.storage.tables import PartitionedTable, current_contents, replace_table
 from troylake.storage.warehouse import Namespace
@@ -30,11 +31,8 @@ class Mart:
         if self.partition_by is None:
             replace_table(rows, folder)
         else:
-            # Ranges give each writer a few whole partitions, or a share of a large one.
-            tasks = task_count(rows.sparkSession)
-            ranged = rows.repartitionByRange(tasks, self.partition_by, "source_id")
             table = PartitionedTable(folder, self.schema, self.partition_by)
-            table.overwrite(ranged, sort_by=["source_id"])
+            table.overwrite(_by_partition(rows, self.partition_by), sort_by=["source_id"])
         self.register(namespace)
         return namespace.table(self.name).select(*self.columns)
 
@@ -54,6 +52,15 @@ class Mart:
         )
 
 
+def _by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """Give each writer whole partitions, or a share of a large one.
+
+    A small table costs files rather than bytes, so it is kept from being coalesced into one task.
+    """
+    shuffle = "repartition" if fits_broadcast(rows) else "rebalance"
+    return rows.hint(shuffle, task_count(rows.sparkSession), column)
+
+
 _INSTRUMENT = (TEXT, "The instrument.")
 _MONTH = (DATE, "First day of the calendar month.")
 _MONTHLY_PRICE = (DOUBLE, "Mean close of the month, in USD per troy ounce.")
@@ -118,3 +125,10 @@ SUPPLY_VS_PRICE = Mart(
     },
 )
 MARTS = (PRICE_RATE_CORRELATION, MARKET_SUMMARY, VALUATION_INDEX, MARKET_DRIVERS, SUPPLY_VS_PRICE)
+
+# The marts that build on one another, in that order, and how each is read off a scored panel.
+PANEL_MARTS = (
+    (PRICE_RATE_CORRELATION, marts.price_rate_correlation),
+    (MARKET_SUMMARY, marts.market_summary),
+    (VALUATION_INDEX, marts.index_rows),
+)

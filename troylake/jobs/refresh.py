@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from troylake.jobs.build import attach_models, build_models, validate_models
 from troylake.jobs.ingest import ingest
+from troylake.operators.checks import raise_on_failure
 from troylake.schemas import FAILED, FEED_KINDS, QUOTES, SERIES, SUCCESS, FeedKind
 from troylake.session import run_together
 from troylake.sources.feeds import Feeds
@@ -70,10 +71,12 @@ class DailyRun:
         self.provider = provider or RecordedProvider(feeds)
         self.journal = Journal(warehouse.root / "runs" / run_id)
         self._pause = partial(sleep, retry_seconds)
+        self._report: DataFrame | None = None
 
     def run(self, tasks: Sequence[str] = TASKS) -> dict[str, str]:
         """Run those of ``tasks`` that haven't succeeded yet, in order, until one fails twice."""
         with exclusive_run(self.warehouse.root):
+            self._report = None
             for task in sorted(tasks, key=TASKS.index):
                 if self.statuses().get(task) != SUCCESS and not self._run_task(task):
                     break
@@ -90,12 +93,16 @@ class DailyRun:
         self._ingest(QUOTES)
 
     def build_models(self) -> None:
+        self._report = None
         build_models(self.warehouse, self.feeds)
 
     def validate(self) -> None:
         """Fails on any failed check. The marts stay published all the same."""
-        attach_models(self.warehouse, self.feeds)
-        validate_models(self.warehouse, strict=True)
+        # The lease keeps the models as they are, so a finished report also serves the retry.
+        if self._report is None:
+            attach_models(self.warehouse, self.feeds)
+            self._report = validate_models(self.warehouse)
+        raise_on_failure(self._report)
 
     def _ingest(self, kind: FeedKind) -> None:
         load_id = f"{kind.name}-{self.run_id}"

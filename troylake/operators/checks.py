@@ -1,4 +1,4 @@
-"""Declarative data checks, evaluated in one pass per table."""
+"""Declarative data checks. Any number of them, on any number of models, share one pass."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -57,19 +57,40 @@ class Unique:
     column: str
     within: tuple[str, ...] = ("source_id",)
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (*self.within, self.column)
+
+    def fails(self) -> Column:
+        """True for a failing group, once rows are counted by ``key``."""
+        return F.col(self.column).isNotNull() & (F.col("_copies") > 1)
+
 
 Check = NotNull | AcceptedRange | Unique
+Checks = Mapping[str, Sequence[Check]]
+
 
+def stack(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several models in one frame, told apart by a ``model`` column."""
+    labelled = (rows.withColumn("model", F.lit(name)) for name, rows in models.items())
+    return union_all(labelled, fill_missing=True)
 
-def validate(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """Report every check: ``model, column_name, check_name, failures, passed``."""
-    reports = []
+
+def validate(stacked: DataFrame, checks: Checks) -> DataFrame:
+    """Report the checks of each model in a stack: ``model, column_name, check_name, failures,
+    passed``.
+
+    Only a second uniqueness check on the same model takes a second pass.
+    """
+    passes: list[dict[str, list[Check]]] = [{}]
     for model, declared in checks.items():
-        row_checks = [check for check in declared if not isinstance(check, Unique)]
-        first, *others = [check for check in declared if isinstance(check, Unique)] or [None]
-        reports.append(_count_failures(model, models[model], row_checks, first))
-        reports.extend(_count_failures(model, models[model], [], unique) for unique in others)
-    return union_all(reports).withColumn("passed", F.col("failures") == 0)
+        passes[0][model] = [check for check in declared if not isinstance(check, Unique)]
+        for at, unique in enumerate(check for check in declared if isinstance(check, Unique)):
+            if at == len(passes):
+                passes.append({})
+            passes[at].setdefault(model, []).append(unique)
+    report = union_all(_count_failures(stacked, together) for together in passes)
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def raise_on_failure(report: DataFrame) -> None:
@@ -82,25 +103,44 @@ def raise_on_failure(report: DataFrame) -> None:
         raise ChecksFailed("Failed checks: " + ", ".join(failed))
 
 
-def _count_failures(
-    model: str, rows: DataFrame, row_checks: Sequence[Check], unique: Unique | None
-) -> DataFrame:
-    """One scan: row checks are counted within the groups that the uniqueness check needs."""
-    counts = {check: F.count_if(check.fails()) for check in row_checks}
-    if unique is not None:
-        partial = [count.alias(f"_failed_{at}") for at, count in enumerate(counts.values())]
-        rows = rows.groupBy(*unique.within, unique.column).agg(
-            F.count("*").alias("_copies"), *partial
-        )
-        counts = {check: F.sum(f"_failed_{at}") for at, check in enumerate(counts)}
-        counts[unique] = F.count_if(F.col(unique.column).isNotNull() & (F.col("_copies") > 1))
-    lines = [
-        F.struct(
-            F.lit(model).alias("model"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.coalesce(count, F.lit(0)).alias("failures"),
-        )
-        for check, count in counts.items()
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+def _count_failures(stacked: DataFrame, checks: Checks) -> DataFrame:
+    """Count row checks within the groups that the uniqueness checks need, then add up the groups.
+
+    The n-th row check of every model shares one counter, which keeps the shuffled rows narrow.
+    """
+    keys: dict[str, list[Column]] = {}
+    counters: dict[str, list[Column]] = {}
+    repeats, relevant, lines = F.lit(False), F.lit(False), []
+    for model, declared in checks.items():
+        in_model = F.col("model") == model
+        for at, check in enumerate(declared):
+            counter = "_repeats" if isinstance(check, Unique) else f"_failed_{at}"
+            if isinstance(check, Unique):
+                repeats |= in_model & check.fails()
+                relevant = in_model | relevant
+                for name in check.key:
+                    keys.setdefault(name, []).append(F.when(in_model, F.col(name)))
+            else:
+                relevant |= in_model & check.fails()
+                counters.setdefault(counter, []).append(F.when(in_model, check.fails()))
+            lines.append(_report_line(model, check, F.sum(F.when(in_model, F.col(counter)))))
+
+    rows = stacked.where(relevant)
+    groups = rows.groupBy("model", *(F.coalesce(*key).alias(n) for n, key in keys.items())).agg(
+        F.count("*").alias("_copies"),
+        *(F.count_if(F.coalesce(*failures)).alias(name) for name, failures in counters.items()),
+    )
+    models = groups.groupBy("model").agg(
+        F.count_if(repeats).alias("_repeats"),
+        *(F.sum(name).alias(name) for name in counters),
+    )
+    return models.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _report_line(model: str, check: Check, failures: Column) -> Column:
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(check.column).alias("column_name"),
+        F.lit(check.name).alias("check_name"),
+        F.coalesce(failures, F.lit(0)).alias("failures"),
+    )

@@ -3,16 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.functions.dates import month_number
 from troylake.operators.sizing import MAX_SPLITS, fits_broadcast, rows_per_split
 
+# A census that has this column counts each of its rows that many times.
+CENSUS_WEIGHT = "census_weight"
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames. With ``fill_missing``, a column that one lacks is null there."""
+    return reduce(lambda above, below: above.unionByName(below, fill_missing), frames)
 
 
 def lookup(
@@ -28,31 +30,18 @@ def lookup(
     ``rows`` salted so that no task receives one of them whole.
 
     Hot keys are found by counting ``rows``. Where that is costly, pass as ``census`` a cheaper
-    frame, of some of the key columns, in which each key is about as frequent.
+    frame, with some or all of the key columns, in which each key is about as frequent.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    census = rows.select(*on) if census is None else census
+    census = rows if census is None else census
     if fits_broadcast(census):
         return rows.join(table, on, how)
-    return _salted_join(rows, table, on, how, census)
-
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, census: DataFrame
-) -> DataFrame:
-    keys = census.columns
-    limit = rows_per_split(rows.sparkSession)
-    hot_keys = F.broadcast(
-        census.groupBy(*keys)
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SPLITS)
-        .select(*keys, F.least(F.ceil(F.col("count") / limit), F.lit(MAX_SPLITS)).alias("_splits"))
-    )
-    splits = F.coalesce(F.col("_splits").cast("int"), F.lit(1))
+    keys = [name for name in on if name in census.columns]
+    hot_keys = F.broadcast(_hot_keys(census, keys))
+    splits = F.coalesce("_splits", F.lit(1))
     # The input partition is the salt: it parts identical rows and is the same on a retry.
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % splits)
     copies = table.join(hot_keys, keys, "left").withColumn(
@@ -61,32 +50,14 @@ def _salted_join(
     return salted.drop("_splits").join(copies.drop("_splits"), [*on, "_salt"], how).drop("_salt")
 
 
-def as_of_join(
-    rows: DataFrame, history: DataFrame, on: Sequence[str], row_date: str, history_date: str
-) -> DataFrame:
-    """Give each row the latest ``history`` row of its key dated on or before it, however old.
-
-    ``history`` has one row per key and non-null date. It is regrouped into the entries in force
-    during each month, which turns the search into an equality join: ``rows`` are never sorted,
-    and each looks through at most one month of entries.
-    """
-    values = [name for name in history.columns if name not in (*on, history_date)]
-    month = month_number(history_date)
-    replaced_in = F.lead(month).over(Window.partitionBy(*on).orderBy(history_date))
-    in_force = (
-        history.withColumn("_until", F.coalesce(replaced_in, month))
-        .withColumn("_month", F.explode(F.sequence(month, "_until")))
-        .groupBy(*on, "_month")
-        .agg(F.collect_list(F.struct(history_date, *values)).alias("_entries"))
-    )
-    last_months = history.groupBy(*on).agg(F.max(month).alias("_month"))
-
-    dated = lookup(rows, last_months, on, "left").withColumn(
-        "_month", F.least("_month", month_number(row_date))
-    )
-    match = F.array_max(F.filter("_entries", lambda entry: entry[history_date] <= F.col(row_date)))
+def _hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys and their ``_splits``. Any others are joined all the same, unsplit."""
+    size = F.sum(CENSUS_WEIGHT) if CENSUS_WEIGHT in census.columns else F.count("*")
+    splits = F.least(F.ceil(size / rows_per_split(census.sparkSession)), F.lit(MAX_SPLITS))
     return (
-        lookup(dated, in_force, [*on, "_month"], "left")
-        .withColumn("_match", match)
-        .select(*rows.columns, "_match.*")
+        census.groupBy(*keys)
+        .agg(splits.cast("int").alias("_splits"))
+        .where(F.col("_splits") > 1)
+        .orderBy(F.desc("_splits"), *keys)
+        .limit(MAX_SPLITS)
     )

@@ -1,37 +1,110 @@
-"""Trailing-window statistics of two aligned series with one row per key and period."""
+"""Trailing-window statistics of two aligned series with one row per key and period.
+
+Spark aggregates a sliding frame afresh for every row, which makes centred moments cost several
+times as much as the shuffle before them. Raw sums would be cheap, but cancel on nearly constant
+series. The correlation therefore gets its moments from lags, or for a long window from running
+aggregates. Both ways are stable (Chan, Golub and LeVeque, 1983) and need no further shuffle.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from troylake.functions.numbers import varies
-from troylake.functions.statistics import pearson
 
+_MOST_LAGS = 16
+_PRODUCTS = ("xx", "yy", "xy")
+
+
+@dataclass(frozen=True)
+class Trailing:
+    """A row and up to ``size - 1`` of its key's rows before it. Gaps in time stretch the window."""
+
+    keys: Sequence[str]
+    order: str
+    size: int
 
-def trailing(keys: Sequence[Column | str], order: str, rows: int) -> WindowSpec:
-    """This row and up to ``rows - 1`` before it. Gaps in time stretch the window."""
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(1 - rows, Window.currentRow)
+    @property
+    def in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self.order)
 
 
-def moments(x: Column, y: Column, window: WindowSpec) -> list[Column]:
+def moments(x: Column, y: Column, window: Trailing) -> list[Column]:
     """The count, sums, squares and cross product from which any rolling regression follows."""
+    frame = window.in_order.rowsBetween(1 - window.size, Window.currentRow)
     terms = {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y}
     return [
-        F.count("*").over(window).alias("n"),
-        *(F.sum(term).over(window).alias(name) for name, term in terms.items()),
+        F.count("*").over(frame).alias("n"),
+        *(F.sum(term).over(frame).alias(name) for name, term in terms.items()),
+    ]
+
+
+def with_correlation(rows: DataFrame, x: str, y: str, window: Trailing, alias: str) -> DataFrame:
+    """Add ``window_rows`` and Pearson's r, which is null where either series is constant."""
+    numbered = rows.withColumns(
+        {"_x": F.col(x), "_y": F.col(y), "_row": F.row_number().over(window.in_order)}
+    )
+    with_spreads = _spreads_from_lags if 1 < window.size <= _MOST_LAGS else _spreads_from_blocks
+    x_varies, y_varies = (varies(F.col(f"_low_{s}"), F.col(f"_high_{s}")) for s in "xy")
+    r = F.try_divide("_xy", F.sqrt("_xx") * F.sqrt("_yy"))
+    return with_spreads(numbered, window).select(
+        *rows.columns,
+        F.least("_row", F.lit(window.size)).alias("window_rows"),
+        F.when(x_varies & y_varies, r).alias(alias),
+    )
+
+
+def _spreads_from_lags(rows: DataFrame, window: Trailing) -> DataFrame:
+    """Add the window's extremes and centred sums of products, from offsets to the current row."""
+    lags, in_order = range(1, window.size), window.in_order
+    earlier = {f"_{s}{k}": F.lag(f"_{s}", k).over(in_order) for s in "xy" for k in lags}
+    offsets = [f"coalesce(_{s}{k} - _{s}, 0D) AS _d{s}{k}" for s in "xy" for k in lags]
+
+    def total(*sides: str) -> str:
+        return "(" + " + ".join(" * ".join(f"_d{s}{k}" for s in sides) for k in lags) + ")"
+
+    size = f"least(_row, {window.size})"
+    spreads = [f"{total(a, b)} - {total(a)} * {total(b)} / {size} AS _{a}{b}" for a, b in _PRODUCTS]
+    extremes = [
+        f"_{s} + {extreme}(0D, {', '.join(f'_d{s}{k}' for k in lags)}) AS _{end}_{s}"
+        for s in "xy"
+        for end, extreme in (("low", "least"), ("high", "greatest"))
     ]
+    return rows.withColumns(earlier).selectExpr("*", *offsets).selectExpr("*", *spreads, *extremes)
+
+
+def _spreads_from_blocks(rows: DataFrame, window: Trailing) -> DataFrame:
+    """The same up to a common factor, at a cost that doesn't depend on the window's size.
+
+    With the series cut into blocks of that size, a window is the tail of one block and the head of
+    the next. A window that is a single piece counts twice, which leaves its correlation as it is.
+    """
+    block = Window.partitionBy(*window.keys, "_block")
+    parts = {"n": F.count("*"), "xy": F.covar_pop("_x", "_y")}
+    for s in "xy":
+        aggregates = {s: F.avg, s + s: F.var_pop, f"low_{s}": F.min, f"high_{s}": F.max}
+        parts |= {name: aggregate(f"_{s}") for name, aggregate in aggregates.items()}
 
+    def running(order: Column) -> Column:
+        so_far = block.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(*(part.over(so_far).alias(name) for name, part in parts.items()))
 
-def with_correlation(rows: DataFrame, x: str, y: str, window: WindowSpec, alias: str) -> DataFrame:
-    """Add Pearson's r over ``window``, null where either series is constant up to noise."""
-    statistics = {
-        "_low_x": F.min(x).over(window),
-        "_high_x": F.max(x).over(window),
-        "_low_y": F.min(y).over(window),
-        "_high_y": F.max(y).over(window),
-        "_r": pearson(x, y, window),
-    }
-    low_x, high_x, low_y, high_y, r = map(F.col, statistics)
-    correlation = F.when(varies(low_x, high_x) & varies(low_y, high_y), r)
-    return rows.withColumns(statistics).select(*rows.columns, correlation.alias(alias))
+    head, tail = F.col("_head"), F.col("_tail")
+    across_blocks = Window.partitionBy(*window.keys).orderBy("_block", window.order)
+    weight = head["n"] * tail["n"] / (head["n"] + tail["n"])
+    merged = {}
+    for a, b in _PRODUCTS:
+        within = head["n"] * head[a + b] + tail["n"] * tail[a + b]
+        merged[f"_{a}{b}"] = within + weight * (head[a] - tail[a]) * (head[b] - tail[b])
+    for s in "xy":
+        merged[f"_low_{s}"] = F.least(head[f"low_{s}"], tail[f"low_{s}"])
+        merged[f"_high_{s}"] = F.greatest(head[f"high_{s}"], tail[f"high_{s}"])
+    return (
+        rows.withColumn("_block", F.ceil(F.col("_row") / window.size))
+        .withColumn("_tail", running(F.desc(window.order)))
+        .withColumn("_head", running(F.asc(window.order)))
+        .withColumn("_tail", F.coalesce(F.lag(tail, window.size - 1).over(across_blocks), head))
+        .withColumns(merged)
+    )

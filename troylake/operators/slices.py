@@ -1,9 +1,9 @@
 """Order-dependent operators for groups that are too large for one task.
 
-A window puts each group in a single task. Here the sort order ``(keys, order)`` is instead cut into
-slices of similar size at sampled rows. Windows run per slice, and the little that has to cross a
-cut (a previous value, a row count) is carried over. The sample only affects the balance of the
-work, never the result.
+A window puts each group in a single task. Here a sample shows which keys are too large for that,
+and their sort order is cut into slices of similar size. Windows run per slice, and the little that
+has to cross a cut (a previous value, a row count) is carried over. The sample only affects the
+balance of the work, never the result.
 """
 
 import math
@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from troylake.operators.sizing import MAX_SPLITS, rows_per_split
+from troylake.operators.joins import lookup
+from troylake.operators.sizing import MAX_SPLITS, rows_per_split, task_count
+from troylake.storage.scratch import measured
 
 _SAMPLES_PER_SLICE = 16
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Slices:
-    """At most ``MAX_SPLITS`` consecutive ranges of ``rows``, sorted by ``keys`` and ``order``.
+    """``rows`` sorted by ``order`` within ``keys``, with at most ``MAX_SPLITS`` cuts in all.
 
     Building it counts and samples those columns, which must not hold nulls.
     """
@@ -28,13 +30,9 @@ class Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.rows, self.keys, self.order = rows, list(keys), list(order)
         self._sorted_by = [*keys, *order]
-        total = rows.count()
-        self.count = min(max(math.ceil(total / rows_per_split(rows.sparkSession)), 1), MAX_SPLITS)
-        cuts, self._cut_key_hashes, self._has_equal_cuts = (
-            self._sample(total) if self.count > 1 else ("[]", [], False)
-        )
-        kind = ArrayType(rows.select(*self._sorted_by).schema)
-        self._cuts = F.from_json(F.lit(cuts), kind, _LOSSLESS_JSON)
+        self._slice_keys = [*keys, "_slice"]
+        self._cut_type = ArrayType(rows.select(*self._sorted_by).schema)
+        self._cuts, self._hot_hashes = self._sample_cuts()
 
     def with_previous(self, column: str, alias: str) -> DataFrame:
         """The sort columns, plus one of them as in the key's previous row (null in its first).
@@ -43,35 +41,32 @@ class Slices:
         its predecessor straight from the cut.
         """
         rows = self.rows.select(*self._sorted_by)
-        if not self._has_equal_cuts:
+        repeated = {cut for cut, following in zip(self._cuts, self._cuts[1:]) if cut == following}
+        if not repeated:
             return self._lag(rows, column, alias)
         # Equal cuts reveal a group of identical rows larger than a slice. One copy takes part in
         # the ordering; each of the others follows a copy of itself.
-        cuts = F.broadcast(rows.sparkSession.range(1).select(F.inline(self._cuts)).distinct())
-        thinned = rows.join(cuts, self._sorted_by, "left_anti").unionByName(cuts)
-        groups = rows.join(cuts, self._sorted_by, "left_semi").groupBy(*self._sorted_by).count()
-        copies = _repeat(groups, F.col("count") - 1).select(*self._sorted_by)
-        return self._lag(thinned, column, alias).unionByName(
-            copies.withColumn(alias, F.col(column))
-        )
+        originals = F.inline(self._as_array(sorted(repeated)))
+        heavy = F.broadcast(rows.sparkSession.range(1).select(originals).distinct())
+        thinned = rows.join(heavy, self._sorted_by, "left_anti").unionByName(heavy)
+        groups = rows.join(heavy, self._sorted_by, "left_semi").groupBy(*self._sorted_by).count()
+        copies = _repeat(groups, F.col("count") - 1).drop("count").withColumn(alias, F.col(column))
+        return self._lag(thinned, column, alias).unionByName(copies)
 
     def with_descending_rank(self, alias: str) -> DataFrame:
         """Add 1 plus the number of the key's rows that sort strictly after this one."""
         # A value too frequent for one slice is bound to be a cut. Its rows all tie, so they get a
         # slice of their own that needs no sorting and may be spread over any number of tasks.
-        on_cut = F.get(self._cuts, "_slice") == F.struct(*self._sorted_by)
+        on_cut = F.get(self._as_array(self._cuts), "_slice") == F.struct(*self._sorted_by)
         placed = self._place(self.rows).withColumn(
             "_slice", 2 * F.col("_slice") + F.when(on_cut, 1).otherwise(0)
         )
-        offsets = self._over_later_slices(placed, F.count("*"), F.sum)
-        in_slice = Window.partitionBy(*self.keys, "_slice", "_spread").orderBy(
-            *map(F.desc, self.order)
-        )
-        rank = F.rank().over(in_slice) + F.coalesce("_carried", F.lit(0))
+        in_slice = Window.partitionBy(*self._slice_keys, "_spread")
+        rank = F.rank().over(in_slice.orderBy(*map(F.desc, self.order))).cast("bigint")
         return (
-            placed.join(offsets, [*self.keys, "_slice"], "left")
+            self._with_carry(placed, F.count("*"), F.sum)
             .withColumn("_spread", F.col("_slice") % 2 * F.spark_partition_id())
-            .select(*self.rows.columns, rank.alias(alias))
+            .select(*self.rows.columns, (rank + F.coalesce("_carried", F.lit(0))).alias(alias))
         )
 
     def with_next_min(self, rows: DataFrame, value: Column, alias: str) -> DataFrame:
@@ -79,14 +74,12 @@ class Slices:
 
         ``rows`` may be a reduction of the sampled frame; they must be unique in the sort order.
         """
-        placed = self._place(rows)
-        later = self._over_later_slices(placed, F.min(value), F.min)
         from_end = (
-            Window.partitionBy(*self.keys, "_slice")
+            Window.partitionBy(*self._slice_keys)
             .orderBy(*map(F.desc, self.order))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        return placed.join(later, [*self.keys, "_slice"], "left").select(
+        return self._with_carry(self._place(rows), F.min(value), F.min).select(
             *rows.columns, F.least(F.min(value).over(from_end), "_carried").alias(alias)
         )
 
@@ -96,24 +89,23 @@ class Slices:
         Slice sizes tell which slices hold the middle rows, and only those are sorted.
         """
         (value,) = self.order
-        slice_keys = [*self.keys, "_slice"]
         placed = self._place(self.rows)
         by_key = Window.partitionBy(*self.keys)
         size, before = F.col("count"), F.col("_before")
         holds_middle = (2 * before <= F.col("_total")) & (2 * (before + size) >= F.col("_total"))
 
         middle_slices = (
-            placed.groupBy(*slice_keys)
+            placed.groupBy(*self._slice_keys)
             .count()
             .withColumn("_total", F.sum(size).over(by_key))
             .withColumn("_before", F.sum(size).over(by_key.orderBy("_slice")) - size)
             .where(holds_middle)
             .drop("count")
         )
-        in_slice = Window.partitionBy(*slice_keys).orderBy(value)
+        in_slice = Window.partitionBy(*self._slice_keys).orderBy(value)
         return (
-            placed.join(middle_slices, slice_keys)
-            .groupBy(*slice_keys, "_total", "_before", value)
+            lookup(placed, measured(middle_slices), self._slice_keys)
+            .groupBy(*self._slice_keys, "_total", "_before", value)
             .count()
             .withColumn("_before", before + F.sum(size).over(in_slice) - size)
             .where(holds_middle)
@@ -121,20 +113,27 @@ class Slices:
             .agg(F.avg(value).alias(alias))
         )
 
-    def _sample(self, total: int) -> tuple[str, list[int], bool]:
-        """The cuts as JSON, the hashes of the keys they run through, and whether any repeats."""
-        sample = self.rows.sample(min(1.0, self.count * _SAMPLES_PER_SLICE / total), seed=0)
+    def _sample_cuts(self) -> tuple[list[str], list[int]]:
+        """The rows at which to cut, in order and as JSON, and the hashes of their keys."""
+        total = self.rows.count()
+        slices = min(math.ceil(total / rows_per_split(self.rows.sparkSession)), MAX_SPLITS)
+        if slices <= 1:
+            return [], []
+        sample = self.rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
         in_order = F.sort_array(F.collect_list(F.struct(*self._sorted_by)))
-        stride = F.ceil(F.size("sample") / self.count)
-        cuts = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
-        hashes = F.transform("cuts", lambda cut: self._key_hash(cut.getField))
+        stride = F.ceil(F.size("sample") / slices).cast("int")
+
+        def ends_slice(row: Column, index: Column) -> Column:
+            start = F.get("sample", index - stride)
+            same_key = self._key_hash(row.getField) == self._key_hash(start.getField)
+            return (index > 0) & (index % stride == 0) & same_key
+
         return (
             sample.agg(in_order.alias("sample"))
-            .select(cuts.alias("cuts"))
+            .select(F.filter("sample", ends_slice).alias("cuts"))
             .select(
-                F.to_json("cuts", _LOSSLESS_JSON),
-                F.array_distinct(hashes),
-                F.size(F.array_distinct("cuts")) < F.size("cuts"),
+                F.transform("cuts", lambda cut: F.to_json(cut, _LOSSLESS_JSON)),
+                F.array_distinct(F.transform("cuts", lambda cut: self._key_hash(cut.getField))),
             )
             .first()
         )
@@ -142,58 +141,69 @@ class Slices:
     def _key_hash(self, field: Callable[[str], Column]) -> Column:
         return F.hash(F.lit(0), *map(field, self.keys))
 
-    def _place(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts below the row, or 0 if none runs through its key."""
-        if not self._cut_key_hashes:
-            return rows.withColumn("_slice", F.lit(0))
-        position = F.struct(*self._sorted_by)
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
+    def _is_hot(self) -> Column:
+        return self._key_hash(F.col).isin(self._hot_hashes)
 
-        def advance(passed: Column, step: Column) -> Column:
-            beyond = F.get(self._cuts, passed + step - 1) < position
-            return F.when(beyond, passed + step).otherwise(passed)
+    def _as_array(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._cut_type, _LOSSLESS_JSON)
 
-        binary_search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        is_cut = self._key_hash(F.col).isin(self._cut_key_hashes)
-        return rows.withColumn("_slice", F.when(is_cut, binary_search).otherwise(0))
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of cuts below the row, or 0 if its key has none.
+
+        Each step of the binary search is a projection, as a lambda would not be compiled.
+        """
+        position = F.when(self._is_hot(), F.struct(*self._sorted_by))
+        placed = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+        for power in reversed(range(len(self._cuts).bit_length())):
+            midpoints = self._as_array(self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            upper_half = F.when(F.get(midpoints, "_slice") < F.col("_position"), 1).otherwise(0)
+            placed = placed.withColumn("_slice", 2 * F.col("_slice") + upper_half)
+        return placed.drop("_position")
 
     def _lag(self, rows: DataFrame, column: str, alias: str) -> DataFrame:
-        cut = F.get(self._cuts, F.col("_slice") - 1)
-        from_cut = cut[column]
+        from_cut = F.col("_cut")[column]
         for key in self.keys:
-            from_cut = F.when(cut[key] == F.col(key), from_cut)
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        previous = F.coalesce(F.lag(column).over(in_slice), from_cut)
-        return self._place(rows).select(*rows.columns, previous.alias(alias))
+            from_cut = F.when(F.col("_cut")[key] == F.col(key), from_cut)
+        in_slice = Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+        return (
+            self._place(rows)
+            .withColumn("_previous", F.lag(column).over(in_slice))
+            .withColumn("_cut", F.get(self._as_array(self._cuts), F.col("_slice") - 1))
+            .select(*rows.columns, F.coalesce("_previous", from_cut).alias(alias))
+        )
 
-    def _over_later_slices(
+    def _with_carry(
         self, placed: DataFrame, summary: Column, combine: Callable[[str], Column]
     ) -> DataFrame:
-        """``_carried``: the summaries of a key's later slices, combined.
+        """Add ``_carried``: the summaries of the key's later slices, combined.
 
         Only a key that continues past a cut has one, so the number of cuts bounds the broadcast.
         """
+        if not self._cuts:
+            return placed.withColumn("_carried", F.lit(None))
         later = (
             Window.partitionBy(*self.keys)
             .orderBy(F.desc("_slice"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return F.broadcast(
-            placed.where(self._key_hash(F.col).isin(self._cut_key_hashes))
-            .groupBy(*self.keys, "_slice")
+        carries = (
+            placed.where(self._is_hot())
+            .groupBy(*self._slice_keys)
             .agg(summary.alias("_summary"))
-            .select(*self.keys, "_slice", combine("_summary").over(later).alias("_carried"))
+            .select(*self._slice_keys, combine("_summary").over(later).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
+        return placed.join(F.broadcast(carries), self._slice_keys, "left")
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     """Emit each row ``times`` times, sharing a large count out among tasks."""
-    chunk = F.greatest(F.lit(rows_per_split(rows.sparkSession)), F.ceil(times / MAX_SPLITS))
+    chunk = F.greatest(F.lit(rows_per_split(rows.sparkSession)), F.ceil(F.sqrt(times)))
+    left = F.least(chunk, times - F.col("_done"))
     return (
         rows.where(times > 0)
         .withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, chunk)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(chunk, times - F.col("_done")))))
+        .repartition(task_count(rows.sparkSession))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), left)))
         .select(*rows.columns)
     )

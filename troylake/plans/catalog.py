@@ -37,4 +37,4 @@ def join_market(
 
     The catalog shows which markets are hot, so ``rows`` need not be counted.
     """
-    return lookup(rows, shared, ["market_id", *period], how, census=catalog.select("market_id"))
+    return lookup(rows, shared, ["market_id", *period], how, census=catalog)

@@ -23,7 +23,7 @@ QUOTED_DRIVERS = tuple(role for role in QUOTES.roles if role != "price")
 
 def rolling_moments(panel: DataFrame, window_months: int = CORRELATION_MONTHS) -> DataFrame:
     """Trailing sums of monthly price (x) and real rate (y), over the months that have both."""
-    window = rolling.trailing(["source_id"], "month", window_months)
+    window = rolling.Trailing(["source_id"], "month", window_months)
     moments = rolling.moments(F.col("avg_gold_price_usd"), F.col("avg_rate"), window)
     return panel.where("has_rate").select("source_id", "month", *moments)
 
@@ -106,16 +106,9 @@ def daily_dollar_correlation(
         .agg(F.avg("close_price").alias("dxy_close"))
     )
     shared_days = join_market(closes.where(is_price), index, catalog, ["quote_date"], "inner")
-    window = rolling.trailing(["source_id"], "quote_date", window_days)
-    day_no = F.row_number().over(Window.partitionBy("source_id").orderBy("quote_date"))
-    numbered = shared_days.select(
-        "source_id",
-        "quote_date",
-        "close_price",
-        "dxy_close",
-        F.least(day_no, F.lit(window_days)).alias("window_rows"),
-    )
-    return rolling.with_correlation(numbered, "close_price", "dxy_close", window, "rolling_corr")
+    aligned = shared_days.select("source_id", "quote_date", "close_price", "dxy_close")
+    window = rolling.Trailing(["source_id"], "quote_date", window_days)
+    return rolling.with_correlation(aligned, "close_price", "dxy_close", window, "rolling_corr")
 
 
 def instrument_pairs(

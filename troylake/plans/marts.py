@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from troylake.functions.dates import month_number
 from troylake.functions.numbers import min_max_scale, nan_to_null
 from troylake.functions.units import per_tonne
-from troylake.operators.rolling import trailing, with_correlation
+from troylake.operators.rolling import Trailing, with_correlation
 from troylake.operators.series import drop_missing
 from troylake.plans import monthly
 from troylake.plans.catalog import instruments, join_market
@@ -60,7 +61,7 @@ def panel_of_totals(
         .withColumn("has_rate", F.col("avg_rate").isNotNull())
         .repartition("source_id")
     )
-    window = trailing([*by, "source_id", "has_rate"], "month", window_months)
+    window = Trailing([*by, "source_id", "has_rate"], "month", window_months)
     return with_correlation(aligned, "avg_gold_price_usd", "avg_rate", window, "rolling_corr_12m")
 
 
@@ -146,18 +147,16 @@ def scored_months(summary: DataFrame, **options) -> DataFrame:
     return drop_missing(with_score(summary, **options), "valuation_score")
 
 
-def valuation_index(summary: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """A monthly score from 0 to 100; higher means more supportive conditions for the metal."""
-    return scored_months(summary, weights=weights).select(
+def index_rows(scored: DataFrame) -> DataFrame:
+    """The valuation mart, read off the result of ``with_score``."""
+    return drop_missing(scored, "valuation_score").select(
         "source_id", "month", "avg_gold_price_usd", "valuation_score"
     )
 
 
-def driver_panel(catalog: DataFrame, quote_totals: DataFrame) -> DataFrame:
-    """Each instrument's priced months beside its market's quoted drivers."""
-    prices = monthly.instrument_prices(quote_totals, catalog)
-    drivers = monthly.market_quotes(quote_totals, catalog)
-    return join_market(prices, drivers, catalog, ["month"], "left")
+def valuation_index(summary: DataFrame, weights: Weights = Weights()) -> DataFrame:
+    """A monthly score from 0 to 100; higher means more supportive conditions for the metal."""
+    return index_rows(with_score(summary, weights))
 
 
 def market_drivers(catalog: DataFrame, quote_totals: DataFrame) -> DataFrame:
@@ -165,7 +164,14 @@ def market_drivers(catalog: DataFrame, quote_totals: DataFrame) -> DataFrame:
 
     Undated prices stay, as one row without a month, for the checks to find.
     """
-    return driver_panel(catalog, quote_totals).select(
+    # Undated rows get periods that match nothing. Null keys would do that too, but Spark would
+    # filter them from one side's scan, and then no longer share the scan between the two.
+    month = month_number("month")
+    prices = monthly.instrument_prices(quote_totals, catalog)
+    prices = prices.withColumn("period", F.coalesce(month, F.lit(-1)))
+    drivers = monthly.market_quotes(quote_totals, catalog)
+    drivers = drivers.withColumn("period", F.coalesce(month, F.lit(-2))).drop("month")
+    return join_market(prices, drivers, catalog, ["period"], "left").select(
         "source_id",
         F.col("month").alias("market_month"),
         F.col("avg_price").alias("gold_price_usd"),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.functions import numbers
-from troylake.operators.joins import as_of_join, lookup
+from troylake.operators.as_of import AsOfHistory
+from troylake.operators.joins import CENSUS_WEIGHT, lookup
 from troylake.operators.series import drop_missing, latest_rows, newest_version
 from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
@@ -84,7 +85,8 @@ def min_max_normalize(quotes: DataFrame) -> DataFrame:
 
 def period_bars(closes: DataFrame) -> DataFrame:
     """Monthly, quarterly and yearly bars of daily closes. The longer ones roll up the months."""
-    months = closes.groupBy("source_id", F.trunc("quote_date", "month").alias("month")).agg(
+    by_source = closes.repartition("source_id")
+    months = by_source.groupBy("source_id", F.trunc("quote_date", "month").alias("month")).agg(
         F.min_by("close_price", "quote_date").alias("first_close"),
         F.max("close_price").alias("max_close"),
         F.min("close_price").alias("min_close"),
@@ -110,21 +112,24 @@ def period_bars(closes: DataFrame) -> DataFrame:
     )
 
 
-def daily_price_eur(prices: DataFrame, fx: DataFrame) -> DataFrame:
-    """Staged prices in EUR, at their market's latest rate on or before the day."""
-    rates = (
+def daily_price_eur(catalog: DataFrame, quotes: DataFrame, fx: DataFrame) -> DataFrame:
+    """The instruments' dated closes in EUR, at their market's latest staged rate up to the day."""
+    daily_rates = (
         drop_missing(fx, "observation_date")
         .groupBy("market_id", F.col("observation_date").alias("fx_date"))
         .agg(F.avg("usd_per_eur").alias("usd_per_eur"))
     )
-    dated = drop_missing(prices, "price_date")
-    return as_of_join(dated, measured(rates), ["market_id"], "price_date", "fx_date").select(
+    rates = AsOfHistory(daily_rates, ["market_id"], "fx_date")
+    wanted, closes = measured(rates.with_horizon(instruments(catalog))), dated_closes(quotes)
+    sizes = closes.groupBy("source_id").agg(F.count("*").alias(CENSUS_WEIGHT))
+    prices = lookup(closes, wanted, ["source_id"], census=sizes)
+    return rates.join(prices, "quote_date", census=sizes.join(wanted, "source_id")).select(
         "source_id",
-        "price_date",
-        "price_usd_per_oz",
+        F.col("quote_date").alias("price_date"),
+        F.col("close_price").alias("price_usd_per_oz"),
         "fx_date",
         "usd_per_eur",
-        F.try_divide("price_usd_per_oz", "usd_per_eur").alias("price_eur_per_oz"),
+        F.try_divide("close_price", "usd_per_eur").alias("price_eur_per_oz"),
     )
 
 
@@ -141,14 +146,18 @@ def price_spikes(
     """
     wanted = instruments(catalog)
     closes = daily_closes(prefilter(quotes, wanted)).join(wanted, "source_id")
-    around = Window.partitionBy("source_id").orderBy("quote_date")
-    nearby = F.collect_list("close_price").over(around.rowsBetween(-neighbours, neighbours))
-    size = F.size("nearby")
-    middle = (F.get("nearby", F.shiftright(size - 1, 1)) + F.get("nearby", F.shiftright(size, 1))) / 2
-    close, median = F.col("close_price"), F.col("local_median")
+    in_order = Window.partitionBy("source_id").orderBy("quote_date")
+    offsets = range(-neighbours, neighbours + 1)
+    nearby = {f"_{at}": F.lead("close_price", k).over(in_order) for at, k in enumerate(offsets)}
+    close, median, size = F.col("close_price"), F.col("local_median"), F.size("sorted")
+    # A close that is near the extremes around it is near their median too, and needs no sorting.
+    suspect = (close > factor * F.least(*nearby)) | (close < F.greatest(*nearby) / factor)
+    lower, upper = (F.get("sorted", F.shiftright(count, 1)) for count in (size - 1, size))
     return (
-        closes.withColumn("nearby", F.sort_array(nearby))
-        .withColumn("local_median", F.when(size >= min_closes, middle))
+        closes.withColumns(nearby)
+        .where(suspect)
+        .withColumn("sorted", F.sort_array(F.array_compact(F.array(*nearby))))
+        .withColumn("local_median", F.when(size >= min_closes, (lower + upper) / 2))
         .where((median > 0) & ((close > factor * median) | (close < median / factor)))
         .select("source_id", "quote_date", close, median)
     )

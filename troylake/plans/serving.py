@@ -13,6 +13,7 @@ from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
 from troylake.plans.marts import with_score
 from troylake.plans.quotes import QUOTE_ORDER, dated_closes, last_quotes
+from troylake.plans.staging import PRICES
 from troylake.storage.scratch import measured
 
 # Each driver chart: the column of the drivers mart that it draws, and its first month.
@@ -68,14 +69,15 @@ def kpi_snapshot(catalog: DataFrame, quotes: DataFrame, summary: DataFrame) -> D
 
 
 def period_daily_prices(
-    prices: DataFrame, start: date | None = None, end: date | None = None
+    catalog: DataFrame, quotes: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The staged prices of a period, with ``date_rank`` 1 on each instrument's newest day.
 
     An omitted bound is the instrument's first or last price date.
     """
-    kept = prices.where(within(F.col("price_date"), start, end)).drop("market_id")
-    return Slices(kept, ["source_id"], ["price_date"]).with_descending_rank("date_rank")
+    closes = dated_closes(quotes).where(within(F.col("quote_date"), start, end))
+    ranked = Slices(closes, ["source_id"], ["quote_date"]).with_descending_rank("date_rank")
+    return PRICES.apply(ranked, catalog, also=["date_rank"], census=closes).drop("market_id")
 
 
 def price_date_bounds(prices: DataFrame) -> DataFrame:

@@ -1,59 +1,131 @@
 """The staging layer: ten views that pick a role's landed rows, rename them and convert units.
 
-Staging never deduplicates. The models are Spark SQL so that one definition serves both as a lasting
-catalog view and as a DataFrame. ``{quotes}`` and ``{observations}`` stand for the landed rows with
-their catalog columns; any other placeholder is the input table of that name.
+Staging never deduplicates. Models are written in Spark SQL, so that one definition serves as a
+lasting catalog view, as a DataFrame and as the input of the checks.
 """
 
-from collections.abc import Callable
-from string import Formatter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from troylake.functions.units import OUNCES_PER_RESERVE_UNIT, OUNCES_PER_TONNE
-from troylake.operators.joins import lookup
-from troylake.schemas import QUOTES, SERIES
+from troylake.operators.checks import stack
+from troylake.operators.joins import lookup, union_all
+from troylake.operators.series import drop_missing
+from troylake.schemas import FEED_KINDS, QUOTES, SERIES, FeedKind
+from troylake.storage.scratch import measured
 
 INPUT_TABLES = ("feed_catalog", QUOTES.table, SERIES.table, "supply_plans")
-_WITH_CATALOG = {"quotes": QUOTES.table, "observations": SERIES.table}
 
+# Give an input table by its name: as a DataFrame, or as its qualified name in the catalog.
+Reader = Callable[[str], DataFrame]
+Qualifier = Callable[[str], str]
 
-def _daily_closes_of(role: str, column: str) -> str:
-    return f"""
-        SELECT source_id, market_id, quote_date AS market_date, close_price AS {column}
-        FROM {{quotes}}
-        WHERE feed_role = '{role}'
-    """
 
+@dataclass(frozen=True)
+class RoleModel:
+    """The landed rows of one role. ``columns`` are expressions over a row and its catalog entry."""
+
+    kind: FeedKind
+    role: str
+    columns: Mapping[str, str]
+    keeps_missing_values: bool = False
+
+    @property
+    def row_filter(self) -> str:
+        return "true" if self.keeps_missing_values else f"{self.kind.value} IS NOT NULL"
+
+    @property
+    def select_list(self) -> list[str]:
+        return [f"{expression} AS {name}" for name, expression in self.columns.items()]
+
+    def frame(self, read: Reader) -> DataFrame:
+        return self.apply(read(self.kind.table), read("feed_catalog"))
+
+    def apply(
+        self,
+        landed: DataFrame,
+        catalog: DataFrame,
+        also: Sequence[str] = (),
+        census: DataFrame | None = None,
+    ) -> DataFrame:
+        """The model over any part of the landed rows, passing on the columns named in ``also``."""
+        of_role = catalog.where(F.col("feed_role") == self.role)
+        entries = measured(of_role.select("source_id", "market_id", "provider"))
+        rows = lookup(landed.where(self.row_filter), entries, ["source_id"], census=census)
+        return rows.selectExpr(*self.select_list, *also)
+
+    def view(self, qualify: Qualifier) -> str:
+        return f"""
+            SELECT {", ".join(self.select_list)}
+            FROM {qualify(self.kind.table)} JOIN {qualify("feed_catalog")} USING (source_id)
+            WHERE feed_role = '{self.role}' AND {self.row_filter}
+        """
+
+
+@dataclass(frozen=True)
+class Estimate:
+    """Figures that stand in for observations. ``{name}`` in the statement is one of ``inputs``."""
+
+    inputs: tuple[str, ...]
+    statement: str
+
+    def frame(self, read: Reader) -> DataFrame:
+        tables = {name: read(name) for name in self.inputs}
+        return tables[self.inputs[0]].sparkSession.sql(self.statement, **tables)
+
+    def view(self, qualify: Qualifier) -> str:
+        return self.statement.format(**{name: qualify(name) for name in self.inputs})
+
+
+_SOURCE = {"source_id": "source_id", "market_id": "market_id"}
 
-def _observations_of(role: str, *measures: str) -> str:
-    return f"""
-        SELECT source_id, market_id, period_date AS observation_date, {", ".join(measures)},
-               concat(provider, ': ', source_id) AS source
-        FROM {{observations}}
-        WHERE feed_role = '{role}' AND obs_value IS NOT NULL
-    """
+
+def _closes(role: str, name: str) -> RoleModel:
+    columns = {**_SOURCE, "market_date": "quote_date", name: "close_price"}
+    return RoleModel(QUOTES, role, columns, keeps_missing_values=True)
+
+
+def _observations(role: str, **measures: str) -> RoleModel:
+    origin = "concat(provider, ': ', source_id)"
+    columns = {**_SOURCE, "observation_date": "period_date", **measures, "source": origin}
+    return RoleModel(SERIES, role, columns)
 
 
 # An instrument may be a futures contract that stands in for the spot price.
-_PRICES = f"""
-    SELECT source_id, market_id, quote_date AS price_date, 'USD' AS currency,
-           close_price AS price_usd_per_oz, close_price * {OUNCES_PER_TONNE}D AS price_usd_per_ton
-    FROM {{quotes}}
-    WHERE feed_role = 'price' AND close_price IS NOT NULL
-"""
+PRICES = RoleModel(
+    QUOTES,
+    "price",
+    {
+        **_SOURCE,
+        "price_date": "quote_date",
+        "currency": "'USD'",
+        "price_usd_per_oz": "close_price",
+        "price_usd_per_ton": f"close_price * {OUNCES_PER_TONNE}D",
+    },
+)
 
 # Volume and close are proxies for fund activity. Despite their names, neither is a net flow.
-_ETF_ACTIVITY = """
-    SELECT source_id AS ticker, market_id, quote_date AS flow_date,
-           CAST(volume AS DOUBLE) AS flow_tonnes, close_price AS flow_usd_mn
-    FROM {quotes}
-    WHERE feed_role = 'etf'
-"""
-
-# A straight line, not an observation. Missing parameters default to the world estimate: 3500
-# tonnes in 2010, rising by 20 a year until 2026.
-_SUPPLY_ESTIMATE = """
+_ETF_ACTIVITY = RoleModel(
+    QUOTES,
+    "etf",
+    {
+        "ticker": "source_id",
+        "market_id": "market_id",
+        "flow_date": "quote_date",
+        "flow_tonnes": "CAST(volume AS DOUBLE)",
+        "flow_usd_mn": "close_price",
+    },
+    keeps_missing_values=True,
+)
+
+# A straight line per plan. Missing parameters default to the world estimate: 3500 tonnes in 2010,
+# rising by 20 a year until 2026.
+_SUPPLY = Estimate(
+    ("supply_plans",),
+    """
     SELECT plan_id, market_id, production_year, region_or_country,
            base_tonnes + step_tonnes * (production_year - first_year) AS production_tonnes
     FROM (
@@ -67,13 +139,16 @@ _SUPPLY_ESTIMATE = """
     )
     LATERAL VIEW explode(sequence(first_year, last_year)) years AS production_year
     WHERE first_year <= last_year
-"""
+    """,
+)
 
 # A placeholder from 1100 up to 1200 tonnes. It is a hash of the row's key rather than a random
 # number, so that every read and every retried task sees the same figure.
-_DEMAND_ESTIMATE = f"""
+_DEMAND = Estimate(
+    ("daily_quotes", "feed_catalog"),
+    f"""
     SELECT source_id, quarter_date, 'Total Demand' AS demand_category,
-           1100 + 100 * (pmod(xxhash64(source_id, quarter_date), {2**32}) / {2**32}) AS demand_tonnes
+           1100 + 100 * pmod(xxhash64(source_id, quarter_date), {2**32}) / {2**32} AS demand_tonnes
     FROM (
         SELECT DISTINCT source_id, trunc(quote_date, 'quarter') AS quarter_date
         FROM {{daily_quotes}}
@@ -81,50 +156,52 @@ _DEMAND_ESTIMATE = f"""
     )
     JOIN {{feed_catalog}} USING (source_id)
     WHERE feed_role = 'price'
-"""
+    """,
+)
 
-MODELS = {
-    "stage_prices": _PRICES,
-    "stage_real_rates": _observations_of("real_rate", "obs_value AS real_rate_10y"),
-    "stage_reserves": _observations_of(
+MODELS: dict[str, RoleModel | Estimate] = {
+    "stage_prices": PRICES,
+    "stage_real_rates": _observations("real_rate", real_rate_10y="obs_value"),
+    "stage_reserves": _observations(
         "reserves",
-        f"obs_value * {OUNCES_PER_RESERVE_UNIT} AS gold_reserves_ozt",
-        f"obs_value * {OUNCES_PER_RESERVE_UNIT} / {OUNCES_PER_TONNE}D AS gold_reserves_tonnes",
+        gold_reserves_ozt=f"obs_value * {OUNCES_PER_RESERVE_UNIT}",
+        gold_reserves_tonnes=f"obs_value * {OUNCES_PER_RESERVE_UNIT} / {OUNCES_PER_TONNE}D",
     ),
-    "stage_fx": _observations_of("fx", "obs_value AS usd_per_eur"),
+    "stage_fx": _observations("fx", usd_per_eur="obs_value"),
     "stage_etf_activity": _ETF_ACTIVITY,
-    "stage_dollar_index": _daily_closes_of("dollar_index", "dxy_close"),
-    "stage_yields": _daily_closes_of("yield_10y", "yield_10y"),
-    "stage_equity_index": _daily_closes_of("equity_index", "sp500_close"),
-    "stage_supply_estimate": _SUPPLY_ESTIMATE,
-    "stage_demand_estimate": _DEMAND_ESTIMATE,
+    "stage_dollar_index": _closes("dollar_index", "dxy_close"),
+    "stage_yields": _closes("yield_10y", "yield_10y"),
+    "stage_equity_index": _closes("equity_index", "sp500_close"),
+    "stage_supply_estimate": _SUPPLY,
+    "stage_demand_estimate": _DEMAND,
 }
 
 
-def stage(model: str, read: Callable[[str], DataFrame]) -> DataFrame:
-    """A staging model over the input tables that ``read`` returns by name."""
-
-    def relation(name: str) -> DataFrame:
-        if name in _WITH_CATALOG:
-            return lookup(read(_WITH_CATALOG[name]), read("feed_catalog"), ["source_id"])
-        return read(name)
-
-    relations = {name: relation(name) for name in _placeholders(model)}
-    spark = next(iter(relations.values())).sparkSession
-    return spark.sql(MODELS[model], **relations)
-
+def stage(model: str, read: Reader) -> DataFrame:
+    """A staging model by its name."""
+    return MODELS[model].frame(read)
 
-def view_definition(model: str, qualify: Callable[[str], str]) -> str:
-    """A staging model as SQL over the catalog tables that ``qualify`` names."""
 
-    def relation(name: str) -> str:
-        if name in _WITH_CATALOG:
-            landed, catalog = qualify(_WITH_CATALOG[name]), qualify("feed_catalog")
-            return f"{landed} JOIN {catalog} USING (source_id)"
-        return qualify(name)
+def stacked(read: Reader) -> DataFrame:
+    """All staging models as one stack, for the checks.
 
-    return MODELS[model].format(**{name: relation(name) for name in _placeholders(model)})
-
-
-def _placeholders(model: str) -> list[str]:
-    return [name for _, name, _, _ in Formatter().parse(MODELS[model]) if name]
+    A source has one role, so the eight role models take one scan per landed table between them.
+    """
+    estimates = {n: model.frame(read) for n, model in MODELS.items() if isinstance(model, Estimate)}
+    parts = [stack(estimates)]
+    for kind in FEED_KINDS:
+        models = {n: m for n, m in MODELS.items() if n not in estimates and m.kind is kind}
+        label = F.coalesce(*(F.when(F.col("feed_role") == m.role, n) for n, m in models.items()))
+        keeps_missing = F.col("model").isin([n for n, m in models.items() if m.keeps_missing_values])
+        entries = (
+            drop_missing(read("feed_catalog").withColumn("model", label), "model")
+            .select("source_id", "market_id", "provider", "model")
+            .withColumn("keeps_missing", keeps_missing)
+        )
+        columns = dict.fromkeys(column for m in models.values() for column in m.select_list)
+        parts.append(
+            lookup(read(kind.table), entries, ["source_id"])
+            .where(F.col("keeps_missing") | F.col(kind.value).isNotNull())
+            .selectExpr("model", *columns)
+        )
+    return union_all(parts, fill_missing=True)

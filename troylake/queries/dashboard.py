@@ -30,8 +30,8 @@ def period_daily_prices(
     end: date | None = PERIOD_END,
 ) -> DataFrame:
     """The daily prices of a period, ranked from each instrument's newest."""
-    prices = stage("stage_prices", Feeds(spark, data_dir).read)
-    return serving.period_daily_prices(prices, start, end)
+    feeds = Feeds(spark, data_dir)
+    return serving.period_daily_prices(feeds.catalog, feeds.quotes, start, end)
 
 
 def period_overview(
@@ -42,11 +42,11 @@ def period_overview(
 ) -> DataFrame:
     """The monthly summary and score of a period, read from the stored marts."""
     feeds, models = Feeds(spark, data_dir), Warehouse.scratch(spark).models
-    panel = materialize(marts.panel(*feeds.market_data))
+    scored = materialize(marts.with_score(marts.panel(*feeds.market_data)).drop(*marts.COMPONENTS))
     summary, valuation = run_together(
         spark,
-        lambda: MARKET_SUMMARY.store(models, marts.market_summary(panel)),
-        lambda: VALUATION_INDEX.store(models, marts.valuation_index(panel)),
+        lambda: MARKET_SUMMARY.store(models, marts.market_summary(scored)),
+        lambda: VALUATION_INDEX.store(models, marts.index_rows(scored)),
     )
     prices = stage("stage_prices", feeds.read)
     return serving.period_overview(summary, valuation, prices, start, end)

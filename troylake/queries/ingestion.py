@@ -7,7 +7,6 @@ from troylake.jobs.ingest import ingest
 from troylake.jobs.lake_load import LakeLoader, load_report
 from troylake.operators.joins import union_all
 from troylake.plans import lineage
-from troylake.plans.quotes import daily_closes
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider, RecordedProvider
@@ -63,9 +62,10 @@ def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily closes after merging in all fetched bars, and what the merge changed."""
     feeds, folder = Feeds(spark, data_dir), Warehouse.scratch(spark).root / "daily_closes"
-    table = closes.CloseTable(folder, buckets_for(feeds.quotes), landed=feeds.quotes)
+    table = closes.CloseTable(folder, buckets_for(feeds.quotes))
+    table.start_from(feeds.quotes)
     table.merge_replies(feeds.read(QUOTES.reply_table), feeds.catalog)
-    return closes.with_change_kind(table.read(), daily_closes(feeds.quotes))
+    return table.read_with_changes()
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from troylake.jobs import build
 from troylake.operators.checks import raise_on_failure, validate
 from troylake.operators.joins import union_all
-from troylake.plans import quality
+from troylake.plans import quality, staging
 from troylake.plans.quotes import price_spikes
-from troylake.plans.staging import stage
 from troylake.sources.feeds import Feeds
 from troylake.storage.warehouse import Warehouse
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The outcome of each check on the staging models. With ``strict``, a failed one raises."""
-    feeds = Feeds(spark, data_dir)
-    models = {model: stage(model, feeds.read) for model in quality.STAGING_CHECKS}
-    report = validate(models, quality.STAGING_CHECKS)
+    report = validate(staging.stacked(Feeds(spark, data_dir).read), quality.STAGING_CHECKS)
     if strict:
         raise_on_failure(report)
     return report
@@ -27,7 +24,10 @@ def mart_quality_report(spark: SparkSession, data_dir: str, strict: bool = False
     warehouse = Warehouse.scratch(spark)
     build.attach_sources(warehouse, Feeds(spark, data_dir))
     build.build_marts(warehouse)
-    return build.validate_models(warehouse, quality.MART_CHECKS, strict)
+    report = build.mart_report(warehouse)
+    if strict:
+        raise_on_failure(report)
+    return report
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_price_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily price in EUR, at the most recent rate of its market."""
-    read = Feeds(spark, data_dir).read
-    return quotes.daily_price_eur(stage("stage_prices", read), stage("stage_fx", read))
+    feeds = Feeds(spark, data_dir)
+    return quotes.daily_price_eur(feeds.catalog, feeds.quotes, stage("stage_fx", feeds.read))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troylake.schemas import QUOTES, SERIES
+from troylake.schemas import QUOTES, SERIES, FeedKind
 from troylake.sources.feeds import Feeds
 from troylake.storage.scratch import Scratch
 from troylake.storage.tables import buckets_for
@@ -12,6 +12,10 @@ from troylake.streaming.quotes import DailyCloses, MonthlyPrices, PriceTiles, Qu
 from troylake.streaming.valuation import LiveValuation
 
 
+def _values(feeds: Feeds, kind: FeedKind, *also: str) -> DataFrame:
+    return backfill_stream(feeds, kind.table, ["source_id", kind.date, kind.value, *also])
+
+
 def stream_quote_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed quote as accepted, or as quarantined with its reason."""
     feeds = Feeds(spark, data_dir)
@@ -32,28 +36,28 @@ def stream_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current daily closes after a stream of repeated, corrected and late quotes."""
     feeds = Feeds(spark, data_dir)
     job = DailyCloses(Scratch(spark).folder, buckets_for(feeds.quotes))
-    return job.catch_up(backfill_stream(feeds, QUOTES.table))
+    return job.catch_up(_values(feeds, QUOTES, "ingested_at"))
 
 
 def stream_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's monthly mean price after a stream of quotes."""
     feeds = Feeds(spark, data_dir)
     job = MonthlyPrices(Scratch(spark).folder, feeds.catalog, buckets_for(feeds.quotes))
-    return job.catch_up(backfill_stream(feeds, QUOTES.table))
+    return job.catch_up(_values(feeds, QUOTES))
 
 
 def stream_price_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's price tile after a stream of quotes."""
     feeds = Feeds(spark, data_dir)
     job = PriceTiles(Scratch(spark).folder, feeds.catalog, buckets_for(feeds.catalog))
-    return job.catch_up(backfill_stream(feeds, QUOTES.table))
+    return job.catch_up(_values(feeds, QUOTES, "ingested_at"))
 
 
 def stream_valuation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation mart after streams of quotes and of observations."""
     feeds = Feeds(spark, data_dir)
     job = LiveValuation(Scratch(spark).folder, feeds.catalog, buckets_for(feeds.quotes))
-    return job.catch_up(backfill_stream(feeds, QUOTES.table), backfill_stream(feeds, SERIES.table))
+    return job.catch_up(_values(feeds, QUOTES), _values(feeds, SERIES))
 
 
 def stream_ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def fetch_outcomes(
     )
     tables = catalog.select("source_id", "target_table")
     succeeded = F.col("error_message").isNull()
-    return lookup(fetches, tables, ["source_id"], census=replies.select("source_id")).select(
+    return lookup(fetches, tables, ["source_id"], census=replies).select(
         F.lit(kind.name).alias("kind"),
         "source_id",
         "target_table",

@@ -1,15 +1,15 @@
 """Landing frames as text, and imposing types on text that was landed that way."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from troylake.functions.dates import local_date, strict_date
 from troylake.functions.numbers import nan_to_null, strict_double
-from troylake.schemas import QUOTES, SERIES, FeedKind
+from troylake.schemas import DATE, DOUBLE, QUOTES, SERIES, FeedKind
 from troylake.sources.replies import fetch_outcomes, latest_successes, reply_entries
 
 # The roles whose quotes the text loader lands.
@@ -32,18 +32,16 @@ QUOTE_TEXT_COLUMNS = {
 }
 SERIES_WIDTH, QUOTE_WIDTH = len(SERIES_FRAME_COLUMNS), len(QUOTE_TEXT_COLUMNS)
 
-# A parser gives null for text it doesn't accept.
-Parser = Callable[[Column], Column]
-
-# For each text column of a landed quote: the typed column it becomes, and its parser.
-QUOTE_TYPES: dict[str, tuple[str, Parser]] = {
-    "date_text": ("quote_date", strict_date),
-    "open_text": ("open_price", strict_double),
-    "high_text": ("high_price", strict_double),
-    "low_text": ("low_price", strict_double),
-    "close_text": ("close_price", strict_double),
-    "volume_text": ("volume", strict_double),
+# For each text column of a landed quote: the name and the type that it takes.
+QUOTE_TYPES = {
+    "date_text": ("quote_date", DATE),
+    "open_text": ("open_price", DOUBLE),
+    "high_text": ("high_price", DOUBLE),
+    "low_text": ("low_price", DOUBLE),
+    "close_text": ("close_price", DOUBLE),
+    "volume_text": ("volume", DOUBLE),
 }
+_STRICT_PARSERS = {DATE: strict_date, DOUBLE: strict_double}
 
 
 class MalformedValue(ValueError):
@@ -103,15 +101,17 @@ def quote_texts(replies: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def conform(
-    rows: DataFrame, types: Mapping[str, tuple[str, Parser]], strict: bool = False
+    rows: DataFrame, types: Mapping[str, tuple[str, DataType]], strict: bool = False
 ) -> Conformed:
-    """Parse and rename text columns, ignoring spaces around a value. Null stays null.
+    """Rename text columns and make them dates or doubles, ignoring spaces. Null stays null.
 
     One malformed value rejects its whole row, so that it can't pass for a missing one. With
     ``strict`` it raises ``MalformedValue`` instead.
     """
-    parsed = {name: parse(F.trim(name)) for name, (_, parse) in types.items()}
-    malformed = {name: F.col(name).isNotNull() & value.isNull() for name, value in parsed.items()}
+    malformed = {
+        name: F.col(name).isNotNull() & _STRICT_PARSERS[kind](F.trim(name)).isNull()
+        for name, (_, kind) in types.items()
+    }
     any_malformed = F.greatest(F.lit(False), *malformed.values())
 
     offenders = F.array_compact(F.array(*(F.when(bad, name) for name, bad in malformed.items())))
@@ -119,5 +119,6 @@ def conform(
     if strict and (example := rejected.first()) is not None:
         raise MalformedValue(f"Malformed {', '.join(example.malformed_columns)} in {example}")
 
-    columns = [parsed[n].alias(types[n][0]) if n in types else n for n in rows.columns]
-    return Conformed(rows.where(~any_malformed).select(*columns), rejected)
+    typed = {name: F.trim(name).try_cast(kind).alias(new) for name, (new, kind) in types.items()}
+    accepted = rows.where(~any_malformed).select(*(typed.get(name, name) for name in rows.columns))
+    return Conformed(accepted, rejected)

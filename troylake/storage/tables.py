@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from troylake.operators.joins import lookup
-from troylake.operators.sizing import MAX_SPLITS, estimated_bytes
+from troylake.operators.sizing import MAX_SPLITS, estimated_bytes, task_count
 from troylake.schemas import INT
 from troylake.storage.files import Journal, Location
 
 DEFAULT_BUCKETS = 64
 _MIN_BUCKETS = 4
-_BYTES_PER_BUCKET = 256 * 2**20
+_SMALLEST_BUCKET_BYTES, _LARGEST_BUCKET_BYTES = 2**20, 256 * 2**20
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,7 +33,9 @@ def buckets_for(rows: DataFrame | None) -> int:
     """A bucket count for a table about the size of the stored ``rows``, if there are any."""
     if rows is None:
         return DEFAULT_BUCKETS
-    return min(max(math.ceil(estimated_bytes(rows) / _BYTES_PER_BUCKET), _MIN_BUCKETS), MAX_SPLITS)
+    size = estimated_bytes(rows)
+    busy_cores = min(size / _SMALLEST_BUCKET_BYTES, task_count(rows.sparkSession))
+    return min(math.ceil(max(size / _LARGEST_BUCKET_BYTES, busy_cores, _MIN_BUCKETS)), MAX_SPLITS)
 
 
 class PartitionedTable:
@@ -63,11 +65,12 @@ class PartitionedTable:
         self, rows: DataFrame, sort_by: Sequence[str] = (), also: Iterable[object] = ()
     ) -> None:
         """Replace the partitions that ``rows`` fall in. The others among ``also`` become empty."""
-        expected = {str(value) for value in also}
+        outdated = {str(value) for value in also}
+        outdated = outdated and outdated.intersection(self.partitions())
         written = Observation()
         rows = rows.select(*self.schema.names)
-        if expected:
-            values = F.collect_set(F.col(self.partition_by).cast("string"))
+        if outdated:
+            values = F.collect_set(self.partition_by).cast("array<string>")
             rows = rows.observe(written, values.alias("partitions"))
         (
             rows.sortWithinPartitions(self.partition_by, *sort_by)
@@ -76,18 +79,22 @@ class PartitionedTable:
             .partitionBy(self.partition_by)
             .parquet(str(self.location))
         )
-        for value in expected and expected - set(written.get["partitions"]):
-            nothing = empty_frame(self.location.spark, self.schema).drop(self.partition_by)
-            folder = self.location / f"{self.partition_by}={value}"
-            nothing.write.mode("overwrite").parquet(str(folder))
+        for value in outdated and outdated - set(written.get["partitions"]):
+            self.write_empty(value)
+
+    def write_empty(self, value: object) -> None:
+        """Give a partition a file without rows."""
+        nothing = empty_frame(self.location.spark, self.schema).drop(self.partition_by)
+        nothing.write.mode("overwrite").parquet(str(self.location / f"{self.partition_by}={value}"))
 
 
 def replace_table(rows: DataFrame, location: Location) -> Location:
     """Store ``rows`` in place of an unpartitioned table, and return the folder of its files."""
     whole = rows.withColumn("contents", F.lit("current"))
-    PartitionedTable(location, whole.schema, "contents").overwrite_partitions(
-        whole, also=["current"]
-    )
+    table = PartitionedTable(location, whole.schema, "contents")
+    table.overwrite(whole)
+    if not table.partitions():
+        table.write_empty("current")
     return current_contents(location)
 
 
@@ -164,11 +171,15 @@ class KeyedTable:
             stored = self.files.read().where(F.col("bucket").isin(touched)).drop("bucket")
             self.files.overwrite_partitions(self._in_buckets(rebuild(stored)), [self.key], touched)
 
-    def _bucket(self, key: Column) -> Column:
+    def _bucket_count(self) -> int:
         layout = self._layout.latest()
-        buckets = self._initial_buckets if layout is None else layout["buckets"]
-        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        return self._initial_buckets if layout is None else layout["buckets"]
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(self._bucket_count()))
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        # Unlike a repartition, a rebalance shares the bucket of a hot key among several writers.
-        return rows.withColumn("bucket", self._bucket(F.col(self.key))).hint("rebalance", "bucket")
+        # The shuffle hashes keys as the buckets do, so each bucket gets a writer of its own. Unlike
+        # a repartition, a rebalance shares the bucket of a hot key among several writers.
+        balanced = rows.hint("rebalance", self._bucket_count(), self.key)
+        return balanced.withColumn("bucket", self._bucket(F.col(self.key)))

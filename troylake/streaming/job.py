@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from troylake.operators.sizing import estimated_bytes
 from troylake.schemas import TABLES
 from troylake.sources.feeds import Feeds
 from troylake.storage.files import Location
 from troylake.storage.scratch import Scratch
 from troylake.storage.tables import KeyedTable
 
-_BACKFILL_FILE_BYTES = 4 * 2**20
+_BACKFILL_FILE_ROWS = 250_000
 
 
 def read_stream(
@@ -28,19 +27,22 @@ def read_stream(
     return reader.parquet(str(folder))
 
 
-def backfill_stream(feeds: Feeds, table: str, batches: int = 3) -> DataFrame:
-    """A table that is already landed, as a stream of about ``batches`` batches.
+def backfill_stream(
+    feeds: Feeds, table: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Some ``columns`` of a table that is already landed, as a stream of about ``batches`` batches.
 
     Files are the unit of a batch. A table with enough of them is streamed where it lies; one with
     fewer is first copied into smaller files.
     """
     rows, folder = feeds.read(table), feeds.location(table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        files = batches * math.ceil((estimated_bytes(rows) + 1) / batches / _BACKFILL_FILE_BYTES)
+    if len(rows.inputFiles()) < max(batches, 2):
         folder = Scratch(feeds.spark).folder
-        rows.repartition(files).write.parquet(str(folder))
-    return read_stream(feeds.spark, str(folder), table, math.ceil(files / batches))
+        file_rows = min(math.ceil(rows.count() / batches), _BACKFILL_FILE_ROWS)
+        rows.select(*columns).write.option("maxRecordsPerFile", file_rows).parquet(str(folder))
+        rows = feeds.spark.read.schema(TABLES[table]).parquet(str(folder))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return read_stream(feeds.spark, str(folder), table, files_per_batch).select(*columns)
 
 
 class StreamJob(ABC):

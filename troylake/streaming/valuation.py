@@ -8,28 +8,61 @@ from troylake.jobs.mart_tables import VALUATION_INDEX
 from troylake.operators.joins import union_all
 from troylake.operators.series import drop_missing
 from troylake.plans import marts
-from troylake.schemas import DATE, DOUBLE, LONG, QUOTES, SERIES, TEXT, struct
+from troylake.plans.catalog import prefilter
+from troylake.schemas import DATE, DOUBLE, INT, LONG, QUOTES, SERIES, TEXT, struct
+from troylake.session import run_together
 from troylake.storage.files import Location
 from troylake.storage.scratch import Scratch
-from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
-from troylake.streaming.job import StreamJob, merge_once, summed
+from troylake.storage.tables import DEFAULT_BUCKETS, PartitionedTable
+from troylake.streaming.job import StreamJob, summed
+
+FOLD_EVERY = 32
 
 _KEYS = ("kind", "source_id", "month")
-_TOTALS = struct(kind=TEXT, source_id=TEXT, month=DATE, total=DOUBLE, row_count=LONG, batch_id=LONG)
+_TOTALS = struct(kind=TEXT, source_id=TEXT, month=DATE, total=DOUBLE, row_count=LONG, slot=INT)
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return summed("total", "row_count")(totals.groupBy(*_KEYS))
+
+
+class RunningTotals:
+    """Monthly totals per source over all batches, kept without rewriting them for each.
+
+    A batch writes only its own totals, into one of a ring of partitions. Every ``FOLD_EVERY``
+    batches, one writes the totals so far instead, which frees the other half of the ring. A batch
+    that is delivered again finds its inputs untouched and overwrites only itself.
+    """
+
+    def __init__(self, location: Location):
+        self._ring = PartitionedTable(location, _TOTALS, "slot")
+
+    def add(self, readings: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % FOLD_EVERY == 0:
+            readings = readings.unionByName(self.parts(batch_id - 1))
+        slot = batch_id % (2 * FOLD_EVERY)
+        totals = _added_up(readings).withColumn("slot", F.lit(slot))
+        self._ring.overwrite_partitions(totals, also=[slot])
+
+    def parts(self, batch_id: int) -> DataFrame:
+        """Rows that add up to the totals after a batch."""
+        slot = batch_id % (2 * FOLD_EVERY)
+        since_fold = F.col("slot").between(slot - slot % FOLD_EVERY, slot)
+        return self._ring.read().where(since_fold).drop("slot")
 
 
 class LiveValuation(StreamJob):
     """Takes a stream of quotes and one of observations.
 
-    Batches are folded into monthly totals per source, so it doesn't matter how long a price waits
+    Batches are reduced to monthly totals per source, so it doesn't matter how long a price waits
     for its drivers. The instruments that a batch affects are then rescored from those totals, which
-    revises their past and removes months that no longer qualify. Earlier batches are never reread.
+    revises their past and removes months that no longer qualify.
     """
 
     def __init__(self, folder: Location, catalog: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(folder)
         self.catalog = catalog
-        self.totals = KeyedTable(folder / "monthly_totals", _TOTALS, "source_id", buckets)
+        self.totals = RunningTotals(folder / "monthly_totals")
         self.marts = InstrumentMarts(folder, buckets, [VALUATION_INDEX])
 
     def prepare(self, quotes: DataFrame, observations: DataFrame) -> DataFrame:
@@ -38,24 +71,25 @@ class LiveValuation(StreamJob):
                 F.lit(kind.name).alias("kind"),
                 "source_id",
                 F.trunc(kind.date, "month").alias("month"),
-                F.col(kind.value).alias("value"),
+                F.col(kind.value).alias("total"),
+                F.lit(1).cast("bigint").alias("row_count"),
             )
             for kind, rows in ((QUOTES, quotes), (SERIES, observations))
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy(*_KEYS).agg(
-            F.sum("value").alias("total"), F.count("*").alias("row_count")
-        )
-        merge_once(self.totals, added, _KEYS, batch_id, summed("total", "row_count"))
         with Scratch(self.spark) as scratch:
-            affected = scratch.materialize(affected_catalog(self.catalog, batch))
-            totals = self.totals.read()
+            affected, _ = run_together(
+                self.spark,
+                lambda: scratch.materialize(affected_catalog(self.catalog, batch)),
+                lambda: self.totals.add(batch, batch_id),
+            )
+            parts = prefilter(self.totals.parts(batch_id), affected)
             quote_totals, observation_totals = (
-                totals.where(F.col("kind") == kind.name) for kind in (QUOTES, SERIES)
+                _added_up(parts.where(F.col("kind") == kind.name)) for kind in (QUOTES, SERIES)
             )
             panel = marts.panel_of_totals(affected, quote_totals, observation_totals)
-            self.marts.replace(affected, panel)
+            self.marts.replace(affected, marts.with_score(panel))
 
     def read(self) -> DataFrame:
         return self.marts.read(VALUATION_INDEX.name)
