@@ -89,6 +89,35 @@ def write_tables(folder: Path, files: int = 1, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def worked_example() -> dict[str, list[dict]]:
+    """One market in 2020, small enough to work out by hand. Each source is named after its role."""
+    closes = {
+        "price": {"01-02": 1490, "01-31": 1510, "02-03": 1600, "02-14": None, "03-02": 1550}
+        | {"04-01": 1700, "05-01": 1750, "06-01": 1800, "07-01": 1900, "07-02": 1938, "08-03": None},
+        "etf": {"01-02": 140, "01-31": 150, "02-03": None},
+        "dollar_index": {"01-02": 96, "01-03": None, "01-31": 98},
+        "yield_10y": {"02-03": 1.5},
+        "equity_index": {"01-02": 3250},
+    }
+    values = {
+        "real_rate": [0.5, 0.25, None, -0.5, -0.25, -1.0],
+        "fx": [1.25, 1.25, 1.1, 1.0, 0.0, 1.6, None],
+        "reserves": [1000, 1100, 1105, 1110, 1120, 600],
+    }
+    return {
+        "feed_catalog": [source(role, role) for role in (*closes, *values)],
+        "daily_quotes": [
+            *(quote(role, f"2020-{on}", x) for role in closes for on, x in closes[role].items()),
+            quote("dollar_index", "2019-12-31", 95),
+        ],
+        "macro_observations": [
+            *(observation(role, month(n), x) for role in values for n, x in enumerate(values[role])),
+            observation("reserves", month(5), 540),
+        ],
+        "supply_plans": [{"plan_id": 1, "market_id": 1}],
+    }
+
+
 def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Small tables with every kind of dirt that the feeds are known to have, and some more."""
     chance = random.Random(seed)

@@ -1,5 +1,6 @@
 """Building and validating the fifteen models from the landed snapshots."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from troylake.sources.feeds import Feeds
 from troylake.storage.scratch import Scratch
 from troylake.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 ALL_CHECKS = STAGING_CHECKS | MART_CHECKS
 
 
@@ -72,6 +75,7 @@ def build_models(warehouse: Warehouse, feeds: Feeds) -> None:
     run_together(
         warehouse.spark, partial(publish_staging, warehouse), partial(build_marts, warehouse)
     )
+    logger.info("Rebuilt the models of %s", warehouse.models.name)
 
 
 def attach_models(warehouse: Warehouse, feeds: Feeds) -> None:
@@ -101,6 +105,28 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def mart_profile(warehouse: Warehouse) -> DataFrame:
+    """``model, column_name, row_count, null_rows`` of the stored marts.
+
+    Most drivers may be null without failing a check, so this is where a thinning one shows.
+    """
+
+    def profile(mart: mart_tables.Mart) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(mart.name).alias("model"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(name)).alias("null_rows"),
+            )
+            for name in mart.columns
+        ]
+        counts = warehouse.models.table(mart.name).agg(F.array(*columns).alias("columns"))
+        return counts.select(F.inline("columns"))
+
+    return union_all(map(profile, mart_tables.MARTS))
+
+
 def mart_report(warehouse: Warehouse) -> DataFrame:
     """The outcome of each check on the stored marts."""
     tables = {mart: warehouse.models.table(mart) for mart in MART_CHECKS}

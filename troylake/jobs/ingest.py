@@ -1,12 +1,15 @@
 """Fetching sources, replacing their landed snapshots and logging every fetch."""
 
+import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.schemas import FAILED, TABLES, FeedKind
+from troylake.schemas import FAILED, FEED_KINDS, TABLES, FeedKind
+from troylake.session import run_together
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider
 from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows
@@ -16,6 +19,8 @@ from troylake.storage.scratch import Scratch
 from troylake.storage.tables import KeyedTable, buckets_for
 from troylake.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def snapshot_table(folder: Location, feeds: Feeds, kind: FeedKind) -> KeyedTable:
     """The snapshots of one kind, by source. They start as the feed folder's table, if any."""
@@ -43,6 +48,12 @@ def ingest(
     return table
 
 
+def ingest_all(warehouse: Warehouse, feeds: Feeds, provider: Provider) -> None:
+    """Refresh the snapshots of series and of quotes side by side."""
+    steps = [partial(ingest, warehouse, feeds, provider, kind) for kind in FEED_KINDS]
+    run_together(warehouse.spark, *steps)
+
+
 def refresh_snapshots(
     table: KeyedTable,
     catalog: DataFrame,
@@ -71,6 +82,7 @@ def refresh_snapshots(
             log.append(_not_landed(outcomes, error), load_id)
             raise
         log.append(outcomes, load_id)
+    logger.info("Landed %s as load %s", kind.table, load_id)
 
 
 def _not_landed(outcomes: DataFrame, error: Exception) -> DataFrame:

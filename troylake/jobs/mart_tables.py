@@ -27,7 +27,7 @@ class Mart:
 
     def store(self, namespace: Namespace, rows: DataFrame) -> DataFrame:
         """Rebuild the table in full from ``rows``, and read it back by name."""
-        folder = namespace.folder / self.name
+        folder = namespace.place_for(self.name)
         if self.partition_by is None:
             replace_table(rows, folder)
         else:

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from troylake.jobs.build import attach_models, build_models, validate_models
-from troylake.jobs.ingest import ingest
+from troylake.jobs.ingest import ingest, ingest_all
 from troylake.operators.checks import raise_on_failure
-from troylake.schemas import FAILED, FEED_KINDS, QUOTES, SERIES, SUCCESS, FeedKind
+from troylake.schemas import FAILED, QUOTES, SERIES, SUCCESS, FeedKind
 from troylake.session import run_together
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider, RecordedProvider
@@ -42,7 +42,7 @@ def full_refresh(
         run_together(
             warehouse.spark,
             partial(_take_over_log, warehouse, feeds),
-            *(partial(ingest, warehouse, feeds, provider, kind) for kind in FEED_KINDS),
+            partial(ingest_all, warehouse, feeds, provider),
         )
         build_models(warehouse, feeds)
         return validate_models(warehouse, strict=strict)

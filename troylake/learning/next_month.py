@@ -4,7 +4,7 @@ Both are linear in ``FEATURES``. A fitted model is a small table of ``term, coef
 it can be stored and inspected like any other, and scoring is plain column arithmetic.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -25,6 +25,10 @@ FIRST_SCORED_MONTH = date(2023, 12, 1)
 FEATURES = ("momentum_1m", "momentum_12m", "closing_gap", "rate_move")
 INTERVAL = (0.1, 0.9)
 CALIBRATION_MONTHS = 24
+# A densely quoted month says more about the next, so months with at least 1, 2, 4, 8 and 16 quoted
+# days each get an interval of their own, if there are this many to measure it on.
+DENSITIES = (1, 2, 4, 8, 16)
+MIN_CALIBRATION_ROWS = 100
 
 # Log moves are clipped to this, so that a misplaced decimal point counts as a large move at most.
 _LARGE_MOVE = 0.15
@@ -46,7 +50,7 @@ def examples(returns: DataFrame) -> DataFrame:
     return (
         drop_missing(returns.withColumn("next_price", months_away(price, 1)), "return_1m")
         .withColumns(dict(zip(FEATURES, features, strict=True)))
-        .select("source_id", "month", price, "next_price", *FEATURES)
+        .select("source_id", "month", price, "next_price", "quoted_days", *FEATURES)
         .fillna(0.0, list(FEATURES))
     )
 
@@ -69,26 +73,11 @@ def predict_direction(
 
 
 def fit_forecast(examples: DataFrame, first_scored: date = FIRST_SCORED_MONTH) -> DataFrame:
-    """Linear regression of the next log move, plus the error quantiles that bound the interval.
-
-    The quantiles come from the last training months only: older history is quoted more thinly and
-    would overstate the error.
-    """
+    """Linear regression of the next log move, plus the error quantiles that bound the interval."""
     training = _training_rows(examples, first_scored)
     move = F.log(F.col("next_price") / F.col("avg_price"))
     terms = _fit(LinearRegression(regParam=_RIDGE), training, clip(move, _LARGE_MOVE))
-
-    last_month = training.agg(F.max("month")).scalar()
-    # Counting errors per basis point bounds the input of the percentile and makes it repeatable.
-    histogram = (
-        training.where(F.col("month") > F.add_months(last_month, -CALIBRATION_MONTHS))
-        .groupBy(F.round(clip(move - _linear(terms), 3.0), 4).alias("error"))
-        .count()
-    )
-    quantiles = histogram.agg(F.percentile("error", list(INTERVAL), F.col("count"))).first()[0]
-    low, high = quantiles or (0.0, 0.0)
-    margins = {"lower_margin": min(low, 0.0), "upper_margin": max(high, 0.0)}
-    return _as_table(examples.sparkSession, terms | margins)
+    return _as_table(examples.sparkSession, terms | _margins(training, move - _linear(terms)))
 
 
 def predict_price(
@@ -96,21 +85,45 @@ def predict_price(
 ) -> DataFrame:
     """The forecast of the next monthly mean after each later month, with an 80 percent interval."""
     terms = dict(model.collect())
-    margins = {
-        "forecast_price": 0.0,
-        "lower_price": terms["lower_margin"],
-        "upper_price": terms["upper_margin"],
-    }
     price, move = F.col("avg_price"), _linear(terms)
+
+    def bound(side: str) -> Column:
+        margin = _by_density([terms[f"{side}_margin_{days}"] for days in DENSITIES])
+        return (price * F.exp(move + margin)).alias(f"{side}_price")
+
+    forecast = (price * F.exp(move)).alias("forecast_price")
     return examples.where(within(F.col("month"), first_scored)).select(
-        "source_id",
-        "month",
-        price,
-        "next_price",
-        *((price * F.exp(move + margin)).alias(name) for name, margin in margins.items()),
+        "source_id", "month", price, "next_price", forecast, bound("lower"), bound("upper")
     )
 
 
+def _margins(training: DataFrame, error: Column) -> dict[str, float]:
+    """The ``INTERVAL`` quantiles of the error in the last training months, for each density."""
+    last_month = training.agg(F.max("month")).scalar()
+    # Counting errors per basis point bounds the input of the percentile and makes it repeatable.
+    quantiles = dict(
+        training.where(F.col("month") > F.add_months(last_month, -CALIBRATION_MONTHS))
+        .groupBy(_by_density(DENSITIES).alias("days"), F.round(clip(error, 3.0), 4).alias("error"))
+        .count()
+        .rollup("days")
+        .agg(F.percentile("error", list(INTERVAL), F.col("count")), F.sum("count").alias("rows"))
+        .where(F.col("days").isNull() | (F.col("rows") >= MIN_CALIBRATION_ROWS))
+        .drop("rows")
+        .collect()
+    )
+    margins = {}
+    for days in DENSITIES:
+        low, high = quantiles.get(days) or quantiles.get(None) or (0.0, 0.0)
+        margins |= {f"lower_margin_{days}": min(low, 0.0), f"upper_margin_{days}": max(high, 0.0)}
+    return margins
+
+
+def _by_density(values: Sequence[float]) -> Column:
+    """The value that belongs to the highest of ``DENSITIES`` that a month reaches."""
+    reached = sum((F.col("quoted_days") >= days).cast("int") for days in DENSITIES)
+    return F.element_at(F.lit(list(values)), reached)
+
+
 def _went_up() -> Column:
     return F.col("next_price") / F.col("avg_price") - 1 > NOISE
 

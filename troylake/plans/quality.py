@@ -9,7 +9,7 @@ from troylake.functions.numbers import NOISE
 from troylake.operators.checks import AcceptedRange, Check, NotNull, Unique, out_of_range
 from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import drop_missing
-from troylake.plans.catalog import instruments, sources
+from troylake.plans.catalog import sources
 from troylake.schemas import QUOTES, SERIES, FeedKind
 
 
@@ -130,29 +130,34 @@ def broken_links(
     catalog: DataFrame, landed: Mapping[FeedKind, DataFrame], log: DataFrame
 ) -> DataFrame:
     """Rows of unknown sources, sources without data, and instruments that lack a driver."""
+    tables = {kind.table: rows for kind, rows in landed.items()} | {"ingestion_log": log}
+    counts = (
+        union_all(rows.select("source_id", F.lit(n).alias("table")) for n, rows in tables.items())
+        .groupBy("source_id")
+        .agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
+    )
+    markets = catalog.groupBy("market_id").agg(
+        *(F.bool_or(F.col("feed_role") == role).alias(role) for role in MART_DRIVER_ROLES)
+    )
 
-    def count_rows(table: str, rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("source_id").agg(F.count("*").alias("row_count"))
-        return counts.withColumn("detail", F.lit(table))
-
-    counts = {kind: count_rows(kind.table, rows) for kind, rows in landed.items()}
-    held = union_all(counts.values())
-    mentioned = held.unionByName(count_rows("ingestion_log", log))
+    def finding(problem: str, applies: Column, detail: Column | str, rows: Column) -> Column:
+        fields = {"problem": F.lit(problem), "detail": F.lit(detail), "row_count": rows}
+        return F.when(applies, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    absent_roles = catalog.groupBy("market_id").agg(
-        F.array_except(F.lit(list(MART_DRIVER_ROLES)), F.collect_set("feed_role")).alias("roles")
-    )
-    problems = {
-        "unknown_source": mentioned.join(catalog, "source_id", "left_anti"),
-        "no_data": catalog.join(held, "source_id", "left_anti").withColumns(
-            {"detail": F.col("feed_role"), "row_count": F.lit(0)}
+    role, held = F.col("feed_role"), F.col(QUOTES.table) + F.col(SERIES.table)
+    findings = [
+        *(finding("unknown_source", role.isNull() & (F.col(n) > 0), n, F.col(n)) for n in tables),
+        finding("no_data", role.isNotNull() & (held == 0), role, held),
+        *(
+            finding("missing_driver", (role == "price") & ~F.col(needed), needed, F.col(QUOTES.table))
+            for needed in MART_DRIVER_ROLES
         ),
-        "missing_driver": lookup(instruments(catalog), absent_roles, ["market_id"])
-        .withColumn("detail", F.explode("roles"))
-        .join(counts[QUOTES].drop("detail"), "source_id", "left")
-        .fillna(0, ["row_count"]),
-    }
-    return union_all(
-        findings.select(F.lit(problem).alias("problem"), "source_id", "detail", "row_count")
-        for problem, findings in problems.items()
+    ]
+    return (
+        lookup(catalog, markets, ["market_id"])
+        .join(counts, "source_id", "full")
+        .fillna(0, list(tables))
+        .select("source_id", F.inline(F.array(*findings)))
+        .where(F.col("problem").isNotNull())
+        .select("problem", "source_id", "detail", "row_count")
     )

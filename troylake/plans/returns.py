@@ -10,7 +10,7 @@ from troylake.plans.quotes import daily_closes
 
 
 def monthly_prices(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
-    """``source_id, month, avg_price, last_price, market_id``, partitioned by instrument."""
+    """``source_id, month, avg_price, last_price, quoted_days, market_id``, by instrument."""
     wanted = instruments(catalog)
     return (
         daily_closes(prefilter(quotes, wanted))
@@ -20,6 +20,7 @@ def monthly_prices(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
         .agg(
             F.avg("close_price").alias("avg_price"),
             F.max_by("close_price", "quote_date").alias("last_price"),
+            F.count("*").alias("quoted_days"),
         )
         .join(wanted, "source_id")
     )

@@ -11,7 +11,6 @@ from troylake.operators.joins import lookup
 from troylake.operators.series import drop_missing, latest_value
 from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
-from troylake.plans.marts import with_score
 from troylake.plans.quotes import QUOTE_ORDER, dated_closes, last_quotes
 from troylake.plans.staging import PRICES
 from troylake.storage.scratch import measured
@@ -48,8 +47,8 @@ def with_price_tile(rows: DataFrame) -> DataFrame:
     )
 
 
-def kpi_snapshot(catalog: DataFrame, quotes: DataFrame, summary: DataFrame) -> DataFrame:
-    """The headline figures of every instrument.
+def kpi_snapshot(catalog: DataFrame, quotes: DataFrame, scored: DataFrame) -> DataFrame:
+    """The headline figures of every instrument, from its quotes and a scored summary.
 
     Drivers are published with different lags, so each monthly figure is the newest one available,
     whichever month that is, or 0 if there never was one.
@@ -60,7 +59,7 @@ def kpi_snapshot(catalog: DataFrame, quotes: DataFrame, summary: DataFrame) -> D
         latest_value(nan_to_null(F.col(column)), "month").alias(name)
         for name, column in _MONTHLY_KPIS.items()
     ]
-    figures = with_score(summary).groupBy("source_id").agg(*newest)
+    figures = scored.groupBy("source_id").agg(*newest)
     return (
         wanted.join(tiles.drop("last_two", "previous_price"), "source_id", "left")
         .join(figures, "source_id", "left")
@@ -80,34 +79,39 @@ def period_daily_prices(
     return PRICES.apply(ranked, catalog, also=["date_rank"], census=closes).drop("market_id")
 
 
-def price_date_bounds(prices: DataFrame) -> DataFrame:
+def price_date_bounds(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each instrument's first and last price date: the widest period a user can choose."""
     return (
-        drop_missing(prices, "price_date")
+        dated_closes(quotes)
         .groupBy("source_id")
-        .agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
+        .agg(F.min("quote_date").alias("first_date"), F.max("quote_date").alias("last_date"))
+        .join(instruments(catalog), "source_id", "left_semi")
     )
 
 
+def scored_summary(summary: DataFrame, valuation: DataFrame) -> DataFrame:
+    """The summary mart with the score of the valuation mart, in the months that have one."""
+    scores = valuation.select("source_id", "month", "valuation_score")
+    return summary.join(scores, ["source_id", "month"], "left")
+
+
 def period_overview(
-    summary: DataFrame,
-    valuation: DataFrame,
-    prices: DataFrame,
+    catalog: DataFrame,
+    quotes: DataFrame,
+    scored: DataFrame,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """The stored summary and score of the months whose first day lies in a period.
+    """The months of a scored summary whose first day lies in a period.
 
     The period only selects rows; their values are those of the whole history. An omitted bound is
     the instrument's first or last price date, so a first month that starts late is left out.
     """
-    in_period = within(F.col("month"), start, end)
-    scores = valuation.where(in_period).select("source_id", "month", "valuation_score")
-    overview = summary.where(in_period).join(scores, ["source_id", "month"], "left")
+    overview = scored.where(within(F.col("month"), start, end))
     if start is not None:
         return overview
     return (
-        overview.join(price_date_bounds(prices), "source_id")
+        overview.join(price_date_bounds(catalog, quotes), "source_id")
         .where(F.col("month") >= F.col("first_date"))
         .select(*overview.columns)
     )
@@ -132,22 +136,15 @@ def driver_series(drivers: DataFrame) -> DataFrame:
 
 def chart_points(catalog: DataFrame, quotes: DataFrame, points: int = 100) -> DataFrame:
     """Each instrument's history cut into ``points`` equal spans, keeping each span's extremes."""
-    wanted = instruments(catalog)
-    closes = dated_closes(prefilter(quotes, wanted))
-    first, last = F.min("quote_date"), F.max("quote_date")
-    spans = (
-        closes.groupBy("source_id")
-        .agg(first.alias("first_date"), (F.datediff(last, first) + 1).alias("days"))
-        .join(wanted, "source_id", "left_semi")
-    )
+    bounds = measured(price_date_bounds(catalog, quotes))
     elapsed = F.datediff("quote_date", "first_date").cast("bigint")
-    bucket_no = F.floor(points * elapsed / F.col("days")).cast("int")
+    bucket_no = F.floor(points * elapsed / (F.datediff("last_date", "first_date") + 1)).cast("int")
     return (
-        lookup(closes, measured(spans), ["source_id"])
+        lookup(dated_closes(quotes), bounds, ["source_id"])
         .groupBy("source_id", bucket_no.alias("bucket_no"))
         .agg(
-            first.alias("from_date"),
-            last.alias("to_date"),
+            F.min("quote_date").alias("from_date"),
+            F.max("quote_date").alias("to_date"),
             F.min("close_price").alias("min_price"),
             F.max("close_price").alias("max_price"),
             F.avg("close_price").alias("avg_price"),

@@ -142,19 +142,24 @@ _SUPPLY = Estimate(
     """,
 )
 
-# A placeholder from 1100 up to 1200 tonnes. It is a hash of the row's key rather than a random
-# number, so that every read and every retried task sees the same figure.
+# A placeholder from 1100 up to 1200 tonnes. It is not random, so every read and every retried task
+# sees the same figure: an instrument starts where its hash says, and each quarter moves on by the
+# golden ratio, which covers the range evenly.
 _DEMAND = Estimate(
     ("daily_quotes", "feed_catalog"),
-    f"""
+    """
     SELECT source_id, quarter_date, 'Total Demand' AS demand_category,
-           1100 + 100 * pmod(xxhash64(source_id, quarter_date), {2**32}) / {2**32} AS demand_tonnes
+           1100 + 100 * mod(
+               pmod(xxhash64(source_id), 1000003) / 1000003
+               + coalesce(4 * year(quarter_date) + quarter(quarter_date), 0) * (sqrt(5) - 1) / 2,
+               1
+           ) AS demand_tonnes
     FROM (
         SELECT DISTINCT source_id, trunc(quote_date, 'quarter') AS quarter_date
-        FROM {{daily_quotes}}
+        FROM {daily_quotes}
         WHERE close_price IS NOT NULL
     )
-    JOIN {{feed_catalog}} USING (source_id)
+    JOIN {feed_catalog} USING (source_id)
     WHERE feed_role = 'price'
     """,
 )

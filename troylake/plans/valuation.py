@@ -28,6 +28,21 @@ def without_lookahead(summary: DataFrame) -> DataFrame:
     )
 
 
+def attribution(summary: DataFrame, weights: marts.Weights = marts.Weights()) -> DataFrame:
+    """The points that each component added to the score since the previous calendar month."""
+    points = {
+        f"{label}_points": 100 * weight * (F.col(name) - months_away(name, -1))
+        for (label, weight), name in zip(weights._asdict().items(), marts.COMPONENTS, strict=True)
+    }
+    changes = (
+        marts.scored_months(summary, weights=weights)
+        .withColumns(points)
+        .select("source_id", "month", "valuation_score", *points)
+        .withColumn("score_change", sum(map(F.col, points)))
+    )
+    return drop_missing(changes, "score_change")
+
+
 def as_of(
     catalog: DataFrame, quotes: DataFrame, observations: DataFrame, days: Sequence[date]
 ) -> DataFrame:

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.jobs.mart_tables import MARKET_SUMMARY, VALUATION_INDEX
-from troylake.plans import marts, monthly, serving
-from troylake.plans.staging import stage
-from troylake.schemas import QUOTES
+from troylake.plans import marts, serving
+from troylake.queries.marts import market_drivers
 from troylake.session import run_together
 from troylake.sources.feeds import Feeds
 from troylake.storage.scratch import materialize
@@ -20,7 +19,14 @@ PERIOD_START, PERIOD_END = date(2019, 3, 15), date(2025, 9, 1)
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's latest price, change, correlation, score and reserves."""
     feeds = Feeds(spark, data_dir)
-    return serving.kpi_snapshot(feeds.catalog, feeds.quotes, marts.panel(*feeds.market_data))
+    scored = marts.with_score(marts.panel(*feeds.market_data))
+    return serving.kpi_snapshot(feeds.catalog, feeds.quotes, scored)
+
+
+def price_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's first and last price date, between which a period can be chosen."""
+    feeds = Feeds(spark, data_dir)
+    return serving.price_date_bounds(feeds.catalog, feeds.quotes)
 
 
 def period_daily_prices(
@@ -48,15 +54,13 @@ def period_overview(
         lambda: MARKET_SUMMARY.store(models, marts.market_summary(scored)),
         lambda: VALUATION_INDEX.store(models, marts.index_rows(scored)),
     )
-    prices = stage("stage_prices", feeds.read)
-    return serving.period_overview(summary, valuation, prices, start, end)
+    stored = serving.scored_summary(summary, valuation)
+    return serving.period_overview(feeds.catalog, feeds.quotes, stored, start, end)
 
 
 def driver_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart series of fund activity since 2005 and of the dollar index since 1971."""
-    feeds = Feeds(spark, data_dir)
-    drivers = marts.market_drivers(feeds.catalog, monthly.totals(feeds.quotes, QUOTES))
-    return serving.driver_series(drivers)
+    return serving.driver_series(market_drivers(spark, data_dir))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

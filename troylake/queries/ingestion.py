@@ -85,6 +85,11 @@ def ingestion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.history(Feeds(spark, data_dir).log)
 
 
+def failed_ingestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit rows of failed fetches, with their messages."""
+    return lineage.failed_jobs(Feeds(spark, data_dir).log)
+
+
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed jobs over the whole log, per source and in total."""
     return lineage.health(Feeds(spark, data_dir).log)

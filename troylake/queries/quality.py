@@ -11,6 +11,13 @@ from troylake.sources.feeds import Feeds
 from troylake.storage.warehouse import Warehouse
 
 
+def _with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    build.attach_sources(warehouse, Feeds(spark, data_dir))
+    build.build_marts(warehouse)
+    return warehouse
+
+
 def staging_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The outcome of each check on the staging models. With ``strict``, a failed one raises."""
     report = validate(staging.stacked(Feeds(spark, data_dir).read), quality.STAGING_CHECKS)
@@ -21,15 +28,17 @@ def staging_quality_report(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def mart_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The outcome of each check on freshly built marts. With ``strict``, a failed one raises."""
-    warehouse = Warehouse.scratch(spark)
-    build.attach_sources(warehouse, Feeds(spark, data_dir))
-    build.build_marts(warehouse)
-    report = build.mart_report(warehouse)
+    report = build.mart_report(_with_marts(spark, data_dir))
     if strict:
         raise_on_failure(report)
     return report
 
 
+def mart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each column of the freshly built marts has, and how many of them are null."""
+    return build.mart_profile(_with_marts(spark, data_dir))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sources that miss dates or measures, and how many."""
     landed = Feeds(spark, data_dir).landed

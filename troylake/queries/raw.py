@@ -25,6 +25,12 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_grids(scanned)
 
 
+def skipped_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks whose sheet can't be read, each with its path and the reason."""
+    workbooks = Feeds(spark, data_dir).read("workbooks")
+    return skipped_files(scan_workbooks(workbooks, ["target_table", "file_path"]))
+
+
 def sheet_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in all workbooks as one long table of items and periods."""
     scanned = scan_workbooks(Feeds(spark, data_dir).read("workbooks"), sheets.SHEET_LABELS)
@@ -83,6 +89,11 @@ def typed_projection(spark: SparkSession, data_dir: str, strict: bool = False) -
     return accepted
 
 
+def malformed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text-landed quotes that can't be typed, as they are, with their offending columns."""
+    return conform(Feeds(spark, data_dir).read("text_quotes"), QUOTE_TYPES).rejected
+
+
 def drop_nan_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean closes of the text-landed quotes, unspoilt by NaN."""
     typed = conform(Feeds(spark, data_dir).read("text_quotes"), QUOTE_TYPES).accepted

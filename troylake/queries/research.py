@@ -33,6 +33,11 @@ def valuation_without_lookahead(spark: SparkSession, data_dir: str) -> DataFrame
     return valuation.without_lookahead(_panel(spark, data_dir))
 
 
+def valuation_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of the score from one month to the next, split among its three components."""
+    return valuation.attribution(_panel(spark, data_dir))
+
+
 def valuation_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's scores under 66 alternative sets of weights."""
     return valuation.weight_sensitivity(_panel(spark, data_dir))

@@ -26,9 +26,13 @@ class Feeds:
         self.spark = spark
         self.folder = Location(spark, str(folder))
 
+    def place_for(self, name: str) -> Location:
+        """Where a table belongs, whether or not it is there."""
+        return self.folder / (name + _SUFFIX)
+
     def location(self, name: str) -> Location:
         """Where a table lies; raises ``MissingTable`` if it doesn't."""
-        location = self.folder / (name + _SUFFIX)
+        location = self.place_for(name)
         if not location.exists():
             raise MissingTable(name, self.folder, self.names())
         return location
@@ -42,7 +46,7 @@ class Feeds:
         return self.spark.read.schema(TABLES[name]).parquet(str(self.location(name)))
 
     def read_if_present(self, name: str) -> DataFrame | None:
-        return self.read(name) if (self.folder / (name + _SUFFIX)).exists() else None
+        return self.read(name) if self.place_for(name).exists() else None
 
     def view(self, name: str) -> DataFrame:
         """Register a table as a session view of the same name, for use in SQL, and return it."""

@@ -22,6 +22,8 @@ from troylake.sources.replies import MAX_ATTEMPTS
 from troylake.storage.scratch import materialize
 
 FIRST_WAIT_SECONDS = 2
+# Bounds a task's memory while its other calls overtake one that is slow or waiting to retry.
+_REPLIES_HELD_PER_CALL = 16
 
 
 class Provider(Protocol):
@@ -59,7 +61,7 @@ class LiveProvider:
         call_schema = StructType([field for field in table if field.name != "fetched_at"])
         arrow_schema = to_arrow_schema(call_schema)
         client, sleep, threads = self.clients[kind.name], self.sleep, self.calls_per_task
-        entries = kind.entries
+        entries, held = kind.entries, threads * _REPLIES_HELD_PER_CALL
 
         def fetch(source: dict) -> list[pa.RecordBatch]:
             return _fetch(client, source, entries, arrow_schema, sleep)
@@ -67,8 +69,9 @@ class LiveProvider:
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
-                    for calls in pool.map(fetch, batch.to_pylist()):
-                        yield from calls
+                    for start in range(0, batch.num_rows, held):
+                        for calls in pool.map(fetch, batch.slice(start, held).to_pylist()):
+                            yield from calls
 
         ship_code_with_tasks()
         fetched_at = self.fetched_at or datetime.now(UTC).replace(tzinfo=None)

@@ -32,6 +32,12 @@ class Namespace:
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
 
+    def place_for(self, table: str) -> Location:
+        """The folder to write a table to; raises if someone else's table has the name."""
+        with _CATALOG_CHANGE:
+            self._is_registered(table)
+        return self.folder / table
+
     def table(self, table: str) -> DataFrame:
         """Read a table or view by name; raises ``MissingTable`` if there is none."""
         catalog = self.spark.catalog
@@ -62,28 +68,33 @@ class Namespace:
             for field in schema
         )
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        catalog = self.spark.catalog
         with _CATALOG_CHANGE:
             self._create()
-            if catalog.tableExists(name):
-                if catalog.getTable(name).tableType != "EXTERNAL":
-                    raise ValueError(f"{name} is taken by something this warehouse didn't create")
+            if self._is_registered(table):
                 self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
                 f"COMMENT {_quoted(description)} LOCATION {_quoted(location.absolute())}"
             )
             if partition_by and location.exists():
-                catalog.recoverPartitions(name)
+                self.spark.catalog.recoverPartitions(name)
 
     def register_partitioned(self, table: str, files: PartitionedTable) -> None:
         self.register(table, files.location, files.schema, files.partition_by)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table with ``rows`` and read it back."""
-        self.register(table, replace_table(rows, self.folder / table), rows.schema)
+        self.register(table, replace_table(rows, self.place_for(table)), rows.schema)
         return self.table(table)
 
+    def _is_registered(self, table: str) -> bool:
+        catalog, name = self.spark.catalog, self.qualified(table)
+        if not catalog.tableExists(name):
+            return False
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by something this warehouse didn't create")
+        return True
+
     def _create(self) -> None:
         location = _quoted(self.folder.absolute())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
@@ -100,7 +111,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, name: str = "troylake"):
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A warehouse name is made of letters, digits and '_', not {name!r}")
-        self.spark = spark
+        self.spark, self.name = spark, name
         self.root = Location(spark, str(root))
         self.landing = Namespace(f"{name}_landing", self.root / "landing")
         self.loaded = Namespace(f"{name}_loaded", self.root / "loaded")

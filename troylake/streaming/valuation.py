@@ -16,8 +16,6 @@ from troylake.storage.scratch import Scratch
 from troylake.storage.tables import DEFAULT_BUCKETS, PartitionedTable
 from troylake.streaming.job import StreamJob, summed
 
-FOLD_EVERY = 32
-
 _KEYS = ("kind", "source_id", "month")
 _TOTALS = struct(kind=TEXT, source_id=TEXT, month=DATE, total=DOUBLE, row_count=LONG, slot=INT)
 
@@ -29,25 +27,26 @@ def _added_up(totals: DataFrame) -> DataFrame:
 class RunningTotals:
     """Monthly totals per source over all batches, kept without rewriting them for each.
 
-    A batch writes only its own totals, into one of a ring of partitions. Every ``FOLD_EVERY``
+    A batch writes only its own totals, into one of a ring of partitions. Every ``fold_every``
     batches, one writes the totals so far instead, which frees the other half of the ring. A batch
     that is delivered again finds its inputs untouched and overwrites only itself.
     """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, fold_every: int = 32):
+        self._half = fold_every
         self._ring = PartitionedTable(location, _TOTALS, "slot")
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % FOLD_EVERY == 0:
+        if batch_id > 0 and batch_id % self._half == 0:
             readings = readings.unionByName(self.parts(batch_id - 1))
-        slot = batch_id % (2 * FOLD_EVERY)
+        slot = batch_id % (2 * self._half)
         totals = _added_up(readings).withColumn("slot", F.lit(slot))
         self._ring.overwrite_partitions(totals, also=[slot])
 
     def parts(self, batch_id: int) -> DataFrame:
         """Rows that add up to the totals after a batch."""
-        slot = batch_id % (2 * FOLD_EVERY)
-        since_fold = F.col("slot").between(slot - slot % FOLD_EVERY, slot)
+        slot = batch_id % (2 * self._half)
+        since_fold = F.col("slot").between(slot - slot % self._half, slot)
         return self._ring.read().where(since_fold).drop("slot")
 
 
