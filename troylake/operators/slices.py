@@ -9,7 +9,7 @@ balance of the work, never the result.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,6 +20,10 @@ from troylake.storage.scratch import measured
 _SAMPLES_PER_SLICE = 16
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+Aggregate = Callable[[Column], Column]
+# How the results of an aggregate over two sets of rows, either of which may be null, combine.
+_MERGES = {F.min: F.least, F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
+
 
 class Slices:
     """``rows`` sorted by ``order`` within ``keys``, with at most ``MAX_SPLITS`` cuts in all.
@@ -64,24 +68,22 @@ class Slices:
         in_slice = Window.partitionBy(*self._slice_keys, "_spread")
         rank = F.rank().over(in_slice.orderBy(*map(F.desc, self.order))).cast("bigint")
         return (
-            self._with_carry(placed, F.count("*"), F.sum)
+            self._with_carry(placed, F.sum, F.lit(1), later=True)
             .withColumn("_spread", F.col("_slice") % 2 * F.spark_partition_id())
             .select(*self.rows.columns, (rank + F.coalesce("_carried", F.lit(0))).alias(alias))
         )
 
-    def with_next_min(self, rows: DataFrame, value: Column, alias: str) -> DataFrame:
-        """Add the smallest non-null ``value`` among this and the key's later rows.
+    def with_running(
+        self, rows: DataFrame, alias: str, aggregate: Aggregate, value: Column, later: bool = False
+    ) -> DataFrame:
+        """Add the min, max or sum of ``value`` over the key's earlier, or ``later``, rows.
 
         ``rows`` may be a reduction of the sampled frame; they must be unique in the sort order.
         """
-        from_end = (
-            Window.partitionBy(*self._slice_keys)
-            .orderBy(*map(F.desc, self.order))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return self._with_carry(self._place(rows), F.min(value), F.min).select(
-            *rows.columns, F.least(F.min(value).over(from_end), "_carried").alias(alias)
-        )
+        in_slice = aggregate(value).over(_rows_beyond(self._slice_keys, self.order, later))
+        placed = self._with_carry(self._place(rows), aggregate, value, later)
+        merged = _MERGES[aggregate](F.col("_in_slice"), F.col("_carried"))
+        return placed.withColumn("_in_slice", in_slice).select(*rows.columns, merged.alias(alias))
 
     def median(self, alias: str) -> DataFrame:
         """Each key's exact median of the one ``order`` column.
@@ -173,29 +175,31 @@ class Slices:
         )
 
     def _with_carry(
-        self, placed: DataFrame, summary: Column, combine: Callable[[str], Column]
+        self, placed: DataFrame, aggregate: Aggregate, value: Column, later: bool
     ) -> DataFrame:
-        """Add ``_carried``: the summaries of the key's later slices, combined.
+        """Add ``_carried``: the aggregate over the key's earlier, or ``later``, slices.
 
         Only a key that continues past a cut has one, so the number of cuts bounds the broadcast.
         """
         if not self._cuts:
             return placed.withColumn("_carried", F.lit(None))
-        later = (
-            Window.partitionBy(*self.keys)
-            .orderBy(F.desc("_slice"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        carried = aggregate(F.col("_summary")).over(_rows_beyond(self.keys, ["_slice"], later))
         carries = (
             placed.where(self._is_hot())
             .groupBy(*self._slice_keys)
-            .agg(summary.alias("_summary"))
-            .select(*self._slice_keys, combine("_summary").over(later).alias("_carried"))
+            .agg(aggregate(value).alias("_summary"))
+            .select(*self._slice_keys, carried.alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
         return placed.join(F.broadcast(carries), self._slice_keys, "left")
 
 
+def _rows_beyond(keys: Sequence[str], order: Sequence[str], later: bool) -> WindowSpec:
+    """The rows of a key strictly before the current one, or strictly after it."""
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.desc if later else F.asc, order))
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     """Emit each row ``times`` times, sharing a large count out among tasks."""
     chunk = F.greatest(F.lit(rows_per_split(rows.sparkSession)), F.ceil(F.sqrt(times)))

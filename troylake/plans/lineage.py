@@ -88,7 +88,7 @@ def outages(log: DataFrame) -> DataFrame:
     good_run = F.when(~F.col("failed"), F.col("last_updated"))
     return (
         Slices(log, ["source_id"], ["last_updated"])
-        .with_next_min(runs, good_run, "recovered_at")
+        .with_running(runs, "recovered_at", F.min, good_run, later=True)
         .where("failed")
         .groupBy("source_id", "recovered_at")
         .agg(

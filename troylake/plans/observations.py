@@ -1,11 +1,12 @@
 """Analyses of economic series: revisions, gaps and reserves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
 from troylake.functions.units import reserves_in_tonnes
 from troylake.operators.series import drop_missing, fill_months, months_away, newest_version
+from troylake.operators.slices import Slices
 from troylake.plans import monthly
 from troylake.plans.catalog import join_market, prefilter, sources
 from troylake.schemas import SERIES
@@ -25,25 +26,19 @@ def current_values(observations: DataFrame) -> DataFrame:
 def vintages(observations: DataFrame) -> DataFrame:
     """Every value a period has had, current from ``valid_from`` until before ``valid_to``.
 
-    A reload of the same value starts no vintage; a return to an older value does. Rows are first
-    reduced to one per load, so a window holds no more rows than a period has had loads.
+    A reload of the same value starts no vintage; a return to an older value does.
     """
-    in_load_order = Window.partitionBy(*_PERIOD).orderBy("valid_from")
-    value = F.col("obs_value")
-    return (
-        _observed(observations)
-        .groupBy(*_PERIOD, F.col("ingested_at").alias("valid_from"))
-        .agg(F.max(value).alias("obs_value"))
-        .withColumn("revised", ~value.eqNullSafe(F.lag(value).over(in_load_order)))
-        .where("revised")
-        .select(
-            *_PERIOD,
-            F.row_number().over(in_load_order).alias("vintage_no"),
-            value,
-            "valid_from",
-            F.lead("valid_from").over(in_load_order).alias("valid_to"),
-        )
-    )
+    observed = _observed(observations).withColumnRenamed("ingested_at", "valid_from")
+    in_load_order = Slices(observed, _PERIOD, ["valid_from"])
+    time, value = F.col("valid_from"), F.col("obs_value")
+
+    loads = observed.groupBy(*_PERIOD, time).agg(F.max(value).alias("obs_value"))
+    loads = in_load_order.with_running(loads, "load_before", F.max, F.struct(time, value))
+    revisions = loads.where(~value.eqNullSafe(F.col("load_before.obs_value"))).drop("load_before")
+    revisions = in_load_order.with_running(revisions, "earlier", F.sum, F.lit(1))
+    revisions = in_load_order.with_running(revisions, "valid_to", F.min, time, later=True)
+    vintage_no = (F.coalesce("earlier", F.lit(0)) + 1).cast("int")
+    return revisions.select(*_PERIOD, vintage_no.alias("vintage_no"), value, time, "valid_to")
 
 
 def gap_filled(observations: DataFrame) -> DataFrame:
