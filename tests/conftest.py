@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.tables import messy_tables, write_tables
-from troylake.operators.sizing import ROWS_PER_SPLIT_SETTING
+from troylake.runtime.sizing import ROWS_PER_SPLIT_SETTING
 from troylake.sources.feeds import Feeds
 from troylake.storage.warehouse import Warehouse
 

@@ -93,7 +93,8 @@ def worked_example() -> dict[str, list[dict]]:
     """One market in 2020, small enough to work out by hand. Each source is named after its role."""
     closes = {
         "price": {"01-02": 1490, "01-31": 1510, "02-03": 1600, "02-14": None, "03-02": 1550}
-        | {"04-01": 1700, "05-01": 1750, "06-01": 1800, "07-01": 1900, "07-02": 1938, "08-03": None},
+        | {"04-01": 1700, "05-01": 1750, "06-01": 1800, "07-01": 1900, "07-02": 1938}
+        | {"08-03": None},
         "etf": {"01-02": 140, "01-31": 150, "02-03": None},
         "dollar_index": {"01-02": 96, "01-03": None, "01-31": 98},
         "yield_10y": {"02-03": 1.5},
@@ -111,7 +112,7 @@ def worked_example() -> dict[str, list[dict]]:
             quote("dollar_index", "2019-12-31", 95),
         ],
         "macro_observations": [
-            *(observation(role, month(n), x) for role in values for n, x in enumerate(values[role])),
+            *(observation(of, month(n), x) for of in values for n, x in enumerate(values[of])),
             observation("reserves", month(5), 540),
         ],
         "supply_plans": [{"plan_id": 1, "market_id": 1}],
@@ -175,7 +176,7 @@ def _messy_quotes(chance: random.Random, names: Sequence[str]) -> list[dict]:
         quote("undated", None, 7.0),
         *(quote("ancient", on, 35.0) for on in ("1582-10-10", "1899-12-31", "1969-12-31")),
         *[quote("AU=F", "2022-06-15", 101.0)] * 400,
-        *(quote("AU=F", "2022-06-16", 90.0 + n % 7, f"{LOADED} 00:{n % 60:02d}") for n in range(300)),
+        *(quote("AU=F", "2022-06-16", 90.0 + n % 7, f"{LOADED} {n % 24:02d}") for n in range(300)),
     ]
     for name in names:
         for number in range(chance.randrange(6), 64 - chance.randrange(6)):

@@ -67,7 +67,8 @@ def test_the_loaders_and_a_stream(run, folder_of, tmp_path):
     (tmp_path / "daily_quotes").mkdir()
     arrival = as_arrow("daily_quotes", [quote("price", "2020-01-01", 3.0)])
     pq.write_table(arrival, tmp_path / "daily_quotes" / "new.parquet")
-    assert run(feeds, "stream", "price_tiles", "--arrivals", str(tmp_path)).first().latest_price == 3
+    tiles = run(feeds, "stream", "price_tiles", "--arrivals", str(tmp_path))
+    assert tiles.first().latest_price == 3
 
 
 def test_a_daily_task_can_be_started_on_its_own(folder_of, warehouse, capsys):

@@ -38,7 +38,8 @@ def test_fair_values_equal_least_squares(spark, folder):
         SELECT d.*, avg_rate
         FROM ({plain_sql("market_drivers")}) d
         JOIN feed_catalog c USING (source_id)
-        JOIN ({plain_sql("monthly_real_rates")}) r ON r.market_id = c.market_id AND month = market_month
+        JOIN ({plain_sql("monthly_real_rates")}) r
+            ON r.market_id = c.market_id AND month = market_month
         WHERE avg_dxy + avg_yield_10y IS NOT NULL
         QUALIFY count(*) OVER (PARTITION BY source_id) >= 24
     """
@@ -98,8 +99,9 @@ def test_fitted_weights_beat_every_point_of_a_grid(spark, folder):
     assert {fit.market_id for fit in fits} == set(markets)
 
     def objective(rows, weights):
-        errors = np.atleast_2d(weights) @ rows[list(COMPONENTS)].to_numpy().T - rows.label.to_numpy()
-        distances = (np.atleast_2d(weights) - [0.4, 0.3, 0.3]) ** 2
+        weights = np.atleast_2d(weights)
+        errors = weights @ rows[list(COMPONENTS)].to_numpy().T - rows.label.to_numpy()
+        distances = (weights - [0.4, 0.3, 0.3]) ** 2
         return ((errors**2).mean(axis=1) + 0.01 * distances.sum(axis=1)).min()
 
     for market_id, example_count, *weights, reached, default in fits:
@@ -142,7 +144,8 @@ def test_predictions_are_labelled_by_the_next_calendar_month(spark, messy_folder
         WHERE r.return_1m IS NOT NULL AND r.month >= '2023-12-01'
     """
     direction = learning.price_direction_classifier(spark, messy_folder)
-    both = direction.join(learning.price_forecast(spark, messy_folder), ["source_id", "month"], "full")
+    forecast = learning.price_forecast(spark, messy_folder)
+    both = direction.join(forecast, ["source_id", "month"], "full")
     labels = both.select("source_id", "month", "went_up", "avg_price", "next_price")
     assert_same_rows(labels, run_sql(messy_folder, statement))
 
@@ -154,7 +157,8 @@ def test_later_prices_change_no_prediction(spark, folder_of, query):
 
     def december(*later):
         folder = folder_of(feed_catalog=[source("AU")], daily_quotes=[*known, *later])
-        return rows_of(query(spark, folder).where("year(month) = 2023").drop("went_up", "next_price"))
+        predictions = query(spark, folder).drop("went_up", "next_price")
+        return rows_of(predictions.where("year(month) = 2023"))
 
     assert december() == december(quote("AU", month(48), 500.0), quote("AU", month(49), 5.0)) != []
 
@@ -200,7 +204,8 @@ def test_a_planted_decoupling_is_dated(spark):
     rows = []
     for n in range(180):
         move = chance.gauss(0, 0.3)
-        rows.append(("breaks", day(month(n)), move, chance.gauss(0, 0.005) - 0.1 * move * (n // 60 != 1)))
+        response = 0 if 60 <= n < 120 else -0.1 * move
+        rows.append(("breaks", day(month(n)), move, chance.gauss(response, 0.005)))
         rows.append(("never coupled", day(month(n)), move, 0.1 * move))
     returns = spark.createDataFrame(rows, ["source_id", "month", "rate_change", "return_1m"])
     found = as_pandas(decoupling.detect_decoupling(returns)).sort_values("month")

@@ -90,7 +90,11 @@ def test_the_example_passes_every_check(spark, example):
 
 @pytest.mark.parametrize(
     ("start", "end", "months"),
-    [("2020-03-15", "2020-06-01", [4, 5, 6]), (None, "2020-03-31", [2, 3]), ("2020-07-01", None, [7])],
+    [
+        ("2020-03-15", "2020-06-01", [4, 5, 6]),
+        (None, "2020-03-31", [2, 3]),
+        ("2020-07-01", None, [7]),
+    ],
 )
 def test_a_period_holds_the_months_whose_first_day_it_covers(spark, example, start, end, months):
     overview = dashboard.period_overview(spark, example, day(start), day(end))

@@ -19,8 +19,8 @@ from troylake.operators.components import component_roots
 from troylake.operators.joins import lookup
 from troylake.operators.series import drop_missing
 from troylake.operators.slices import Slices
-from troylake.session import setting
-from troylake.storage.scratch import materialize
+from troylake.runtime.scratch import materialize
+from troylake.runtime.session import setting
 
 
 @pytest.fixture(scope="module")
@@ -89,9 +89,11 @@ def test_as_of_join_takes_the_latest_entry_however_old(spark):
     asked = [(key, day("2019-12-20") + timedelta(n)) for key in (1, 2, 3) for n in range(140)]
 
     def in_force(key, on):
-        return max((row[1:] for row in history if row[0] == key and row[1] <= on), default=[None] * 2)
+        started = [row[1:] for row in history if row[0] == key and row[1] <= on]
+        return max(started, default=(None, None))
 
-    rates = AsOfHistory(spark.createDataFrame(history, "key int, since date, x double"), ["key"], "since")
+    frame = spark.createDataFrame(history, "key int, since date, rate double")
+    rates = AsOfHistory(frame, ["key"], "since")
     actual = rates.join(rates.with_horizon(spark.createDataFrame(asked, "key int, on date")), "on")
     assert_same_rows(actual, [(*row, *in_force(*row)) for row in asked])
 
@@ -111,7 +113,7 @@ def test_rolling_correlation_keeps_its_precision_on_nearly_constant_series(spark
         varies = all(max(s) - min(s) > 1e-9 * max(map(abs, s)) for s in sides)
         return len(points), statistics.correlation(*sides) if varies else None
 
-    rows = [(key, 3 * n, *point) for key, points in series.items() for n, point in enumerate(points)]
+    rows = [(key, 3 * n, *point) for key in series for n, point in enumerate(series[key])]
     frame = spark.createDataFrame(rows, "key string, time int, x double, y double")
     actual = rolling.with_correlation(frame, "x", "y", rolling.Trailing(["key"], "time", size), "r")
     windows = (series[key][: time // 3 + 1][-size:] for key, time, _, _ in rows)
@@ -129,8 +131,8 @@ def test_pair_correlations_do_not_depend_on_the_blocks(spark, block_size):
         common = series[a].keys() & series[b].keys()
         x, y = ([series[name][period] for period in common] for name in (a, b))
         if len(common) >= 10:
-            varies = len(set(x)) > 1 and len(set(y)) > 1
-            expected.append((7, a, b, len(common), statistics.correlation(x, y) if varies else None))
+            r = statistics.correlation(x, y) if len(set(x)) > 1 and len(set(y)) > 1 else None
+            expected.append((7, a, b, len(common), r))
 
     rows = [(7, len(series), name, *point) for name in series for point in series[name].items()]
     frame = spark.createDataFrame(rows, ["group", "group_size", "series", "period", "value"])

@@ -8,6 +8,7 @@ from tests.tables import day
 from troylake.plans import marts, monthly
 from troylake.queries import dashboard, quality, research, series, staging
 from troylake.queries.registry import QUERIES
+from troylake.runtime.session import setting
 from troylake.schemas import QUOTES
 from troylake.sources.feeds import Feeds
 
@@ -53,7 +54,15 @@ def test_no_cross_join_row_udf_or_unpartitioned_window(strained, messy_folder, p
     assert unpartitioned == (["_slice"] if name == "ingestion_history" else [])
 
 
-def test_a_small_catalog_is_broadcast_and_only_needed_columns_are_read(spark, messy_folder, plan_of):
+@pytest.mark.parametrize("name", [name for name in READING if re.search("corr|valuation", name)])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, messy_folder, capsys, name):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        QUERIES[name](spark, messy_folder).explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_bytes)) < 8000
+
+
+def test_a_small_catalog_is_broadcast_and_few_columns_are_read(spark, messy_folder, plan_of):
     plan = plan_of(staging.stage_prices(spark, messy_folder))
     (scan,) = scans_of("daily_quotes", plan)
     assert "hashpartitioning" not in plan

@@ -112,7 +112,7 @@ def test_unpivot_keeps_numbers_between_an_item_and_a_period(spark, folder_of):
 def test_a_balance_needs_supply_and_all_four_quarters(spark, folder_of):
     quarters = [f"2021-Q{number}" for number in (1, 2, 3, 4)]
     supply = xlsx_of(["Item", 2021, 2022, "2021-Q1"], ["North", 10, 20, 99])
-    demand = xlsx_of(["Item", *quarters, "2022-Q1", "2030-Q1", 2021], ["Coins", 1, 2, 3, 4, 5, 6, 9])
+    demand = xlsx_of(["Item", *quarters, "2022-Q1", "2030-Q1", 2021], ["Coins", *range(1, 8)])
     folder = folder_of(
         workbooks=[workbook("a", supply), workbook("b", supply), workbook("c", demand, "demand")],
         supply_plans=[{"plan_id": 1, "market_id": 1}],
@@ -183,7 +183,7 @@ def test_the_two_loaders_report_every_input(spark, folder_of):
         reply("retried", points[:1], attempt=2),
     ]
     folder = folder_of(
-        feed_catalog=[source(name, "crude_oil") for name in ("good", "misdated", "empty", "retried")],
+        feed_catalog=[source(name, "crude_oil") for name in {row["source_id"] for row in replies}],
         quote_responses=replies,
         series_responses=replies,
         workbooks=[

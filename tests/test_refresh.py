@@ -11,7 +11,8 @@ from troylake.jobs.mart_tables import MARTS, PANEL_MARTS
 from troylake.operators.checks import ChecksFailed
 from troylake.plans import marts, staging
 from troylake.queries.registry import plain_sql
-from troylake.sources.feeds import Feeds, MissingTable
+from troylake.schemas import MissingTable
+from troylake.sources.feeds import Feeds
 from troylake.storage.audit import AuditLog
 from troylake.storage.lease import RunActive, exclusive_run
 from troylake.storage.warehouse import Warehouse
@@ -127,7 +128,8 @@ def test_a_task_is_retried_once_and_then_stops_the_run(feeds_of, warehouse):
     waits = []
     run = refresh.DailyRun(warehouse, feeds_of(), "day-1", Unreachable(), sleep=waits.append)
     assert run.run() == {"ingest_series": "FAILED"}
-    assert [record["error"] for record in run.journal.records()] == ["ConnectionError: no route"] * 2
+    errors = [record["error"] for record in run.journal.records()]
+    assert errors == ["ConnectionError: no route"] * 2
     assert waits == [300]
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.tables import logged
-from troylake.schemas import LONG, TABLES, struct
-from troylake.sources.feeds import Feeds, MissingTable
+from troylake.runtime.files import Journal, Location
+from troylake.runtime.scratch import Scratch, shared_folder
+from troylake.schemas import LONG, TABLES, MissingTable, struct
+from troylake.sources.feeds import Feeds
 from troylake.storage.audit import AuditLog
-from troylake.storage.files import Journal, Location
 from troylake.storage.lease import RunActive, exclusive_run
-from troylake.storage.scratch import Scratch, shared_folder
 from troylake.storage.tables import KeyedTable, PartitionedTable
 from troylake.storage.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def place(spark, tmp_path):
 
 
 def numbers(spark, *keys, value=0):
-    return spark.range(*keys).select(F.col("id").alias("key"), F.lit(value).cast("long").alias("value"))
+    return spark.range(*keys).select("id", F.lit(value).cast("long")).toDF("key", "value")
 
 
 def failing_at(key):

@@ -102,7 +102,8 @@ def test_running_totals_survive_repeats_and_going_around_the_ring(spark, warehou
 
 
 def test_a_table_in_one_file_is_replayed_in_several_batches(spark, feeds_of, warehouse):
-    feeds = feeds_of(feed_catalog=[source("AU")], daily_quotes=[quote("AU", "2020-01-01", 1.0)] * 10)
+    quotes = [quote("AU", "2020-01-01", 1.0)] * 10
+    feeds = feeds_of(feed_catalog=[source("AU")], daily_quotes=quotes)
     job = QuoteLanding(warehouse.root, feeds.catalog)
     assert job.catch_up(backfill_stream(feeds, QUOTES.table)).count() == 10
     assert job.accepted.partitions() == ["0", "1", "2"]

@@ -14,10 +14,10 @@ from troylake.jobs import build, raw_load, refresh
 from troylake.jobs.lake_load import LakeLoader
 from troylake.operators.checks import ChecksFailed
 from troylake.queries.registry import QUERIES
-from troylake.schemas import FEED_KINDS, QUOTES, SERIES, SUCCESS
-from troylake.session import build_session
+from troylake.runtime.session import build_session
+from troylake.schemas import FEED_KINDS, QUOTES, SERIES, SUCCESS, MissingTable
 from troylake.sources.clients import JsonClient, dbnomics_client, yfinance_client
-from troylake.sources.feeds import Feeds, MissingTable
+from troylake.sources.feeds import Feeds
 from troylake.sources.providers import LiveProvider, Provider, RecordedProvider
 from troylake.sources.starter import write_starter_feeds
 from troylake.sources.workbooks import read_workbook_folder
@@ -172,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added.add_argument
 

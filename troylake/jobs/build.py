@@ -12,10 +12,10 @@ from troylake.operators.checks import raise_on_failure, stack, validate
 from troylake.operators.joins import union_all
 from troylake.plans import marts, monthly, staging
 from troylake.plans.quality import MART_CHECKS, STAGING_CHECKS
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import run_together
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES, TABLES
-from troylake.session import run_together
 from troylake.sources.feeds import Feeds
-from troylake.storage.scratch import Scratch
 from troylake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ def attach_sources(warehouse: Warehouse, feeds: Feeds) -> None:
 def publish_staging(warehouse: Warehouse) -> None:
     """Define the staging views over the landing namespace."""
     for name, model in staging.MODELS.items():
-        warehouse.models.publish_view(name, model.view(warehouse.landing.qualified))
+        definition = model.view(warehouse.landing.qualified)
+        warehouse.models.publish_view(name, definition, staging.DESCRIPTIONS[name])
 
 
 def build_marts(warehouse: Warehouse) -> None:
@@ -52,7 +53,7 @@ def build_marts(warehouse: Warehouse) -> None:
         quote_totals = scratch.materialize(monthly.totals(landed(QUOTES.table), QUOTES))
 
         def valuation_chain() -> None:
-            observation_totals = monthly.totals(landed(SERIES.table), SERIES)
+            observation_totals = monthly.poolable(landed(SERIES.table), SERIES, catalog)
             panel = marts.panel_of_totals(catalog, quote_totals, observation_totals)
             scored = scratch.materialize(marts.with_score(panel).drop(*marts.COMPONENTS))
             for mart, read_off in mart_tables.PANEL_MARTS:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from troylake.operators.joins import lookup
 from troylake.plans.quotes import close_differences, daily_closes, dated_closes
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch, materialize
 from troylake.schemas import DATE, DOUBLE, QUOTES, TEXT, TIME, struct
 from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows, successes
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch, materialize
 from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
 
 _SCHEMA = struct(

@@ -16,10 +16,10 @@ from troylake.jobs.mart_tables import PANEL_MARTS, Mart
 from troylake.operators.joins import lookup, union_all
 from troylake.plans import marts
 from troylake.plans.catalog import instruments, prefilter, sources
+from troylake.runtime.files import Journal, Location
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import run_together
 from troylake.schemas import SERIES
-from troylake.session import run_together
-from troylake.storage.files import Journal, Location
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
 
 

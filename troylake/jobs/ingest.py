@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import run_together
 from troylake.schemas import FAILED, FEED_KINDS, TABLES, FeedKind
-from troylake.session import run_together
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider
 from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows
 from troylake.storage.audit import AuditLog
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import KeyedTable, buckets_for
 from troylake.storage.warehouse import Warehouse
 
@@ -82,7 +82,9 @@ def refresh_snapshots(
             log.append(_not_landed(outcomes, error), load_id)
             raise
         log.append(outcomes, load_id)
-    logger.info("Landed %s as load %s", kind.table, load_id)
+        if logger.isEnabledFor(logging.INFO):
+            fetches = dict(outcomes.groupBy("status").count().collect())
+            logger.info("Landed %s as load %s. Fetches: %s", kind.table, load_id, fetches)
 
 
 def _not_landed(outcomes: DataFrame, error: Exception) -> DataFrame:

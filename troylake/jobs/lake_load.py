@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from troylake.jobs.ingest import refresh_snapshots, snapshot_table
 from troylake.operators.joins import union_all
+from troylake.runtime.files import Location
+from troylake.runtime.session import run_together
 from troylake.schemas import FEED_KINDS, FeedKind
-from troylake.session import run_together
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider
 from troylake.storage.audit import AuditLog
-from troylake.storage.files import Location
 from troylake.storage.warehouse import Warehouse
 
 

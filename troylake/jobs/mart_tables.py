@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-from troylake.operators.sizing import fits_broadcast, task_count
 from troylake.plans import marts
+from troylake.runtime.sizing import fits_broadcast, task_count
 from troylake.schemas import DATE, DOUBLE, INT, TEXT, struct
 from troylake.storage.tables import PartitionedTable, current_contents, replace_table
 from troylake.storage.warehouse import Namespace

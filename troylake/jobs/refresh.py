@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from troylake.jobs.build import attach_models, build_models, validate_models
 from troylake.jobs.ingest import ingest, ingest_all
 from troylake.operators.checks import raise_on_failure
+from troylake.runtime.files import Journal
+from troylake.runtime.session import run_together
 from troylake.schemas import FAILED, QUOTES, SERIES, SUCCESS, FeedKind
-from troylake.session import run_together
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider, RecordedProvider
 from troylake.storage.audit import AuditLog
-from troylake.storage.files import Journal
 from troylake.storage.lease import exclusive_run
 from troylake.storage.warehouse import Warehouse
 

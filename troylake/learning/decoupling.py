@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
 from troylake.learning.histories import as_matrices, rate_histories
-from troylake.session import ship_code_with_tasks
+from troylake.runtime.session import ship_code_with_tasks
 
 _ITERATIONS = 25
 _INSTRUMENTS_AT_ONCE = 256

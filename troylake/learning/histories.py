@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
 from troylake.operators.series import drop_missing
-from troylake.session import ship_code_with_tasks
+from troylake.runtime.session import ship_code_with_tasks
 
 MIN_MONTHS = 24
 

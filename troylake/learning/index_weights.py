@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from troylake.functions.numbers import NOISE
 from troylake.operators.series import drop_missing, months_away
 from troylake.plans.marts import COMPONENTS, Weights
-from troylake.session import ship_code_with_tasks
+from troylake.runtime.session import ship_code_with_tasks
 
 MIN_EXAMPLES = 24
 _FITTED = (*(f"{name}_weight" for name in Weights._fields), "objective", "default_objective")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.dates import month_number
 from troylake.operators.joins import lookup
-from troylake.storage.scratch import materialize, measured
+from troylake.runtime.scratch import materialize, measured
 
 
 class AsOfHistory:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.operators.joins import lookup
-from troylake.storage.scratch import Scratch
+from troylake.runtime.scratch import Scratch
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.operators.sizing import MAX_SPLITS, fits_broadcast, rows_per_split
+from troylake.runtime.sizing import MAX_SPLITS, fits_broadcast, rows_per_split
 
 # A census that has this column counts each of its rows that many times.
 CENSUS_WEIGHT = "census_weight"

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
-from troylake.operators.sizing import task_count
-from troylake.session import ship_code_with_tasks
+from troylake.runtime.session import ship_code_with_tasks
+from troylake.runtime.sizing import task_count
 
 BLOCK_SIZE = 384
 

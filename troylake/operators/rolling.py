@@ -72,7 +72,9 @@ def _spreads_from_lags(rows: DataFrame, window: Trailing) -> DataFrame:
         for s in "xy"
         for end, extreme in (("low", "least"), ("high", "greatest"))
     ]
-    return rows.withColumns(earlier).selectExpr("*", *offsets).selectExpr("*", *spreads, *extremes)
+    # A generator keeps later filters from copying these sums, into more code than the JVM compiles.
+    figures = f"inline(array(struct({', '.join(spreads + extremes)})))"
+    return rows.withColumns(earlier).selectExpr("*", *offsets).selectExpr("*", figures)
 
 
 def _spreads_from_blocks(rows: DataFrame, window: Trailing) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from troylake.operators.joins import lookup
-from troylake.operators.sizing import MAX_SPLITS, rows_per_split, task_count
-from troylake.storage.scratch import measured
+from troylake.runtime.scratch import measured
+from troylake.runtime.sizing import MAX_SPLITS, rows_per_split, task_count
 
 _SAMPLES_PER_SLICE = 16
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.operators.joins import lookup
-from troylake.operators.sizing import fits_broadcast
+from troylake.runtime.sizing import fits_broadcast
 
 
 def sources(catalog: DataFrame, *roles: str) -> DataFrame:

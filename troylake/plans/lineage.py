@@ -9,8 +9,8 @@ from troylake.functions.dates import hours_between
 from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import newest_version
 from troylake.operators.slices import Slices
+from troylake.runtime.scratch import measured
 from troylake.schemas import FAILED, SUCCESS, FeedKind
-from troylake.storage.scratch import measured
 
 STALE_AFTER_HOURS = 24
 

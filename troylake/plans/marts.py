@@ -35,7 +35,7 @@ class Weights(NamedTuple):
 def panel(catalog: DataFrame, quotes: DataFrame, observations: DataFrame) -> DataFrame:
     """The panel of the landed tables."""
     return panel_of_totals(
-        catalog, monthly.totals(quotes, QUOTES), monthly.totals(observations, SERIES)
+        catalog, monthly.totals(quotes, QUOTES), monthly.poolable(observations, SERIES, catalog)
     )
 
 

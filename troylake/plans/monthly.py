@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from troylake.functions.units import reserves_in_tonnes
 from troylake.operators.series import drop_missing
-from troylake.plans.catalog import instruments, prefilter, sources
+from troylake.plans.catalog import instruments, sources
+from troylake.runtime.sizing import fits_broadcast
 from troylake.schemas import SERIES, FeedKind
 
 MACRO_DRIVERS = ("avg_rate", "avg_dxy", "avg_yield_10y")
@@ -21,12 +22,27 @@ MACRO_DRIVERS = ("avg_rate", "avg_dxy", "avg_yield_10y")
 def totals(rows: DataFrame, kind: FeedKind) -> DataFrame:
     """``source_id, month, total, row_count`` of the non-null values; undated ones have no month."""
     return (
-        drop_missing(rows, kind.value)
-        .groupBy("source_id", F.trunc(kind.date, "month").alias("month"))
-        .agg(F.sum(kind.value).alias("total"), F.count("*").alias("row_count"))
+        readings(rows, kind)
+        .groupBy("source_id", "month")
+        .agg(F.sum("total").alias("total"), F.count("*").alias("row_count"))
     )
 
 
+def readings(rows: DataFrame, kind: FeedKind) -> DataFrame:
+    """Each non-null value as a total of one row."""
+    return drop_missing(rows, kind.value).select(
+        "source_id",
+        F.trunc(kind.date, "month").alias("month"),
+        F.col(kind.value).alias("total"),
+        F.lit(1).cast("bigint").alias("row_count"),
+    )
+
+
+def poolable(rows: DataFrame, kind: FeedKind, catalog: DataFrame) -> DataFrame:
+    """Totals to pool by market. They are reduced first only if joining the catalog shuffles."""
+    return readings(rows, kind) if fits_broadcast(catalog) else totals(rows, kind)
+
+
 def pooled_sum(role: str) -> Column:
     """Aggregate over totals: the sum of the landed rows of one role."""
     return F.sum(F.when(F.col("feed_role") == role, F.col("total")))
@@ -76,11 +92,9 @@ def market_quotes(quote_totals: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def market_rates(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """``market_id, month, avg_rate`` for the months in which a market has a real rate."""
-    rate_sources = sources(catalog, "real_rate")
-    dated = drop_missing(prefilter(observations, rate_sources), SERIES.date)
     return (
-        totals(dated, SERIES)
-        .join(rate_sources, "source_id")
+        poolable(drop_missing(observations, SERIES.date), SERIES, catalog)
+        .join(sources(catalog, "real_rate"), "source_id")
         .groupBy("market_id", "month")
         .agg(pooled_mean().alias("avg_rate"))
     )

@@ -60,8 +60,9 @@ def reserve_accumulation(catalog: DataFrame, observations: DataFrame) -> DataFra
     readings = _observed(prefilter(observations, holders)).withColumn(
         "month", F.trunc("period_date", "month")
     )
+    reading_order = ["period_date", "ingested_at", "obs_value"]
     levels = (
-        newest_version(readings, ["source_id", "month"], ["period_date", "ingested_at", "obs_value"])
+        newest_version(readings, ["source_id", "month"], reading_order)
         .join(holders, "source_id")
         .withColumn("reserves_tonnes", reserves_in_tonnes(F.col("obs_value")))
     )

@@ -144,12 +144,13 @@ def broken_links(
         fields = {"problem": F.lit(problem), "detail": F.lit(detail), "row_count": rows}
         return F.when(applies, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    role, held = F.col("feed_role"), F.col(QUOTES.table) + F.col(SERIES.table)
+    role, quotes = F.col("feed_role"), F.col(QUOTES.table)
+    held = quotes + F.col(SERIES.table)
     findings = [
         *(finding("unknown_source", role.isNull() & (F.col(n) > 0), n, F.col(n)) for n in tables),
         finding("no_data", role.isNotNull() & (held == 0), role, held),
         *(
-            finding("missing_driver", (role == "price") & ~F.col(needed), needed, F.col(QUOTES.table))
+            finding("missing_driver", (role == "price") & ~F.col(needed), needed, quotes)
             for needed in MART_DRIVER_ROLES
         ),
     ]

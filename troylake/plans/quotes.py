@@ -9,7 +9,7 @@ from troylake.operators.joins import CENSUS_WEIGHT, lookup
 from troylake.operators.series import drop_missing, latest_rows, newest_version
 from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
-from troylake.storage.scratch import measured
+from troylake.runtime.scratch import measured
 
 # The order of a source's quotes: by trading day, then load time, then close to settle ties.
 QUOTE_ORDER = ("quote_date", "ingested_at", "close_price")
@@ -73,8 +73,8 @@ def min_max_normalize(quotes: DataFrame) -> DataFrame:
         *(F.max(value).alias(f"max_{label}") for label, value in measures.items()),
     )
     scaled = {
-        f"scaled_{label}": numbers.min_max_scale(value, F.col(f"min_{label}"), F.col(f"max_{label}"))
-        for label, value in measures.items()
+        f"scaled_{name}": numbers.min_max_scale(value, F.col(f"min_{name}"), F.col(f"max_{name}"))
+        for name, value in measures.items()
     }
     return (
         lookup(quotes, measured(extremes), ["source_id"])

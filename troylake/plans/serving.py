@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from troylake.functions.dates import within
 from troylake.functions.numbers import nan_to_null, percent_change
 from troylake.operators.joins import lookup
-from troylake.operators.series import drop_missing, latest_value
+from troylake.operators.series import latest_value
 from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
 from troylake.plans.quotes import QUOTE_ORDER, dated_closes, last_quotes
 from troylake.plans.staging import PRICES
-from troylake.storage.scratch import measured
+from troylake.runtime.scratch import measured
 
 # Each driver chart: the column of the drivers mart that it draws, and its first month.
 DRIVER_CHARTS = {

@@ -14,8 +14,8 @@ from troylake.functions.units import OUNCES_PER_RESERVE_UNIT, OUNCES_PER_TONNE
 from troylake.operators.checks import stack
 from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import drop_missing
+from troylake.runtime.scratch import measured
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES, FeedKind
-from troylake.storage.scratch import measured
 
 INPUT_TABLES = ("feed_catalog", QUOTES.table, SERIES.table, "supply_plans")
 
@@ -180,6 +180,18 @@ MODELS: dict[str, RoleModel | Estimate] = {
     "stage_supply_estimate": _SUPPLY,
     "stage_demand_estimate": _DEMAND,
 }
+DESCRIPTIONS = {
+    "stage_prices": "Instrument closes in USD per troy ounce and per metric tonne.",
+    "stage_real_rates": "Ten-year real interest rates in percent. They can be negative.",
+    "stage_reserves": "Official reserves per holder, in troy ounces and metric tonnes.",
+    "stage_fx": "Exchange rates in USD per EUR.",
+    "stage_etf_activity": "Fund volumes and closes: proxies for activity, not net flows.",
+    "stage_dollar_index": "Daily closes of the dollar index.",
+    "stage_yields": "Daily closes of the ten-year yield, in percent.",
+    "stage_equity_index": "Daily closes of the equity index.",
+    "stage_supply_estimate": "Yearly mine output along a straight line: not an observation.",
+    "stage_demand_estimate": "A placeholder for quarterly demand: not an observation.",
+}
 
 
 def stage(model: str, read: Reader) -> DataFrame:
@@ -197,11 +209,11 @@ def stacked(read: Reader) -> DataFrame:
     for kind in FEED_KINDS:
         models = {n: m for n, m in MODELS.items() if n not in estimates and m.kind is kind}
         label = F.coalesce(*(F.when(F.col("feed_role") == m.role, n) for n, m in models.items()))
-        keeps_missing = F.col("model").isin([n for n, m in models.items() if m.keeps_missing_values])
+        unfiltered = [name for name, model in models.items() if model.keeps_missing_values]
         entries = (
             drop_missing(read("feed_catalog").withColumn("model", label), "model")
             .select("source_id", "market_id", "provider", "model")
-            .withColumn("keeps_missing", keeps_missing)
+            .withColumn("keeps_missing", F.col("model").isin(unfiltered))
         )
         columns = dict.fromkeys(column for m in models.values() for column in m.select_list)
         parts.append(

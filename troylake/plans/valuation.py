@@ -14,8 +14,8 @@ from troylake.operators.slices import Slices
 from troylake.plans import marts, monthly
 from troylake.plans.observations import current_values
 from troylake.plans.quotes import daily_closes
+from troylake.runtime.scratch import materialize
 from troylake.schemas import QUOTES, SERIES, FeedKind
-from troylake.storage.scratch import materialize
 
 HORIZONS = (1, 3, 12)
 _PERCENTAGES = ("reserves_pct", "currency_pct", "correlation_pct")

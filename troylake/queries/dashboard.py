@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from troylake.jobs.mart_tables import MARKET_SUMMARY, VALUATION_INDEX
 from troylake.plans import marts, serving
 from troylake.queries.marts import market_drivers
-from troylake.session import run_together
+from troylake.runtime.scratch import materialize
+from troylake.runtime.session import run_together
 from troylake.sources.feeds import Feeds
-from troylake.storage.scratch import materialize
 from troylake.storage.warehouse import Warehouse
 
 # The period that the dashboard opens with. Pass None for an instrument's own first or last date.

@@ -7,12 +7,12 @@ from troylake.jobs.ingest import ingest
 from troylake.jobs.lake_load import LakeLoader, load_report
 from troylake.operators.joins import union_all
 from troylake.plans import lineage
+from troylake.runtime.scratch import materialize
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider, RecordedProvider
 from troylake.sources.replies import fetch_outcomes
 from troylake.storage.audit import AuditLog
-from troylake.storage.scratch import materialize
 from troylake.storage.tables import buckets_for
 from troylake.storage.warehouse import Warehouse
 

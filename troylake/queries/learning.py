@@ -12,9 +12,9 @@ from troylake.learning import (
 )
 from troylake.plans import marts, monthly, valuation
 from troylake.plans.returns import monthly_prices, returns_and_rates
+from troylake.runtime.scratch import materialize
 from troylake.schemas import QUOTES
 from troylake.sources.feeds import Feeds
-from troylake.storage.scratch import materialize
 from troylake.storage.warehouse import Warehouse
 
 
@@ -54,7 +54,7 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of all markets, sorted into four regimes of real rate, dollar and yield."""
     catalog, quotes, observations = Feeds(spark, data_dir).market_data
-    totals = monthly.totals(quotes, QUOTES)
+    totals = monthly.poolable(quotes, QUOTES, catalog)
     conditions = materialize(monthly.macro_conditions(catalog, totals, observations))
     model = _stored("macro_regime_model", macro_regimes.fit(conditions))
     return macro_regimes.assign(conditions, model)

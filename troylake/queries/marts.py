@@ -9,9 +9,9 @@ from troylake.jobs import build, mart_tables, refresh
 from troylake.jobs.incremental import InstrumentMarts, end_of_data
 from troylake.plans import marts, monthly
 from troylake.plans.staging import stage
+from troylake.runtime.scratch import materialize
 from troylake.schemas import QUOTES, SUCCESS
 from troylake.sources.feeds import Feeds
-from troylake.storage.scratch import materialize
 from troylake.storage.tables import buckets_for
 from troylake.storage.warehouse import Warehouse
 

@@ -6,12 +6,12 @@ from troylake.jobs import raw_load
 from troylake.plans import sheets
 from troylake.plans.quotes import monthly_means_without_nan
 from troylake.plans.staging import stage
+from troylake.runtime.scratch import Scratch
 from troylake.schemas import QUOTES, SERIES, FeedKind
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import RecordedProvider
 from troylake.sources.text import QUOTE_TEXT_COLUMNS, QUOTE_TYPES, conform
 from troylake.sources.workbooks import scan_workbooks, sheet_grids, skipped_files
-from troylake.storage.scratch import Scratch
 from troylake.storage.warehouse import Warehouse
 
 

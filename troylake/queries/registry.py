@@ -41,4 +41,5 @@ def plain_sql(name: str) -> str | None:
     file = files(__package__) / "sql" / f"{name}.sql"
     if not file.is_file():
         return None
-    return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{plain_sql(part[1])})", file.read_text("utf-8"))
+    statement = file.read_text("utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{plain_sql(part[1])})", statement)

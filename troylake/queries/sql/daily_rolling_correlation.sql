@@ -6,7 +6,8 @@ dollar AS (
     GROUP BY ALL
 )
 SELECT source_id, quote_date, close_price, dxy_close, count(*) OVER w::INTEGER AS window_rows,
-       CASE WHEN max(close_price) OVER w - min(close_price) OVER w > 1e-9 * max(abs(close_price)) OVER w
+       CASE WHEN max(close_price) OVER w - min(close_price) OVER w
+                     > 1e-9 * max(abs(close_price)) OVER w
              AND max(dxy_close) OVER w - min(dxy_close) OVER w > 1e-9 * max(abs(dxy_close)) OVER w
             THEN corr(close_price, dxy_close) OVER w END AS rolling_corr
 FROM closes JOIN dollar USING (market_id, quote_date)

@@ -1,5 +1,6 @@
 WITH returns AS (FROM {monthly_returns} WHERE return_1m IS NOT NULL)
-SELECT a.source_id AS source_a, b.source_id AS source_b, market_id, count(*)::INTEGER AS month_count,
+SELECT a.source_id AS source_a, b.source_id AS source_b, market_id,
+       count(*)::INTEGER AS month_count,
        CASE WHEN max(a.return_1m) - min(a.return_1m) >= 1e-9
              AND max(b.return_1m) - min(b.return_1m) >= 1e-9
             THEN corr(a.return_1m, b.return_1m) END AS correlation

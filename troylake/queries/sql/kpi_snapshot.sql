@@ -4,7 +4,9 @@ WITH summary AS (
     FROM {market_summary}
     GROUP BY ALL
 ),
-scores AS (SELECT source_id, arg_max(valuation_score, month) AS score FROM {valuation_index} GROUP BY ALL)
+scores AS (
+    SELECT source_id, arg_max(valuation_score, month) AS score FROM {valuation_index} GROUP BY ALL
+)
 SELECT source_id, price_date, latest_price, price_change_pct,
        coalesce(correlation, 0) AS latest_correlation, coalesce(score, 0) AS latest_score,
        coalesce(tonnes, 0) AS latest_reserves_tonnes

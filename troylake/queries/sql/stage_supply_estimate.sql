@@ -1,6 +1,7 @@
 WITH plan_years AS (
     SELECT *, coalesce(first_year, 2010) AS start_year,
-           unnest(generate_series(coalesce(first_year, 2010), coalesce(last_year, 2026))) AS plan_year
+           unnest(generate_series(coalesce(first_year, 2010), coalesce(last_year, 2026)))
+               AS plan_year
     FROM supply_plans
 )
 SELECT plan_id, market_id, plan_year::INTEGER AS production_year,

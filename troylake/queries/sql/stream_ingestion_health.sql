@@ -1,4 +1,5 @@
-SELECT coalesce(c.provider, 'unknown') AS provider, last_updated::DATE AS run_date, count(*) AS jobs,
+SELECT coalesce(c.provider, 'unknown') AS provider, last_updated::DATE AS run_date,
+       count(*) AS jobs,
        count(*) FILTER (status = 'FAILED') AS failed_jobs, sum(row_count)::BIGINT AS rows_landed,
        4 * failed_jobs > jobs AS alert
 FROM ingestion_log LEFT JOIN feed_catalog c USING (source_id)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from troylake.runtime.scratch import Scratch
 from troylake.schemas import QUOTES, SERIES, FeedKind
 from troylake.sources.feeds import Feeds
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import buckets_for
 from troylake.streaming.ingestion import ProviderHealth, SnapshotIngest
 from troylake.streaming.job import backfill_stream

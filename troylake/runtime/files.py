@@ -23,7 +23,7 @@ class Location:
 
     def hadoop(self) -> tuple[Any, Any]:
         """The Hadoop file system and path behind this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troylake.operators.sizing import fits_broadcast
-from troylake.storage.files import Location
+from troylake.runtime.files import Location
+from troylake.runtime.sizing import fits_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -28,6 +28,14 @@ TEXT, DATE, TIME = StringType(), DateType(), TimestampNTZType()
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 
+class MissingTable(LookupError):
+    """A required table isn't there. The message lists those that are."""
+
+    def __init__(self, name: str, place: object, available: list[str]):
+        others = ", ".join(available) or "none"
+        super().__init__(f"Table '{name}' is missing from {place}. Tables there: {others}")
+
+
 def struct(**fields: DataType) -> StructType:
     """A schema of nullable fields, in the order given."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])

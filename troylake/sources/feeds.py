@@ -4,21 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troylake.schemas import QUOTES, SERIES, TABLES, FeedKind
-from troylake.storage.files import Location
+from troylake.runtime.files import Location
+from troylake.schemas import QUOTES, SERIES, TABLES, FeedKind, MissingTable
 
 _SUFFIX = ".parquet"
 
 
-class MissingTable(LookupError):
-    """A required table isn't there. The message lists those that are."""
-
-    def __init__(self, name: str, place: object, available: list[str]):
-        super().__init__(
-            f"Table '{name}' is missing from {place}. Tables there: {', '.join(available) or 'none'}"
-        )
-
-
 class Feeds:
     """A folder in which each table is a Parquet file or directory named ``<table>.parquet``."""
 

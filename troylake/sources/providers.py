@@ -14,12 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from troylake.functions.dates import clock_time
+from troylake.runtime.scratch import materialize
+from troylake.runtime.session import ship_code_with_tasks
 from troylake.schemas import TABLES, FeedKind
-from troylake.session import ship_code_with_tasks
 from troylake.sources.clients import Client
 from troylake.sources.feeds import Feeds
 from troylake.sources.replies import MAX_ATTEMPTS
-from troylake.storage.scratch import materialize
 
 FIRST_WAIT_SECONDS = 2
 # Bounds a task's memory while its other calls overtake one that is slow or waiting to retry.

@@ -1 +1 @@
-"""Where results are kept: Parquet tables, catalog namespaces and shared scratch space."""
+"""Where results are kept: Parquet tables, catalog namespaces and the audit log."""

@@ -5,7 +5,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from troylake.storage.files import Location
+from troylake.runtime.files import Location
 
 LEASE_SECONDS = 120
 

@@ -7,20 +7,20 @@ tasks have succeeded. A table has one writer per partition at a time.
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from troylake.operators.joins import lookup
-from troylake.operators.sizing import MAX_SPLITS, estimated_bytes, task_count
+from troylake.runtime.files import Journal, Location
+from troylake.runtime.sizing import MAX_SPLITS, estimated_bytes, task_count
 from troylake.schemas import INT
-from troylake.storage.files import Journal, Location
 
 DEFAULT_BUCKETS = 64
 _MIN_BUCKETS = 4
 _SMALLEST_BUCKET_BYTES, _LARGEST_BUCKET_BYTES = 2**20, 256 * 2**20
+_EMPTY_MARKER = "_EMPTY"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,7 +39,7 @@ def buckets_for(rows: DataFrame | None) -> int:
 
 
 class PartitionedTable:
-    """A folder with one subfolder per value of the ``partition_by`` column."""
+    """A folder with a subfolder per value of ``partition_by``: a number, date or plain word."""
 
     def __init__(self, location: Location, schema: StructType, partition_by: str):
         self.location, self.schema, self.partition_by = location, schema, partition_by
@@ -48,14 +48,17 @@ class PartitionedTable:
         """The stored values of the partition column, as text."""
         prefix = f"{self.partition_by}="
         names = self.location.names()
-        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table was never written. Filters on the partition column prune."""
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """All rows, or ``only`` those of some partitions, in which case no other is even listed."""
         spark = self.location.spark
-        if not self.location.exists():
+        wanted = [self.location] if only is None else map(self._folder, only)
+        folders = [str(folder) for folder in wanted if folder.exists()]
+        if not folders:
             return empty_frame(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(str(self.location)).select(*self.schema.names)
+        reader = spark.read.schema(self.schema).option("basePath", str(self.location))
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's only contents."""
@@ -65,27 +68,28 @@ class PartitionedTable:
         self, rows: DataFrame, sort_by: Sequence[str] = (), also: Iterable[object] = ()
     ) -> None:
         """Replace the partitions that ``rows`` fall in. The others among ``also`` become empty."""
-        outdated = {str(value) for value in also}
-        outdated = outdated and outdated.intersection(self.partitions())
-        written = Observation()
-        rows = rows.select(*self.schema.names)
-        if outdated:
-            values = F.collect_set(self.partition_by).cast("array<string>")
-            rows = rows.observe(written, values.alias("partitions"))
+        old_files = {value: self._folder(value).names() for value in also}
         (
-            rows.sortWithinPartitions(self.partition_by, *sort_by)
+            rows.select(*self.schema.names)
+            .sortWithinPartitions(self.partition_by, *sort_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_by)
             .parquet(str(self.location))
         )
-        for value in outdated and outdated - set(written.get["partitions"]):
-            self.write_empty(value)
+        # Every write names its files anew, so a partition with its old files got no rows.
+        for value, names in old_files.items():
+            if names and _EMPTY_MARKER not in names and self._folder(value).names() == names:
+                self.write_empty(value)
 
     def write_empty(self, value: object) -> None:
         """Give a partition a file without rows."""
         nothing = empty_frame(self.location.spark, self.schema).drop(self.partition_by)
-        nothing.write.mode("overwrite").parquet(str(self.location / f"{self.partition_by}={value}"))
+        nothing.write.mode("overwrite").parquet(str(self._folder(value)))
+        (self._folder(value) / _EMPTY_MARKER).touch()
+
+    def _folder(self, value: object) -> Location:
+        return self.location / f"{self.partition_by}={value}"
 
 
 def replace_table(rows: DataFrame, location: Location) -> Location:
@@ -143,8 +147,8 @@ class KeyedTable:
         wanted = F.lit(value).cast(self.schema[self.key].dataType)
         if not self.exists():
             return self.read().where(F.col(self.key) == wanted)
-        in_bucket = F.col("bucket") == self._bucket(wanted)
-        return self.files.read().where(in_bucket & (F.col(self.key) == wanted)).drop("bucket")
+        bucket = self.files.location.spark.range(1).select(self._bucket(wanted)).first()
+        return self.files.read(only=bucket).where(F.col(self.key) == wanted).drop("bucket")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
@@ -168,7 +172,7 @@ class KeyedTable:
             return
         touched = changed.agg(F.collect_set(self._bucket(F.col(self.key)))).first()[0]
         if touched:
-            stored = self.files.read().where(F.col("bucket").isin(touched)).drop("bucket")
+            stored = self.files.read(only=touched).drop("bucket")
             self.files.overwrite_partitions(self._in_buckets(rebuild(stored)), [self.key], touched)
 
     def _bucket_count(self) -> int:

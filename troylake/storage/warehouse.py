@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from troylake.sources.feeds import MissingTable
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
+from troylake.schemas import MissingTable
 from troylake.storage.tables import PartitionedTable, replace_table
 
 _CATALOG_CHANGE = threading.Lock()
@@ -46,10 +46,11 @@ class Namespace:
             raise MissingTable(table, self.name, [t.name for t in known if not t.isTemporary])
         return self.spark.table(self.qualified(table))
 
-    def publish_view(self, view: str, query: str) -> None:
+    def publish_view(self, view: str, query: str, description: str) -> None:
+        name, comment = self.qualified(view), _quoted(description)
         with _CATALOG_CHANGE:
             self._create()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {query}")
 
     def register(
         self,

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from troylake.operators.joins import lookup
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
 from troylake.schemas import DATE, FAILED, LONG, TABLES, TEXT, FeedKind, struct
 from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import KeyedTable, PartitionedTable, buckets_for
 from troylake.streaming.job import StreamJob, merge_once, summed
 

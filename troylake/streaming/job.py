@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import setting
+from troylake.runtime.sizing import task_count
 from troylake.schemas import TABLES
 from troylake.sources.feeds import Feeds
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import KeyedTable
 
 _BACKFILL_FILE_ROWS = 250_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
@@ -70,14 +74,20 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until the backlog is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", str(self.folder / "_checkpoint"))
             .foreachBatch(self.process)
             .trigger(**trigger)
-            .start()
         )
+        # A query keeps the settings it started with. Rows of any age are accepted, so its state
+        # has to be able to outgrow the heap, and its partitions are never coalesced.
+        with (
+            setting(self.spark, _STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB)),
+            setting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)),
+        ):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the stored result."""

@@ -11,10 +11,10 @@ from troylake.operators.series import drop_missing
 from troylake.plans import monthly
 from troylake.plans.catalog import instruments
 from troylake.plans.serving import last_two_quotes, with_price_tile
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import run_together
 from troylake.schemas import DATE, DOUBLE, LONG, QUOTES, TABLES, TEXT, TIME, struct
-from troylake.session import run_together
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
 from troylake.streaming.job import StreamJob, merge_once
 

@@ -7,12 +7,12 @@ from troylake.jobs.incremental import InstrumentMarts, affected_catalog
 from troylake.jobs.mart_tables import VALUATION_INDEX
 from troylake.operators.joins import union_all
 from troylake.operators.series import drop_missing
-from troylake.plans import marts
+from troylake.plans import marts, monthly
 from troylake.plans.catalog import prefilter
+from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import run_together
 from troylake.schemas import DATE, DOUBLE, INT, LONG, QUOTES, SERIES, TEXT, struct
-from troylake.session import run_together
-from troylake.storage.files import Location
-from troylake.storage.scratch import Scratch
 from troylake.storage.tables import DEFAULT_BUCKETS, PartitionedTable
 from troylake.streaming.job import StreamJob, summed
 
@@ -46,8 +46,7 @@ class RunningTotals:
     def parts(self, batch_id: int) -> DataFrame:
         """Rows that add up to the totals after a batch."""
         slot = batch_id % (2 * self._half)
-        since_fold = F.col("slot").between(slot - slot % self._half, slot)
-        return self._ring.read().where(since_fold).drop("slot")
+        return self._ring.read(only=range(slot - slot % self._half, slot + 1)).drop("slot")
 
 
 class LiveValuation(StreamJob):
@@ -65,16 +64,11 @@ class LiveValuation(StreamJob):
         self.marts = InstrumentMarts(folder, buckets, [VALUATION_INDEX])
 
     def prepare(self, quotes: DataFrame, observations: DataFrame) -> DataFrame:
-        return union_all(
-            drop_missing(rows, kind.date, kind.value).select(
-                F.lit(kind.name).alias("kind"),
-                "source_id",
-                F.trunc(kind.date, "month").alias("month"),
-                F.col(kind.value).alias("total"),
-                F.lit(1).cast("bigint").alias("row_count"),
-            )
+        readings = union_all(
+            monthly.readings(rows, kind).withColumn("kind", F.lit(kind.name))
             for kind, rows in ((QUOTES, quotes), (SERIES, observations))
         )
+        return drop_missing(readings, "month")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
@@ -84,10 +78,8 @@ class LiveValuation(StreamJob):
                 lambda: self.totals.add(batch, batch_id),
             )
             parts = prefilter(self.totals.parts(batch_id), affected)
-            quote_totals, observation_totals = (
-                _added_up(parts.where(F.col("kind") == kind.name)) for kind in (QUOTES, SERIES)
-            )
-            panel = marts.panel_of_totals(affected, quote_totals, observation_totals)
+            quoted, observed = (parts.where(F.col("kind") == k.name) for k in (QUOTES, SERIES))
+            panel = marts.panel_of_totals(affected, _added_up(quoted), observed)
             self.marts.replace(affected, marts.with_score(panel))
 
     def read(self) -> DataFrame:
