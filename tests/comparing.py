@@ -61,15 +61,12 @@ def _same_value(got: object, wanted: object) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Labels before numbers, since labels carry no noise."""
+    """Labels first, then numbers without their noise, and only then their last digits."""
     labels, numbers = [], []
     for value in row:
-        if value is None:
-            numbers.append((0, 0))
-        elif not isinstance(value, float | int):
-            labels.append(str(value))
-        elif math.isnan(value):
-            numbers.append((2, 0))
+        if isinstance(value, float | int) and not math.isnan(value):
+            labels.append("number")
+            numbers.append(value)
         else:
-            numbers.append((1, round(value, 5)))
-    return labels, numbers, [value is None for value in row]
+            labels.append(repr(tuple(value) if isinstance(value, tuple) else value))
+    return labels, [round(number, 5) for number in numbers], numbers

@@ -59,6 +59,12 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "messy"])
+def any_folder(request: pytest.FixtureRequest, sample_data: Path, messy_folder: str) -> str:
+    """Runs a test on the largest sample tables and on the messy ones."""
+    return str(sample_data / "sf0.1") if request.param == "sample" else messy_folder
+
+
 @pytest.fixture
 def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes a new feed folder from rows given by table name. The other tables are empty."""

@@ -174,6 +174,8 @@ def _messy_quotes(chance: random.Random, names: Sequence[str]) -> list[dict]:
     rows = [
         quote("lone", "2021-05-05", 7.0),
         quote("undated", None, 7.0),
+        *(quote("huge volumes", "2021-05-05", 7.0, volume=2**60 + n) for n in range(3)),
+        *(quote("wild volumes", "2021-05-05", 7.0, volume=n * (2**63 - 1)) for n in (-1, 0, 1)),
         *(quote("ancient", on, 35.0) for on in ("1582-10-10", "1899-12-31", "1969-12-31")),
         *[quote("AU=F", "2022-06-15", 101.0)] * 400,
         *(quote("AU=F", "2022-06-16", 90.0 + n % 7, f"{LOADED} {n % 24:02d}") for n in range(300)),

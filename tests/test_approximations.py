@@ -10,18 +10,9 @@ from troylake.queries import series
 from troylake.queries.registry import plain_sql
 
 
-@pytest.fixture(params=["sample", "messy"])
-def folder(request, sample_data, messy_folder):
-    return str(sample_data / "sf0.1") if request.param == "sample" else messy_folder
-
-
-def test_price_bands_are_own_prices_near_their_rank(spark, folder):
-    statement = f"""
-        SELECT source_id, list(price_usd_per_oz ORDER BY price_usd_per_oz)
-        FROM ({plain_sql("stage_prices")}) GROUP BY ALL
-    """
-    exact = dict(rows_of(run_sql(folder, statement)))
-    estimates = series.approx_price_quantiles(spark, folder).collect()
+def test_price_bands_are_own_prices_near_their_rank(spark, any_folder):
+    exact = dict(rows_of(run_sql(any_folder, plain_sql("sorted_prices"))))
+    estimates = series.approx_price_quantiles(spark, any_folder).collect()
     assert sorted(row.source_id for row in estimates) == sorted(exact)
     for name, count, *bands in estimates:
         prices, slack = exact[name], 0.001 * count + 1
@@ -31,15 +22,9 @@ def test_price_bands_are_own_prices_near_their_rank(spark, folder):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_coverage_is_within_five_percent(spark, folder):
-    statement = """
-        SELECT grain, if(grain = 'all', NULL, date_trunc(nullif(grain, 'all'), quote_date)::DATE),
-               count(*), count(DISTINCT source_id), count(DISTINCT (source_id, quote_date))
-        FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM daily_quotes)
-        WHERE quote_date IS NOT NULL AND close_price IS NOT NULL
-        GROUP BY ALL
-    """
-    estimates = rows_of(series.approx_feed_coverage(spark, folder))
-    for estimate, exact in zip(estimates, rows_of(run_sql(folder, statement)), strict=True):
+def test_coverage_is_within_five_percent(spark, any_folder):
+    estimates = rows_of(series.approx_feed_coverage(spark, any_folder))
+    counts = rows_of(run_sql(any_folder, plain_sql("exact_feed_coverage")))
+    for estimate, exact in zip(estimates, counts, strict=True):
         assert estimate[:3] == exact[:3]
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)

@@ -58,6 +58,7 @@ def test_from_nothing_to_a_dashboard(run, tmp_path):
 def test_the_loaders_and_a_stream(run, folder_of, tmp_path):
     feeds = folder_of(**worked_example())
     assert run(feeds, "build").count() == 15
+    assert run(feeds, "catch-up").count() == 4
     assert run(feeds, "load-lake", "--lake", str(tmp_path / "lake")).count() == 8
 
     (tmp_path / "mines.xlsx").write_bytes(xlsx_of(["a", "b"]))

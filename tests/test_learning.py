@@ -19,11 +19,6 @@ from troylake.queries.registry import plain_sql
 DRIVERS = list(MACRO_DRIVERS)
 
 
-@pytest.fixture(params=["sample", "messy"])
-def folder(request, sample_data, messy_folder):
-    return str(sample_data / "sf0.01") if request.param == "sample" else messy_folder
-
-
 def as_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -33,26 +28,18 @@ def huber_gradient(x, y, intercept, slope):
     return [pull.sum(), pull @ x]
 
 
-def test_fair_values_equal_least_squares(spark, folder):
-    statement = f"""
-        SELECT d.*, avg_rate
-        FROM ({plain_sql("market_drivers")}) d
-        JOIN feed_catalog c USING (source_id)
-        JOIN ({plain_sql("monthly_real_rates")}) r
-            ON r.market_id = c.market_id AND month = market_month
-        WHERE avg_dxy + avg_yield_10y IS NOT NULL
-        QUALIFY count(*) OVER (PARTITION BY source_id) >= 24
-    """
+def test_fair_values_equal_least_squares(spark, any_folder):
+    examples = run_sql(any_folder, plain_sql("fair_value_examples")).to_pandas()
     expected = []
-    for name, rows in run_sql(folder, statement).to_pandas().groupby("source_id"):
+    for name, rows in examples.groupby("source_id"):
         design = np.column_stack([np.ones(len(rows)), rows[DRIVERS]])
-        fitted = design @ np.linalg.lstsq(design, rows.gold_price_usd, rcond=1e-12)[0]
+        fitted = design @ np.linalg.lstsq(design, rows.avg_price, rcond=1e-12)[0]
         expected += [
             (name, first_day, price, fair, 100 * (price - fair) / fair if fair > 0.01 else None)
-            for first_day, price, fair in zip(rows.market_month, rows.gold_price_usd, fitted)
+            for first_day, price, fair in zip(rows.month, rows.avg_price, fitted)
         ]
     assert expected
-    assert_same_rows(learning.fair_value_regression(spark, folder), expected)
+    assert_same_rows(learning.fair_value_regression(spark, any_folder), expected)
 
 
 def test_constant_and_collinear_drivers_do_not_fail_the_fit(spark):
@@ -62,11 +49,11 @@ def test_constant_and_collinear_drivers_do_not_fail_the_fit(spark):
     assert_same_rows(fitted, [(*row[:3], row[2], 0.0) for row in rows])
 
 
-def test_rate_sensitivities_minimize_the_huber_loss(spark, folder):
-    returns = run_sql(folder, plain_sql("monthly_returns")).to_pandas()
+def test_rate_sensitivities_minimize_the_huber_loss(spark, any_folder):
+    returns = run_sql(any_folder, plain_sql("monthly_returns")).to_pandas()
     usable = returns.dropna(subset=["return_1m", "rate_change"]).groupby("source_id")
     histories = {name: rows for name, rows in usable if len(rows) >= 24}
-    fits = learning.robust_rate_sensitivity(spark, folder).collect()
+    fits = learning.robust_rate_sensitivity(spark, any_folder).collect()
     assert {fit.source_id for fit in fits} == set(histories)
     for name, month_count, intercept, slope, loss in fits:
         x, y = histories[name].rate_change.to_numpy(), 100 * histories[name].return_1m.to_numpy()
@@ -84,18 +71,11 @@ def test_the_huber_line_is_found_however_wild_the_returns(scatter):
         assert huber_gradient(x, y, *huber_line(x, y, 5)[:2]) == pytest.approx([0, 0], abs=1e-4)
 
 
-def test_fitted_weights_beat_every_point_of_a_grid(spark, folder):
-    statement = f"""
-        SELECT market_id, s.*, (return_12m > 1e-9)::DOUBLE AS label
-        FROM ({plain_sql("valuation_without_lookahead")}) s
-        JOIN ({plain_sql("monthly_returns")}) r
-            ON r.source_id = s.source_id AND r.month = s.month + INTERVAL 12 MONTH
-        WHERE return_12m IS NOT NULL
-        QUALIFY count(*) OVER (PARTITION BY market_id) >= 24
-    """
-    markets = dict(list(run_sql(folder, statement).to_pandas().groupby("market_id")))
+def test_fitted_weights_beat_every_point_of_a_grid(spark, any_folder):
+    examples = run_sql(any_folder, plain_sql("index_weight_examples")).to_pandas()
+    markets = dict(list(examples.groupby("market_id")))
     shares = [(a, b, 50 - a - b) for a, b in product(range(51), repeat=2) if a + b <= 50]
-    fits = learning.fitted_index_weights(spark, folder).collect()
+    fits = learning.fitted_index_weights(spark, any_folder).collect()
     assert {fit.market_id for fit in fits} == set(markets)
 
     def objective(rows, weights):
@@ -135,19 +115,11 @@ def test_the_forecast_beats_no_change_on_held_out_months(spark, sample_data):
 
 
 def test_predictions_are_labelled_by_the_next_calendar_month(spark, messy_folder):
-    statement = f"""
-        WITH returns AS ({plain_sql("monthly_returns")})
-        SELECT r.source_id, r.month, later.return_1m > 1e-9, r.avg_price, later.avg_price
-        FROM returns r
-        LEFT JOIN returns later
-            ON later.source_id = r.source_id AND later.month = r.month + INTERVAL 1 MONTH
-        WHERE r.return_1m IS NOT NULL AND r.month >= '2023-12-01'
-    """
     direction = learning.price_direction_classifier(spark, messy_folder)
     forecast = learning.price_forecast(spark, messy_folder)
     both = direction.join(forecast, ["source_id", "month"], "full")
     labels = both.select("source_id", "month", "went_up", "avg_price", "next_price")
-    assert_same_rows(labels, run_sql(messy_folder, statement))
+    assert_same_rows(labels, run_sql(messy_folder, plain_sql("next_month_outcomes")))
 
 
 @pytest.mark.parametrize("query", [learning.price_direction_classifier, learning.price_forecast])
@@ -187,8 +159,10 @@ def test_macro_regimes_are_a_tight_and_settled_clustering(spark, sample_data, sc
 
 
 def test_macro_regimes_do_not_depend_on_the_partitioning(spark, strained, messy_folder):
-    runs = (learning.macro_regime_clusters(session, messy_folder) for session in (spark, strained))
+    runs = [learning.macro_regime_clusters(session, messy_folder) for session in (spark, strained)]
     assert_same_rows(*runs)
+    conditions = runs[0].drop("regime", "squared_distance")
+    assert_same_rows(conditions, run_sql(messy_folder, plain_sql("macro_conditions")))
 
 
 @pytest.mark.parametrize("rates", [[1.0], [1.0, 2.0, 2.0], [0.0, 1e-4, 2e-4, 100.0, 100.0]])

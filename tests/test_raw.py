@@ -1,6 +1,7 @@
 """Spreadsheets and text. The broken files and malformed values are made up for the tests."""
 
 import math
+import random
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.tables import day, reply, source, workbook
 from troylake.jobs import raw_load
 from troylake.queries import raw
 from troylake.queries.registry import plain_sql
+from troylake.sources.feeds import Feeds
 from troylake.sources.providers import RecordedProvider
 from troylake.sources.text import MalformedValue, as_positional_text
 from troylake.sources.workbooks import read_workbook_folder, scan_workbooks, sheet_grids
@@ -77,6 +79,18 @@ def test_a_scan_pads_ragged_rows_and_skips_bad_files(spark, folder_of):
     }
 
 
+def test_random_grids_survive_a_round_trip(spark, folder_of):
+    chance, texts = random.Random(7), [None, None, " a ", "<&>", "1.50", "Ünï\n\U0001d400"]
+    grids = {}
+    for number in range(40):
+        width = chance.randint(1, 60)
+        rows = [chance.choices(texts, k=width) for _ in range(chance.randint(0, 300))]
+        grids[f"file {number}"] = [*rows, ["last"] * width]
+    folder = folder_of(workbooks=[workbook(name, xlsx_of(*rows)) for name, rows in grids.items()])
+    written = [(name, *row) for name, rows in grids.items() for row in enumerate(rows, 1)]
+    assert_same_rows(raw.workbook_scan(spark, folder), written)
+
+
 def test_a_folder_of_workbooks_can_be_scanned(spark, tmp_path):
     folder = tmp_path / "new extracts"
     (folder / "año 1").mkdir(parents=True)
@@ -136,40 +150,19 @@ def test_a_frame_of_any_width_lands_by_position(spark):
     assert row.asDict() == {"id": 1} | {f"col_{at}": text for at, text in enumerate(texts)}
 
 
-def test_series_landed_as_text_read_back_as_they_were_sent(spark, messy_folder):
-    sent = """
-        SELECT target_table, generate_subscripts(points, 1), source_id, unit_label,
-               unnest(points).date_text, nullif(unnest(points).obs_value, 'NaN'),
-               unnest(points).obs_flag
-        FROM (
-            FROM series_responses JOIN feed_catalog USING (source_id)
-            WHERE attempt = 1 AND error_message IS NULL AND len(points) > 0
-            QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY source_id)
-        )
-    """
-    landed = raw.raw_positional_landing(spark, messy_folder)
+def test_series_landed_as_text_read_back_as_they_were_sent(spark, any_folder):
+    landed = raw.raw_positional_landing(spark, any_folder)
     read_back = landed.withColumn("col_3", landed.col_3.cast("double"))
-    assert rows_of(read_back) == rows_of(run_sql(messy_folder, sent)) != []
-
-
-def test_quotes_landed_as_text_read_back_as_they_were_sent(spark, sample_data):
-    sent = f"""
-        SELECT source_id, row_no, left(bar.date_text, 10), nullif(bar.close_price, 'NaN'),
-               bar.volume::VARCHAR
-        FROM (
-            SELECT source_id, generate_subscripts(bars, 1) AS row_no, unnest(bars) AS bar
-            FROM quote_responses
-            JOIN ({plain_sql("successful_fetches")}) USING (source_id, fetched_at, attempt)
-            JOIN feed_catalog USING (source_id)
-            WHERE kind = 'quotes' AND attempt = 1 AND feed_role NOT IN ('price', 'etf')
-            QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY source_id)
-        )
-    """
-    folder = str(sample_data / "sf0.01")
-    read_back = raw.raw_quote_landing(spark, folder).selectExpr(
-        "source_id", "row_no", "date_text", "double(close_text)", "volume_text"
-    )
-    assert rows_of(read_back) == rows_of(run_sql(folder, sent)) != []
+    sent = run_sql(any_folder, plain_sql("series_frames_as_sent"))
+    assert rows_of(read_back) == rows_of(sent) != []
+
+
+def test_quotes_landed_as_text_read_back_as_they_were_sent(spark, any_folder):
+    landed = raw.raw_quote_landing(spark, any_folder)
+    prices = set(landed.columns[3:]) - {"volume_text"}
+    read_back = landed.withColumns({name: landed[name].cast("double") for name in prices})
+    sent = run_sql(any_folder, plain_sql("quote_frames_as_sent"))
+    assert rows_of(read_back) == rows_of(sent) != []
 
 
 def test_the_two_loaders_report_every_input(spark, folder_of):
@@ -234,6 +227,12 @@ def test_a_load_replaces_loaded_inputs_and_keeps_the_others(feeds_of, warehouse)
         assert_same_rows(table.read(name), [(name, 1, "old", None), (name, 2, "old", None)])
 
 
+def test_typed_and_malformed_rows_add_up_to_the_input(spark, any_folder):
+    parts = (query(spark, any_folder) for query in (raw.typed_projection, raw.malformed_quotes))
+    landed = Feeds(spark, any_folder).read("text_quotes")
+    assert sum(part.count() for part in parts) == landed.count()
+
+
 def test_malformed_rows_are_quarantined_whole_or_fail_a_strict_job(spark, folder_of):
     rows = [
         {"source_id": "good", "date_text": " 2020-01-02 ", "close_text": "7."},

@@ -180,7 +180,15 @@ def test_an_increment_revises_the_past_of_its_instruments_alone(feeds_of, wareho
     kept.advance(*feeds.market_data, until=moment("2026-01-01"))
 
     assert (files_of("other"), files_of("price")) == (untouched, revised)
-    assert (kept.read("valuation_index").count(), kept.covered_until()) == (7, moment("2026-01-01"))
+    assert kept.read("valuation_index").count() == 7
+    assert kept.covered_through() == moment("2025-12-31 23:59:59.999999")
     for mart, read_off in PANEL_MARTS:
         rebuilt = read_off(marts.with_score(marts.panel(*feeds.market_data)))
         assert_same_rows(kept.read(mart.name), rebuilt)
+
+
+def test_catching_up_reaches_the_last_possible_load_time(feeds_of, warehouse):
+    last = quote("AU", month(0), 1.0, at="9999-12-31 23:59:59.999999")
+    kept = InstrumentMarts(warehouse.root, buckets=1)
+    kept.advance(*feeds_of(feed_catalog=[source("AU")], daily_quotes=[last]).market_data)
+    assert kept.read("market_summary").count() == 1

@@ -72,7 +72,8 @@ def test_a_late_reply_can_take_a_success_back(spark, feeds_of, warehouse, tmp_pa
         stored = job.catch_up(read_stream(spark, str(tmp_path), SERIES.reply_table))
         return [row.obs_value for row in stored.collect()]
 
-    assert values_after(reply("fx", [("2020-01", 2.0)], attempt=2)) == [2.0]
+    for _ in range(2):
+        assert values_after(reply("fx", [("2020-01", 2.0)], attempt=2)) == [2.0]
     assert values_after(reply("fx", [], attempt=1)) == [9.0]
     assert values_after(reply("fx", [("2020-01", 1.0)], at="2026-01-01")) == [1.0]
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from troylake.dashboard import Dashboard
 from troylake.jobs import build, raw_load, refresh
+from troylake.jobs.incremental import InstrumentMarts
 from troylake.jobs.lake_load import LakeLoader
 from troylake.operators.checks import ChecksFailed
 from troylake.queries.registry import QUERIES
@@ -90,6 +91,16 @@ def _build(options: argparse.Namespace) -> None:
     _deliver(build.model_inventory(warehouse), options)
 
 
+def _catch_up(options: argparse.Namespace) -> None:
+    """Update the incremental marts, rebuilding only the instruments that new rows affect."""
+    warehouse, feeds = _places(options)
+    marts = InstrumentMarts(warehouse.root / "incremental")
+    with exclusive_run(warehouse.root):
+        build.attach_sources(warehouse, feeds)
+        marts.advance(*map(warehouse.landing.table, ("feed_catalog", QUOTES.table, SERIES.table)))
+    _deliver(marts.read("valuation_index"), options)
+
+
 def _load_lake(options: argparse.Namespace) -> None:
     """Fetch into a lake folder and load the warehouse tables from it."""
     loader = LakeLoader(*_places(options), options.lake)
@@ -185,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--task", action="append", choices=refresh.TASKS, help="run only this; repeatable")
     option("--retry-seconds", type=float, default=refresh.TASK_RETRY_SECONDS)
     command("build", _build, feeds, stored, output)
+    command("catch-up", _catch_up, feeds, stored, output)
     option = command("load-lake", _load_lake, feeds, stored, fetching, output)
     option("--lake", required=True, help="folder or bucket for the snapshot files")
     option = command("load-raw", _load_raw, feeds, stored, fetching, output)

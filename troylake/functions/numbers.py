@@ -31,6 +31,11 @@ def strict_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def difference(value: Column, other: Column) -> Column:
+    """``value - other`` as a double. Large integers neither overflow nor lose their last digits."""
+    return F.coalesce(F.try_subtract(value, other).cast("double"), value.cast("double") - other)
+
+
 def percent_change(value: Column, previous: Column) -> Column:
     """The change from ``previous`` in percent, null when that is 0."""
     return F.try_divide(100 * (value - previous), previous)

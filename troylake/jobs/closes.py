@@ -9,7 +9,7 @@ from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch, materialize
 from troylake.schemas import DATE, DOUBLE, QUOTES, TEXT, TIME, struct
 from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows, successes
-from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
+from troylake.storage.tables import KeyedTable
 
 _SCHEMA = struct(
     source_id=TEXT, quote_date=DATE, close_price=DOUBLE, ingested_at=TIME, starting_close=DOUBLE
@@ -23,7 +23,7 @@ class CloseTable:
     a merge, so merges can come in any order and any number of times, and nothing is ever deleted.
     """
 
-    def __init__(self, location: Location, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, location: Location, buckets: int | None = None):
         self._table = KeyedTable(location, _SCHEMA, "quote_date", buckets)
 
     def start_from(self, quotes: DataFrame) -> None:

@@ -5,7 +5,7 @@ of an instrument's scores. But no instrument depends on another, so it is the un
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from troylake.runtime.files import Journal, Location
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import SERIES
-from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable
+from troylake.storage.tables import KeyedTable
 
 
 def affected_catalog(catalog: DataFrame, changed: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ class InstrumentMarts:
     """The correlation, summary and valuation marts, stored so that instruments can be replaced."""
 
     def __init__(
-        self, folder: Location, buckets: int = DEFAULT_BUCKETS, kept: Sequence[Mart] | None = None
+        self, folder: Location, buckets: int | None = None, kept: Sequence[Mart] | None = None
     ):
         self.folder = folder
         self._read_off = {m.name: read for m, read in PANEL_MARTS if kept is None or m in kept}
@@ -60,26 +60,32 @@ class InstrumentMarts:
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read()
 
-    def covered_until(self) -> datetime | None:
-        """The marts reflect the rows ingested before this time; ``None`` before the first build."""
+    def covered_through(self) -> datetime | None:
+        """The last load time that the marts reflect; ``None`` before the first build."""
         latest = self._coverage.latest()
-        return latest and datetime.fromisoformat(latest["until"])
+        return latest and datetime.fromisoformat(latest["through"])
 
     def advance(
-        self, catalog: DataFrame, quotes: DataFrame, observations: DataFrame, until: datetime
+        self,
+        catalog: DataFrame,
+        quotes: DataFrame,
+        observations: DataFrame,
+        until: datetime | None = None,
     ) -> None:
-        """Take in the landed rows ingested before ``until``, whatever dates they describe.
+        """Take in the rows ingested before ``until``, or all, whatever dates they describe.
 
-        The covered time moves last, so a stopped or repeated call is harmless.
+        The covered time moves last, so a stopped or repeated call is harmless. Changes are noticed
+        by load time alone: after editing the catalog, start again in a new folder.
         """
-        since = self.covered_until()
-        if since is not None and until <= since:
+        covered = self.covered_through()
+        through = until - timedelta.resolution if until else _last_load_time(quotes, observations)
+        if through is None or (covered is not None and through <= covered):
             return
-        landed = F.col("ingested_at") < clock_time(until)
+        landed = F.col("ingested_at") <= clock_time(through)
         quotes, observations = quotes.where(landed), observations.where(landed)
         with Scratch(self.folder.spark) as scratch:
-            if since is not None:
-                is_new = F.col("ingested_at") >= clock_time(since)
+            if covered is not None:
+                is_new = F.col("ingested_at") > clock_time(covered)
                 changed = union_all(
                     rows.where(is_new).select("source_id") for rows in (quotes, observations)
                 )
@@ -87,7 +93,7 @@ class InstrumentMarts:
                 quotes, observations = prefilter(quotes, catalog), prefilter(observations, catalog)
             scored = marts.with_score(marts.panel(catalog, quotes, observations))
             self.replace(catalog, scratch.materialize(scored.drop(*marts.COMPONENTS)))
-        self._coverage.append(until=until.isoformat())
+        self._coverage.append(through=through.isoformat())
 
     def replace(self, catalog: DataFrame, scored: DataFrame) -> None:
         """Swap the rows of the instruments in ``catalog`` for those of a ``scored`` panel."""
@@ -99,7 +105,6 @@ class InstrumentMarts:
         run_together(self.folder.spark, *swaps)
 
 
-def end_of_data(quotes: DataFrame, observations: DataFrame) -> datetime | None:
-    """The first moment after every landed row's load time, for an ``advance`` that takes in all."""
+def _last_load_time(quotes: DataFrame, observations: DataFrame) -> datetime | None:
     times = union_all(rows.select("ingested_at") for rows in (quotes, observations))
-    return times.agg(F.max("ingested_at") + F.expr("INTERVAL 1 MICROSECOND")).first()[0]
+    return times.agg(F.max("ingested_at")).first()[0]

@@ -16,7 +16,7 @@ from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider
 from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows
 from troylake.storage.audit import AuditLog
-from troylake.storage.tables import KeyedTable, buckets_for
+from troylake.storage.tables import KeyedTable
 from troylake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,9 +25,7 @@ logger = logging.getLogger(__name__)
 def snapshot_table(folder: Location, feeds: Feeds, kind: FeedKind) -> KeyedTable:
     """The snapshots of one kind, by source. They start as the feed folder's table, if any."""
     landed = feeds.read_if_present(kind.table)
-    return KeyedTable(
-        folder / kind.table, TABLES[kind.table], "source_id", buckets_for(landed), seed=landed
-    )
+    return KeyedTable(folder / kind.table, TABLES[kind.table], "source_id", seed=landed)
 
 
 def ingest(

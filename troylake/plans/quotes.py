@@ -1,6 +1,6 @@
 """Analyses of quote histories at daily grain."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.functions import numbers
@@ -67,19 +67,21 @@ def min_max_normalize(quotes: DataFrame) -> DataFrame:
 
     The extremes are aggregated and joined back, where a window would gather each series whole.
     """
-    measures = {"close": F.col("close_price"), "volume": F.col("volume").cast("double")}
+    measures = {"scaled_close": "close_price", "scaled_volume": "volume"}
     extremes = quotes.groupBy("source_id").agg(
-        *(F.min(value).alias(f"min_{label}") for label, value in measures.items()),
-        *(F.max(value).alias(f"max_{label}") for label, value in measures.items()),
+        *(F.min(name).alias(f"min_{name}") for name in measures.values()),
+        *(F.max(name).alias(f"max_{name}") for name in measures.values()),
     )
-    scaled = {
-        f"scaled_{name}": numbers.min_max_scale(value, F.col(f"min_{name}"), F.col(f"max_{name}"))
-        for name, value in measures.items()
-    }
+
+    def scale(name: str) -> Column:
+        lowest = F.col(f"min_{name}")
+        value, highest = (numbers.difference(F.col(of), lowest) for of in (name, f"max_{name}"))
+        return numbers.min_max_scale(value, F.lit(0.0), highest)
+
     return (
         lookup(quotes, measured(extremes), ["source_id"])
-        .withColumns(scaled)
-        .select("source_id", "quote_date", "close_price", "volume", *scaled)
+        .withColumns({alias: scale(name) for alias, name in measures.items()})
+        .select("source_id", "quote_date", *measures.values(), *measures)
     )
 
 

@@ -12,6 +12,7 @@ from troylake.operators.joins import union_all
 from troylake.operators.series import drop_missing, latest_rows, months_away
 from troylake.operators.slices import Slices
 from troylake.plans import marts, monthly
+from troylake.plans.catalog import instruments, prefilter
 from troylake.plans.observations import current_values
 from troylake.plans.quotes import daily_closes
 from troylake.runtime.scratch import materialize
@@ -92,9 +93,10 @@ def deduplicated(catalog: DataFrame, quotes: DataFrame, observations: DataFrame)
             for version, rows in enumerate([raw, current])
         )
 
+    closes = daily_closes(prefilter(quotes, instruments(catalog))).repartition("source_id")
     return _against_baseline(
         catalog,
-        versions(quotes, daily_closes(quotes), QUOTES),
+        versions(quotes, closes, QUOTES),
         versions(observations, current_values(observations), SERIES),
         baseline=0,
     ).select(

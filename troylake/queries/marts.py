@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troylake.jobs import build, mart_tables, refresh
-from troylake.jobs.incremental import InstrumentMarts, end_of_data
+from troylake.jobs.incremental import InstrumentMarts
 from troylake.plans import marts, monthly
 from troylake.plans.staging import stage
 from troylake.runtime.scratch import materialize
@@ -94,6 +94,6 @@ def incremental_mart_refresh(
             "source_id", "month", F.col("valuation_score").alias("previous_score")
         )
     )
-    for until in (*increments, end_of_data(feeds.quotes, feeds.observations) or first_build):
+    for until in (*increments, None):
         stored.advance(*feeds.market_data, until=until)
     return stored.read(mart).join(previous, ["source_id", "month"], "left")

@@ -4,7 +4,7 @@ A *fetch* is up to three calls for one source that share a ``fetched_at``. Repli
 they are read, so deciding a fetch shuffles a few small fields and never the histories.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.dates import local_date
@@ -16,6 +16,18 @@ from troylake.schemas import DOUBLE, FAILED, SUCCESS, TABLES, FeedKind
 MAX_ATTEMPTS = 3
 
 
+def judged(replies: DataFrame, kind: FeedKind, check_dates: bool = True) -> DataFrame:
+    """Add each reply's ``entry_count``, and the ``defect`` that keeps its history from landing."""
+    dates = F.col(kind.entries).getField("date_text")
+    defect = F.when(dates.isNull() | (F.array_size(dates) == 0), "No data for ")
+    if check_dates:
+        unreadable = F.exists(dates, lambda text: text.isNotNull() & local_date(text).isNull())
+        defect = defect.when(unreadable, "Bad date for ")
+    return replies.withColumns(
+        {"entry_count": F.array_size(dates), "defect": F.concat(defect, F.col("source_id"))}
+    )
+
+
 def fetch_outcomes(
     replies: DataFrame, catalog: DataFrame, kind: FeedKind, check_dates: bool = True
 ) -> DataFrame:
@@ -24,14 +36,19 @@ def fetch_outcomes(
     The first call that ``returned`` decides. It is a failure all the same if its history is empty
     or holds an unreadable date. If no call returned, the last error is reported.
     """
+    return outcomes_of_judged(judged(replies, kind, check_dates), catalog, kind)
+
+
+def outcomes_of_judged(replies: DataFrame, catalog: DataFrame, kind: FeedKind) -> DataFrame:
+    """``fetch_outcomes`` of replies that are ``judged`` already. Their histories aren't read."""
     attempt, returned = F.col("attempt"), F.col("error_message").isNull()
     calls = replies.where(attempt.between(1, MAX_ATTEMPTS)).select(
         "source_id",
         F.col("fetched_at").alias("last_updated"),
         returned.alias("returned"),
         F.when(returned, -attempt).otherwise(attempt).alias("precedence"),
-        F.coalesce("error_message", _defect(kind, check_dates)).alias("error_message"),
-        F.array_size(_dates(kind)).alias("entries"),
+        F.coalesce("error_message", "defect").alias("error_message"),
+        F.col("entry_count").alias("entries"),
     )
     fetches = newest_version(
         calls, ["source_id", "last_updated"], ["returned", "precedence", "error_message", "entries"]
@@ -76,7 +93,7 @@ def reply_entries(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> Data
         for f in kind.entry_schema
     ]
     return (
-        replies.join(chosen, ["source_id", "fetched_at", "attempt"])
+        replies.join(chosen, [name for name in chosen.columns if name in replies.columns])
         .select("*", F.posexplode(kind.entries).alias("position", "entry"))
         .select("*", (F.col("position") + 1).alias("row_no"), *fields)
         .drop(kind.entries, "position", "entry")
@@ -88,17 +105,3 @@ def snapshot_rows(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> Data
     landed = {kind.date: local_date(F.col("date_text")), "ingested_at": F.col("fetched_at")}
     entries = reply_entries(replies, chosen, kind)
     return entries.withColumns(landed).select(*TABLES[kind.table].names)
-
-
-def _dates(kind: FeedKind) -> Column:
-    return F.col(kind.entries).getField("date_text")
-
-
-def _defect(kind: FeedKind, check_dates: bool) -> Column:
-    """Why a returned history can't be landed, or null if it can."""
-    dates = _dates(kind)
-    defect = F.when(dates.isNull() | (F.array_size(dates) == 0), "No data for ")
-    if check_dates:
-        unreadable = F.exists(dates, lambda text: text.isNotNull() & local_date(text).isNull())
-        defect = defect.when(unreadable, "Bad date for ")
-    return F.concat(defect, F.col("source_id"))

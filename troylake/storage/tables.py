@@ -17,6 +17,7 @@ from troylake.runtime.files import Journal, Location
 from troylake.runtime.sizing import MAX_SPLITS, estimated_bytes, task_count
 from troylake.schemas import INT
 
+BUCKETS_SETTING = "spark.troylake.buckets"
 DEFAULT_BUCKETS = 64
 _MIN_BUCKETS = 4
 _SMALLEST_BUCKET_BYTES, _LARGEST_BUCKET_BYTES = 2**20, 256 * 2**20
@@ -29,10 +30,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def buckets_for(rows: DataFrame | None) -> int:
-    """A bucket count for a table about the size of the stored ``rows``, if there are any."""
-    if rows is None:
-        return DEFAULT_BUCKETS
+def buckets_for(rows: DataFrame) -> int:
+    """A bucket count for a table about the size of the stored ``rows``."""
     size = estimated_bytes(rows)
     busy_cores = min(size / _SMALLEST_BUCKET_BYTES, task_count(rows.sparkSession))
     return min(math.ceil(max(size / _LARGEST_BUCKET_BYTES, busy_cores, _MIN_BUCKETS)), MAX_SPLITS)
@@ -114,7 +113,8 @@ class KeyedTable:
     the buckets it touches, and reading one key skips the other buckets and most row groups. A
     folder per key would do the same with millions of tiny files.
 
-    ``buckets`` applies when the table is created. Until its first write, the table holds ``seed``.
+    Until its first write, the table holds ``seed``. That write fixes the number of buckets for
+    good: ``buckets``, or else ``spark.troylake.buckets``, or else as many as suit the seed.
     """
 
     def __init__(
@@ -122,14 +122,16 @@ class KeyedTable:
         location: Location,
         schema: StructType,
         key: str,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
         seed: DataFrame | None = None,
     ):
         self.schema, self.key = schema, key
         stored_schema = StructType([*schema, StructField("bucket", INT)])
         self.files = PartitionedTable(location, stored_schema, "bucket")
         self._layout = Journal(location / "_layout")
-        self._initial_buckets = buckets
+        suited = DEFAULT_BUCKETS if seed is None else buckets_for(seed)
+        configured = location.spark.conf.get(BUCKETS_SETTING, None)
+        self._initial_buckets = int(buckets or configured or suited)
         self._seed = seed
 
     def exists(self) -> bool:

@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 from troylake.operators.joins import lookup
 from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
-from troylake.schemas import DATE, FAILED, LONG, TABLES, TEXT, FeedKind, struct
-from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows
-from troylake.storage.tables import KeyedTable, PartitionedTable, buckets_for
+from troylake.schemas import DATE, FAILED, INT, LONG, TABLES, TEXT, FeedKind, struct
+from troylake.sources.replies import judged, latest_successes, outcomes_of_judged, snapshot_rows
+from troylake.storage.tables import KeyedTable, PartitionedTable
 from troylake.streaming.job import StreamJob, merge_once, summed
 
+_CALL = ["source_id", "fetched_at", "attempt"]
+
 
 class SnapshotIngest(StreamJob):
     """Replaces snapshots as replies arrive, in whatever order.
@@ -25,23 +27,26 @@ class SnapshotIngest(StreamJob):
     def __init__(self, folder: Location, catalog: DataFrame, original: DataFrame, kind: FeedKind):
         super().__init__(folder)
         self.catalog, self.original, self.kind = catalog, original, kind
-        reply_schema = StructType([*TABLES[kind.reply_table], *struct(batch_id=LONG)])
+        added = struct(entry_count=INT, defect=TEXT, batch_id=LONG)
+        reply_schema = StructType([*TABLES[kind.reply_table], *added])
         self.replies = PartitionedTable(folder / kind.reply_table, reply_schema, "batch_id")
         self.snapshots = KeyedTable(
-            folder / kind.table, TABLES[kind.table], "source_id", buckets_for(original), original
+            folder / kind.table, TABLES[kind.table], "source_id", seed=original
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.replies.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        kept = self.replies.read()
-        touched = kept.where(F.col("batch_id") == batch_id).select("source_id").distinct()
-        replies = lookup(kept, touched, ["source_id"], "left_semi")
+        arrived = judged(batch, self.kind).withColumn("batch_id", F.lit(batch_id))
+        self.replies.overwrite_partitions(arrived)
+        touched = self.replies.read(only=[batch_id]).select("source_id").distinct()
+        calls = lookup(self.replies.read(), touched, ["source_id"], "left_semi")
         with Scratch(self.spark) as scratch:
-            outcomes = fetch_outcomes(replies, self.catalog, self.kind)
-            chosen = scratch.materialize(latest_successes(outcomes))
+            deciding = latest_successes(outcomes_of_judged(calls, self.catalog, self.kind))
+            first_arrivals = calls.groupBy(_CALL).agg(F.min("batch_id").alias("batch_id"))
+            chosen = scratch.materialize(deciding.join(first_arrivals, _CALL))
+            histories = self.replies.read(only=chosen.agg(F.collect_set("batch_id")).first()[0])
             unsuccessful = touched.join(chosen, "source_id", "left_anti")
             restored = lookup(self.original, unsuccessful, ["source_id"], "left_semi")
-            fetched = snapshot_rows(kept, chosen, self.kind)
+            fetched = snapshot_rows(histories, chosen, self.kind)
             self.snapshots.replace(touched, fetched.unionByName(restored))
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import DATE, DOUBLE, LONG, QUOTES, TABLES, TEXT, TIME, struct
-from troylake.storage.tables import DEFAULT_BUCKETS, KeyedTable, PartitionedTable
+from troylake.storage.tables import KeyedTable, PartitionedTable
 from troylake.streaming.job import StreamJob, merge_once
 
 
@@ -57,7 +57,7 @@ class QuoteLanding(StreamJob):
 class DailyCloses(StreamJob):
     """Upserts one current close per source and day. An older version never replaces a newer."""
 
-    def __init__(self, folder: Location, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, folder: Location, buckets: int | None = None):
         super().__init__(folder)
         self.closes = CloseTable(folder / "daily_closes", buckets)
 
@@ -77,7 +77,7 @@ class MonthlyPrices(StreamJob):
 
     _SCHEMA = struct(source_id=TEXT, month=DATE, quote_count=LONG, avg_gold_price_usd=DOUBLE)
 
-    def __init__(self, folder: Location, catalog: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, folder: Location, catalog: DataFrame, buckets: int | None = None):
         super().__init__(folder)
         self.catalog = catalog
         self.months = KeyedTable(folder / "monthly_prices", self._SCHEMA, "month", buckets)
@@ -118,7 +118,7 @@ class PriceTiles(StreamJob):
         batch_id=LONG,
     )
 
-    def __init__(self, folder: Location, catalog: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, folder: Location, catalog: DataFrame, buckets: int | None = None):
         super().__init__(folder)
         self.instruments = instruments(catalog)
         self.tiles = KeyedTable(folder / "price_tiles", self._SCHEMA, "source_id", buckets)

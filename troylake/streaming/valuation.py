@@ -13,7 +13,7 @@ from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import DATE, DOUBLE, INT, LONG, QUOTES, SERIES, TEXT, struct
-from troylake.storage.tables import DEFAULT_BUCKETS, PartitionedTable
+from troylake.storage.tables import PartitionedTable
 from troylake.streaming.job import StreamJob, summed
 
 _KEYS = ("kind", "source_id", "month")
@@ -57,7 +57,7 @@ class LiveValuation(StreamJob):
     revises their past and removes months that no longer qualify.
     """
 
-    def __init__(self, folder: Location, catalog: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, folder: Location, catalog: DataFrame, buckets: int | None = None):
         super().__init__(folder)
         self.catalog = catalog
         self.totals = RunningTotals(folder / "monthly_totals")
