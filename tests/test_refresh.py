@@ -152,10 +152,10 @@ def test_runs_do_not_overlap(feeds_of, warehouse):
     ("changed", "instruments"),
     [("a", ["a"]), ("fx", ["a", "b"]), ("etf", []), ("far", ["far"]), ("unknown", [])],
 )
-def test_which_instruments_a_row_affects(spark, feeds_of, changed, instruments):
+def test_which_instruments_a_row_affects(feeds_of, changed, instruments):
     members = [source("a"), source("b"), source("fx", "fx"), source("etf", "etf")]
     catalog = feeds_of(feed_catalog=[*members, source("far", market_id=2)]).catalog
-    affected = affected_catalog(catalog, spark.createDataFrame([(changed,)], ["source_id"]))
+    affected = affected_catalog(catalog, catalog.where(F.col("source_id") == changed))
     assert sorted(row[0] for row in affected.where("feed_role = 'price'").collect()) == instruments
 
 
@@ -181,14 +181,26 @@ def test_an_increment_revises_the_past_of_its_instruments_alone(feeds_of, wareho
 
     assert (files_of("other"), files_of("price")) == (untouched, revised)
     assert kept.read("valuation_index").count() == 7
-    assert kept.covered_through() == moment("2025-12-31 23:59:59.999999")
+    assert kept.covered_through() == moment("2025-06-01")
     for mart, read_off in PANEL_MARTS:
         rebuilt = read_off(marts.with_score(marts.panel(*feeds.market_data)))
         assert_same_rows(kept.read(mart.name), rebuilt)
 
 
-def test_catching_up_reaches_the_last_possible_load_time(feeds_of, warehouse):
-    last = quote("AU", month(0), 1.0, at="9999-12-31 23:59:59.999999")
-    kept = InstrumentMarts(warehouse.root, buckets=1)
-    kept.advance(*feeds_of(feed_catalog=[source("AU")], daily_quotes=[last]).market_data)
-    assert kept.read("market_summary").count() == 1
+def test_catching_up_notices_old_load_times_and_catalog_edits(feeds_of, warehouse):
+    tables, kept = worked_example(), InstrumentMarts(warehouse.root, buckets=2)
+    catalog = {row["source_id"]: row for row in tables["feed_catalog"]}
+
+    def assert_caught_up(**edits):
+        tables["feed_catalog"] = [entry for entry in (catalog | edits).values() if entry]
+        feeds = feeds_of(**tables)
+        kept.advance(*feeds.market_data)
+        rebuilt = marts.market_summary(marts.panel(*feeds.market_data))
+        assert_same_rows(kept.read("market_summary"), rebuilt)
+
+    tables["daily_quotes"].append(quote("price", month(0), 1.0, at="9999-12-31 23:59:59.999999"))
+    assert_caught_up()
+    tables["daily_quotes"].append(quote("price", month(1), 1.0, at="2020-01-01"))
+    assert_caught_up()
+    assert_caught_up(fx=source("fx", "fx", market_id=2))
+    assert_caught_up(price=None)

@@ -61,19 +61,20 @@ def test_a_stop_between_a_write_and_its_commit_neither_loses_nor_doubles_rows(
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
-def test_a_late_reply_can_take_a_success_back(spark, feeds_of, warehouse, tmp_path):
+def test_a_late_reply_can_undo_a_success_but_a_copy_cannot(spark, feeds_of, warehouse, tmp_path):
     feeds = feeds_of(
         feed_catalog=[source("fx", "fx")], macro_observations=[observation("fx", "2019-01-01", 9.0)]
     )
     job = SnapshotIngest(warehouse.root, feeds.catalog, feeds.observations, SERIES)
 
-    def values_after(arrival):
-        deliver(tmp_path, SERIES.reply_table, arrival)
+    def values_after(*arrivals):
+        deliver(tmp_path, SERIES.reply_table, *arrivals)
         stored = job.catch_up(read_stream(spark, str(tmp_path), SERIES.reply_table))
         return [row.obs_value for row in stored.collect()]
 
-    for _ in range(2):
-        assert values_after(reply("fx", [("2020-01", 2.0)], attempt=2)) == [2.0]
+    second_attempt = reply("fx", [("2020-01", 2.0)], attempt=2)
+    assert values_after(second_attempt, second_attempt) == [2.0]
+    assert values_after(reply("fx", [], attempt=2)) == [2.0]
     assert values_after(reply("fx", [], attempt=1)) == [9.0]
     assert values_after(reply("fx", [("2020-01", 1.0)], at="2026-01-01")) == [1.0]
 

@@ -5,7 +5,7 @@ of an instrument's scores. But no instrument depends on another, so it is the un
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,54 +16,60 @@ from troylake.jobs.mart_tables import PANEL_MARTS, Mart
 from troylake.operators.joins import lookup, union_all
 from troylake.plans import marts
 from troylake.plans.catalog import instruments, prefilter, sources
-from troylake.runtime.files import Journal, Location
+from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
-from troylake.schemas import SERIES
-from troylake.storage.tables import KeyedTable
+from troylake.schemas import LONG, SERIES, TEXT, TIME, struct
+from troylake.storage.tables import KeyedTable, read_table, replace_table
+
+_COVERAGE = struct(source_id=TEXT, market_id=LONG, feed_role=TEXT, row_count=LONG, last_load=TIME)
+
+
+def valuation_sources(catalog: DataFrame) -> DataFrame:
+    """The catalog entries that the valuation depends on."""
+    return sources(catalog, "price", *SERIES.roles)
 
 
 def affected_catalog(catalog: DataFrame, changed: DataFrame) -> DataFrame:
-    """The instruments that rows of the ``changed`` sources affect, and the series they need.
+    """The instruments that the ``changed`` catalog entries affect, and the series they need.
 
     An instrument is affected by its own rows and by those of its market's economic series.
     """
+    changed, is_series = valuation_sources(changed), F.col("feed_role") != "price"
+    markets = changed.groupBy("market_id").agg(F.bool_or(is_series).alias("series_changed"))
     flags = changed.select("source_id").distinct().withColumn("changed", F.lit(True))
-    members = sources(catalog, "price", *SERIES.roles).join(flags, "source_id", "left")
-    is_series = F.col("feed_role") != "price"
-    markets = (
-        members.where("changed")
-        .groupBy("market_id")
-        .agg(F.bool_or(is_series).alias("series_changed"))
-    )
     return (
-        lookup(members, markets, ["market_id"], census=catalog)
+        lookup(valuation_sources(catalog), markets, ["market_id"])
+        .join(flags, "source_id", "left")
         .where(is_series | F.col("series_changed") | F.col("changed"))
         .select("source_id", "market_id", "feed_role")
     )
 
 
 class InstrumentMarts:
-    """The correlation, summary and valuation marts, stored so that instruments can be replaced."""
+    """The correlation, summary and valuation marts, stored so that instruments can be replaced.
+
+    Beside them lies their coverage: each source's market, role, row count and last load time as of
+    the last build. Unlike a single cut-off time, that also reveals rows that land with an old load
+    time, and edits of the catalog.
+    """
 
     def __init__(
         self, folder: Location, buckets: int | None = None, kept: Sequence[Mart] | None = None
     ):
-        self.folder = folder
+        self.spark, self._coverage = folder.spark, folder / "coverage"
         self._read_off = {m.name: read for m, read in PANEL_MARTS if kept is None or m in kept}
         self._tables = {
             mart.name: KeyedTable(folder / mart.name, mart.schema, "source_id", buckets)
             for mart, _ in PANEL_MARTS
         }
-        self._coverage = Journal(folder / "_coverage")
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read()
 
     def covered_through(self) -> datetime | None:
-        """The last load time that the marts reflect; ``None`` before the first build."""
-        latest = self._coverage.latest()
-        return latest and datetime.fromisoformat(latest["through"])
+        """The last load time that the marts reflect, if any."""
+        return read_table(self._coverage, _COVERAGE).agg(F.max("last_load")).first()[0]
 
     def advance(
         self,
@@ -74,26 +80,23 @@ class InstrumentMarts:
     ) -> None:
         """Take in the rows ingested before ``until``, or all, whatever dates they describe.
 
-        The covered time moves last, so a stopped or repeated call is harmless. Changes are noticed
-        by load time alone: after editing the catalog, start again in a new folder.
+        The marts never go back in time. Their coverage is stored last, so a stopped or repeated
+        call is harmless.
         """
-        covered = self.covered_through()
-        through = until - timedelta.resolution if until else _last_load_time(quotes, observations)
-        if through is None or (covered is not None and through <= covered):
-            return
-        landed = F.col("ingested_at") <= clock_time(through)
-        quotes, observations = quotes.where(landed), observations.where(landed)
-        with Scratch(self.folder.spark) as scratch:
-            if covered is not None:
-                is_new = F.col("ingested_at") > clock_time(covered)
-                changed = union_all(
-                    rows.where(is_new).select("source_id") for rows in (quotes, observations)
-                )
-                catalog = scratch.materialize(affected_catalog(catalog, changed))
-                quotes, observations = prefilter(quotes, catalog), prefilter(observations, catalog)
-            scored = marts.with_score(marts.panel(catalog, quotes, observations))
-            self.replace(catalog, scratch.materialize(scored.drop(*marts.COMPONENTS)))
-        self._coverage.append(through=through.isoformat())
+        landed = [quotes, observations]
+        if until is not None:
+            if until <= (self.covered_through() or datetime.min):
+                return
+            landed = [rows.where(F.col("ingested_at") < clock_time(until)) for rows in landed]
+        with Scratch(self.spark) as scratch:
+            coverage = scratch.materialize(_coverage_of(catalog, landed))
+            both = coverage.unionByName(read_table(self._coverage, _COVERAGE))
+            changed = scratch.materialize(both.groupBy(*both.columns).count().where("count = 1"))
+            affected = scratch.materialize(affected_catalog(catalog, changed))
+            panel = marts.panel(affected, *(prefilter(rows, affected) for rows in landed))
+            scored = scratch.materialize(marts.with_score(panel).drop(*marts.COMPONENTS))
+            self.replace(affected.unionByName(valuation_sources(changed)), scored)
+            replace_table(coverage, self._coverage)
 
     def replace(self, catalog: DataFrame, scored: DataFrame) -> None:
         """Swap the rows of the instruments in ``catalog`` for those of a ``scored`` panel."""
@@ -102,9 +105,13 @@ class InstrumentMarts:
             partial(self._tables[name].replace, affected, read_off(scored))
             for name, read_off in self._read_off.items()
         ]
-        run_together(self.folder.spark, *swaps)
+        run_together(self.spark, *swaps)
 
 
-def _last_load_time(quotes: DataFrame, observations: DataFrame) -> datetime | None:
-    times = union_all(rows.select("ingested_at") for rows in (quotes, observations))
-    return times.agg(F.max("ingested_at")).first()[0]
+def _coverage_of(catalog: DataFrame, landed: Sequence[DataFrame]) -> DataFrame:
+    loads = (
+        union_all(rows.select("source_id", "ingested_at") for rows in landed)
+        .groupBy("source_id")
+        .agg(F.count("*").alias("row_count"), F.max("ingested_at").alias("last_load"))
+    )
+    return valuation_sources(catalog).join(loads, "source_id", "left")

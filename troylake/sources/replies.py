@@ -4,6 +4,8 @@ A *fetch* is up to three calls for one source that share a ``fetched_at``. Repli
 they are read, so deciding a fetch shuffles a few small fields and never the histories.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from troylake.operators.series import newest_version
 from troylake.schemas import DOUBLE, FAILED, SUCCESS, TABLES, FeedKind
 
 MAX_ATTEMPTS = 3
+CALL_KEY = ("source_id", "fetched_at", "attempt")
 
 
 def judged(replies: DataFrame, kind: FeedKind, check_dates: bool = True) -> DataFrame:
@@ -85,7 +88,9 @@ def latest_successes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def reply_entries(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> DataFrame:
+def reply_entries(
+    replies: DataFrame, chosen: DataFrame, kind: FeedKind, on: Sequence[str] = CALL_KEY
+) -> DataFrame:
     """One row per history entry of the ``chosen`` replies, numbered by ``row_no``, without NaN."""
     entry = F.col("entry")
     fields = [
@@ -93,15 +98,17 @@ def reply_entries(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> Data
         for f in kind.entry_schema
     ]
     return (
-        replies.join(chosen, [name for name in chosen.columns if name in replies.columns])
+        replies.join(chosen, list(on))
         .select("*", F.posexplode(kind.entries).alias("position", "entry"))
         .select("*", (F.col("position") + 1).alias("row_no"), *fields)
         .drop(kind.entries, "position", "entry")
     )
 
 
-def snapshot_rows(replies: DataFrame, chosen: DataFrame, kind: FeedKind) -> DataFrame:
+def snapshot_rows(
+    replies: DataFrame, chosen: DataFrame, kind: FeedKind, on: Sequence[str] = CALL_KEY
+) -> DataFrame:
     """The ``chosen`` replies in the shape of the landed table, with local dates and lineage."""
     landed = {kind.date: local_date(F.col("date_text")), "ingested_at": F.col("fetched_at")}
-    entries = reply_entries(replies, chosen, kind)
+    entries = reply_entries(replies, chosen, kind, on)
     return entries.withColumns(landed).select(*TABLES[kind.table].names)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from troylake.operators.joins import lookup
 from troylake.runtime.files import Journal, Location
 from troylake.runtime.sizing import MAX_SPLITS, estimated_bytes, task_count
-from troylake.schemas import INT
+from troylake.schemas import INT, TEXT
 
 BUCKETS_SETTING = "spark.troylake.buckets"
 DEFAULT_BUCKETS = 64
@@ -31,10 +31,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def buckets_for(rows: DataFrame) -> int:
-    """A bucket count for a table about the size of the stored ``rows``."""
+    """``spark.troylake.buckets``, or else as many buckets as suit the stored ``rows``."""
     size = estimated_bytes(rows)
     busy_cores = min(size / _SMALLEST_BUCKET_BYTES, task_count(rows.sparkSession))
-    return min(math.ceil(max(size / _LARGEST_BUCKET_BYTES, busy_cores, _MIN_BUCKETS)), MAX_SPLITS)
+    suited = min(math.ceil(max(size / _LARGEST_BUCKET_BYTES, busy_cores, _MIN_BUCKETS)), MAX_SPLITS)
+    return _configured_buckets(rows.sparkSession, suited)
+
+
+def _configured_buckets(spark: SparkSession, default: int) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
 
 
 class PartitionedTable:
@@ -101,6 +106,12 @@ def replace_table(rows: DataFrame, location: Location) -> Location:
     return current_contents(location)
 
 
+def read_table(location: Location, schema: StructType) -> DataFrame:
+    """What ``replace_table`` last stored there, or no rows."""
+    whole = StructType([*schema, StructField("contents", TEXT)])
+    return PartitionedTable(location, whole, "contents").read().drop("contents")
+
+
 def current_contents(location: Location) -> Location:
     """The folder in which ``replace_table`` keeps a table's files."""
     return location / "contents=current"
@@ -129,10 +140,7 @@ class KeyedTable:
         stored_schema = StructType([*schema, StructField("bucket", INT)])
         self.files = PartitionedTable(location, stored_schema, "bucket")
         self._layout = Journal(location / "_layout")
-        suited = DEFAULT_BUCKETS if seed is None else buckets_for(seed)
-        configured = location.spark.conf.get(BUCKETS_SETTING, None)
-        self._initial_buckets = int(buckets or configured or suited)
-        self._seed = seed
+        self._wanted_buckets, self._seed = buckets, seed
 
     def exists(self) -> bool:
         return self._layout.latest() is not None
@@ -156,7 +164,7 @@ class KeyedTable:
         """Make ``rows`` the table's only contents."""
         self.files.overwrite(self._in_buckets(rows), [self.key])
         if not self.exists():
-            self._layout.append(buckets=self._initial_buckets)
+            self._layout.append(buckets=self._bucket_count())
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, which match one too."""
@@ -179,7 +187,13 @@ class KeyedTable:
 
     def _bucket_count(self) -> int:
         layout = self._layout.latest()
-        return self._initial_buckets if layout is None else layout["buckets"]
+        if layout is not None:
+            return layout["buckets"]
+        if self._wanted_buckets is None and self._seed is not None:
+            self._wanted_buckets = buckets_for(self._seed)
+        elif self._wanted_buckets is None:
+            self._wanted_buckets = _configured_buckets(self.files.location.spark, DEFAULT_BUCKETS)
+        return self._wanted_buckets
 
     def _bucket(self, key: Column) -> Column:
         return F.pmod(F.hash(key), F.lit(self._bucket_count()))

@@ -8,12 +8,16 @@ from troylake.operators.joins import lookup
 from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
 from troylake.schemas import DATE, FAILED, INT, LONG, TABLES, TEXT, FeedKind, struct
-from troylake.sources.replies import judged, latest_successes, outcomes_of_judged, snapshot_rows
+from troylake.sources.replies import (
+    CALL_KEY,
+    judged,
+    latest_successes,
+    outcomes_of_judged,
+    snapshot_rows,
+)
 from troylake.storage.tables import KeyedTable, PartitionedTable
 from troylake.streaming.job import StreamJob, merge_once, summed
 
-_CALL = ["source_id", "fetched_at", "attempt"]
-
 
 class SnapshotIngest(StreamJob):
     """Replaces snapshots as replies arrive, in whatever order.
@@ -21,7 +25,7 @@ class SnapshotIngest(StreamJob):
     A late reply can overturn a success: an empty first attempt fails a fetch whose second attempt
     has been landed already. So all replies are kept, and each batch decides its sources afresh. A
     source that is left without a success returns to its ``original`` rows, which must not change
-    while the job exists.
+    while the job exists. Of a reply that is delivered more than once, the first copy counts.
     """
 
     def __init__(self, folder: Location, catalog: DataFrame, original: DataFrame, kind: FeedKind):
@@ -35,20 +39,29 @@ class SnapshotIngest(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = judged(batch, self.kind).withColumn("batch_id", F.lit(batch_id))
-        self.replies.overwrite_partitions(arrived)
+        arrived = judged(batch.dropDuplicates(list(CALL_KEY)), self.kind)
+        self.replies.overwrite_partitions(arrived.withColumn("batch_id", F.lit(batch_id)))
         touched = self.replies.read(only=[batch_id]).select("source_id").distinct()
-        calls = lookup(self.replies.read(), touched, ["source_id"], "left_semi")
         with Scratch(self.spark) as scratch:
-            deciding = latest_successes(outcomes_of_judged(calls, self.catalog, self.kind))
-            first_arrivals = calls.groupBy(_CALL).agg(F.min("batch_id").alias("batch_id"))
-            chosen = scratch.materialize(deciding.join(first_arrivals, _CALL))
+            chosen = scratch.materialize(self._deciding_replies(touched))
             histories = self.replies.read(only=chosen.agg(F.collect_set("batch_id")).first()[0])
+            fetched = snapshot_rows(histories, chosen, self.kind, on=[*CALL_KEY, "batch_id"])
             unsuccessful = touched.join(chosen, "source_id", "left_anti")
             restored = lookup(self.original, unsuccessful, ["source_id"], "left_semi")
-            fetched = snapshot_rows(histories, chosen, self.kind)
             self.snapshots.replace(touched, fetched.unionByName(restored))
 
+    def _deciding_replies(self, sources: DataFrame) -> DataFrame:
+        """Each source's latest successful reply so far, and the batch that brought it."""
+        first_copy = F.min(F.struct("batch_id", "error_message", "defect", "entry_count"))
+        calls = (
+            lookup(self.replies.read(), sources, ["source_id"], "left_semi")
+            .groupBy(*CALL_KEY)
+            .agg(first_copy.alias("copy"))
+            .select(*CALL_KEY, "copy.*")
+        )
+        deciding = latest_successes(outcomes_of_judged(calls, self.catalog, self.kind))
+        return deciding.join(calls.select(*CALL_KEY, "batch_id"), list(CALL_KEY))
+
     def read(self) -> DataFrame:
         return self.snapshots.read()
 

@@ -71,10 +71,11 @@ class LiveValuation(StreamJob):
         return drop_missing(readings, "month")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self.catalog.join(batch.select("source_id").distinct(), "source_id")
         with Scratch(self.spark) as scratch:
             affected, _ = run_together(
                 self.spark,
-                lambda: scratch.materialize(affected_catalog(self.catalog, batch)),
+                lambda: scratch.materialize(affected_catalog(self.catalog, changed)),
                 lambda: self.totals.add(batch, batch_id),
             )
             parts = prefilter(self.totals.parts(batch_id), affected)
