@@ -227,6 +227,21 @@ def test_a_load_replaces_loaded_inputs_and_keeps_the_others(feeds_of, warehouse)
         assert_same_rows(table.read(name), [(name, 1, "old", None), (name, 2, "old", None)])
 
 
+def test_a_name_that_passes_to_another_source_loses_the_former_rows(feeds_of, warehouse):
+    def load(configured, answering):
+        feeds = feeds_of(
+            feed_catalog=[source(name, "fx", target_table="rates") for name in configured],
+            series_responses=[reply(name, [("2020-01", 1.0)]) for name in answering],
+        )
+        inputs = feeds.read("workbooks"), feeds.catalog, RecordedProvider(feeds)
+        raw_load.load_series_and_workbooks(warehouse, *inputs)
+
+    load(["former", "shares"], ["former", "shares"])
+    load(["new", "shares"], ["new"])
+    stored = raw_load.RawTable(warehouse.raw, "series").read("rates")
+    assert rows_of(stored.select("col_0")) == [("new",), ("shares",)]
+
+
 def test_typed_and_malformed_rows_add_up_to_the_input(spark, any_folder):
     parts = (query(spark, any_folder) for query in (raw.typed_projection, raw.malformed_quotes))
     landed = Feeds(spark, any_folder).read("text_quotes")

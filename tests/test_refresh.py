@@ -45,7 +45,7 @@ def audit_rows(warehouse):
 
 def reopened(warehouse):
     """The same folders as a new session sees them: with nothing in its catalog."""
-    return Warehouse(warehouse.spark, str(warehouse.root), Warehouse.scratch(warehouse.spark).name)
+    return Warehouse.scratch(warehouse.spark, str(warehouse.root))
 
 
 def test_a_second_refresh_changes_nothing_but_the_log(feeds_of, tables, warehouse):
@@ -120,6 +120,12 @@ def test_a_run_that_is_killed_in_every_task_ends_like_an_unbroken_one(
     assert len(again.journal.records()) == len(refresh.TASKS)
 
 
+def test_an_ingest_after_the_build_makes_the_build_due_again(feeds_of, tables, warehouse):
+    run = refresh.DailyRun(warehouse, feeds_of(**tables), "day-1")
+    run.run(["build_models"])
+    assert run.run(["ingest_quotes"]) == {"ingest_quotes": "SUCCESS"}
+
+
 def test_a_task_is_retried_once_and_then_stops_the_run(feeds_of, warehouse):
     class Unreachable:
         def replies(self, kind, catalog):

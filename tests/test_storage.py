@@ -1,6 +1,8 @@
 """Stored tables survive failed writes, and touch no more than they have to."""
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -64,6 +66,39 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, place):
     assert_same_rows(table.read(), numbers(spark, 50))
 
 
+@pytest.mark.parametrize("left_in", [".spark-staging-killed", "_elsewhere"])
+def test_a_bucket_lost_in_a_swap_is_restored_or_reported(spark, place, left_in):
+    table = KeyedTable(place, SCHEMA, "key", buckets=1)
+    table.overwrite(numbers(spark, 5))
+    Path(str(place / left_in)).mkdir()
+    (place / "bucket=0").move_to(place / left_in / "bucket=0")
+
+    def replace_one():
+        table.replace(numbers(spark, 1).select("key"), numbers(spark, 1))
+
+    if left_in == "_elsewhere":
+        pytest.raises(FileNotFoundError, replace_one).match("bucket=0 is missing")
+    else:
+        replace_one()
+        assert_same_rows(table.read(), numbers(spark, 5))
+
+
+def test_storing_again_keeps_the_catalog_entry(spark, warehouse):
+    name = warehouse.models.qualified("figures")
+    warehouse.models.store("figures", numbers(spark, 1)).collect()
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('team' = 'metals')")
+    assert warehouse.models.store("figures", numbers(spark, 2)).count() == 2
+    assert ("team", "metals") in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+
+
+def test_two_folders_cannot_share_a_warehouse_name(spark, place, tmp_path):
+    first = Warehouse.scratch(spark, str(place))
+    first.models.store("figures", numbers(spark, 1))
+    assert Warehouse(spark, f"file://{place}/", first.name).models.table("figures").count() == 1
+    with pytest.raises(ValueError, match="choose another name"):
+        Warehouse(spark, tmp_path / "other", first.name).models.table("figures")
+
+
 def test_a_named_table_is_replaced_wholly_or_not_at_all(spark, warehouse):
     warehouse.models.store("figures", numbers(spark, 50))
     with pytest.raises(Exception, match="lost executor"):
@@ -128,6 +163,30 @@ def test_only_one_run_holds_the_lease(place):
         pass
 
 
+def test_runs_that_start_together_never_both_get_the_lease(place):
+    together = threading.Barrier(2, timeout=30)
+
+    def compete(_):
+        together.wait()
+        try:
+            with exclusive_run(place):
+                together.wait()
+                return 1
+        except RunActive:
+            together.wait()
+            return 0
+
+    with ThreadPoolExecutor(2) as pool:
+        assert all(sum(pool.map(compete, range(2))) <= 1 for _ in range(30))
+
+
+def test_a_run_notices_that_it_has_been_succeeded(place):
+    with exclusive_run(place) as check_lease:
+        check_lease()
+        (place / "_leases" / "successor").touch()
+        pytest.raises(RunActive, check_lease)
+
+
 def test_the_lease_of_a_killed_run_expires(place):
     abandoned = place / "_leases" / "00000000"
     abandoned.touch()
@@ -150,6 +209,13 @@ def test_an_audit_append_rewrites_nothing_and_cannot_double(spark, warehouse):
     assert_same_rows(warehouse.landing.table("ingestion_log").drop("load_id"), rows.union(rows))
 
 
+def test_a_repeated_load_keeps_the_fetches_of_its_first_try(spark, warehouse):
+    log = AuditLog(warehouse.landing)
+    for at in ("2026-01-01 06:00", "2026-01-01 06:05"):
+        log.append(spark.createDataFrame([logged("AU", at)], TABLES["ingestion_log"]), "day-1")
+    assert log.read().count() == 2
+
+
 @pytest.mark.parametrize(("failures", "stored"), [(2, 1), (3, 0)])
 def test_an_audit_append_is_tried_three_times(spark, warehouse, monkeypatch, failures, stored):
     write, waits = PartitionedTable.overwrite_partitions, []

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import as_arrow, day, observation, quote, reply, source
 from troylake.queries.registry import plain_sql
+from troylake.runtime.scratch import Scratch
+from troylake.runtime.session import run_together
 from troylake.schemas import QUOTES, SERIES
 from troylake.sources.feeds import Feeds
 from troylake.streaming.ingestion import ProviderHealth, SnapshotIngest
@@ -79,6 +81,24 @@ def test_a_late_reply_can_undo_a_success_but_a_copy_cannot(spark, feeds_of, ware
     assert values_after(reply("fx", [("2020-01", 1.0)], at="2026-01-01")) == [1.0]
 
 
+def test_a_batch_replayed_after_a_catalog_edit_lands_in_one_place(feeds_of, warehouse):
+    batch = feeds_of(daily_quotes=[quote("AU", "2020-01-01", 1.0)]).quotes
+    for entries, reason in (([], "unknown_source"), ([source("AU")], None)):
+        job = QuoteLanding(warehouse.root, feeds_of(feed_catalog=entries).catalog)
+        job.process(batch, 0)
+        assert [row.reject_reason for row in job.read().collect()] == [reason]
+
+
+def test_starting_jobs_together_leaves_the_session_as_it_was(strained, tmp_path):
+    def start_one():
+        stream = read_stream(strained, str(tmp_path), QUOTES.table)
+        DailyCloses(Scratch(strained).folder).catch_up(stream)
+
+    settings = strained.conf.getAll
+    run_together(strained, *[start_one] * 4)
+    assert strained.conf.getAll == settings
+
+
 def test_a_tile_follows_the_quote_order_not_the_arrival(spark, feeds_of, warehouse, tmp_path):
     job = PriceTiles(warehouse.root, feeds_of(feed_catalog=[source("AU")]).catalog, buckets=2)
 

@@ -81,8 +81,7 @@ def build_models(warehouse: Warehouse, feeds: Feeds) -> None:
 
 def attach_models(warehouse: Warehouse, feeds: Feeds) -> None:
     """Make an earlier build readable by name in a session whose catalog doesn't know it."""
-    known = warehouse.spark.catalog.tableExists
-    if all(known(warehouse.models.qualified(model)) for model in ALL_CHECKS):
+    if all(map(warehouse.models.has, ALL_CHECKS)):
         return
     attach_sources(warehouse, feeds)
     publish_staging(warehouse)

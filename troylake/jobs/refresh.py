@@ -23,7 +23,8 @@ from troylake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-TASKS = ("ingest_series", "ingest_quotes", "build_models", "validate")
+_DERIVING_TASKS = ("build_models", "validate")
+TASKS = ("ingest_series", "ingest_quotes", *_DERIVING_TASKS)
 TASK_TRIES = 2
 TASK_RETRY_SECONDS = 300
 
@@ -38,12 +39,13 @@ def full_refresh(
     recorded in the feed folder are used.
     """
     provider = provider or RecordedProvider(feeds)
-    with exclusive_run(warehouse.root):
+    with exclusive_run(warehouse.root) as check_lease:
         run_together(
             warehouse.spark,
             partial(_take_over_log, warehouse, feeds),
             partial(ingest_all, warehouse, feeds, provider),
         )
+        check_lease()
         build_models(warehouse, feeds)
         return validate_models(warehouse, strict=strict)
 
@@ -75,16 +77,23 @@ class DailyRun:
 
     def run(self, tasks: Sequence[str] = TASKS) -> dict[str, str]:
         """Run those of ``tasks`` that haven't succeeded yet, in order, until one fails twice."""
-        with exclusive_run(self.warehouse.root):
+        with exclusive_run(self.warehouse.root) as check_lease:
             self._report = None
             for task in sorted(tasks, key=TASKS.index):
+                check_lease()
                 if self.statuses().get(task) != SUCCESS and not self._run_task(task):
                     break
         return self.statuses()
 
     def statuses(self) -> dict[str, str]:
-        """The latest recorded status of each task that has run."""
-        return {record["task"]: record["status"] for record in self.journal.records()}
+        """The latest status of each task that has run since those it builds on last did."""
+        statuses = {}
+        for record in self.journal.records():
+            for later in _DERIVING_TASKS:
+                if TASKS.index(later) > TASKS.index(record["task"]):
+                    statuses.pop(later, None)
+            statuses[record["task"]] = record["status"]
+        return statuses
 
     def ingest_series(self) -> None:
         self._ingest(SERIES)

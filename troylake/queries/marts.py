@@ -58,8 +58,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the recorded replies, rebuild all models under ``output_dir``, and report all checks."""
-    warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark)
-    return refresh.full_refresh(warehouse, Feeds(spark, data_dir))
+    return refresh.full_refresh(Warehouse.scratch(spark, output_dir), Feeds(spark, data_dir))
 
 
 def scheduled_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:

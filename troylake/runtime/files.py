@@ -4,7 +4,6 @@ import json
 from dataclasses import dataclass
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,15 +36,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        files, path = self.hadoop()
-        if not files.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def modified_at(self) -> float:
-        """Seconds since the epoch."""
-        files, path = self.hadoop()
-        return files.getFileStatus(path).getModificationTime() / 1000
+    def modification_times(self) -> dict[str, float]:
+        """When each name in this folder was last changed, in seconds since the epoch."""
+        return {e.getPath().getName(): e.getModificationTime() / 1000 for e in self._entries()}
 
     def read_json(self) -> dict:
         files, path = self.hadoop()
@@ -57,25 +52,29 @@ class Location:
 
     def write_json(self, content: dict) -> None:
         """Write beside this file and rename, so that nobody reads half of it."""
-        files, path = self.hadoop()
-        draft = path.suffix(".draft")
-        stream = files.create(draft, True)
+        draft = Location(self.spark, self.uri + ".draft")
+        files, path = draft.hadoop()
+        stream = files.create(path, True)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
-            raise FileExistsError(self.uri)
+        draft.move_to(self)
 
-    def touch(self, exclusive: bool = False) -> None:
-        """Write an empty file. If ``exclusive``, raise ``FileExistsError`` when there is one."""
+    def touch(self) -> None:
+        """Write an empty file."""
         files, path = self.hadoop()
-        try:
-            files.create(path, not exclusive).close()
-        except Py4JJavaError as error:
-            if exclusive and files.exists(path):
-                raise FileExistsError(self.uri) from error
-            raise
+        files.create(path, True).close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing is ever replaced."""
+        files, path = self.hadoop()
+        if target.exists() or not files.rename(path, target.hadoop()[1]):
+            raise OSError(f"Can't move {self} to {target}")
+
+    def _entries(self) -> list[Any]:
+        files, path = self.hadoop()
+        return list(files.listStatus(path)) if files.exists(path) else []
 
 
 @dataclass(frozen=True)

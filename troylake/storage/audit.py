@@ -23,14 +23,14 @@ _EARLIER_ROWS = "earlier"
 class AuditLog:
     """The ``ingestion_log`` table of a namespace; both are created by the first append.
 
-    Each append is a partition of its own, named by its ``load_id``. Earlier rows are therefore
-    never rewritten, and repeating an append after a stop can't double its rows.
+    Each load appends a partition of its own, named by its ``load_id``, so the rows of earlier loads
+    are never rewritten. A load that is repeated after a stop logs each of its fetches once.
     """
 
     def __init__(self, namespace: Namespace, sleep: Callable[[float], None] = time.sleep):
         self._namespace, self._sleep = namespace, sleep
         schema = StructType([*TABLES[TABLE], StructField("load_id", TEXT)])
-        self._table = PartitionedTable(namespace.folder / TABLE, schema, "load_id")
+        self._table = PartitionedTable(namespace.place_for(TABLE), schema, "load_id")
 
     def start_from(self, earlier_rows: DataFrame | None) -> None:
         """Take over the rows of a log that was kept elsewhere until now. Happens only once."""
@@ -41,9 +41,11 @@ class AuditLog:
         """Add one row per outcome, trying up to three times."""
         table = self._table
         rows = outcomes.withColumn("load_id", F.lit(load_id)).to(table.schema)
+        fetches = rows.select("source_id", "last_updated")
         for attempt in range(1, APPEND_TRIES + 1):
             try:
-                table.overwrite_partitions(rows)
+                earlier_tries = table.read(only=[load_id]).join(fetches, fetches.columns, "anti")
+                table.overwrite_partitions(rows.unionByName(earlier_tries))
                 break
             except Exception:
                 if attempt == APPEND_TRIES:

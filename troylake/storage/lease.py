@@ -1,12 +1,16 @@
 """A lease that lets only one run at a time write to a warehouse."""
 
+import logging
 import threading
 import time
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from troylake.runtime.files import Location
 
+logger = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120
 
 
@@ -15,33 +19,35 @@ class RunActive(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(root: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+def exclusive_run(root: Location, seconds: float = LEASE_SECONDS) -> Iterator[Callable[[], None]]:
     """Hold the lease on ``root`` for a ``with`` block, or raise ``RunActive``.
 
-    The holder keeps renewing a numbered lease file and removes it at the end. The file of a killed
-    run is left to expire, and its successor takes the next number. Two runs that start together
-    race for the same name, which only one can create.
+    A run writes a file of its own and only then looks for those of others, so of two that start
+    together at least one gives way. It keeps renewing the file and removes it at the end; that of
+    a killed run is left to expire. A run that was cut off for longer may have been succeeded, so
+    it should call the yielded check between its steps.
     """
-    folder = root / "_leases"
-    held = folder.names()
-    if held and time.time() - (folder / held[-1]).modified_at() < lease_seconds:
-        raise RunActive(f"Another run is active in {root}")
-    lease = folder / f"{int(held[-1]) + 1 if held else 0:08d}"
-    try:
-        lease.touch(exclusive=True)
-    except FileExistsError:
-        raise RunActive(f"Another run is starting in {root}") from None
+    folder, own = root / "_leases", uuid.uuid4().hex
+    lease, finished = folder / own, threading.Event()
 
-    finished = threading.Event()
+    def check() -> None:
+        lease.touch()
+        others = (at for name, at in folder.modification_times().items() if name != own)
+        if any(time.time() - renewed_at < seconds for renewed_at in others):
+            raise RunActive(f"Another run is active in {root}")
 
     def renew() -> None:
-        while not finished.wait(lease_seconds / 4):
-            lease.touch()
+        while not finished.wait(seconds / 4):
+            try:
+                lease.touch()
+            except Exception:
+                logger.warning("Couldn't renew the lease on %s", root, exc_info=True)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
     try:
-        yield
+        check()
+        yield check
     finally:
         finished.set()
         renewer.join()

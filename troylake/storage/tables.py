@@ -22,6 +22,8 @@ DEFAULT_BUCKETS = 64
 _MIN_BUCKETS = 4
 _SMALLEST_BUCKET_BYTES, _LARGEST_BUCKET_BYTES = 2**20, 256 * 2**20
 _EMPTY_MARKER = "_EMPTY"
+# Where Spark keeps the finished files of an overwrite until they are swapped in.
+_STAGING_PREFIX = ".spark-staging-"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -92,6 +94,15 @@ class PartitionedTable:
         nothing.write.mode("overwrite").parquet(str(self._folder(value)))
         (self._folder(value) / _EMPTY_MARKER).touch()
 
+    def restore(self, value: object) -> None:
+        """Finish the swap of a partition that a killed writer left missing, or raise."""
+        times, folder = self.location.modification_times(), f"{self.partition_by}={value}"
+        leftovers = (name for name in times if name.startswith(_STAGING_PREFIX))
+        staged = self.location / max(leftovers, key=times.get, default=_STAGING_PREFIX) / folder
+        if not staged.exists():
+            raise FileNotFoundError(f"{self._folder(value)} is missing; restore it from a backup")
+        staged.move_to(self._folder(value))
+
     def _folder(self, value: object) -> Location:
         return self.location / f"{self.partition_by}={value}"
 
@@ -163,8 +174,7 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
         self.files.overwrite(self._in_buckets(rows), [self.key])
-        if not self.exists():
-            self._layout.append(buckets=self._bucket_count())
+        self._record_layout()
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, which match one too."""
@@ -180,10 +190,22 @@ class KeyedTable:
         if not self.exists():
             self.overwrite(rebuild(self.read()))
             return
+        self._restore_missing_buckets()
         touched = changed.agg(F.collect_set(self._bucket(F.col(self.key)))).first()[0]
         if touched:
             stored = self.files.read(only=touched).drop("bucket")
             self.files.overwrite_partitions(self._in_buckets(rebuild(stored)), [self.key], touched)
+            self._record_layout()
+
+    def _record_layout(self) -> None:
+        layout = {"buckets": self._bucket_count(), "written": self.files.partitions()}
+        if layout != self._layout.latest():
+            self._layout.append(**layout)
+
+    def _restore_missing_buckets(self) -> None:
+        """A bucket never goes away once written. Rewriting a lost one would hide the loss."""
+        for bucket in set(self._layout.latest()["written"]) - set(self.files.partitions()):
+            self.files.restore(bucket)
 
     def _bucket_count(self) -> int:
         layout = self._layout.latest()

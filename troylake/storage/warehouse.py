@@ -1,8 +1,10 @@
 """The layout of a warehouse: its folders, and the catalog namespaces that name their tables."""
 
+import hashlib
 import re
 import threading
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ from troylake.schemas import MissingTable
 from troylake.storage.tables import PartitionedTable, replace_table
 
 _CATALOG_CHANGE = threading.Lock()
+# The table property that marks a table as ours, with a digest of the statement that defined it.
+_DEFINITION = "troylake.definition"
 
 
 def _quoted(text: str) -> str:
@@ -28,24 +32,26 @@ class Namespace:
 
     def __init__(self, name: str, folder: Location):
         self.name, self.folder, self.spark = name, folder, folder.spark
+        self._created = False
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
 
-    def place_for(self, table: str) -> Location:
-        """The folder to write a table to; raises if someone else's table has the name."""
-        with _CATALOG_CHANGE:
-            self._is_registered(table)
-        return self.folder / table
+    def has(self, table: str) -> bool:
+        return self._exists() and self.spark.catalog.tableExists(self.qualified(table))
 
     def table(self, table: str) -> DataFrame:
         """Read a table or view by name; raises ``MissingTable`` if there is none."""
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self.qualified(table)):
-            known = catalog.listTables(self.name) if catalog.databaseExists(self.name) else []
+        if not self.has(table):
+            known = self.spark.catalog.listTables(self.name) if self._exists() else []
             raise MissingTable(table, self.name, [t.name for t in known if not t.isTemporary])
         return self.spark.table(self.qualified(table))
 
+    def place_for(self, table: str) -> Location:
+        """The folder to write a table to; raises if someone else's table has the name."""
+        self._definition_of(table)
+        return self.folder / table
+
     def publish_view(self, view: str, query: str, description: str) -> None:
         name, comment = self.qualified(view), _quoted(description)
         with _CATALOG_CHANGE:
@@ -61,7 +67,10 @@ class Namespace:
         description: str = "",
         column_descriptions: Mapping[str, str] | None = None,
     ) -> None:
-        """Point a table name at Parquet files. No file is touched."""
+        """Point a table name at Parquet files, or bring it up to date. No file is touched.
+
+        The name is only redefined if the definition has changed, so readers don't lose it.
+        """
         name, notes = self.qualified(table), column_descriptions or {}
         columns = ", ".join(
             f"{field.name} {field.dataType.simpleString()}"
@@ -69,14 +78,20 @@ class Namespace:
             for field in schema
         )
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        statement = (
+            f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
+            f"COMMENT {_quoted(description)} LOCATION {_quoted(location.absolute())}"
+        )
+        digest = hashlib.sha256(statement.encode()).hexdigest()
         with _CATALOG_CHANGE:
             self._create()
-            if self._is_registered(table):
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
-                f"COMMENT {_quoted(description)} LOCATION {_quoted(location.absolute())}"
-            )
+            registered = self._definition_of(table)
+            if registered == digest:
+                self.spark.catalog.refreshTable(name)
+            else:
+                if registered is not None:
+                    self.spark.sql(f"DROP TABLE {name}")
+                self.spark.sql(f"{statement} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
             if partition_by and location.exists():
                 self.spark.catalog.recoverPartitions(name)
 
@@ -88,17 +103,30 @@ class Namespace:
         self.register(table, replace_table(rows, self.place_for(table)), rows.schema)
         return self.table(table)
 
-    def _is_registered(self, table: str) -> bool:
-        catalog, name = self.spark.catalog, self.qualified(table)
-        if not catalog.tableExists(name):
-            return False
-        if catalog.getTable(name).tableType != "EXTERNAL":
+    def _definition_of(self, table: str) -> str | None:
+        if not self.has(table):
+            return None
+        name = self.qualified(table)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if _DEFINITION not in properties:
             raise ValueError(f"{name} is taken by something this warehouse didn't create")
-        return True
+        return properties[_DEFINITION]
+
+    def _exists(self) -> bool:
+        """Whether the catalog has the database; raises if it belongs to another folder."""
+        catalog = self.spark.catalog
+        if not self._created and catalog.databaseExists(self.name):
+            found = Location(self.spark, unquote(catalog.getDatabase(self.name).locationUri))
+            if found.absolute() != self.folder.absolute():
+                raise ValueError(f"{self.name} belongs to {found}; choose another name")
+            self._created = True
+        return self._created
 
     def _create(self) -> None:
-        location = _quoted(self.folder.absolute())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
+        if not self._exists():
+            location = _quoted(self.folder.absolute())
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
+            self._created = True
 
 
 class Warehouse:
@@ -120,7 +148,7 @@ class Warehouse:
         self.models = Namespace(f"{name}_models", self.root / "models")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared checkpoint folder, for a one-off run."""
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """A warehouse of a new name for a one-off run, by default in a new shared folder."""
         scratch = Scratch(spark)
-        return cls(spark, str(scratch.folder), scratch.name)
+        return cls(spark, root or str(scratch.folder), scratch.name)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: file sources, checkpoints and merges that are safe to repeat."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
@@ -19,6 +20,7 @@ from troylake.storage.tables import KeyedTable
 _BACKFILL_FILE_ROWS = 250_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -84,6 +86,7 @@ class StreamJob(ABC):
         # A query keeps the settings it started with. Rows of any age are accepted, so its state
         # has to be able to outgrow the heap, and its partitions are never coalesced.
         with (
+            _STARTING,
             setting(self.spark, _STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB)),
             setting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)),
         ):

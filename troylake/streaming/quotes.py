@@ -46,8 +46,8 @@ class QuoteLanding(StreamJob):
         passed = F.col("reject_reason").isNull()
         run_together(
             self.spark,
-            lambda: self.accepted.overwrite_partitions(screened.where(passed)),
-            lambda: self.quarantine.overwrite_partitions(screened.where(~passed)),
+            lambda: self.accepted.overwrite_partitions(screened.where(passed), also=[batch_id]),
+            lambda: self.quarantine.overwrite_partitions(screened.where(~passed), also=[batch_id]),
         )
 
     def read(self) -> DataFrame:
