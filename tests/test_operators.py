@@ -16,7 +16,7 @@ from tests.tables import day
 from troylake.operators import checks, pairs, rolling
 from troylake.operators.as_of import AsOfHistory
 from troylake.operators.components import component_roots
-from troylake.operators.joins import lookup
+from troylake.operators.joins import lookup, without_keys
 from troylake.operators.series import drop_missing
 from troylake.operators.slices import Slices
 from troylake.runtime.scratch import materialize
@@ -58,6 +58,15 @@ def test_salted_lookup_spreads_the_hot_key(strained, skewed):
     assert largest_share(lookup(skewed, table, ["key"], "left")) < 0.4
 
 
+def test_removing_most_keys_shuffles_no_rows(spark, capsys):
+    rows = materialize(spark.range(200_000).select(F.xxhash64("id").alias("key"), "id"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
+        remaining = without_keys(rows, rows.where("id >= 3").select("key"))
+        remaining.explain()
+        assert sorted(row.id for row in remaining.collect()) == [0, 1, 2]
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_sliced_lag_equals_a_window_and_is_spread(skewed):
     previous = F.lag("value").over(Window.partitionBy("key").orderBy("time", "value"))
     actual = Slices(skewed, ["key"], ["time", "value"]).with_previous("value", "previous")

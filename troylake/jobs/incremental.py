@@ -83,19 +83,22 @@ class InstrumentMarts:
         The marts never go back in time. Their coverage is stored last, so a stopped or repeated
         call is harmless.
         """
-        landed = [quotes, observations]
+        landed, built = [quotes, observations], self._coverage.exists()
         if until is not None:
-            if until <= (self.covered_through() or datetime.min):
+            if built and until <= (self.covered_through() or datetime.min):
                 return
             landed = [rows.where(F.col("ingested_at") < clock_time(until)) for rows in landed]
         with Scratch(self.spark) as scratch:
             coverage = scratch.materialize(_coverage_of(catalog, landed))
-            both = coverage.unionByName(read_table(self._coverage, _COVERAGE))
-            changed = scratch.materialize(both.groupBy(*both.columns).count().where("count = 1"))
-            affected = scratch.materialize(affected_catalog(catalog, changed))
+            changed = affected = valuation_sources(catalog)
+            if built:
+                both = coverage.unionByName(read_table(self._coverage, _COVERAGE))
+                differing = both.groupBy(*both.columns).count().where(F.col("count") == 1)
+                changed = scratch.materialize(valuation_sources(differing))
+                affected = scratch.materialize(affected_catalog(catalog, changed))
             panel = marts.panel(affected, *(prefilter(rows, affected) for rows in landed))
             scored = scratch.materialize(marts.with_score(panel).drop(*marts.COMPONENTS))
-            self.replace(affected.unionByName(valuation_sources(changed)), scored)
+            self.replace(affected.unionByName(changed), scored)
             replace_table(coverage, self._coverage)
 
     def replace(self, catalog: DataFrame, scored: DataFrame) -> None:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from troylake.runtime.scratch import materialize
 from troylake.runtime.sizing import MAX_SPLITS, fits_broadcast, rows_per_split
 
 # A census that has this column counts each of its rows that many times.
@@ -36,7 +37,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     census = rows if census is None else census
-    if fits_broadcast(census):
+    if CENSUS_WEIGHT not in census.columns and fits_broadcast(census):
         return rows.join(table, on, how)
 
     keys = [name for name in on if name in census.columns]
@@ -50,6 +51,20 @@ def lookup(
     return salted.drop("_splits").join(copies.drop("_splits"), [*on, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys``, whose columns must not be null in ``rows``.
+
+    When most keys go, as in a daily refresh, the few that stay can still be broadcast. Then the
+    rows are not shuffled just to be dropped.
+    """
+    on = keys.columns
+    if fits_broadcast(keys) or fits_broadcast(rows):
+        return lookup(rows, keys, on, "left_anti")
+    sizes = materialize(rows.groupBy(*on).agg(F.count("*").alias(CENSUS_WEIGHT)))
+    staying = materialize(sizes.select(*on).join(keys, on, "left_anti"))
+    return lookup(rows, staying, on, "left_semi", census=sizes)
+
+
 def _hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most frequent keys and their ``_splits``. Any others are joined all the same, unsplit."""
     size = F.sum(CENSUS_WEIGHT) if CENSUS_WEIGHT in census.columns else F.count("*")
