@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.tables import day
-from troylake.operators import checks, pairs, rolling
+from troylake.operators import checks, pairs, rolling, series
 from troylake.operators.as_of import AsOfHistory
 from troylake.operators.components import component_roots
 from troylake.operators.joins import lookup, without_keys
-from troylake.operators.series import drop_missing
 from troylake.operators.slices import Slices
 from troylake.runtime.scratch import materialize
 from troylake.runtime.session import setting
@@ -159,7 +158,19 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 def test_dropping_missing_values_keeps_nan(spark):
     rows = spark.createDataFrame([(math.nan, 1.0), (None, 1.0), (1.0, None)], "a double, b double")
-    assert_same_rows(drop_missing(rows, "a", "b"), [(math.nan, 1.0)])
+    assert_same_rows(series.drop_missing(rows, "a", "b"), [(math.nan, 1.0)])
+
+
+def test_the_series_operators_take_any_keys_and_columns(spark):
+    rows = [("a", 1, 1, 0.0, 4), ("a", 1, 2, 5.0, 8), ("a", 1, 3, 10.0, None), ("a", 2, 1, 7.0, 1)]
+    frame = spark.createDataFrame(rows, "desk string, book int, time int, bid double, lots int")
+    keys = ["desk", "book"]
+    scaled = series.with_scaled(frame, keys, {"bid": "scaled"}).select("bid", "scaled")
+    assert_same_rows(scaled, [(0.0, 0.0), (5.0, 0.5), (10.0, 1.0), (7.0, 0.5)])
+    moves = series.changes(frame, keys, ["time"], "bid").select("bid", "change_pct")
+    assert_same_rows(moves, [(0.0, None), (5.0, None), (10.0, 100.0), (7.0, 0.0)])
+    newest = series.latest_values(frame, keys, ["time"], ["bid", "lots"]).collect()
+    assert sorted(newest) == [("a", 1, (3, 10.0), (2, 8)), ("a", 2, (1, 7.0), (1, 1))]
 
 
 def test_checks_count_rows_but_uniqueness_counts_values(spark):

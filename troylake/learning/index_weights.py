@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
-from troylake.operators.series import drop_missing, months_away
+from troylake.operators.months import months_away
+from troylake.operators.series import drop_missing
 from troylake.plans.marts import COMPONENTS, Weights
 from troylake.runtime.session import ship_code_with_tasks
 

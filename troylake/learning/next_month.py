@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from troylake.functions.dates import within
 from troylake.functions.numbers import DECIMALS, NOISE, clip
-from troylake.operators.series import drop_missing, months_away
+from troylake.operators.months import months_away
+from troylake.operators.series import drop_missing
 
 # Models learn from the months before this one and score the months from it on. The outcome of the
 # last training month is this month's price, so training sees nothing dated later.

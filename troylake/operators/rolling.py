@@ -1,9 +1,8 @@
 """Trailing-window statistics of two aligned series with one row per key and period.
 
-Spark aggregates a sliding frame afresh for every row, which makes centred moments cost several
-times as much as the shuffle before them. Raw sums would be cheap, but cancel on nearly constant
-series. The correlation therefore gets its moments from lags, or for a long window from running
-aggregates. Both ways are stable (Chan, Golub and LeVeque, 1983) and need no further shuffle.
+The correlation uses centred moments, because raw sums cancel on nearly constant series. Spark
+aggregates a sliding frame afresh for every row, so a long window is instead put together from two
+running aggregates, by the update of Chan, Golub and LeVeque (1983).
 """
 
 from collections.abc import Sequence
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.numbers import varies
 
-_MOST_LAGS = 16
-_PRODUCTS = ("xx", "yy", "xy")
+_LONGEST_SLIDING_FRAME = 16
 
 
 @dataclass(frozen=True)
@@ -30,14 +28,17 @@ class Trailing:
     def in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self.order)
 
+    @property
+    def frame(self) -> WindowSpec:
+        return self.in_order.rowsBetween(1 - self.size, Window.currentRow)
+
 
 def moments(x: Column, y: Column, window: Trailing) -> list[Column]:
     """The count, sums, squares and cross product from which any rolling regression follows."""
-    frame = window.in_order.rowsBetween(1 - window.size, Window.currentRow)
     terms = {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y}
     return [
-        F.count("*").over(frame).alias("n"),
-        *(F.sum(term).over(frame).alias(name) for name, term in terms.items()),
+        F.count("*").over(window.frame).alias("n"),
+        *(F.sum(term).over(window.frame).alias(name) for name, term in terms.items()),
     ]
 
 
@@ -46,7 +47,7 @@ def with_correlation(rows: DataFrame, x: str, y: str, window: Trailing, alias: s
     numbered = rows.withColumns(
         {"_x": F.col(x), "_y": F.col(y), "_row": F.row_number().over(window.in_order)}
     )
-    with_spreads = _spreads_from_lags if 1 < window.size <= _MOST_LAGS else _spreads_from_blocks
+    with_spreads = _by_sliding if window.size <= _LONGEST_SLIDING_FRAME else _by_blocks
     x_varies, y_varies = (varies(F.col(f"_low_{s}"), F.col(f"_high_{s}")) for s in "xy")
     r = F.try_divide("_xy", F.sqrt("_xx") * F.sqrt("_yy"))
     return with_spreads(numbered, window).select(
@@ -56,38 +57,30 @@ def with_correlation(rows: DataFrame, x: str, y: str, window: Trailing, alias: s
     )
 
 
-def _spreads_from_lags(rows: DataFrame, window: Trailing) -> DataFrame:
-    """Add the window's extremes and centred sums of products, from offsets to the current row."""
-    lags, in_order = range(1, window.size), window.in_order
-    earlier = {f"_{s}{k}": F.lag(f"_{s}", k).over(in_order) for s in "xy" for k in lags}
-    offsets = [f"coalesce(_{s}{k} - _{s}, 0D) AS _d{s}{k}" for s in "xy" for k in lags]
+def _spreads() -> dict[str, Column]:
+    """Aggregates: the variances, covariance and extremes of both series."""
+    return {
+        "xx": F.var_pop("_x"),
+        "yy": F.var_pop("_y"),
+        "xy": F.covar_pop("_x", "_y"),
+        **{f"low_{side}": F.min(f"_{side}") for side in "xy"},
+        **{f"high_{side}": F.max(f"_{side}") for side in "xy"},
+    }
 
-    def total(*sides: str) -> str:
-        return "(" + " + ".join(" * ".join(f"_d{s}{k}" for s in sides) for k in lags) + ")"
 
-    size = f"least(_row, {window.size})"
-    spreads = [f"{total(a, b)} - {total(a)} * {total(b)} / {size} AS _{a}{b}" for a, b in _PRODUCTS]
-    extremes = [
-        f"_{s} + {extreme}(0D, {', '.join(f'_d{s}{k}' for k in lags)}) AS _{end}_{s}"
-        for s in "xy"
-        for end, extreme in (("low", "least"), ("high", "greatest"))
-    ]
-    # A generator keeps later filters from copying these sums, into more code than the JVM compiles.
-    figures = f"inline(array(struct({', '.join(spreads + extremes)})))"
-    return rows.withColumns(earlier).selectExpr("*", *offsets).selectExpr("*", figures)
+def _by_sliding(rows: DataFrame, window: Trailing) -> DataFrame:
+    """Add the window's ``_spreads``."""
+    return rows.withColumns({f"_{n}": part.over(window.frame) for n, part in _spreads().items()})
 
 
-def _spreads_from_blocks(rows: DataFrame, window: Trailing) -> DataFrame:
+def _by_blocks(rows: DataFrame, window: Trailing) -> DataFrame:
     """The same up to a common factor, at a cost that doesn't depend on the window's size.
 
     With the series cut into blocks of that size, a window is the tail of one block and the head of
     the next. A window that is a single piece counts twice, which leaves its correlation as it is.
     """
     block = Window.partitionBy(*window.keys, "_block")
-    parts = {"n": F.count("*"), "xy": F.covar_pop("_x", "_y")}
-    for s in "xy":
-        aggregates = {s: F.avg, s + s: F.var_pop, f"low_{s}": F.min, f"high_{s}": F.max}
-        parts |= {name: aggregate(f"_{s}") for name, aggregate in aggregates.items()}
+    parts = {"n": F.count("*"), "x": F.avg("_x"), "y": F.avg("_y"), **_spreads()}
 
     def running(order: Column) -> Column:
         so_far = block.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -97,7 +90,7 @@ def _spreads_from_blocks(rows: DataFrame, window: Trailing) -> DataFrame:
     across_blocks = Window.partitionBy(*window.keys).orderBy("_block", window.order)
     weight = head["n"] * tail["n"] / (head["n"] + tail["n"])
     merged = {}
-    for a, b in _PRODUCTS:
+    for a, b in ("xx", "yy", "xy"):
         within = head["n"] * head[a + b] + tail["n"] * tail[a + b]
         merged[f"_{a}{b}"] = within + weight * (head[a] - tail[a]) * (head[b] - tail[b])
     for s in "xy":

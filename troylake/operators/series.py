@@ -1,15 +1,14 @@
-"""Operators on keyed time series.
+"""Operators on keyed series of raw rows. None of them gathers a series in one task."""
 
-``latest_rows`` and ``newest_version`` reduce rows before the shuffle and take raw data. The others
-use one window per series and expect one row per series and month, which the calendar bounds.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from troylake.functions.dates import month_number
+from troylake.functions.numbers import difference, min_max_scale, percent_change
+from troylake.operators.joins import lookup
+from troylake.operators.slices import Slices
+from troylake.runtime.scratch import measured
 
 
 def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
@@ -35,36 +34,47 @@ def newest_version(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last")).select(*keys, "_last.*")
 
 
-def latest_value(value: Column, time: Column | str) -> Column:
-    """Aggregate: the non-null ``value`` with the greatest ``time``, which must be unique."""
-    time = F.col(time) if isinstance(time, str) else time
-    return F.max_by(value, F.when(value.isNotNull(), time))
+def latest_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """One row per key with the last value of each column, which may come from different rows.
 
+    Each is a struct of the ``order`` columns and ``value``, from a row that has all of them.
+    """
 
-def months_away(value: Column | str, months: int, keys: Sequence[str] = ("source_id",)) -> Column:
-    """The series' value exactly ``months`` calendar months later (negative: earlier).
+    def newest(name: str) -> Column:
+        complete = F.least(*(F.col(needed).isNotNull() for needed in (*order, name)))
+        return F.max(F.when(complete, F.struct(*order, F.col(name).alias("value")))).alias(name)
 
-    It is null when that ``month`` has no row; a positional lag would bridge the gap.
-    """
-    window = Window.partitionBy(*keys).orderBy(month_number("month")).rangeBetween(months, months)
-    return F.first(value).over(window)
+    return rows.groupBy(*keys).agg(*map(newest, columns))
+
+
+def with_stats(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
+    """Give every row its key's aggregates, by a join rather than by a window."""
+    per_key = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items()))
+    return lookup(rows, measured(per_key), keys, "left")
 
 
-def fill_months(rows: DataFrame, keys: Sequence[str], through: Column) -> DataFrame:
-    """Repeat each row in the months up to its series' next row, or ``through`` after its last.
+def with_scaled(rows: DataFrame, keys: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+    """Add columns under their ``aliases``, scaled from 0 to 1 between their key's extremes."""
+    extremes, scaled = {}, []
+    for name, alias in aliases.items():
+        low, high = f"_low_{name}", f"_high_{name}"
+        extremes |= {low: F.min(name), high: F.max(name)}
+        above_low, span = (difference(F.col(end), F.col(low)) for end in (name, high))
+        scaled.append(min_max_scale(above_low, F.lit(0.0), span).alias(alias))
+    return with_stats(rows, keys, extremes).select(*rows.columns, *scaled)
 
-    ``months_stale`` says how far a row was carried.
+
+def changes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """The named columns, with the ``previous`` value of ``column`` and its ``change_pct``.
+
+    Ties in ``order`` are settled by the value. A key's first row is its own previous.
     """
-    month = month_number("month")
-    following = F.lead(month).over(Window.partitionBy(*keys).orderBy("month"))
+    value, previous = F.col(column), F.col("previous")
     return (
-        rows.withColumn("_reach", F.coalesce(following - 1, month_number(through)) - month)
-        .withColumn("months_stale", F.explode(F.sequence(F.lit(0), "_reach")))
-        .withColumn("month", F.add_months("month", "months_stale"))
-        .drop("_reach")
+        Slices(drop_missing(rows, *keys, *order, column), keys, [*order, column])
+        .with_previous(column, "previous")
+        .withColumn("previous", F.coalesce(previous, value))
+        .withColumn("change_pct", percent_change(value, previous))
     )
-
-
-def spell_number(keys: Sequence[str]) -> Column:
-    """A number that a key's rows share exactly when their months are consecutive."""
-    return month_number("month") - F.row_number().over(Window.partitionBy(*keys).orderBy("month"))

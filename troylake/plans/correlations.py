@@ -9,7 +9,8 @@ from troylake.functions.statistics import pearson, value_range
 from troylake.operators import pairs, rolling
 from troylake.operators.components import component_roots
 from troylake.operators.joins import lookup
-from troylake.operators.series import drop_missing, spell_number
+from troylake.operators.months import spell_number
+from troylake.operators.series import drop_missing
 from troylake.plans import monthly
 from troylake.plans.catalog import instruments, join_market, prefilter, sources
 from troylake.plans.marts import CORRELATION_MONTHS

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
 from troylake.functions.units import reserves_in_tonnes
-from troylake.operators.series import drop_missing, fill_months, months_away, newest_version
+from troylake.operators.months import fill_months, months_away
+from troylake.operators.series import drop_missing, newest_version
 from troylake.operators.slices import Slices
 from troylake.plans import monthly
 from troylake.plans.catalog import join_market, prefilter, sources

@@ -1,13 +1,13 @@
 """Analyses of quote histories at daily grain."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.functions import numbers
+from troylake.operators import series
 from troylake.operators.as_of import AsOfHistory
 from troylake.operators.joins import CENSUS_WEIGHT, lookup
-from troylake.operators.series import drop_missing, latest_rows, newest_version
-from troylake.operators.slices import Slices
+from troylake.operators.series import drop_missing
 from troylake.plans.catalog import instruments, prefilter
 from troylake.runtime.scratch import measured
 
@@ -27,7 +27,7 @@ def daily_closes(quotes: DataFrame) -> DataFrame:
 
     A later null never erases a close.
     """
-    current = newest_version(
+    current = series.newest_version(
         dated_closes(quotes), ["source_id", "quote_date"], ["ingested_at", "close_price"]
     )
     return current.select("source_id", "quote_date", "close_price", "ingested_at")
@@ -35,54 +35,32 @@ def daily_closes(quotes: DataFrame) -> DataFrame:
 
 def percent_change(quotes: DataFrame) -> DataFrame:
     """Every close against the one before it in its series; the first is its own previous."""
-    ordered = Slices(dated_closes(quotes), ["source_id"], QUOTE_ORDER)
-    close, previous = F.col("close_price"), F.col("previous_close")
-    return (
-        ordered.with_previous("close_price", "previous_close")
-        .withColumn("previous_close", F.coalesce(previous, close))
-        .withColumn("change_pct", numbers.percent_change(close, previous))
-    )
+    moves = series.changes(quotes, ["source_id"], ["quote_date", "ingested_at"], "close_price")
+    return moves.withColumnRenamed("previous", "previous_close")
 
 
 def last_quotes(quotes: DataFrame, n: int = 2) -> DataFrame:
     """Each source's last ``n`` dated closes, copies included, numbered by ``recency``."""
-    last = latest_rows(dated_closes(quotes), ["source_id"], QUOTE_ORDER, n)
+    last = series.latest_rows(dated_closes(quotes), ["source_id"], QUOTE_ORDER, n)
     return last.select("source_id", "recency", *QUOTE_ORDER)
 
 
 def latest_non_null(quotes: DataFrame) -> DataFrame:
     """Each source's newest open, close and volume, chosen separately; 0 if it never had one."""
-    metrics = {"open": "open_price", "close": "close_price", "volume": "volume"}
-    newest, columns = [], []
-    for label, name in metrics.items():
-        usable = F.col(name).isNotNull() & F.col("quote_date").isNotNull()
-        newest.append(F.max(F.when(usable, F.struct(*QUOTE_ORDER[:2], name))).alias(label))
-        columns.append(F.coalesce(F.col(label)[name], F.lit(0)).alias(f"latest_{label}"))
-        columns.append(F.col(label)["quote_date"].alias(f"{label}_date"))
-    return quotes.groupBy("source_id").agg(*newest).select("source_id", *columns)
+    labels = {"open_price": "open", "close_price": "close", "volume": "volume"}
+    newest = series.latest_values(quotes, ["source_id"], ["quote_date", "ingested_at"], [*labels])
+    columns = []
+    for name, label in labels.items():
+        columns.append(F.coalesce(f"{name}.value", F.lit(0)).alias(f"latest_{label}"))
+        columns.append(F.col(f"{name}.quote_date").alias(f"{label}_date"))
+    return newest.select("source_id", *columns)
 
 
 def min_max_normalize(quotes: DataFrame) -> DataFrame:
-    """Close and volume scaled from 0 to 1 within their series, so that series can be compared.
-
-    The extremes are aggregated and joined back, where a window would gather each series whole.
-    """
-    measures = {"scaled_close": "close_price", "scaled_volume": "volume"}
-    extremes = quotes.groupBy("source_id").agg(
-        *(F.min(name).alias(f"min_{name}") for name in measures.values()),
-        *(F.max(name).alias(f"max_{name}") for name in measures.values()),
-    )
-
-    def scale(name: str) -> Column:
-        lowest = F.col(f"min_{name}")
-        value, highest = (numbers.difference(F.col(of), lowest) for of in (name, f"max_{name}"))
-        return numbers.min_max_scale(value, F.lit(0.0), highest)
-
-    return (
-        lookup(quotes, measured(extremes), ["source_id"])
-        .withColumns({alias: scale(name) for alias, name in measures.items()})
-        .select("source_id", "quote_date", *measures.values(), *measures)
-    )
+    """Close and volume scaled from 0 to 1 within their series, so that series can be compared."""
+    aliases = {"close_price": "scaled_close", "volume": "scaled_volume"}
+    measures = quotes.select("source_id", "quote_date", *aliases)
+    return series.with_scaled(measures, ["source_id"], aliases)
 
 
 def period_bars(closes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.operators.series import months_away
+from troylake.operators.months import months_away
 from troylake.plans.catalog import instruments, join_market, prefilter
 from troylake.plans.monthly import market_rates
 from troylake.plans.quotes import daily_closes

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from troylake.functions.dates import within
 from troylake.functions.numbers import nan_to_null, percent_change
 from troylake.operators.joins import lookup
-from troylake.operators.series import latest_value
+from troylake.operators.months import latest_value
 from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
 from troylake.plans.quotes import QUOTE_ORDER, dated_closes, last_quotes

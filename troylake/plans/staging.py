@@ -204,21 +204,27 @@ def stacked(read: Reader) -> DataFrame:
 
     A source has one role, so the eight role models take one scan per landed table between them.
     """
-    estimates = {n: model.frame(read) for n, model in MODELS.items() if isinstance(model, Estimate)}
-    parts = [stack(estimates)]
-    for kind in FEED_KINDS:
-        models = {n: m for n, m in MODELS.items() if n not in estimates and m.kind is kind}
-        label = F.coalesce(*(F.when(F.col("feed_role") == m.role, n) for n, m in models.items()))
-        unfiltered = [name for name, model in models.items() if model.keeps_missing_values]
-        entries = (
-            drop_missing(read("feed_catalog").withColumn("model", label), "model")
-            .select("source_id", "market_id", "provider", "model")
-            .withColumn("keeps_missing", F.col("model").isin(unfiltered))
-        )
-        columns = dict.fromkeys(column for m in models.values() for column in m.select_list)
-        parts.append(
-            lookup(read(kind.table), entries, ["source_id"])
-            .where(F.col("keeps_missing") | F.col(kind.value).isNotNull())
-            .selectExpr("model", *columns)
-        )
-    return union_all(parts, fill_missing=True)
+    estimates, by_kind = {}, {kind: {} for kind in FEED_KINDS}
+    for name, model in MODELS.items():
+        if isinstance(model, Estimate):
+            estimates[name] = model.frame(read)
+        else:
+            by_kind[model.kind][name] = model
+    scans = [_in_one_scan(read, kind, models) for kind, models in by_kind.items()]
+    return union_all([stack(estimates), *scans], fill_missing=True)
+
+
+def _in_one_scan(read: Reader, kind: FeedKind, models: Mapping[str, RoleModel]) -> DataFrame:
+    labels = [F.when(F.col("feed_role") == model.role, name) for name, model in models.items()]
+    unfiltered = [name for name, model in models.items() if model.keeps_missing_values]
+    columns = dict.fromkeys(column for model in models.values() for column in model.select_list)
+    entries = (
+        read("feed_catalog")
+        .select("source_id", "market_id", "provider", F.coalesce(*labels).alias("model"))
+        .withColumn("keeps_missing", F.col("model").isin(unfiltered))
+    )
+    return (
+        lookup(read(kind.table), drop_missing(entries, "model"), ["source_id"])
+        .where(F.col("keeps_missing") | F.col(kind.value).isNotNull())
+        .selectExpr("model", *columns)
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from troylake.functions.dates import clock_time
 from troylake.functions.numbers import DECIMALS
 from troylake.operators.joins import union_all
-from troylake.operators.series import drop_missing, latest_rows, months_away
+from troylake.operators.months import months_away
+from troylake.operators.series import drop_missing, latest_rows
 from troylake.operators.slices import Slices
 from troylake.plans import marts, monthly
 from troylake.plans.catalog import instruments, prefilter
