@@ -18,7 +18,7 @@ from troylake.operators.as_of import AsOfHistory
 from troylake.operators.components import component_roots
 from troylake.operators.joins import lookup, without_keys
 from troylake.operators.slices import Slices
-from troylake.runtime.scratch import materialize
+from troylake.runtime.scratch import Scratch, materialize
 from troylake.runtime.session import setting
 
 
@@ -60,7 +60,7 @@ def test_salted_lookup_spreads_the_hot_key(strained, skewed):
 def test_removing_most_keys_shuffles_no_rows(spark, capsys):
     rows = materialize(spark.range(200_000).select(F.xxhash64("id").alias("key"), "id"))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
-        remaining = without_keys(rows, rows.where("id >= 3").select("key"))
+        remaining = without_keys(rows, rows.where("id >= 3").select("key"), Scratch(spark))
         remaining.explain()
         assert sorted(row.id for row in remaining.collect()) == [0, 1, 2]
     assert "hashpartitioning" not in capsys.readouterr().out

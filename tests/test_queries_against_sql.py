@@ -1,30 +1,44 @@
-"""Every query returns exactly what its plain SQL states."""
+"""Every query returns exactly what its plain SQL states, on sample, messy and empty tables.
+
+The messy tables go through the strained session, with hot keys split and nothing broadcast. A query
+without SQL has its values tested elsewhere; here it only has to cope with each kind of input.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from troylake.queries.registry import QUERIES, plain_sql
 
-STATED = [name for name in QUERIES if plain_sql(name)]
+ROWS_WITHOUT_INPUT = {"approx_feed_coverage": [("all", None, 0, 0, 0)]}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_data, name):
-    folder = str(sample_data / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, plain_sql(name))
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def outcomes(request, spark, strained, sample_data, messy_folder, empty_folder):
+    """The selected queries, run a few at a time because one alone leaves the cores idle."""
+    session, folder = {
+        "sample": (spark, str(sample_data / "sf0.01")),
+        "messy": (strained, messy_folder),
+        "empty": (spark, empty_folder),
+    }[request.param]
 
+    def check(name):
+        result, statement = QUERIES[name](session, folder), plain_sql(name)
+        if statement is not None:
+            assert_matches_sql(result, folder, statement)
+        elif request.param == "empty":
+            assert result.collect() == ROWS_WITHOUT_INPUT.get(name, [])
+        else:
+            assert result.collect() != []
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_with_hot_keys_split_and_nothing_broadcast(strained, messy_folder, name):
-    assert_matches_sql(QUERIES[name](strained, messy_folder), messy_folder, plain_sql(name))
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    selected = [case["name"] for case in cases if case["outcomes"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in STATED:
-        assert_matches_sql(result, empty_folder, plain_sql(name))
-    elif name == "approx_feed_coverage":
-        assert result.collect() == [("all", None, 0, 0, 0)]
-    else:
-        assert result.collect() == []
+def test_query(outcomes, name):
+    outcomes[name].result()

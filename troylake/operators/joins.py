@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.runtime.scratch import materialize
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.sizing import MAX_SPLITS, fits_broadcast, rows_per_split
 
 # A census that has this column counts each of its rows that many times.
@@ -51,17 +51,17 @@ def lookup(
     return salted.drop("_splits").join(copies.drop("_splits"), [*on, "_salt"], how).drop("_salt")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that match no row of ``keys``, whose columns must not be null in ``rows``.
 
     When most keys go, as in a daily refresh, the few that stay can still be broadcast. Then the
-    rows are not shuffled just to be dropped.
+    rows are not shuffled just to be dropped. The result reads from ``scratch``.
     """
     on = keys.columns
     if fits_broadcast(keys) or fits_broadcast(rows):
         return lookup(rows, keys, on, "left_anti")
-    sizes = materialize(rows.groupBy(*on).agg(F.count("*").alias(CENSUS_WEIGHT)))
-    staying = materialize(sizes.select(*on).join(keys, on, "left_anti"))
+    sizes = scratch.materialize(rows.groupBy(*on).agg(F.count("*").alias(CENSUS_WEIGHT)))
+    staying = scratch.materialize(sizes.select(*on).join(keys, on, "left_anti"))
     return lookup(rows, staying, on, "left_semi", census=sizes)
 
 

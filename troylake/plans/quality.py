@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from troylake.functions.dates import month_number
 from troylake.functions.numbers import NOISE
 from troylake.operators.checks import AcceptedRange, Check, NotNull, Unique, out_of_range
 from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import drop_missing
+from troylake.plans import monthly
 from troylake.plans.catalog import sources
 from troylake.schemas import QUOTES, SERIES, FeedKind
 
@@ -81,6 +83,24 @@ def missing_values(rows: DataFrame, kind: FeedKind) -> DataFrame:
     )
 
 
+def missing_months(rows: DataFrame, kind: FeedKind) -> DataFrame:
+    """The runs of months without a value inside a source's history, which stretch its windows."""
+    month = month_number("month")
+    following = F.lead(month).over(Window.partitionBy("source_id").orderBy("month"))
+    return (
+        monthly.totals(drop_missing(rows, kind.date), kind)
+        .withColumn("month_count", following - month - 1)
+        .where(F.col("month_count") > 0)
+        .select(
+            F.lit(kind.table).alias("table_name"),
+            "source_id",
+            F.add_months("month", 1).alias("from_month"),
+            F.add_months("month", "month_count").alias("to_month"),
+            "month_count",
+        )
+    )
+
+
 def repeated_dates(rows: DataFrame, kind: FeedKind) -> DataFrame:
     """The dates that a source holds more than once, and how many different values they have."""
     return (

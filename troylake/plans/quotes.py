@@ -33,6 +33,12 @@ def daily_closes(quotes: DataFrame) -> DataFrame:
     return current.select("source_id", "quote_date", "close_price", "ingested_at")
 
 
+def instrument_closes(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The instruments' ``daily_closes``. The calendar bounds how many each can have."""
+    wanted = instruments(catalog)
+    return daily_closes(prefilter(quotes, wanted)).join(wanted, "source_id")
+
+
 def percent_change(quotes: DataFrame) -> DataFrame:
     """Every close against the one before it in its series; the first is its own previous."""
     moves = series.changes(quotes, ["source_id"], ["quote_date", "ingested_at"], "close_price")
@@ -124,8 +130,6 @@ def price_spikes(
 
     A misplaced decimal point passes every range check, yet distorts its month's mean.
     """
-    wanted = instruments(catalog)
-    closes = daily_closes(prefilter(quotes, wanted)).join(wanted, "source_id")
     in_order = Window.partitionBy("source_id").orderBy("quote_date")
     offsets = range(-neighbours, neighbours + 1)
     nearby = {f"_{at}": F.lead("close_price", k).over(in_order) for at, k in enumerate(offsets)}
@@ -134,7 +138,8 @@ def price_spikes(
     suspect = (close > factor * F.least(*nearby)) | (close < F.greatest(*nearby) / factor)
     lower, upper = (F.get("sorted", F.shiftright(count, 1)) for count in (size - 1, size))
     return (
-        closes.withColumns(nearby)
+        instrument_closes(catalog, quotes)
+        .withColumns(nearby)
         .where(suspect)
         .withColumn("sorted", F.sort_array(F.array_compact(F.array(*nearby))))
         .withColumn("local_median", F.when(size >= min_closes, (lower + upper) / 2))
@@ -143,6 +148,27 @@ def price_spikes(
     )
 
 
+def frozen_prices(catalog: DataFrame, quotes: DataFrame, min_days: int = 10) -> DataFrame:
+    """Stretches in which an instrument closed at the same price on every quoted day.
+
+    A feed that repeats its last value passes every check, yet fades out of the correlation.
+    """
+    in_order = Window.partitionBy("source_id").orderBy("quote_date")
+    moved = ~F.col("close_price").eqNullSafe(F.lag("close_price").over(in_order))
+    return (
+        instrument_closes(catalog, quotes)
+        .withColumn("moved_on", F.when(moved, F.col("quote_date")))
+        .withColumn("from_date", F.max("moved_on").over(in_order))
+        .groupBy("source_id", "from_date")
+        .agg(
+            F.max("quote_date").alias("to_date"),
+            F.count("*").alias("quoted_days"),
+            F.max("close_price").alias("close_price"),
+        )
+        .where(F.col("quoted_days") >= min_days)
+    )
+
+
 def price_quantiles(catalog: DataFrame, quotes: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Price bands per instrument, from a mergeable sketch with rank error ``1 / accuracy``."""
     wanted = instruments(catalog)

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from troylake.jobs import build
 from troylake.operators.checks import raise_on_failure, validate
 from troylake.operators.joins import union_all
-from troylake.plans import quality, staging
-from troylake.plans.quotes import price_spikes
+from troylake.plans import quality, quotes, staging
 from troylake.sources.feeds import Feeds
 from troylake.storage.warehouse import Warehouse
 
@@ -66,4 +65,16 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spike_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes that are more than double or less than half the median of their neighbours."""
     feeds = Feeds(spark, data_dir)
-    return price_spikes(feeds.catalog, feeds.quotes)
+    return quotes.price_spikes(feeds.catalog, feeds.quotes)
+
+
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of ten or more quoted days on which an instrument's close never moved."""
+    feeds = Feeds(spark, data_dir)
+    return quotes.frozen_prices(feeds.catalog, feeds.quotes)
+
+
+def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes of a month or more in each landed source's history."""
+    landed = Feeds(spark, data_dir).landed
+    return union_all(quality.missing_months(rows, kind) for kind, rows in landed.items())

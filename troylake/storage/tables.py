@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from troylake.operators.joins import without_keys
 from troylake.runtime.files import Journal, Location
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.sizing import MAX_SPLITS, estimated_bytes, task_count
 from troylake.schemas import INT, TEXT
 
@@ -178,7 +179,8 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, which match one too."""
-        self._rewrite(keys, lambda stored: without_keys(stored, keys).unionByName(rows))
+        with Scratch(keys.sparkSession) as scratch:
+            self._rewrite(keys, lambda old: without_keys(old, keys, scratch).unionByName(rows))
 
     def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: ``resolve`` reduces stored rows and ``updates`` together to the rows to keep."""
