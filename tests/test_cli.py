@@ -1,6 +1,7 @@
 """The commands, from an empty folder to a dashboard. The provider's site is made up."""
 
 import json
+import sys
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,7 +41,7 @@ def test_from_nothing_to_a_dashboard(run, tmp_path):
             (site / source_id).parent.mkdir(parents=True, exist_ok=True)
             (site / source_id).write_text(json.dumps({"entries": entries}))
 
-    assert main(["init", "--feeds", str(feeds)]) == 0
+    assert [main(["init", "--feeds", str(feeds)]) for _ in range(2)] == [0, 1]
     report = run(feeds, "refresh", "--strict", "--url", site.as_uri() + "/{source_id}")
     assert report.where("passed").count() == 38
 
@@ -84,6 +85,12 @@ def test_a_dashboard_before_the_first_build_says_what_is_missing(folder_of, ware
     assert "'supply_vs_price' is missing" in capsys.readouterr().err
 
 
+def test_live_fetching_needs_its_packages(folder_of, warehouse, monkeypatch, capsys):
+    monkeypatch.setitem(sys.modules, "yfinance", None)
+    assert main(["refresh", *places(folder_of(), warehouse), "--live"]) == 1
+    assert "troylake[live]" in capsys.readouterr().err
+
+
 def test_queries_are_listed_and_run_by_name(spark, folder_of, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -86,6 +86,11 @@ def test_only_successful_sources_are_replaced_and_a_rerun_only_lengthens_the_log
     assert_same_rows(table.read_key("fresh"), REFRESHED[:3])
 
 
+def test_failed_fetches_are_announced(feeds, warehouse, caplog):
+    ingest(warehouse, feeds, RecordedProvider(feeds), SERIES)
+    assert "2 of 4 fetches failed, for instance with '503'" in caplog.text
+
+
 def test_a_failed_write_keeps_the_old_snapshot_and_logs_no_success(feeds, warehouse, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

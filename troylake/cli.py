@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("troylake").setLevel(logging.INFO)
     try:
         return options.run(options) or 0
-    except (ChecksFailed, MissingTable, RunActive) as error:
+    except (ChecksFailed, FileExistsError, MissingTable, ModuleNotFoundError, RunActive) as error:
         print(f"troylake: {error}", file=sys.stderr)
         return 1
 
@@ -158,6 +159,8 @@ def _provider(options: argparse.Namespace) -> Provider:
     if options.url:
         return LiveProvider({kind.name: JsonClient(options.url) for kind in FEED_KINDS})
     if options.live:
+        if not (find_spec("yfinance") and find_spec("dbnomics")):
+            raise ModuleNotFoundError("--live needs the optional packages: install troylake[live]")
         return LiveProvider({QUOTES.name: yfinance_client, SERIES.name: dbnomics_client})
     return RecordedProvider(Feeds(build_session(), options.feeds))
 

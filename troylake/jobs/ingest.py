@@ -80,9 +80,17 @@ def refresh_snapshots(
             log.append(_not_landed(outcomes, error), load_id)
             raise
         log.append(outcomes, load_id)
-        if logger.isEnabledFor(logging.INFO):
-            fetches = dict(outcomes.groupBy("status").count().collect())
-            logger.info("Landed %s as load %s. Fetches: %s", kind.table, load_id, fetches)
+        _announce(outcomes, load_id)
+
+
+def _announce(outcomes: DataFrame, load_id: str) -> None:
+    figures = F.count("*"), F.count("error_message"), F.max("error_message")
+    fetches, failed, example = outcomes.agg(*figures).first()
+    if failed:
+        message = "%s: %d of %d fetches failed, for instance with %.200r"
+        logger.warning(message, load_id, failed, fetches, example)
+    else:
+        logger.info("%s: all %d fetches succeeded", load_id, fetches)
 
 
 def _not_landed(outcomes: DataFrame, error: Exception) -> DataFrame:

@@ -24,13 +24,15 @@ GOLD_SOURCES = (
 def write_starter_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Write the catalog of ``GOLD_SOURCES`` and one supply plan that takes every default.
 
-    Existing tables are never overwritten.
+    Raises ``FileExistsError`` if the folder has either table already.
     """
     feeds = Feeds(spark, folder)
     tables = {
         "feed_catalog": [(*source, _MARKET) for source in GOLD_SOURCES],
         "supply_plans": [{"plan_id": 1, "market_id": _MARKET}],
     }
+    if taken := sorted(set(tables).intersection(feeds.names())):
+        raise FileExistsError(f"{folder} already holds {' and '.join(taken)}")
     for name, rows in tables.items():
         spark.createDataFrame(rows, TABLES[name]).write.parquet(str(feeds.place_for(name)))
     return feeds
