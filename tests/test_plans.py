@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from tests.tables import day
+from tests.tables import day, quote, source, write_tables
+from troylake.jobs import build
 from troylake.plans import marts, monthly
 from troylake.queries import dashboard, quality, research, series, staging
 from troylake.queries.registry import QUERIES
 from troylake.runtime.session import setting
 from troylake.schemas import QUOTES
 from troylake.sources.feeds import Feeds
+from troylake.storage.warehouse import Warehouse
 
 # Queries that only read. The others return a scan of what they have stored.
 READING = [
@@ -76,6 +78,20 @@ def test_a_catalog_beyond_the_size_check_is_not_broadcast(strained, messy_folder
     assert all("IsNotNull(close_price)" in scan for scan in scans_of("daily_quotes", plan))
 
 
+def test_spark_splits_a_hot_source_in_a_published_view(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    quotes = [quote("AU", "2020-01-01", float(n)) for n in range(3000)]
+    folder = write_tables(tmp_path, files=3, feed_catalog=[source("AU")], daily_quotes=quotes)
+
+    warehouse = Warehouse.scratch(session)
+    build.attach_sources(warehouse, Feeds(session, folder))
+    build.publish_staging(warehouse)
+    assert "skew=true" in plan_of(warehouse.models.table("stage_prices"), run=True)
+
+
 def test_a_period_reaches_every_scan(strained, messy_folder, plan_of):
     scans = scans_of("daily_quotes", plan_of(dashboard.period_daily_prices(strained, messy_folder)))
     assert scans and all("GreaterThanOrEqual(quote_date,2019-03-15)" in scan for scan in scans)
