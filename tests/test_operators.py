@@ -58,7 +58,7 @@ def test_salted_lookup_spreads_the_hot_key(strained, skewed):
 
 
 def test_removing_most_keys_shuffles_no_rows(spark, capsys):
-    rows = materialize(spark.range(200_000).select(F.xxhash64("id").alias("key"), "id"))
+    rows = materialize(spark.range(200_000).selectExpr("if(id > 0, xxhash64(id), NULL) key", "id"))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
         remaining = without_keys(rows, rows.where("id >= 3").select("key"), Scratch(spark))
         remaining.explain()
@@ -173,6 +173,12 @@ def test_the_series_operators_take_any_keys_and_columns(spark):
     assert sorted(newest) == [("a", 1, (3, 10.0), (2, 8)), ("a", 2, (1, 7.0), (1, 1))]
 
 
+def test_changes_of_integers_do_not_overflow(spark):
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, 30_000_001)], "key string, time int, n int")
+    moves = series.changes(rows, ["key"], ["time"], "n")
+    assert_same_rows(moves.select("change_pct"), [(0.0,), (3e9,)])
+
+
 def test_checks_count_rows_but_uniqueness_counts_values(spark):
     keys, values = ["a", "a", "a", None, None, "b"], [-1.0, 0.0, 100.0, 101.0, None, math.nan]
     dirty = spark.createDataFrame(list(zip("ssssst", keys, values)), ["source_id", "key", "value"])

@@ -17,7 +17,7 @@ from troylake.schemas import LONG, TABLES, MissingTable, struct
 from troylake.sources.feeds import Feeds
 from troylake.storage.audit import AuditLog
 from troylake.storage.lease import RunActive, exclusive_run
-from troylake.storage.tables import KeyedTable, PartitionedTable
+from troylake.storage.tables import IncompleteTable, KeyedTable, PartitionedTable
 from troylake.storage.warehouse import Warehouse
 
 SCHEMA = struct(key=LONG, value=LONG)
@@ -67,21 +67,34 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, place):
     assert_same_rows(table.read(), numbers(spark, 50))
 
 
-@pytest.mark.parametrize("left_in", [".spark-staging-killed", "_elsewhere"])
-def test_a_bucket_lost_in_a_swap_is_restored_or_reported(spark, place, left_in):
+@pytest.mark.parametrize("folder_remains", [False, True])
+def test_a_swap_that_was_killed_is_finished_exactly_once(spark, place, folder_remains):
     table = KeyedTable(place, SCHEMA, "key", buckets=1)
     table.overwrite(numbers(spark, 5))
-    Path(str(place / left_in)).mkdir()
-    (place / "bucket=0").move_to(place / left_in / "bucket=0")
+    staged = numbers(spark, 5, value=1).withColumn("bucket", F.lit(0))
+    staged.write.partitionBy("bucket").parquet(str(place / ".spark-staging-killed"))
+    (place / "bucket=0").move_to(place / "_lost")
+    if folder_remains:
+        Path(str(place / "bucket=0")).mkdir()
 
-    def replace_one():
-        table.replace(numbers(spark, 1).select("key"), numbers(spark, 1))
+    pytest.raises(IncompleteTable, table.read).match("unfinished")
+    for key in (0, 1):
+        changed = numbers(spark, key, key + 1, value=2)
+        table.replace(changed.select("key"), changed)
+    assert_same_rows(table.read(), enumerate([2, 2, 1, 1, 1]))
 
-    if left_in == "_elsewhere":
-        pytest.raises(FileNotFoundError, replace_one).match("bucket=0 is missing")
-    else:
-        replace_one()
-        assert_same_rows(table.read(), numbers(spark, 5))
+
+def test_a_lost_bucket_is_reported_unless_it_was_being_emptied(spark, place):
+    table, keys = KeyedTable(place, SCHEMA, "key", buckets=1), numbers(spark, 5).select("key")
+    table.overwrite(numbers(spark, 5))
+    (place / "bucket=0").move_to(place / "_lost")
+    pytest.raises(IncompleteTable, table.read).match("bucket=0 is missing")
+    pytest.raises(IncompleteTable, table.replace, keys, numbers(spark, 0))
+
+    (place / "_lost").move_to(place / "bucket=0")
+    table.replace(keys, numbers(spark, 0))
+    (place / "bucket=0").move_to(place / "_lost")
+    assert table.read().isEmpty()
 
 
 def test_storing_again_keeps_the_catalog_entry(spark, warehouse):
@@ -171,7 +184,7 @@ def test_only_one_run_holds_the_lease(place):
         pass
 
 
-def test_runs_that_start_together_never_both_get_the_lease(place):
+def test_of_runs_that_start_together_exactly_one_gets_the_lease(place):
     together = threading.Barrier(2, timeout=30)
 
     def compete(_):
@@ -185,18 +198,21 @@ def test_runs_that_start_together_never_both_get_the_lease(place):
             return 0
 
     with ThreadPoolExecutor(2) as pool:
-        assert all(sum(pool.map(compete, range(2))) <= 1 for _ in range(30))
+        assert all(sum(pool.map(compete, range(2))) == 1 for _ in range(50))
 
 
-def test_a_run_notices_that_it_has_been_succeeded(place):
-    with exclusive_run(place) as check_lease:
+def test_a_run_notices_a_successor_but_not_a_refused_start(place):
+    with pytest.raises(RunActive, match="taken over"), exclusive_run(place) as check_lease:
+        with pytest.raises(RunActive, match="holds"), exclusive_run(place):
+            pass
         check_lease()
-        (place / "_leases" / "successor").touch()
-        pytest.raises(RunActive, check_lease)
+        with exclusive_run(place, seconds=0.001):
+            succeeded = True
+    assert succeeded
 
 
 def test_the_lease_of_a_killed_run_expires(place):
-    abandoned = place / "_leases" / "00000000"
+    abandoned = place / "_leases" / "00000001" / "alive"
     abandoned.touch()
     with pytest.raises(RunActive), exclusive_run(place):
         pass

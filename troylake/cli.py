@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("troylake").setLevel(logging.INFO)
     try:
         return options.run(options) or 0
-    except (ChecksFailed, FileExistsError, MissingTable, ModuleNotFoundError, RunActive) as error:
+    except (ChecksFailed, MissingTable, ModuleNotFoundError, OSError, RunActive) as error:
         print(f"troylake: {error}", file=sys.stderr)
         return 1
 

@@ -38,7 +38,7 @@ def difference(value: Column, other: Column) -> Column:
 
 def percent_change(value: Column, previous: Column) -> Column:
     """The change from ``previous`` in percent, null when that is 0."""
-    return F.try_divide(100 * (value - previous), previous)
+    return F.try_divide(100 * difference(value, previous), previous)
 
 
 def varies(lowest: Column, highest: Column) -> Column:

@@ -33,6 +33,7 @@ def attach_sources(warehouse: Warehouse, feeds: Feeds) -> None:
     snapshots = {kind.table: snapshot_table(landing.folder, feeds, kind) for kind in FEED_KINDS}
     for name in staging.INPUT_TABLES:
         if name in snapshots and snapshots[name].exists():
+            snapshots[name].check_whole()
             landing.register_partitioned(name, snapshots[name].files)
         else:
             landing.register(name, feeds.location(name), TABLES[name])

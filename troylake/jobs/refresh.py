@@ -80,8 +80,7 @@ class DailyRun:
         with exclusive_run(self.warehouse.root) as check_lease:
             self._report = None
             for task in sorted(tasks, key=TASKS.index):
-                check_lease()
-                if self.statuses().get(task) != SUCCESS and not self._run_task(task):
+                if self.statuses().get(task) != SUCCESS and not self._run_task(task, check_lease):
                     break
         return self.statuses()
 
@@ -121,10 +120,11 @@ class DailyRun:
             partial(ingest, self.warehouse, self.feeds, self.provider, kind, load_id),
         )
 
-    def _run_task(self, task: str) -> bool:
+    def _run_task(self, task: str, check_lease: Callable[[], None]) -> bool:
         for attempt in range(1, TASK_TRIES + 1):
             if attempt > 1:
                 self._pause()
+            check_lease()
             try:
                 getattr(self, task)()
             except Exception as error:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def lookup(
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows that match no row of ``keys``, whose columns must not be null in ``rows``.
+    """The rows that match no row of ``keys``.
 
     When most keys go, as in a daily refresh, the few that stay can still be broadcast. Then the
     rows are not shuffled just to be dropped. The result reads from ``scratch``.
@@ -62,7 +63,8 @@ def without_keys(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFram
         return lookup(rows, keys, on, "left_anti")
     sizes = scratch.materialize(rows.groupBy(*on).agg(F.count("*").alias(CENSUS_WEIGHT)))
     staying = scratch.materialize(sizes.select(*on).join(keys, on, "left_anti"))
-    return lookup(rows, staying, on, "left_semi", census=sizes)
+    keyless = rows.where(reduce(or_, (F.col(name).isNull() for name in on)))
+    return lookup(rows, staying, on, "left_semi", census=sizes).unionByName(keyless)
 
 
 def _hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -50,13 +50,19 @@ def latest_values(
 
 
 def with_stats(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
-    """Give every row its key's aggregates, by a join rather than by a window."""
+    """Give every row its key's aggregates, by a join rather than by a window.
+
+    A row with a null key belongs to no series, and gets nulls.
+    """
     per_key = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items()))
     return lookup(rows, measured(per_key), keys, "left")
 
 
 def with_scaled(rows: DataFrame, keys: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
-    """Add columns under their ``aliases``, scaled from 0 to 1 between their key's extremes."""
+    """Add columns under their ``aliases``, scaled from 0 to 1 between their key's extremes.
+
+    Without a value, a key or a range, the result is the neutral 0.5.
+    """
     extremes, scaled = {}, []
     for name, alias in aliases.items():
         low, high = f"_low_{name}", f"_high_{name}"

@@ -5,13 +5,14 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from troylake.runtime.files import Location
 
 logger = logging.getLogger(__name__)
 
 LEASE_SECONDS = 120
+_HEARTBEAT = "alive"
 
 
 class RunActive(RuntimeError):
@@ -22,34 +23,54 @@ class RunActive(RuntimeError):
 def exclusive_run(root: Location, seconds: float = LEASE_SECONDS) -> Iterator[Callable[[], None]]:
     """Hold the lease on ``root`` for a ``with`` block, or raise ``RunActive``.
 
-    A run writes a file of its own and only then looks for those of others, so of two that start
-    together at least one gives way. It keeps renewing the file and removes it at the end; that of
-    a killed run is left to expire. A run that was cut off for longer may have been succeeded, so
-    it should call the yielded check between its steps.
+    Leases are numbered folders, of which only the highest counts. Its holder keeps renewing a file
+    in it and removes that at the end; the file of a killed run is left to expire. A run that was
+    cut off for that long may have been succeeded, so it should call the yielded check between its
+    steps. The check also runs when the block ends.
     """
-    folder, own = root / "_leases", uuid.uuid4().hex
-    lease, finished = folder / own, threading.Event()
+    folder = root / "_leases"
+    number = _acquire(folder, seconds)
+    heartbeat, finished = folder / number / _HEARTBEAT, threading.Event()
 
     def check() -> None:
-        lease.touch()
-        others = (at for name, at in folder.modification_times().items() if name != own)
-        if any(time.time() - renewed_at < seconds for renewed_at in others):
-            raise RunActive(f"Another run is active in {root}")
+        if _numbers(folder)[-1] != number:
+            raise RunActive(f"Another run has taken over {root}")
 
     def renew() -> None:
         while not finished.wait(seconds / 4):
             try:
-                lease.touch()
+                heartbeat.touch()
             except Exception:
                 logger.warning("Couldn't renew the lease on %s", root, exc_info=True)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
     try:
-        check()
         yield check
+        check()
     finally:
         finished.set()
         renewer.join()
-        files, path = lease.hadoop()
+        files, path = heartbeat.hadoop()
         files.delete(path, False)
+
+
+def _acquire(folder: Location, seconds: float) -> str:
+    """Rename a prepared folder to the next number. Of runs that race for it, exactly one wins."""
+    last = max(_numbers(folder), default="0")
+    if time.time() - (folder / last).modification_times().get(_HEARTBEAT, 0) < seconds:
+        raise RunActive(f"Another run holds {folder / last}")
+    number, own = f"{int(last) + 1:08d}", f"run-{uuid.uuid4().hex}"
+    draft = folder / f"{own}.draft"
+    for name in (own, _HEARTBEAT):
+        (draft / name).touch()
+    with suppress(OSError):
+        draft.move_to(folder / number)
+    # Renaming onto a folder that has just appeared can succeed too, by moving inside it.
+    if not (folder / number / own).exists():
+        raise RunActive(f"Another run holds {folder / number}")
+    return number
+
+
+def _numbers(folder: Location) -> list[str]:
+    return [name for name in folder.names() if name.isdigit()]

@@ -22,9 +22,13 @@ BUCKETS_SETTING = "spark.troylake.buckets"
 DEFAULT_BUCKETS = 64
 _MIN_BUCKETS = 4
 _SMALLEST_BUCKET_BYTES, _LARGEST_BUCKET_BYTES = 2**20, 256 * 2**20
-_EMPTY_MARKER = "_EMPTY"
+_EMPTY_MARKER, _SWAPPED_MARKER = "_EMPTY", "_SWAPPED"
 # Where Spark keeps the finished files of an overwrite until they are swapped in.
-_STAGING_PREFIX = ".spark-staging-"
+_STAGING = ".spark-staging-"
+
+
+class IncompleteTable(OSError):
+    """Reading the table now would silently leave out rows."""
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -92,17 +96,33 @@ class PartitionedTable:
     def write_empty(self, value: object) -> None:
         """Give a partition a file without rows."""
         nothing = empty_frame(self.location.spark, self.schema).drop(self.partition_by)
+        # This overwrite isn't staged, so note first that a stop may leave the folder missing.
+        (self.location / f"{_EMPTY_MARKER}-{value}").touch()
         nothing.write.mode("overwrite").parquet(str(self._folder(value)))
         (self._folder(value) / _EMPTY_MARKER).touch()
 
-    def restore(self, value: object) -> None:
-        """Finish the swap of a partition that a killed writer left missing, or raise."""
-        times, folder = self.location.modification_times(), f"{self.partition_by}={value}"
-        leftovers = (name for name in times if name.startswith(_STAGING_PREFIX))
-        staged = self.location / max(leftovers, key=times.get, default=_STAGING_PREFIX) / folder
-        if not staged.exists():
-            raise FileNotFoundError(f"{self._folder(value)} is missing; restore it from a backup")
-        staged.move_to(self._folder(value))
+    def finish_swap(self) -> None:
+        """Complete the overwrite of a writer that was killed while it swapped partitions in."""
+        for staging in self._unfinished_swaps():
+            staged = PartitionedTable(staging, self.schema, self.partition_by)
+            self.overwrite_partitions(staged.read(only=staged.partitions()))
+            (staging / _SWAPPED_MARKER).touch()
+
+    def check_whole(self, expected: Iterable[str]) -> None:
+        """Raise ``IncompleteTable`` during a swap, or if an ``expected`` partition has gone."""
+        if self._unfinished_swaps():
+            raise IncompleteTable(f"A write to {self.location} is unfinished; wait or run it again")
+        for value in set(expected) - set(self.partitions()):
+            if not (self.location / f"{_EMPTY_MARKER}-{value}").exists():
+                raise IncompleteTable(f"{self._folder(value)} is missing; restore it from a backup")
+
+    def _unfinished_swaps(self) -> list[Location]:
+        leftovers = (self.location / n for n in self.location.names() if n.startswith(_STAGING))
+        return [
+            staging
+            for staging in leftovers
+            if (staging / "_SUCCESS").exists() and not (staging / _SWAPPED_MARKER).exists()
+        ]
 
     def _folder(self, value: object) -> Location:
         return self.location / f"{self.partition_by}={value}"
@@ -157,8 +177,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._layout.latest() is not None
 
+    def check_whole(self) -> None:
+        """Raise ``IncompleteTable`` unless all buckets that were written are in place."""
+        self.files.check_whole(self._layout.latest()["written"])
+
     def read(self) -> DataFrame:
         if self.exists():
+            self.check_whole()
             return self.files.read().drop("bucket")
         if self._seed is None:
             return empty_frame(self.files.location.spark, self.schema)
@@ -169,11 +194,13 @@ class KeyedTable:
         wanted = F.lit(value).cast(self.schema[self.key].dataType)
         if not self.exists():
             return self.read().where(F.col(self.key) == wanted)
+        self.check_whole()
         bucket = self.files.location.spark.range(1).select(self._bucket(wanted)).first()
         return self.files.read(only=bucket).where(F.col(self.key) == wanted).drop("bucket")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
+        self.files.finish_swap()
         self.files.overwrite(self._in_buckets(rows), [self.key])
         self._record_layout()
 
@@ -190,7 +217,8 @@ class KeyedTable:
         if not self.exists():
             self.overwrite(rebuild(self.read()))
             return
-        self._restore_missing_buckets()
+        self.files.finish_swap()
+        self.check_whole()
         touched = changed.agg(F.collect_set(self._bucket(F.col(self.key)))).first()[0]
         if touched:
             stored = self.files.read(only=touched).drop("bucket")
@@ -202,11 +230,6 @@ class KeyedTable:
         if layout != self._layout.latest():
             self._layout.append(**layout)
 
-    def _restore_missing_buckets(self) -> None:
-        """A bucket never goes away once written. Rewriting a lost one would hide the loss."""
-        for bucket in set(self._layout.latest()["written"]) - set(self.files.partitions()):
-            self.files.restore(bucket)
-
     def _bucket_count(self) -> int:
         layout = self._layout.latest()
         if layout is not None:
