@@ -111,6 +111,23 @@ def test_a_tile_follows_the_quote_order_not_the_arrival(spark, feeds_of, warehou
     assert tile_after("1980-01-01", 5.0) == (day("2020-01-09"), 110.0, 100.0, 10.0)
 
 
+def test_a_job_at_an_interval_takes_in_files_while_it_runs(spark, warehouse, tmp_path):
+    job, arrivals = DailyCloses(warehouse.root, buckets=2), tmp_path / "arrivals"
+    arrivals.mkdir()
+    running = job.start(read_stream(spark, str(arrivals), QUOTES.table), every="100 milliseconds")
+    try:
+        for close, at in ((2.0, "2025-01-01"), (1.0, "2026-01-01")):
+            rows = as_arrow(QUOTES.table, [quote("AU", "2020-01-01", close, at)])
+            pq.write_table(rows, tmp_path / "draft")
+            (tmp_path / "draft").rename(arrivals / f"{at}.parquet")
+            # The first call can end with a trigger that listed the folder just before the rename.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert [row.close_price for row in job.read().collect()] == [close]
+    finally:
+        running.stop()
+
+
 def test_running_totals_survive_repeats_and_going_around_the_ring(spark, warehouse):
     totals = RunningTotals(warehouse.root, fold_every=2)
     schema = "kind string, source_id string, month date, total double, row_count long"
