@@ -21,6 +21,7 @@ LAYERS = [
     "dashboard",
     "queries",
     "cli",
+    "llm",
 ]
 
 

@@ -11,12 +11,13 @@ from troylake.operators.joins import lookup
 from troylake.runtime.scratch import Scratch
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node, root`` for every node but the smallest of its component, which is the ``root``.
 
-    ``edges`` has the columns ``node, neighbour``, in either direction.
+    ``edges`` has the columns ``node, neighbour``, in either direction. The passes and the result
+    are written to ``scratch``, by default a new one.
     """
-    scratch = Scratch(edges.sparkSession)
+    scratch = scratch or Scratch(edges.sparkSession)
     downward = edges.select(
         F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("root")
     )
