@@ -30,6 +30,7 @@ from troylake.operators.joins import union_all
 WINDOW = 20
 SUBTREE_LEAVES = 8192
 _BATCH_LEAVES = 4096
+_NOTHING_BEFORE = 0
 # One row for each deep node above a leaf.
 _NODES = (
     "anchor long, segment long, offset int, length int, n_occurrences long,"
@@ -103,9 +104,10 @@ def _distinct_segments(segments: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _suffixes(segments: DataFrame, window: int) -> DataFrame:
-    """A row for each suffix that starts a window, with the hash of the word ``before`` it."""
+    """A row for each suffix that starts a window, with the hash of the window ``before`` it."""
     offset, text = F.col("offset"), F.col("text").cast("string")
-    before = F.xxhash64(F.substring_index(_first_words(text, offset), " ", -1))
+    one_longer = _first_words(text, offset - 1 - F.col("length"))
+    before = F.when(offset > 0, _prefix(one_longer, window)).otherwise(_NOTHING_BEFORE)
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - window))
     return segments.withColumn("offset", offsets).select(
         *SEGMENT_KEY,
@@ -122,16 +124,16 @@ def _first_words(text: Column, count: Column) -> Column:
     return F.call_function("substring_index", text, F.lit(" "), count)
 
 
+def _prefix(text: Column, words: int) -> Column:
+    return F.xxhash64(_first_words(text, F.lit(words)))
+
+
 def _deep_nodes(
     suffixes: DataFrame, window: int, subtree_leaves: int, work: Workspace
 ) -> Iterator[DataFrame]:
     """Partition the suffixes by prefixes of 1, 3, 9, ... words and evaluate each subtree."""
-
-    def prefix(words: int) -> Column:
-        return F.xxhash64(_first_words(F.col("text"), F.lit(words)))
-
-    words = 1
-    suffixes = suffixes.withColumns({"prefix": prefix(words), "crowded": F.lit(True)})
+    words, text = 1, F.col("text")
+    suffixes = suffixes.withColumns({"prefix": _prefix(text, words), "crowded": F.lit(True)})
     while True:
         groups = suffixes.where("crowded").groupBy("prefix").count()
         crowded = groups.where(F.col("count") > subtree_leaves).drop("count")
@@ -141,10 +143,10 @@ def _deep_nodes(
         suffixes = suffixes.drop("crowded").join(crowded, "prefix", "left")
         if words == window:
             yield _window_nodes(suffixes.where("crowded"), window, work)
-            suffixes = suffixes.where(F.col("crowded").isNull())
+            suffixes = _restarted(suffixes.where(F.col("crowded").isNull()), crowded)
             break
         words = min(3 * words, window)
-        longer = F.when(F.col("crowded"), prefix(words)).otherwise(F.col("prefix"))
+        longer = F.when(F.col("crowded"), _prefix(text, words)).otherwise(F.col("prefix"))
         suffixes = suffixes.withColumn("prefix", longer)
     evaluate = partial(_subtree_nodes, window=window)
     yield map_groups(suffixes.drop("crowded"), "prefix", evaluate, _NODES, _BATCH_LEAVES)
@@ -160,6 +162,13 @@ def _window_nodes(suffixes: DataFrame, window: int, work: Workspace) -> DataFram
     return places.join(work.materialize(nodes), "text").drop("text")
 
 
+def _restarted(suffixes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """No repeat is followed beyond a crowded window, so new ones must start right after it."""
+    windows = crowded.select(F.col("prefix").alias("before"), F.lit(_NOTHING_BEFORE).alias("cut"))
+    marked = suffixes.join(windows, "before", "left")
+    return marked.withColumn("before", F.coalesce("cut", "before")).drop("cut")
+
+
 class _Level(NamedTuple):
     """The paths of one depth: their ``leaves``, parted by ``bounds``, and which end in a node."""
 
@@ -174,14 +183,14 @@ def _subtree_nodes(suffixes: pa.RecordBatch, window: int) -> Columns:
     first = suffixes["first"]
     in_order = np.lexsort([first.field(name).to_numpy() for name in ("start", "doc_id")])
     suffixes = suffixes.take(in_order)
-    offset, copies, before = numpy_columns(suffixes, "offset", "copies", "before")
+    copies, before = numpy_columns(suffixes, "copies", "before")
 
     found = [np.empty((4, 0), np.int64)]
     for depth, leaves, bounds, internal in _levels(suffixes["text"], copies):
         if depth < window:
             continue
-        heads, node = bounds[:-1], rows_of(np.diff(bounds))
-        differs = (before[leaves] != before[leaves[heads]][node]) | (offset[leaves] == 0)
+        heads, node, left = bounds[:-1], rows_of(np.diff(bounds)), before[leaves]
+        differs = (left != left[heads][node]) | (left == _NOTHING_BEFORE)
         maximal = internal & np.logical_or.reduceat(differs, heads)
         earliest = np.minimum.reduceat(leaves, heads)
         occurrences = np.add.reduceat(copies[leaves], heads)
