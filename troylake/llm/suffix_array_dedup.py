@@ -138,9 +138,11 @@ def _occurrences(segments: pa.RecordBatch, min_length: int) -> Columns:
     repeats = _Repeats(segments, min_length)
     lengths, firsts, ends = np.array(repeats.intervals, np.int64).reshape(-1, 3).T
     copies_above = offsets_of(repeats.copies)
-    repeat = rows_of(ends - firsts)
+    suffixes = ranges(firsts, ends - firsts)
+    no_twin = repeats.copies[suffixes] > 0
+    repeat = rows_of(ends - firsts)[no_twin]
     return {
-        **repeats.places(ranges(firsts, ends - firsts), lengths[repeat]),
+        **repeats.places(suffixes[no_twin], lengths[repeat]),
         "n_occurrences": (copies_above[ends] - copies_above[firsts])[repeat],
     }
 
