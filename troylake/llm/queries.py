@@ -1,6 +1,7 @@
 """Ready-made queries: each applies one operator to a whole table of a corpus folder."""
 
 import hashlib
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def plain_sql(name: str) -> str | None:
+    """What a query returns in DuckDB's SQL, written for clarity; ``None`` if SQL can't state it."""
+    file = files(__package__) / "sql" / f"{name}.sql"
+    return file.read_text("utf-8") if file.is_file() else None
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix with source weights of 1, 2, 3, 1, ... takes of each document."""
     usage = mix_sources(read_table(spark, folder, "documents"), cyclic_weights).usage()
