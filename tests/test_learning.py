@@ -6,15 +6,19 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import day, month, quote, source
-from troylake.learning import decoupling, fair_value, macro_regimes
+from troylake.learning import decoupling, fair_value, macro_regimes, rate_sensitivity
 from troylake.learning.rate_sensitivity import huber_line, huber_loss
 from troylake.plans.marts import COMPONENTS
 from troylake.plans.monthly import MACRO_DRIVERS
+from troylake.plans.returns import returns_and_rates
 from troylake.queries import learning
 from troylake.queries.registry import plain_sql
+from troylake.runtime.scratch import materialize
+from troylake.sources.feeds import Feeds
 
 DRIVERS = list(MACRO_DRIVERS)
 
@@ -156,6 +160,7 @@ def test_macro_regimes_are_a_tight_and_settled_clustering(spark, sample_data, sc
     assert np.allclose(rows.squared_distance, distances[rows.index, rows.regime], atol=1e-8)
     assert (distances.argmin(axis=1) == rows.regime).mean() >= 0.99
     assert rows.squared_distance.mean() <= 1.6
+    assert rows.regime.value_counts(normalize=True).min() > 0.01
 
 
 def test_macro_regimes_do_not_depend_on_the_partitioning(spark, strained, messy_folder):
@@ -189,3 +194,51 @@ def test_a_planted_decoupling_is_dated(spark):
     assert all(abs((on - day(month(n))).days) < 100 for on, n in zip(events.month, (60, 120)))
     assert list(events.rate_beta) == pytest.approx([-10, -10], abs=1)
     assert set(found[found.source_id == "never coupled"].regime) == {"decoupled"}
+
+
+def test_short_histories_and_flat_rates_get_their_rows_too(spark):
+    moves = [0.1 * (n % 4 - 1.5) for n in range(10)]
+    rows = [("ten months", day(month(n)), x, n % 3 / 1000 - x / 10) for n, x in enumerate(moves)]
+    rows += [("pegged", day(month(n)), 0.0, x) for n, x in enumerate(moves)]
+    rows += [("one month", day(month(0)), 0.3, 0.1)]
+    returns = spark.createDataFrame(rows, ["source_id", "month", "rate_change", "return_1m"])
+    found = decoupling.detect_decoupling(returns).withColumn("rate_beta", F.round("rate_beta"))
+    assert_same_rows(
+        found.groupBy("source_id", "regime", "rate_beta", "month_count").count(),
+        [
+            ("ten months", "coupled", -10.0, 10, 10),
+            ("pegged", "decoupled", None, 10, 10),
+            ("one month", "decoupled", None, 1, 1),
+        ],
+    )
+
+
+def test_every_usable_month_is_labelled_and_more_steps_change_no_label(spark, any_folder):
+    returns = materialize(returns_and_rates(*Feeds(spark, any_folder).market_data))
+    labels = ["source_id", "month", "regime", "event"]
+    usual, longer = (
+        rows_of(decoupling.detect_decoupling(returns, tolerance).select(labels))
+        for tolerance in (decoupling.TOLERANCE, decoupling.TOLERANCE / 100)
+    )
+    assert usual == longer
+    assert len(usual) == returns.dropna(subset=["rate_change", "return_1m"]).count()
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, monkeypatch):
+    monkeypatch.setattr(rate_sensitivity, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        huber_line(np.arange(9.0), np.arange(9.0) ** 3, 5)
+    monkeypatch.setattr(macro_regimes, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        macro_regimes.fit(spark.createDataFrame([(n * 1.0, 1.0, 1.0) for n in range(50)], DRIVERS))
+
+
+def test_old_errors_still_widen_the_forecast_interval(spark, folder_of):
+    def width(early_swing):
+        closes = [100 + early_swing * (n % 3 == 0) * (n < 20) for n in range(49)]
+        quotes = [quote("AU", month(n), float(close)) for n, close in enumerate(closes)]
+        folder = folder_of(feed_catalog=[source("AU")], daily_quotes=quotes)
+        row = learning.price_forecast(spark, folder).first()
+        return row.upper_price - row.lower_price
+
+    assert width(0) == 0 and width(30) > 5

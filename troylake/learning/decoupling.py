@@ -7,6 +7,7 @@ maximization (Hamilton, 1990), computed for many instruments at once.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +16,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.numbers import NOISE
-from troylake.learning.histories import as_matrices, rate_histories
+from troylake.learning.histories import as_matrices, histories
 from troylake.runtime.session import ship_code_with_tasks
+from troylake.runtime.sizing import task_count
 
-_ITERATIONS = 25
+TOLERANCE = 1e-7
+_MAX_STEPS = 100_000
 _INSTRUMENTS_AT_ONCE = 256
 # Regimes are assumed to last: the prior counts as 48 months seen in each, with two switches.
 _PRIOR_MONTHS, _PRIOR_SWITCHES = 48.0, 2.0
 # Values further from the median than this many median deviations are pulled in to that distance.
 _OUTLIER_REACH = 6.0
 _SCHEMA = (
-    "source_id string, month date, rate_beta double, coupled_probability double, switched boolean"
+    "source_id string, month date, rate_beta double, coupled_probability double, switched boolean,"
+    " month_count long"
 )
 
 
-def detect_decoupling(returns: DataFrame) -> DataFrame:
+def detect_decoupling(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each instrument's months with their most likely ``regime``.
 
     ``rate_beta`` is the instrument's return in percent per point of real rate while coupled.
     ``event`` is ``decouples`` or ``recouples`` in the first month of a new regime, else null. The
     probabilities use the whole history, so they date past changes and are no live signal.
+
+    Every month with a return and a rate change gets a row, however short the history;
+    ``month_count`` says how much the fit rests on. If an instrument's rate changes never vary,
+    coupling can't show: it is decoupled, with a null ``rate_beta``. An instrument is fitted until a
+    step moves none of its probabilities by more than ``tolerance``.
     """
     coupled = F.col("coupled_probability") > 0.5
     change = F.when(coupled, "recouples").otherwise("decouples")
     ship_code_with_tasks()
     return (
-        rate_histories(returns)
-        .mapInArrow(_decode_batches, _SCHEMA)
+        histories(returns, ["rate_change", "return_1m"], min_months=1)
+        .repartition(task_count(returns.sparkSession), "source_id")
+        .mapInArrow(partial(_decode_batches, tolerance=tolerance), _SCHEMA)
         .select(
             "source_id",
             "month",
@@ -49,35 +59,39 @@ def detect_decoupling(returns: DataFrame) -> DataFrame:
             F.when(F.col("switched"), change).alias("event"),
             "coupled_probability",
             "rate_beta",
+            "month_count",
         )
     )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], tolerance: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Histories of similar length go together, so that little of a matrix is padding.
         batch = batch.take(pc.sort_indices(batch["history"].value_lengths()))
         for start in range(0, batch.num_rows, _INSTRUMENTS_AT_ONCE):
-            yield _decode(batch.slice(start, _INSTRUMENTS_AT_ONCE))
+            yield _decode(batch.slice(start, _INSTRUMENTS_AT_ONCE), tolerance)
 
 
-def _decode(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _decode(batch: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
     matrices = as_matrices(batch["history"])
     lengths = np.array([len(months) for months in matrices])
     seen = np.arange(lengths.max()) < lengths[:, None]
     rate_moves, returns = np.zeros(seen.shape), np.zeros(seen.shape)
     rate_moves[seen], returns[seen] = np.concatenate([_tamed(months) for months in matrices]).T
 
-    beta, coupled = _fit(rate_moves, 100 * returns, seen)
+    beta, coupled = _fit(rate_moves, 100 * returns, seen, tolerance)
     switched = np.diff(coupled > 0.5, axis=1, prepend=coupled[:, :1] > 0.5)
     owner = np.nonzero(seen)[0]
     return pa.record_batch(
         {
             "source_id": batch["source_id"].take(owner),
             "month": batch["history"].flatten().field("month"),
-            "rate_beta": beta[owner],
+            "rate_beta": pa.array(beta[owner], from_pandas=True),
             "coupled_probability": coupled[seen],
             "switched": switched[seen],
+            "month_count": lengths[owner],
         }
     )
 
@@ -89,28 +103,44 @@ def _tamed(months: np.ndarray) -> np.ndarray:
     return np.clip(months, middle - reach, middle + reach)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(
+    x: np.ndarray, y: np.ndarray, seen: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The coupled slope per instrument and the probability of coupling per month.
 
-    All arrays are instruments by months; ``seen`` is false for padding.
+    All arrays are instruments by months; ``seen`` is false for padding. An instrument that has
+    settled takes no further steps, so its result doesn't depend on the others in its batch.
     """
+    beta, coupled = np.full(len(x), np.nan), np.full(x.shape, 0.5)
+    leaving = np.full((2, len(x)), _PRIOR_SWITCHES / _PRIOR_MONTHS)
+    moving = np.flatnonzero((np.abs(x - x[:, :1]) * seen).max(axis=1) >= NOISE)
+    for _ in range(_MAX_STEPS):
+        if not len(moving):
+            # Without a negative slope the two states are the same: the instrument is never coupled.
+            return beta, np.where(beta[:, None] < 0, coupled, 0.0)
+        before, counted = coupled[moving], seen[moving]
+        beta[moving], odds = _regress(x[moving], y[moving], counted, before)
+        coupled[moving], leaving[:, moving] = _smooth(odds, leaving[:, moving], counted)
+        moving = moving[(np.abs(coupled[moving] - before) * counted).max(axis=1) > tolerance]
+    raise RuntimeError(f"{len(moving)} instruments have not settled after {_MAX_STEPS} steps")
+
+
+def _regress(
+    x: np.ndarray, y: np.ndarray, seen: np.ndarray, coupled: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best slope given these probabilities, and how much likelier it makes each month."""
 
     def mean(values: np.ndarray) -> np.ndarray:
         return (values * seen).sum(axis=1, keepdims=True) / seen.sum(axis=1, keepdims=True)
 
-    coupled = np.full(x.shape, 0.5)
-    leaving = np.full((2, len(x)), _PRIOR_SWITCHES / _PRIOR_MONTHS)
-    for _ in range(_ITERATIONS):
-        exposure = mean(coupled * x)
-        spread = np.maximum(mean(coupled * x * x) - exposure**2, NOISE**2)
-        beta = np.minimum((mean(coupled * x * y) - exposure * mean(y)) / spread, 0.0)
-        error_alone = y - (mean(y) - beta * exposure)
-        squares_alone, squares_coupled = error_alone**2, (error_alone - beta * x) ** 2
-        variance = mean(coupled * squares_coupled + (1 - coupled) * squares_alone) + NOISE
-        log_odds = np.clip((squares_alone - squares_coupled) / (2 * variance), -30, 30)
-        coupled, leaving = _smooth(np.exp(log_odds * seen), leaving, seen)
-    # Without a negative slope the two states are the same, and the instrument is never coupled.
-    return beta[:, 0], np.where(beta < 0, coupled, 0.0)
+    exposure = mean(coupled * x)
+    spread = np.maximum(mean(coupled * x * x) - exposure**2, NOISE**2)
+    beta = np.minimum((mean(coupled * x * y) - exposure * mean(y)) / spread, 0.0)
+    error_alone = y - (mean(y) - beta * exposure)
+    squares_alone, squares_coupled = error_alone**2, (error_alone - beta * x) ** 2
+    variance = mean(coupled * squares_coupled + (1 - coupled) * squares_alone) + NOISE
+    log_odds = np.clip((squares_alone - squares_coupled) / (2 * variance), -30, 30)
+    return beta[:, 0], np.exp(log_odds * seen)
 
 
 def _smooth(

@@ -18,17 +18,17 @@ from troylake.runtime.session import ship_code_with_tasks
 MIN_MONTHS = 24
 
 
-def histories(months: DataFrame, columns: Sequence[str]) -> DataFrame:
+def histories(months: DataFrame, columns: Sequence[str], min_months: int = MIN_MONTHS) -> DataFrame:
     """``source_id, history``: the months that have all ``columns``, in time order.
 
-    Instruments with fewer than ``MIN_MONTHS`` of them are too short to fit.
+    Instruments with fewer than ``min_months`` of them are left out.
     """
     history = F.sort_array(F.collect_list(F.struct("month", *columns)))
     return (
         drop_missing(months, *columns)
         .groupBy("source_id")
         .agg(history.alias("history"))
-        .where(F.size("history") >= MIN_MONTHS)
+        .where(F.size("history") >= min_months)
     )
 
 

@@ -6,6 +6,8 @@ run on those cells, and only the best start is refined by passes over all points
 doesn't depend on how the rows are partitioned.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -19,7 +21,10 @@ REGIMES = 4
 # The grid has 41 cells per axis, finer near the mean: at most 68,921 cells in all.
 _GRID_STEP, _GRID_REACH = 0.25, 20
 _RESTARTS = 12
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
+# A regime with a smaller share of the months is a few outliers. A start without one is preferred,
+# as long as its regimes leave no more than the second share of the variance unexplained.
+_REAL_SHARE, _UNEXPLAINED_SHARE = 0.01, 0.5
 # Passes stop once fewer than this share of the points would change regime.
 _SETTLED_SHARE = 0.005
 _DIGITS = 12
@@ -27,6 +32,12 @@ _DIGITS = 12
 Centres = list[list[float]]
 
 
+class _Run(NamedTuple):
+    cost: float
+    smallest_share: float
+    centres: np.ndarray
+
+
 def fit(conditions: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """The model, a row per regime, with one array entry per driver in each of its other columns.
 
@@ -100,27 +111,36 @@ def _best_start(points: DataFrame, regimes: int) -> Centres:
         return []
     cells, sizes = (np.array(column, float) for column in zip(*occupied))
     random = np.random.default_rng(0)
-    runs = [_weighted_kmeans(cells, sizes, regimes, random) for _ in range(_RESTARTS)]
-    return min(runs, key=lambda run: run[0])[1].tolist()
+    runs = [
+        _weighted_kmeans(cells, sizes, regimes, random, reach)
+        for reach in (np.inf, 1.0)
+        for _ in range(_RESTARTS)
+    ]
+    bearable = _UNEXPLAINED_SHARE * sizes @ (cells**2).sum(axis=1)
+    real = [run for run in runs if run.smallest_share >= _REAL_SHARE and run.cost <= bearable]
+    return min(real or runs, key=lambda run: run.cost).centres.tolist()
 
 
 def _weighted_kmeans(
-    cells: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
+    cells: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator, reach: float
+) -> _Run:
+    """One run. Beyond the squared distance ``reach``, a cell is no likelier to be drawn."""
+
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
     centres, odds = np.empty((0, cells.shape[1])), sizes
     while len(centres) < k and odds.sum() > 0:
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = sizes * distances(centres).min(axis=1)
+        odds = sizes * np.minimum(distances(centres).min(axis=1), reach)
     for _ in range(_MAX_PASSES):
         nearest, before = distances(centres).argmin(axis=1), centres
         groups = [nearest == group for group in np.unique(nearest)]
         centres = np.array([np.average(cells[g], axis=0, weights=sizes[g]) for g in groups])
         if np.array_equal(centres, before):
-            break
-    return _steady(sizes @ distances(centres).min(axis=1)), centres
+            smallest_share = min(sizes[group].sum() for group in groups) / sizes.sum()
+            return _Run(_steady(sizes @ distances(centres).min(axis=1)), smallest_share, centres)
+    raise RuntimeError(f"A start of k-means has not settled after {_MAX_PASSES} passes")
 
 
 def _refine(points: DataFrame, centres: Centres, regimes: int) -> tuple[Centres, Centres]:
@@ -139,10 +159,10 @@ def _refine(points: DataFrame, centres: Centres, regimes: int) -> tuple[Centres,
         elif len(groups) < len(centres):
             anchors, centres = None, means
         elif anchors and moved < _SETTLED_SHARE:
-            break
+            return anchors, centres
         else:
             anchors, centres = centres, means
-    return anchors or centres, centres
+    raise RuntimeError(f"The regimes have not settled after {_MAX_PASSES} passes")
 
 
 def _group_by_nearest(points: DataFrame, centres: Centres, before: Centres) -> list[Row]:

@@ -4,9 +4,11 @@ Both are linear in ``FEATURES``. A fitted model is a small table of ``term, coef
 it can be stored and inspected like any other, and scoring is plain column arithmetic.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -25,11 +27,14 @@ FIRST_SCORED_MONTH = date(2023, 12, 1)
 
 FEATURES = ("momentum_1m", "momentum_12m", "closing_gap", "rate_move")
 INTERVAL = (0.1, 0.9)
-CALIBRATION_MONTHS = 24
+# All training errors calibrate the interval, but one that is this much older counts half.
+HALF_LIFE_MONTHS = 24
 # A densely quoted month says more about the next, so months with at least 1, 2, 4, 8 and 16 quoted
-# days each get an interval of their own, if there are this many to measure it on.
+# days each get an interval of their own. It is blended with the pooled one, which counts as so many
+# recent errors.
 DENSITIES = (1, 2, 4, 8, 16)
-MIN_CALIBRATION_ROWS = 100
+POOLED_WEIGHT = 100
+_WEIGHT_UNITS = 2**16
 
 # Log moves are clipped to this, so that a misplaced decimal point counts as a large move at most.
 _LARGE_MOVE = 0.15
@@ -99,22 +104,24 @@ def predict_price(
 
 
 def _margins(training: DataFrame, error: Column) -> dict[str, float]:
-    """The ``INTERVAL`` quantiles of the error in the last training months, for each density."""
-    last_month = training.agg(F.max("month")).scalar()
-    # Counting errors per basis point bounds the input of the percentile and makes it repeatable.
-    quantiles = dict(
-        training.where(F.col("month") > F.add_months(last_month, -CALIBRATION_MONTHS))
-        .groupBy(_by_density(DENSITIES).alias("days"), F.round(clip(error, 3.0), 4).alias("error"))
-        .count()
+    """The ``INTERVAL`` quantiles of the age-weighted training errors, for each density."""
+    last_month = F.lit(training.agg(F.max("month")).first()[0]).cast("date")
+    age = F.months_between(last_month, "month")
+    weight = F.ceil(_WEIGHT_UNITS * 0.5 ** (age / HALF_LIFE_MONTHS))
+    # Whole weights per basis point bound the input of the percentile and make it repeatable.
+    rounded = F.round(clip(error, 3.0), 4).alias("miss")
+    rows = (
+        training.groupBy(_by_density(DENSITIES).alias("days"), rounded)
+        .agg(F.sum(weight).alias("weight"))
         .rollup("days")
-        .agg(F.percentile("error", list(INTERVAL), F.col("count")), F.sum("count").alias("rows"))
-        .where(F.col("days").isNull() | (F.col("rows") >= MIN_CALIBRATION_ROWS))
-        .drop("rows")
+        .agg(F.percentile("miss", list(INTERVAL), F.col("weight")), F.sum("weight") / _WEIGHT_UNITS)
         .collect()
     )
-    margins = {}
+    measured = defaultdict(lambda: ((0.0, 0.0), 0.0), {days: figures for days, *figures in rows})
+    margins, pooled = {}, measured[None][0]
     for days in DENSITIES:
-        low, high = quantiles.get(days) or quantiles.get(None) or (0.0, 0.0)
+        own, evidence = measured[days]
+        low, high = np.average([own, pooled], axis=0, weights=[evidence, POOLED_WEIGHT]).tolist()
         margins |= {f"lower_margin_{days}": min(low, 0.0), f"upper_margin_{days}": max(high, 0.0)}
     return margins
 

@@ -49,6 +49,8 @@ def huber_line(x: np.ndarray, y: np.ndarray, delta: float) -> tuple[float, float
         curvature = np.where(np.abs(residuals) <= delta, 1.0, _OUTLIER_CURVATURE)
         direction = np.linalg.solve(design.T @ (design * curvature[:, None]), descent)
         line = line + direction * _best_step(residuals, design @ direction, delta)
+    else:
+        raise RuntimeError(f"The Huber line has not settled after {_MAX_STEPS} steps")
     slope = line[1] / scale
     intercept = line[0] - slope * centre
     return intercept, slope, huber_loss(y - intercept - slope * x, delta)
