@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -6,8 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.tables import messy_tables, write_tables
+from troylake.runtime.session import setting
 from troylake.runtime.sizing import ROWS_PER_SPLIT_SETTING
 from troylake.sources.feeds import Feeds
+from troylake.storage.tables import BUCKETS_SETTING, KeyedTable
 from troylake.storage.warehouse import Warehouse
 
 
@@ -39,14 +42,37 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(ROWS_PER_SPLIT_SETTING, "20")
+    session.conf.set(BUCKETS_SETTING, "2")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 
 
+@pytest.fixture
+def bucketed(spark: SparkSession) -> Iterator[None]:
+    """New tables get 16 buckets, however small they are."""
+    with setting(spark, BUCKETS_SETTING, 16):
+        yield
+
+
+@pytest.fixture
+def buckets_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[int]]:
+    """The buckets that are opened from now on, by the name of their table's folder."""
+    opened, read = defaultdict(set), KeyedTable._read
+
+    def noting_read(table, layout, numbers):
+        opened[Path(str(table.location)).name].update(numbers)
+        return read(table, layout, numbers)
+
+    monkeypatch.setattr(KeyedTable, "_read", noting_read)
+    return opened
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables, in a subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,9 +87,11 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(params=["sample", "messy"])
-def any_folder(request: pytest.FixtureRequest, sample_data: Path, messy_folder: str) -> str:
+def any_folder(request: pytest.FixtureRequest, messy_folder: str) -> str:
     """Runs a test on the largest sample tables and on the messy ones."""
-    return str(sample_data / "sf0.1") if request.param == "sample" else messy_folder
+    if request.param == "messy":
+        return messy_folder
+    return str(request.getfixturevalue("sample_data") / "sf0.1")
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from troylake.queries.registry import QUERIES
 
-# These salt or slice their rows, which would lose or double some if a retry chose differently.
+# These split or slice their rows, which would lose or double some if a retry chose differently.
 SPLITTING = [
     "stage_prices",
     "min_max_normalize",

@@ -3,20 +3,26 @@
 import json
 import math
 import sys
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.tables import FETCHED, LOADED, day, moment, observation, quote, reply, source
+from tests.tables import FETCHED, LOADED, day, logged, moment, observation, quote, reply, source
+from troylake.jobs import raw_load
 from troylake.jobs.closes import CloseTable
-from troylake.jobs.ingest import ingest
+from troylake.jobs.ingest import ingest, snapshot_table
 from troylake.jobs.lake_load import LakeLoader
-from troylake.queries.ingestion import resilient_ingest
-from troylake.schemas import QUOTES, SERIES, TABLES
+from troylake.jobs.recovery import recover_stale_sources
+from troylake.queries.ingestion import live_provider_fetch, resilient_ingest
+from troylake.runtime.files import Location
+from troylake.schemas import BAR_MEASURES, QUOTES, SERIES, TABLES
 from troylake.sources.clients import JsonClient, Reply, dbnomics_client, yfinance_client
 from troylake.sources.providers import LiveProvider, RecordedProvider
+from troylake.sources.replies import Retries
 from troylake.storage.audit import AuditLog
 from troylake.storage.tables import KeyedTable
 from troylake.storage.warehouse import Namespace
@@ -141,6 +147,81 @@ def test_live_calls_are_retried_after_two_and_four_seconds(feeds_of, warehouse,
     )
 
 
+BAR = {"date_text": "2020-02-01"} | {name: n for n, name in enumerate(BAR_MEASURES, 1)}
+FLAGGED = {"date_text": "2020-01", "obs_value": 1, "obs_flag": "p"}
+DOCUMENTS = {"oil": {"entries": [BAR]}, "fx": {"entries": [FLAGGED], "unit_label": "$"}}
+
+
+@pytest.fixture
+def site(feeds_of, tmp_path):
+    """Feeds with two sources that have a document and two that lack one, and their clients."""
+    read = JsonClient(tmp_path.as_uri() + "/{source_id}")
+    for name, document in DOCUMENTS.items():
+        (tmp_path / name).write_text(json.dumps(document))
+
+    def counting_client(provider, source_id):
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(f"{source_id}\n")
+        return read(provider, source_id)
+
+    roles = {"oil": "crude_oil", "no_oil": "crude_oil", "fx": "fx", "no_fx": "fx"}
+    return SimpleNamespace(
+        feeds=feeds_of(feed_catalog=[source(*entry) for entry in roles.items()]),
+        clients=dict.fromkeys([QUOTES.name, SERIES.name], counting_client),
+        calls=lambda: Counter((tmp_path / "calls").read_text().split()),
+    )
+
+
+def test_the_live_fetch_calls_every_source_as_often_as_allowed(spark, site):
+    log = live_provider_fetch(spark, str(site.feeds.folder), site.clients, Retries(2, 0))
+    assert site.calls() == {"oil": 1, "fx": 1, "no_oil": 2, "no_fx": 2}
+    assert dict(log.groupBy("status").count().collect()) == {"SUCCESS": 2, "FAILED": 2}
+
+
+def test_a_live_ingest_lands_every_column_and_leaves_no_scratch(spark, site, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    table = ingest(warehouse, site.feeds, LiveProvider(site.clients), QUOTES, Retries(1))
+    assert table.read().select(*BAR_MEASURES).collect() == [tuple(range(1, 9))]
+    assert set(shared.iterdir()) - before == {Path(str(warehouse.root))}
+
+
+def test_the_raw_loaders_call_once_and_land_whole_frames(site, warehouse):
+    inputs = site.feeds.read("workbooks"), site.feeds.catalog, LiveProvider(site.clients)
+    raw_load.load_workbooks_and_quotes(warehouse, *inputs)
+    raw_load.load_series_and_workbooks(warehouse, *inputs)
+    assert site.calls() == {"oil": 1, "fx": 1, "no_oil": 1, "no_fx": 1}
+    bar, point = (raw_load.RawTable(warehouse.raw, k.name).read().first() for k in (QUOTES, SERIES))
+    assert list(map(float, bar[4:])) == list(range(1, 9))
+    assert point[2:] == ("fx", "$", "2020-01", "1.0", "p")
+
+
+def test_recovery_fetches_the_stale_sources_alone(feeds_of, warehouse):
+    names = ("fresh", "late", "down", "silent")
+    outage = [reply(name, error="503", attempt=n) for name in ("late", "down") for n in (1, 2, 3)]
+    feeds = feeds_of(
+        feed_catalog=[source(name, "fx") for name in names],
+        macro_observations=[observation(name, "2019-01-01", 9.0) for name in names[:3]],
+        ingestion_log=[logged("fresh", "2026-03-31"), logged("late", "2026-03-01")],
+        series_responses=[
+            *outage,
+            reply("late", POINT * 2, attempt=4),
+            reply("down", POINT, attempt=5),
+            reply("fresh", POINT),
+        ],
+    )
+    assert_same_rows(
+        recover_stale_sources(warehouse, feeds, RecordedProvider(feeds), Retries(4, 0.5)),
+        [
+            ("late", "RECOVERED", 1, 4, 3.5, 2, 2),
+            ("down", "FAILED", 1, 3, 1.5, 1, 1),
+            ("silent", "NO_REPLY", 0, 0, 0.0, 0, 0),
+        ],
+    )
+    values = warehouse.landing.table(SERIES.table).select("source_id", "obs_value")
+    assert dict(values.collect()) == {"fresh": 9, "late": 1, "down": 9}
+
+
 def test_json_client_encodes_the_source_id(tmp_path):
     document = {"entries": [{"date_text": "2020-01", "obs_value": 1.5}], "unit_label": "percent"}
     (tmp_path / "Öko ^A=F?.json").write_text(json.dumps(document))
@@ -163,6 +244,10 @@ def test_the_optional_clients_turn_frames_into_entries(monkeypatch):
         {"date_text": "2020-01-01", "obs_value": 1.5},
         {"date_text": None, "obs_value": None},
     ]
+    points["UNIT"], points["OBS_STATUS"] = "percent", ["p", None]
+    labelled = dbnomics_client("any", "a/b/c")
+    assert labelled.unit_label == "percent"
+    assert [entry["obs_flag"] for entry in labelled.entries] == ["p", None]
 
 
 def test_warehouse_tables_are_replaced_from_the_lake(spark, feeds, warehouse, tmp_path):
@@ -171,7 +256,8 @@ def test_warehouse_tables_are_replaced_from_the_lake(spark, feeds, warehouse, tm
     loader.refresh(RecordedProvider(feeds))
     loader.load()
     assert_same_rows(warehouse.loaded.table(SERIES.table), REFRESHED)
-    assert_same_rows(spark.read.parquet(str(tmp_path / SERIES.table)).drop("bucket"), REFRESHED)
+    in_lake = snapshot_table(Location(spark, str(tmp_path)), feeds, SERIES)
+    assert_same_rows(in_lake.read(), REFRESHED)
 
 
 def test_no_success_is_logged_before_its_load(feeds, warehouse, tmp_path, monkeypatch):

@@ -45,16 +45,23 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(strained, skewed, how):
+def test_a_shuffled_lookup_equals_a_plain_join(strained, skewed, how):
     labels = [("hot", "a"), ("hot", "b"), ("k1", "c"), ("absent", "d"), (None, "e")]
     table = strained.createDataFrame(labels, "key string, label string")
     assert_same_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_salted_lookup_spreads_the_hot_key(strained, skewed):
-    table = strained.createDataFrame([("hot", "a")], "key string, label string")
-    assert largest_share(skewed.join(table, "key", "left")) > 0.6
-    assert largest_share(lookup(skewed, table, ["key"], "left")) < 0.4
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 30_000, 1, 8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
+    totals = joined.groupBy("key").agg(F.max("count"), F.max("id"))
+    assert (0, 27_001, 29_999) in totals.collect()
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_removing_most_keys_shuffles_no_rows(spark, capsys):

@@ -7,6 +7,7 @@ import pytest
 from tests.tables import day, quote, source, write_tables
 from troylake.jobs import build
 from troylake.plans import marts, monthly
+from troylake.plans.staging import MODELS, RoleModel
 from troylake.queries import dashboard, quality, research, series, staging
 from troylake.queries.registry import QUERIES
 from troylake.runtime.session import setting
@@ -72,10 +73,35 @@ def test_a_small_catalog_is_broadcast_and_few_columns_are_read(spark, messy_fold
     assert "IsNotNull(close_price)" in scan
 
 
-def test_a_catalog_beyond_the_size_check_is_not_broadcast(strained, messy_folder, plan_of):
-    plan = plan_of(staging.stage_prices(strained, messy_folder))
-    assert "SortMergeJoin" in plan and "_salt" in plan
-    assert all("IsNotNull(close_price)" in scan for scan in scans_of("daily_quotes", plan))
+@pytest.mark.parametrize("name", [name for name in MODELS if isinstance(MODELS[name], RoleModel)])
+def test_a_date_filter_reaches_the_one_scan_of_a_staging_model_without_broadcasts(
+    strained, messy_folder, plan_of, name
+):
+    kind = MODELS[name].kind
+    (date,) = (column for column, origin in MODELS[name].columns.items() if origin == kind.date)
+    plan = plan_of(QUERIES[name](strained, messy_folder).where(f"{date} >= '2020-01-01'"))
+    (scan,) = scans_of(kind.table, plan)
+    assert "Broadcast" not in plan
+    assert f"GreaterThanOrEqual({kind.date},2020-01-01)" in scan
+
+
+def test_expanded_supply_plans_are_not_broadcast(feeds_of, plan_of):
+    plans = [{"plan_id": n, "market_id": n, "first_year": 1, "last_year": 9999} for n in range(999)]
+    feeds = feeds_of(supply_plans=plans)
+    estimate = MODELS["stage_supply_estimate"].frame(feeds.read)
+    rows = marts.supply_vs_price(feeds.catalog, monthly.totals(feeds.quotes, QUOTES), estimate)
+    tree = final_tree(plan_of(rows))
+    assert (tree.count("SortMergeJoin"), tree.count("BroadcastExchange")) == (1, 1)
+
+
+def test_the_balance_opens_only_workbooks_on_its_topics(spark, messy_folder, plan_of):
+    (scan,) = scans_of("workbooks", plan_of(QUERIES["supply_demand_balance"](spark, messy_folder)))
+    assert "In(topic, [demand,supply])" in scan
+
+
+def test_only_instruments_are_ranked_in_the_daily_listing(spark, messy_folder, plan_of):
+    tree = final_tree(plan_of(dashboard.period_daily_prices(spark, messy_folder)))
+    assert re.search(r"Window .*Exchange .*BroadcastHashJoin LeftSemi", tree, re.DOTALL)
 
 
 def test_spark_splits_a_hot_source_in_a_published_view(spark, tmp_path, plan_of):
@@ -118,7 +144,7 @@ def unstored_drivers(spark, folder):
         (research.daily_rolling_correlation, 1),
         (series.approx_feed_coverage, 1),
         (quality.check_references, 1),
-        (quality.staging_quality_report, 2),
+        (quality.staging_quality_report, 1),
     ],
 )
 def test_how_often_the_quotes_are_scanned(spark, messy_folder, plan_of, query, scans):

@@ -11,17 +11,19 @@ import pytest
 from tests.comparing import assert_matches_sql
 from troylake.queries.registry import QUERIES, plain_sql
 
+NEED_A_NETWORK = ["live_provider_fetch"]
 ROWS_WITHOUT_INPUT = {"approx_feed_coverage": [("all", None, 0, 0, 0)]}
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def outcomes(request, spark, strained, sample_data, messy_folder, empty_folder):
+def outcomes(request, spark, strained, messy_folder, empty_folder):
     """The selected queries, run a few at a time because one alone leaves the cores idle."""
-    session, folder = {
-        "sample": (spark, str(sample_data / "sf0.01")),
-        "messy": (strained, messy_folder),
-        "empty": (spark, empty_folder),
-    }[request.param]
+    if request.param == "sample":
+        session, folder = spark, str(request.getfixturevalue("sample_data") / "sf0.01")
+    elif request.param == "messy":
+        session, folder = strained, messy_folder
+    else:
+        session, folder = spark, empty_folder
 
     def check(name):
         result, statement = QUERIES[name](session, folder), plain_sql(name)
@@ -39,6 +41,6 @@ def outcomes(request, spark, strained, sample_data, messy_folder, empty_folder):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_NETWORK])
 def test_query(outcomes, name):
     outcomes[name].result()

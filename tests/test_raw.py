@@ -2,8 +2,10 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.spreadsheets import sheet_xml, xlsx, xlsx_of
@@ -100,6 +102,56 @@ def test_a_folder_of_workbooks_can_be_scanned(spark, tmp_path):
     assert sheet_grids(scanned).collect() == [("año 1/mine output", 1, ["two"])]
 
 
+def test_a_manifest_gives_each_entry_its_own_sheet_and_reports_absent_files(
+    feeds_of, warehouse, tmp_path
+):
+    folder = tmp_path / "new extracts"
+    (folder / "año 1").mkdir(parents=True)
+    files = {"año 1/a+b 100%.xlsx": TWO_TABS, "%5Fdraft": xlsx_of(), "void": b"", "extra": TWO_TABS}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    entries = [
+        workbook("by name", None, file_path="año 1/a+b 100%.xlsx", sheet_name="Second"),
+        workbook("by place", None, file_path="año 1/a+b 100%.xlsx", sheet_index=0),
+        workbook("no tab", None, file_path="año 1/a+b 100%.xlsx", sheet_index=2),
+        workbook("blank", None, file_path="_draft"),
+        workbook("no bytes", None, file_path="void"),
+        workbook("absent", None, file_path="Void"),
+    ]
+    manifest = feeds_of(workbooks=entries).read("workbooks").drop("file_bytes")
+    for _ in range(2):
+        report = raw_load.load_listed_workbooks(warehouse, folder, manifest)
+        assert_same_rows(
+            raw_load.loaded_sheets(warehouse, report),
+            [
+                ("by name", 1, "LOADED", ["two"]),
+                ("by place", 1, "LOADED", ["one"]),
+                ("blank", 0, "LOADED", None),
+                ("no tab", 0, "FAILED", None),
+                ("no bytes", 0, "FAILED", None),
+                ("absent", 0, "MISSING", None),
+            ],
+        )
+
+
+def test_a_scan_for_skipped_files_returns_no_cells(feeds_of):
+    files = feeds_of(workbooks=[workbook("long", xlsx_of(*[["a"]] * 9))]).read("workbooks")
+    assert scan_workbooks(files, with_rows=False).collect() == [("long", None, None, None)]
+
+
+def test_a_reply_of_any_width_lands_whole(spark, feeds_of, warehouse):
+    feeds = feeds_of(
+        feed_catalog=[source("fx", "fx")], series_responses=[reply("fx", [("2020-01", 1.0)])]
+    )
+    points = F.transform("points", lambda point: point.withField("vintage", F.lit(7)))
+    wide = feeds.read("series_responses").withColumns({"points": points, "area": F.lit("EU")})
+    provider = SimpleNamespace(replies=lambda *request: wide)
+    inputs = feeds.read("workbooks"), feeds.catalog, provider
+    assert raw_load.load_series_and_workbooks(warehouse, *inputs).first().column_count == 7
+    landed = raw_load.RawTable(warehouse.raw, "series").read().first()
+    assert landed[2:] == ("fx", None, "EU", "2020-01", "1.0", None, "7")
+
+
 def test_unpivot_keeps_numbers_between_an_item_and_a_period(spark, folder_of):
     sheet = xlsx_of(
         ["Title", 2020],

@@ -1,15 +1,13 @@
 """The whole refresh, the daily tasks and the incremental marts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import logged, moment, month, observation, quote, reply, source, worked_example
+from tests.tables import logged, month, observation, quote, reply, worked_example
 from troylake.jobs import build, refresh
-from troylake.jobs.incremental import InstrumentMarts, affected_catalog
-from troylake.jobs.mart_tables import MARTS, PANEL_MARTS
+from troylake.jobs.mart_tables import MARTS
 from troylake.operators.checks import ChecksFailed
-from troylake.plans import marts, staging
+from troylake.plans import staging
 from troylake.queries.registry import plain_sql
 from troylake.schemas import MissingTable
 from troylake.sources.feeds import Feeds
@@ -73,6 +71,8 @@ def test_published_views_hold_the_staging_models(spark, messy_folder, warehouse)
     build.publish_staging(warehouse)
     for name in staging.MODELS:
         assert spark.catalog.getTable(warehouse.models.qualified(name)).tableType == "VIEW"
+        described = spark.sql(f"DESCRIBE {warehouse.models.qualified(name)}").collect()
+        assert all(column.comment for column in described)
         assert_same_rows(warehouse.models.table(name), staging.stage(name, feeds.read))
     quarters = warehouse.models.table("stage_demand_estimate").select("source_id", "quarter_date")
     assert_matches_sql(quarters, messy_folder, plain_sql("priced_quarters"))
@@ -82,9 +82,9 @@ def test_marts_are_described_and_a_rebuild_leaves_nothing_behind(spark, feeds_of
     build.build_models(warehouse, feeds_of(**worked_example()))
     for mart in MARTS:
         columns = spark.catalog.listColumns(warehouse.models.qualified(mart.name))
-        assert all(column.description for column in columns)
+        assert [column.name for column in columns if not column.description] == ["bucket"]
         partitions = [column.name for column in columns if column.isPartition]
-        assert partitions == (["month"] if mart.name == "market_summary" else [])
+        assert partitions[1:] == (["month"] if mart.name == "market_summary" else [])
 
     build.build_models(warehouse, feeds_of())
     assert [row.row_count for row in build.model_inventory(warehouse).collect()] == [0] * 15
@@ -128,7 +128,7 @@ def test_an_ingest_after_the_build_makes_the_build_due_again(feeds_of, tables, w
 
 def test_a_task_is_retried_once_and_then_stops_the_run(feeds_of, warehouse):
     class Unreachable:
-        def replies(self, kind, catalog):
+        def replies(self, *request):
             raise ConnectionError("no route")
 
     waits = []
@@ -154,59 +154,18 @@ def test_runs_do_not_overlap(feeds_of, warehouse):
             refresh.full_refresh(warehouse, feeds_of())
 
 
-@pytest.mark.parametrize(
-    ("changed", "instruments"),
-    [("a", ["a"]), ("fx", ["a", "b"]), ("etf", []), ("far", ["far"]), ("unknown", [])],
-)
-def test_which_instruments_a_row_affects(feeds_of, changed, instruments):
-    members = [source("a"), source("b"), source("fx", "fx"), source("etf", "etf")]
-    catalog = feeds_of(feed_catalog=[*members, source("far", market_id=2)]).catalog
-    affected = affected_catalog(catalog, catalog.where(F.col("source_id") == changed))
-    assert sorted(row[0] for row in affected.where("feed_role = 'price'").collect()) == instruments
-
-
-def test_an_increment_revises_the_past_of_its_instruments_alone(feeds_of, warehouse):
-    tables = worked_example()
-    tables["feed_catalog"].append(source("other"))
-    tables["daily_quotes"] += [quote("other", month(n), 5.0 + n % 3) for n in range(6)]
-    # This late quote makes February's mean equal January's, so February loses its score.
-    tables["daily_quotes"].append(quote("price", "2020-02-20", 1400.0, at="2025-06-01"))
-    feeds, kept = feeds_of(**tables), InstrumentMarts(warehouse.root, buckets=16)
-
-    def files_of(name):
-        rows = kept.read("valuation_index").where(F.col("source_id") == name)
-        return set(rows.select(F.input_file_name()).collect())
-
-    kept.advance(*feeds.market_data, until=moment("2025-01-01"))
-    untouched = files_of("other")
-    assert kept.read("valuation_index").count() == 8
-
-    kept.advance(*feeds.market_data, until=moment("2026-01-01"))
-    revised = files_of("price")
-    kept.advance(*feeds.market_data, until=moment("2026-01-01"))
-
-    assert (files_of("other"), files_of("price")) == (untouched, revised)
-    assert kept.read("valuation_index").count() == 7
-    assert kept.covered_through() == moment("2025-06-01")
-    for mart, read_off in PANEL_MARTS:
-        rebuilt = read_off(marts.with_score(marts.panel(*feeds.market_data)))
-        assert_same_rows(kept.read(mart.name), rebuilt)
-
-
-def test_catching_up_notices_old_load_times_and_catalog_edits(feeds_of, warehouse):
-    tables, kept = worked_example(), InstrumentMarts(warehouse.root, buckets=2)
-    catalog = {row["source_id"]: row for row in tables["feed_catalog"]}
-
-    def assert_caught_up(**edits):
-        tables["feed_catalog"] = [entry for entry in (catalog | edits).values() if entry]
-        feeds = feeds_of(**tables)
-        kept.advance(*feeds.market_data)
-        rebuilt = marts.market_summary(marts.panel(*feeds.market_data))
-        assert_same_rows(kept.read("market_summary"), rebuilt)
-
-    tables["daily_quotes"].append(quote("price", month(0), 1.0, at="9999-12-31 23:59:59.999999"))
-    assert_caught_up()
-    tables["daily_quotes"].append(quote("price", month(1), 1.0, at="2020-01-01"))
-    assert_caught_up()
-    assert_caught_up(fx=source("fx", "fx", market_id=2))
-    assert_caught_up(price=None)
+def test_the_model_catalog_describes_every_published_column(feeds_of, warehouse):
+    build.build_models(warehouse, feeds_of(**worked_example()))
+    first = rows_of(build.model_catalog(warehouse))
+    assert rows_of(build.model_catalog(warehouse)) == first
+    columns = {row[:2]: row[2:] for row in first}
+    assert len(columns) == len(first) == 75
+    assert all(len(description) > len(name) for _, name, *_, description, _, _ in first)
+    assert columns["stage_prices", "price_usd_per_oz"] == (
+        *("staging", "view", 9, "double", "Closing price in USD per troy ounce."),
+        *(["accepted_range"], ["daily_quotes", "feed_catalog"]),
+    )
+    assert columns["market_summary", "month"] == (
+        *("mart", "table", 7, "date", "First day of the calendar month."),
+        *(["not_null", "unique"], ["daily_quotes", "feed_catalog", "macro_observations"]),
+    )

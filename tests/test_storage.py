@@ -1,6 +1,7 @@
 """Stored tables survive failed writes, and touch no more than they have to."""
 
 import os
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.tables import logged
+from troylake.jobs.mart_tables import MARKET_SUMMARY
 from troylake.runtime.files import Journal, Location
 from troylake.runtime.scratch import Scratch, shared_folder
+from troylake.runtime.session import setting
 from troylake.schemas import LONG, TABLES, MissingTable, struct
 from troylake.sources.feeds import Feeds
 from troylake.storage.audit import AuditLog
+from troylake.storage.batches import BatchTable
 from troylake.storage.lease import RunActive, exclusive_run
-from troylake.storage.tables import IncompleteTable, KeyedTable, PartitionedTable
+from troylake.storage.tables import BUCKET_BYTES_SETTING, IncompleteTable, KeyedTable, KeyShare
 from troylake.storage.warehouse import Warehouse
 
 SCHEMA = struct(key=LONG, value=LONG)
@@ -67,34 +71,58 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, place):
     assert_same_rows(table.read(), numbers(spark, 50))
 
 
-@pytest.mark.parametrize("folder_remains", [False, True])
-def test_a_swap_that_was_killed_is_finished_exactly_once(spark, place, folder_remains):
-    table = KeyedTable(place, SCHEMA, "key", buckets=1)
-    table.overwrite(numbers(spark, 5))
-    staged = numbers(spark, 5, value=1).withColumn("bucket", F.lit(0))
-    staged.write.partitionBy("bucket").parquet(str(place / ".spark-staging-killed"))
-    (place / "bucket=0").move_to(place / "_lost")
-    if folder_remains:
-        Path(str(place / "bucket=0")).mkdir()
+def test_a_writer_that_is_killed_before_its_commit_changes_nothing(spark, place, monkeypatch):
+    def killed(*_, **record):
+        raise KeyboardInterrupt
 
-    pytest.raises(IncompleteTable, table.read).match("unfinished")
-    for key in (0, 1):
-        changed = numbers(spark, key, key + 1, value=2)
-        table.replace(changed.select("key"), changed)
-    assert_same_rows(table.read(), enumerate([2, 2, 1, 1, 1]))
+    table = KeyedTable(place, SCHEMA, "key", buckets=4)
+    table.overwrite(numbers(spark, 5))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Journal, "append", killed)
+        table.overwrite(numbers(spark, 50, value=1))
+    assert_same_rows(table.read(), numbers(spark, 5))
+    table.replace(numbers(spark, 1).select("key"), numbers(spark, 1, value=2))
+    assert_same_rows(table.read(), enumerate([2, 0, 0, 0, 0]))
 
 
-def test_a_lost_bucket_is_reported_unless_it_was_being_emptied(spark, place):
+def test_a_lost_bucket_is_reported(spark, place):
     table, keys = KeyedTable(place, SCHEMA, "key", buckets=1), numbers(spark, 5).select("key")
     table.overwrite(numbers(spark, 5))
-    (place / "bucket=0").move_to(place / "_lost")
+    table.partitions()["0",].move_to(place / "_lost")
     pytest.raises(IncompleteTable, table.read).match("bucket=0 is missing")
     pytest.raises(IncompleteTable, table.replace, keys, numbers(spark, 0))
 
-    (place / "_lost").move_to(place / "bucket=0")
-    table.replace(keys, numbers(spark, 0))
-    (place / "bucket=0").move_to(place / "_lost")
-    assert table.read().isEmpty()
+
+def test_a_query_outlasts_a_later_write_and_versions_do_not_pile_up(spark, place):
+    table = KeyedTable(place, SCHEMA, "key")
+    for size in range(1, 7):
+        before = table.read()
+        table.overwrite(numbers(spark, size))
+        assert before.count() == size - 1
+    assert len([name for name in place.names() if name.startswith("version")]) == 3
+
+
+def test_a_table_gets_more_buckets_as_it_grows(spark, place):
+    table = KeyedTable(place, SCHEMA, "key")
+    with setting(spark, BUCKET_BYTES_SETTING, 20_000):
+        table.overwrite(numbers(spark, 10))
+        assert len(table.partitions()) == 1
+        table.merge(numbers(spark, 10, 50_000), lambda rows: rows)
+    assert len(table.partitions()) >= 4
+    assert table.changed_since(1) == KeyShare()
+    assert table.read().distinct().count() == table.read().count() == 50_000
+    assert (table.read_key(7).collect(), len(table.read_key(7).inputFiles())) == ([(7, 0)], 1)
+
+
+def test_what_changed_in_one_table_is_found_in_few_buckets_of_another(spark, place):
+    coarse, fine = (KeyedTable(place / str(n), SCHEMA, "key", buckets=n) for n in (4, 8))
+    for table in (coarse, fine):
+        table.overwrite(numbers(spark, 100))
+    assert not coarse.changed_since(1)
+    coarse.replace(numbers(spark, 7, 8).select("key"), numbers(spark, 0))
+    share = coarse.changed_since(1)
+    assert len(fine.read(share).inputFiles()) == 2
+    assert fine.read(share).exceptAll(coarse.read(share)).collect() == [(7, 0)]
 
 
 def test_storing_again_keeps_the_catalog_entry(spark, warehouse):
@@ -122,11 +150,46 @@ def test_a_named_table_is_replaced_wholly_or_not_at_all(spark, warehouse):
     assert warehouse.models.store("figures", numbers(spark, 5).where("key < 0")).count() == 0
 
 
-def test_overwriting_a_partitioned_table_leaves_nothing_of_the_old(spark, place):
-    table = PartitionedTable(place, SCHEMA, "key")
-    table.overwrite(numbers(spark, 4))
-    table.overwrite(numbers(spark, 3, 5, value=1))
-    assert_same_rows(table.read(), [(3, 1), (4, 1)])
+def summary_of(spark, months):
+    columns = {"source_id": F.lit("AU"), "month": F.add_months(F.lit("2020-01-01"), "id")}
+    return spark.range(months).withColumns(columns).to(MARKET_SUMMARY.schema)
+
+
+def published_summary(warehouse):
+    """How many rows and partitions a SQL reader finds."""
+    name, sql = warehouse.models.qualified(MARKET_SUMMARY.name), warehouse.spark.sql
+    return sql(f"SELECT * FROM {name}").count(), sql(f"SHOW PARTITIONS {name}").count()
+
+
+def test_a_shrinking_rebuild_leaves_only_its_months_and_runs_no_job_for_others(spark, warehouse):
+    MARKET_SUMMARY.store(warehouse.models, summary_of(spark, 60))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    MARKET_SUMMARY.store(warehouse.models, summary_of(spark, 1))
+    assert scheduler.numTotalJobs() - jobs_before <= 3
+    assert published_summary(warehouse) == (1, 1)
+
+
+@pytest.mark.parametrize("step", ["CREATE TABLE", " ADD ", "summary RENAME", r"draft\w+ RENAME"])
+def test_a_rebuild_that_fails_in_the_catalog_leaves_one_whole_build(
+    spark, warehouse, monkeypatch, step
+):
+    sql = spark.sql
+
+    def failing_sql(statement):
+        if re.search(step, statement):
+            raise OSError("the metastore is away")
+        return sql(statement)
+
+    MARKET_SUMMARY.store(warehouse.models, summary_of(spark, 6))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="metastore"):
+        patch.setattr(spark, "sql", failing_sql)
+        MARKET_SUMMARY.store(warehouse.models, summary_of(spark, 2))
+    assert published_summary(warehouse) == (6, 6)
+    MARKET_SUMMARY.publish(warehouse.models)
+    assert published_summary(warehouse) == (2, 2)
+    listed = spark.catalog.listTables(warehouse.models.name)
+    assert [table.name for table in listed if not table.isTemporary] == [MARKET_SUMMARY.name]
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
@@ -242,14 +305,14 @@ def test_a_repeated_load_keeps_the_fetches_of_its_first_try(spark, warehouse):
 
 @pytest.mark.parametrize(("failures", "stored"), [(2, 1), (3, 0)])
 def test_an_audit_append_is_tried_three_times(spark, warehouse, monkeypatch, failures, stored):
-    write, waits = PartitionedTable.overwrite_partitions, []
+    write, waits = BatchTable.add, []
 
-    def flaky_write(table, rows):
+    def flaky_write(table, batch, rows):
         if len(waits) < failures:
             raise OSError("storage is away")
-        write(table, rows)
+        write(table, batch, rows)
 
-    monkeypatch.setattr(PartitionedTable, "overwrite_partitions", flaky_write)
+    monkeypatch.setattr(BatchTable, "add", flaky_write)
     log = AuditLog(warehouse.landing, sleep=waits.append)
     rows = spark.createDataFrame([logged("AU", "2026-01-01")], TABLES["ingestion_log"])
     if stored:

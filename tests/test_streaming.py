@@ -7,16 +7,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import as_arrow, day, observation, quote, reply, source
+from tests.tables import as_arrow, day, observation, quote, reply, source, worked_example
+from troylake.dashboard import Dashboard
+from troylake.jobs import build
+from troylake.jobs.incremental import MartSet
+from troylake.jobs.mart_tables import MARTS, VALUATION_INDEX
+from troylake.queries.dashboard import kpi_snapshot
 from troylake.queries.registry import plain_sql
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import QUOTES, SERIES
 from troylake.sources.feeds import Feeds
+from troylake.storage.batches import BatchTable
+from troylake.storage.warehouse import Warehouse
 from troylake.streaming.ingestion import ProviderHealth, SnapshotIngest
 from troylake.streaming.job import backfill_stream, read_stream
 from troylake.streaming.quotes import DailyCloses, MonthlyPrices, PriceTiles, QuoteLanding
-from troylake.streaming.valuation import LiveValuation, RunningTotals
+from troylake.streaming.valuation import LiveValuation
+
+
+def valuation_mart(root, feeds) -> MartSet:
+    models = Warehouse.scratch(feeds.spark, str(root)).models
+    return MartSet(models, feeds.catalog, kept=[VALUATION_INDEX])
+
 
 JOBS = {
     "stream_quote_landing": (lambda at, f: QuoteLanding(at, f.catalog), [QUOTES.table]),
@@ -29,7 +42,7 @@ JOBS = {
         [SERIES.reply_table],
     ),
     "stream_valuation_refresh": (
-        lambda at, f: LiveValuation(at, f.catalog, 2),
+        lambda at, f: LiveValuation(at, valuation_mart(at, f)),
         [QUOTES.table, SERIES.table],
     ),
 }
@@ -128,16 +141,62 @@ def test_a_job_at_an_interval_takes_in_files_while_it_runs(spark, warehouse, tmp
         running.stop()
 
 
-def test_running_totals_survive_repeats_and_going_around_the_ring(spark, warehouse):
-    totals = RunningTotals(warehouse.root, fold_every=2)
-    schema = "kind string, source_id string, month date, total double, row_count long"
-    sizes = [1, 2, 0, 3, 1, 0, 2]
-    for batch_id, size in enumerate(sizes):
-        batch = spark.createDataFrame([("quotes", "AU", day("2020-01-01"), 1.0, 1)] * size, schema)
-        totals.add(batch, batch_id)
-        totals.add(batch, batch_id)
-        counted = sum(row.row_count for row in totals.parts(batch_id).collect())
-        assert counted == sum(sizes[: batch_id + 1])
+MANY = [f"source {number}" for number in range(40)]
+
+
+@pytest.mark.parametrize("name", ["stream_daily_closes", "stream_monthly_prices"])
+def test_a_new_quote_rewrites_one_bucket_of_its_own_year(feeds_of, warehouse, buckets_read, name):
+    history = [quote(name, f"{year}-01-01", 1.0) for name in MANY for year in (2018, 2019, 2020)]
+    feeds = feeds_of(feed_catalog=[*map(source, MANY)], daily_quotes=history)
+    job = JOBS[name][0](warehouse.root, feeds)
+    job.process(feeds.quotes, 0)
+    before = set(job.read().inputFiles())
+    buckets_read.clear()
+    job.process(feeds_of(daily_quotes=[quote(MANY[0], "2020-06-01", 2.0)]).quotes, 1)
+    assert [len(buckets) for buckets in buckets_read.values()] == [1]
+    assert (len(before), len(before - set(job.read().inputFiles()))) == (6, 1)
+    assert job.read().count() == len(history) + 1
+
+
+def test_a_reply_reads_no_earlier_history_and_not_the_original_table(
+    feeds_of, warehouse, bucketed, buckets_read, monkeypatch
+):
+    def replies(names, **options):
+        answers = [reply(name, [("2020-01", 1.0)], **options) for name in names]
+        return feeds_of(series_responses=answers).read(SERIES.reply_table)
+
+    def noting_read(table, only):
+        batches.update(only)
+        return read(table, only)
+
+    feeds = feeds_of(feed_catalog=[source(name, "fx") for name in MANY])
+    job = SnapshotIngest(warehouse.root, feeds.catalog, feeds.observations, SERIES)
+    job.process(replies(MANY), 0)
+    batches, read, job.original = set(), BatchTable.read, None
+    monkeypatch.setattr(BatchTable, "read", noting_read)
+    buckets_read.clear()
+    job.process(replies(MANY[:1], at="2026-05-01"), 1)
+    assert (batches, [len(buckets) for buckets in buckets_read.values()]) == ({1}, [1, 1])
+    assert sorted(row.ingested_at.month for row in job.read().collect()) == [4] * 39 + [5]
+
+
+def test_a_streamed_quote_reaches_the_dashboard_through_its_own_buckets(
+    spark, feeds_of, folder_of, warehouse, bucketed, buckets_read
+):
+    tables, late = worked_example(), quote("price", "2020-02-20", 1400.0)
+    tables["feed_catalog"] += map(source, MANY)
+    tables["daily_quotes"] += [quote(name, "2020-01-01", 1.0) for name in MANY]
+    feeds, arrived = feeds_of(**tables), feeds_of(daily_quotes=[late])
+    build.build_models(warehouse, feeds)
+    job = LiveValuation(warehouse.root / "stream", build.published_marts(warehouse, feeds))
+    buckets_read.clear()
+    job.process(job.prepare(arrived.quotes, arrived.observations), 0)
+    assert len(buckets_read["quotes"]) <= 4
+    assert [len(buckets_read[mart.name]) for mart in MARTS] == [1] * 5
+
+    tables["daily_quotes"].append(late)
+    shown, rebuilt = Dashboard(warehouse, feeds).kpis(), kpi_snapshot(spark, folder_of(**tables))
+    assert_same_rows(shown, rebuilt)
 
 
 def test_a_table_in_one_file_is_replayed_in_several_batches(spark, feeds_of, warehouse):
@@ -145,4 +204,4 @@ def test_a_table_in_one_file_is_replayed_in_several_batches(spark, feeds_of, war
     feeds = feeds_of(feed_catalog=[source("AU")], daily_quotes=quotes)
     job = QuoteLanding(warehouse.root, feeds.catalog)
     assert job.catch_up(backfill_stream(feeds, QUOTES.table)).count() == 10
-    assert job.accepted.partitions() == ["0", "1", "2"]
+    assert job.accepted.batches() == ["0", "1", "2"]

@@ -6,27 +6,27 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
 from troylake.dashboard import Dashboard
 from troylake.jobs import build, raw_load, refresh
-from troylake.jobs.incremental import InstrumentMarts
 from troylake.jobs.lake_load import LakeLoader
+from troylake.jobs.recovery import recover_stale_sources
 from troylake.operators.checks import ChecksFailed
 from troylake.queries.registry import QUERIES
 from troylake.runtime.session import build_session
-from troylake.schemas import FEED_KINDS, QUOTES, SERIES, SUCCESS, MissingTable
-from troylake.sources.clients import JsonClient, dbnomics_client, yfinance_client
+from troylake.schemas import FEED_KINDS, QUOTES, SERIES, SUCCESS, TABLES, MissingTable
+from troylake.sources.clients import JsonClient, public_clients
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import LiveProvider, Provider, RecordedProvider
+from troylake.sources.replies import Retries
 from troylake.sources.starter import write_starter_feeds
 from troylake.sources.workbooks import read_workbook_folder
 from troylake.storage.lease import RunActive, exclusive_run
 from troylake.storage.warehouse import Warehouse
 from troylake.streaming.ingestion import ProviderHealth, SnapshotIngest
-from troylake.streaming.job import read_stream
+from troylake.streaming.job import StreamJob, read_stream
 from troylake.streaming.quotes import DailyCloses, MonthlyPrices, PriceTiles, QuoteLanding
 from troylake.streaming.valuation import LiveValuation
 
@@ -42,7 +42,6 @@ _STREAMS = {
     "daily_closes": (lambda at, feeds: DailyCloses(at), [QUOTES.table]),
     "monthly_prices": (lambda at, feeds: MonthlyPrices(at, feeds.catalog), [QUOTES.table]),
     "price_tiles": (lambda at, feeds: PriceTiles(at, feeds.catalog), [QUOTES.table]),
-    "valuation": (lambda at, feeds: LiveValuation(at, feeds.catalog), [QUOTES.table, SERIES.table]),
     "provider_health": (lambda at, feeds: ProviderHealth(at, feeds.catalog), ["ingestion_log"]),
     "series_ingest": (
         lambda at, feeds: SnapshotIngest(at, feeds.catalog, feeds.observations, SERIES),
@@ -70,14 +69,17 @@ def _init(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Fetch all sources, rebuild all models and check them."""
-    report = refresh.full_refresh(*_places(options), _provider(options), options.strict)
+    provider, retries = _provider(options), _retries(options)
+    report = refresh.full_refresh(*_places(options), provider, options.strict, retries)
     _deliver(report.orderBy("passed", "model", "column_name"), options)
 
 
 def _daily(options: argparse.Namespace) -> int:
     """Run the unfinished tasks of one day's refresh."""
-    tasks, provider = options.task or refresh.TASKS, _provider(options)
-    run = refresh.DailyRun(*_places(options), options.run_id, provider, options.retry_seconds)
+    tasks, provider, retries = options.task or refresh.TASKS, _provider(options), _retries(options)
+    run = refresh.DailyRun(
+        *_places(options), options.run_id, provider, options.retry_seconds, retries=retries
+    )
     statuses = run.run(tasks)
     for task in refresh.TASKS:
         print(f"{task}: {statuses.get(task, 'not run')}")
@@ -93,20 +95,35 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _catch_up(options: argparse.Namespace) -> None:
-    """Update the incremental marts, rebuilding only the instruments that new rows affect."""
+    """Update the published marts, rebuilding only the instruments that changes affect."""
     warehouse, feeds = _places(options)
-    marts = InstrumentMarts(warehouse.root / "incremental")
     with exclusive_run(warehouse.root):
-        build.attach_sources(warehouse, feeds)
-        marts.advance(*map(warehouse.landing.table, ("feed_catalog", QUOTES.table, SERIES.table)))
-    _deliver(marts.read("valuation_index"), options)
+        build.catch_up(warehouse, feeds)
+    _deliver(warehouse.models.table("valuation_index"), options)
+
+
+def _recover(options: argparse.Namespace) -> None:
+    """Fetch only the sources that have gone stale."""
+    warehouse, feeds = _places(options)
+    with exclusive_run(warehouse.root):
+        report = recover_stale_sources(warehouse, feeds, _provider(options), _retries(options))
+    _deliver(report, options)
+
+
+def _describe(options: argparse.Namespace) -> None:
+    """List every column of the published models with its description, checks and sources."""
+    warehouse, feeds = _places(options)
+    with exclusive_run(warehouse.root):
+        build.attach_models(warehouse, feeds)
+        described = build.model_catalog(warehouse)
+    _deliver(described, options)
 
 
 def _load_lake(options: argparse.Namespace) -> None:
     """Fetch into a lake folder and load the warehouse tables from it."""
     loader = LakeLoader(*_places(options), options.lake)
     with exclusive_run(loader.warehouse.root):
-        loader.refresh(_provider(options))
+        loader.refresh(_provider(options), _retries(options))
     _deliver(loader.holdings(), options)
 
 
@@ -122,14 +139,34 @@ def _load_raw(options: argparse.Namespace) -> None:
     _deliver(report, options)
 
 
+def _load_workbooks(options: argparse.Namespace) -> None:
+    """Land the sheets that a manifest lists, and report the files that are absent."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.warehouse, options.name)
+    manifest = spark.read.schema(TABLES["workbooks"]).json(options.manifest, mode="FAILFAST")
+    with exclusive_run(warehouse.root):
+        report = raw_load.load_listed_workbooks(warehouse, options.workbooks, manifest)
+    _deliver(report, options)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
     warehouse, feeds = _places(options)
-    make_job, tables = _STREAMS[options.job]
-    job = make_job(warehouse.root / "streams" / options.job, feeds)
-    streams = [read_stream(feeds.spark, f"{options.arrivals}/{name}", name) for name in tables]
-    job.start(*streams, every=options.every).awaitTermination()
-    _deliver(job.read(), options)
+    folder = warehouse.root / "streams" / options.job
+
+    def run(job: StreamJob, tables: Sequence[str]) -> None:
+        streams = [read_stream(feeds.spark, f"{options.arrivals}/{name}", name) for name in tables]
+        job.start(*streams, every=options.every).awaitTermination()
+        _deliver(job.read(), options)
+
+    if options.job == "valuation":
+        # This job writes the published marts, so it excludes their other writers.
+        with exclusive_run(warehouse.root):
+            job = LiveValuation(folder, build.published_marts(warehouse, feeds))
+            run(job, [QUOTES.table, SERIES.table])
+    else:
+        make_job, tables = _STREAMS[options.job]
+        run(make_job(folder, feeds), tables)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -159,12 +196,14 @@ def _provider(options: argparse.Namespace) -> Provider:
     if options.url:
         return LiveProvider({kind.name: JsonClient(options.url) for kind in FEED_KINDS})
     if options.live:
-        if not (find_spec("yfinance") and find_spec("dbnomics")):
-            raise ModuleNotFoundError("--live needs the optional packages: install troylake[live]")
-        return LiveProvider({QUOTES.name: yfinance_client, SERIES.name: dbnomics_client})
+        return LiveProvider(public_clients())
     return RecordedProvider(Feeds(build_session(), options.feeds))
 
 
+def _retries(options: argparse.Namespace) -> Retries:
+    return Retries(options.max_attempts, options.base_delay)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -173,13 +212,20 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, stored, fetching, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    feeds, stored, fetching, retrying, output = groups
     feeds.add_argument("--feeds", required=True, help="folder of the input tables")
     stored.add_argument("--warehouse", required=True, help="folder that the jobs write to")
     stored.add_argument("--name", default="troylake", help="prefix of the catalog namespaces")
     provider = fetching.add_mutually_exclusive_group()
     provider.add_argument("--live", action="store_true", help="call DBnomics and Yahoo Finance")
     provider.add_argument("--url", help="read JSON from this URL, with {source_id} filled in")
+    retrying.add_argument(
+        "--max-attempts", type=int, default=Retries.max_attempts, help="calls per fetch"
+    )
+    retrying.add_argument(
+        "--base-delay", type=float, default=Retries.base_delay, help="seconds before a second call"
+    )
     output.add_argument("--output", help="write all rows to this new folder, instead of a preview")
 
     parser = argparse.ArgumentParser(prog="troylake", description=__doc__)
@@ -192,22 +238,27 @@ def _parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     command("init", _init, feeds)
-    option = command("refresh", _refresh, feeds, stored, fetching, output)
+    option = command("refresh", _refresh, feeds, stored, fetching, retrying, output)
     option("--strict", action="store_true", help="fail if a check does")
-    option = command("daily", _daily, feeds, stored, fetching)
+    option = command("daily", _daily, feeds, stored, fetching, retrying)
     option("--run-id", default=datetime.now(UTC).date().isoformat(), help="default: today in UTC")
     option("--task", action="append", choices=refresh.TASKS, help="run only this; repeatable")
     option("--retry-seconds", type=float, default=refresh.TASK_RETRY_SECONDS)
     command("build", _build, feeds, stored, output)
     command("catch-up", _catch_up, feeds, stored, output)
-    option = command("load-lake", _load_lake, feeds, stored, fetching, output)
+    command("recover", _recover, feeds, stored, fetching, retrying, output)
+    command("describe", _describe, feeds, stored, output)
+    option = command("load-lake", _load_lake, feeds, stored, fetching, retrying, output)
     option("--lake", required=True, help="folder or bucket for the snapshot files")
     option = command("load-raw", _load_raw, feeds, stored, fetching, output)
     option("kind", choices=_RAW_LOADERS)
     option("--workbooks", help="folder of xlsx files; default: the workbooks table")
     option("--sheet", help="tab to read from those files; default: the first")
+    option = command("load-workbooks", _load_workbooks, stored, output)
+    option("--workbooks", required=True, help="folder of xlsx files")
+    option("--manifest", required=True, help="JSON lines of target_table, file_path, sheet_name")
     option = command("stream", _stream, feeds, stored, output)
-    option("job", choices=_STREAMS)
+    option("job", choices=["valuation", *_STREAMS])
     option("--arrivals", required=True, help="folder with a subfolder of new files per table")
     option("--every", help="keep running at an interval such as '1 minute'")
     option = command("dashboard", _dashboard, feeds, stored, output)

@@ -12,6 +12,18 @@ from troylake.sources.feeds import Feeds
 from troylake.storage.audit import AuditLog
 from troylake.storage.warehouse import Warehouse
 
+_MONTHLY_FIGURES = (
+    "avg_gold_price_usd",
+    "total_gold_reserves_tonnes",
+    "rolling_corr_12m",
+    "avg_rate",
+    "valuation_score",
+    "total_etf_flow_usd_mn",
+    "avg_dxy",
+    "yearly_price_usd",
+    "latest_score",
+)
+
 
 class Dashboard:
     """Each method is one panel, in the order in which it is shown.
@@ -47,6 +59,22 @@ class Dashboard:
         months = serving.period_overview(*self._quotes(), self._scored_summary(), start, end)
         return months.orderBy("source_id", "month")
 
+    def monthly_figures(self) -> DataFrame:
+        """The main figures of all five marts side by side, with the headline score."""
+        month, year = ["source_id", "month"], ["source_id", "market_year"]
+        drivers = self._model("market_drivers").withColumnRenamed("market_month", "month")
+        yearly_price = F.col("avg_gold_price_usd").alias("yearly_price_usd")
+        return (
+            self._scored_summary()
+            .withColumn("market_year", F.year("month"))
+            .join(self._model("price_rate_correlation").select(*month, "avg_rate"), month, "left")
+            .join(drivers, month, "left")
+            .join(self._model("supply_vs_price").select(*year, yearly_price), year, "left")
+            .join(self.kpis().select("source_id", "latest_score"), "source_id", "left")
+            .select(*month, *_MONTHLY_FIGURES)
+            .orderBy(month)
+        )
+
     def drivers(self) -> DataFrame:
         """The charts of fund activity and of the dollar index."""
         points = serving.driver_series(self._model("market_drivers"))

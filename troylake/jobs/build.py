@@ -3,19 +3,21 @@
 import logging
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.jobs import mart_tables
+from troylake.jobs.incremental import MartSet
 from troylake.jobs.ingest import snapshot_table
 from troylake.operators.checks import raise_on_failure, stack, validate
 from troylake.operators.joins import union_all
-from troylake.plans import marts, monthly, staging
+from troylake.plans import staging
 from troylake.plans.quality import MART_CHECKS, STAGING_CHECKS
-from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
-from troylake.schemas import FEED_KINDS, QUOTES, SERIES, TABLES
+from troylake.schemas import FEED_KINDS, TABLES, FeedKind
 from troylake.sources.feeds import Feeds
+from troylake.storage.tables import KeyedTable
 from troylake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,8 +35,7 @@ def attach_sources(warehouse: Warehouse, feeds: Feeds) -> None:
     snapshots = {kind.table: snapshot_table(landing.folder, feeds, kind) for kind in FEED_KINDS}
     for name in staging.INPUT_TABLES:
         if name in snapshots and snapshots[name].exists():
-            snapshots[name].check_whole()
-            landing.register_partitioned(name, snapshots[name].files)
+            landing.publish(name, snapshots[name])
         else:
             landing.register(name, feeds.location(name), TABLES[name])
 
@@ -43,52 +44,43 @@ def publish_staging(warehouse: Warehouse) -> None:
     """Define the staging views over the landing namespace."""
     for name, model in staging.MODELS.items():
         definition = model.view(warehouse.landing.qualified)
-        warehouse.models.publish_view(name, definition, staging.DESCRIPTIONS[name])
+        columns = {column: staging.COLUMN_DESCRIPTIONS[column] for column in model.columns}
+        warehouse.models.publish_view(name, definition, staging.DESCRIPTIONS[name], columns)
 
 
-def build_marts(warehouse: Warehouse) -> None:
-    """Rebuild the five mart tables from one scan of each landed table."""
-    landed, models = warehouse.landing.table, warehouse.models
-    catalog = landed("feed_catalog")
-    with Scratch(warehouse.spark) as scratch:
-        quote_totals = scratch.materialize(monthly.totals(landed(QUOTES.table), QUOTES))
-
-        def valuation_chain() -> None:
-            observation_totals = monthly.poolable(landed(SERIES.table), SERIES, catalog)
-            panel = marts.panel_of_totals(catalog, quote_totals, observation_totals)
-            scored = scratch.materialize(marts.with_score(panel).drop(*marts.COMPONENTS))
-            for mart, read_off in mart_tables.PANEL_MARTS:
-                mart.store(models, read_off(scored))
+def published_marts(warehouse: Warehouse, feeds: Feeds) -> MartSet:
+    """The five marts that the dashboard reads."""
+    return MartSet(warehouse.models, feeds.catalog, feeds.read("supply_plans"))
 
-        def drivers() -> None:
-            mart_tables.MARKET_DRIVERS.store(models, marts.market_drivers(catalog, quote_totals))
 
-        def supply() -> None:
-            estimate = staging.stage("stage_supply_estimate", landed)
-            rows = marts.supply_vs_price(catalog, quote_totals, estimate)
-            mart_tables.SUPPLY_VS_PRICE.store(models, rows)
-
-        run_together(warehouse.spark, valuation_chain, drivers, supply)
+def build_marts(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Rebuild the five mart tables from one scan of each landed table."""
+    published_marts(warehouse, feeds).build(_snapshots(warehouse, feeds))
 
 
 def build_models(warehouse: Warehouse, feeds: Feeds) -> None:
     """Publish the ten staging views and rebuild the five marts. Any failure is raised."""
     attach_sources(warehouse, feeds)
     run_together(
-        warehouse.spark, partial(publish_staging, warehouse), partial(build_marts, warehouse)
+        warehouse.spark, partial(publish_staging, warehouse), partial(build_marts, warehouse, feeds)
     )
     logger.info("Rebuilt the models of %s", warehouse.models.name)
 
 
+def catch_up(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Make the published models equal to a rebuild, recomputing only the affected instruments."""
+    attach_models(warehouse, feeds)
+    published_marts(warehouse, feeds).catch_up(_snapshots(warehouse, feeds))
+
+
 def attach_models(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Make an earlier build readable by name in a session whose catalog doesn't know it."""
-    if all(map(warehouse.models.has, ALL_CHECKS)):
-        return
+    """Make the last build readable by name, whichever session made it."""
     attach_sources(warehouse, feeds)
-    publish_staging(warehouse)
+    if not all(map(warehouse.models.has, staging.MODELS)):
+        publish_staging(warehouse)
     for mart in mart_tables.MARTS:
-        if mart.is_stored(warehouse.models):
-            mart.register(warehouse.models)
+        if mart.files(warehouse.models).exists():
+            mart.publish(warehouse.models)
 
 
 def model_inventory(warehouse: Warehouse) -> DataFrame:
@@ -106,6 +98,32 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def model_catalog(warehouse: Warehouse) -> DataFrame:
+    """Store and return every column of the published models, with what the catalog says of it.
+
+    Beside its type and description, a row has the model's inventory, the names of the column's
+    ``checks`` and the ``source_tables`` that the model is built from.
+    """
+    inputs = {name: model.inputs for name, model in staging.MODELS.items()}
+    inputs |= {mart.name: mart.inputs for mart in mart_tables.MARTS}
+    columns = [
+        {
+            "model": model,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+            "description": field.metadata["comment"],
+            "checks": sorted(c.name for c in ALL_CHECKS[model] if c.column == field.name),
+            "source_tables": sorted(tables),
+        }
+        for model, tables in inputs.items()
+        for field in warehouse.models.table(model).schema
+    ]
+    described = warehouse.spark.createDataFrame(pa.Table.from_pylist(columns))
+    inventory = model_inventory(warehouse)
+    order = [*described.columns[:2], *inventory.columns[1:], *described.columns[2:]]
+    return warehouse.models.store("model_catalog", described.join(inventory, "model").select(order))
+
+
 def mart_profile(warehouse: Warehouse) -> DataFrame:
     """``model, column_name, row_count, null_rows`` of the stored marts.
 
@@ -134,14 +152,39 @@ def mart_report(warehouse: Warehouse) -> DataFrame:
     return validate(stack(tables), MART_CHECKS)
 
 
-def validate_models(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def validate_models(warehouse: Warehouse) -> DataFrame:
     """Run every check on the published models and store the outcome as ``quality_report``.
 
-    Failed checks remove no rows. With ``strict`` they raise ``ChecksFailed``, after the report is
-    stored.
+    Failed checks remove no rows.
     """
-    staging_report = validate(staging.stacked(warehouse.landing.table), STAGING_CHECKS)
-    report = warehouse.models.store("quality_report", staging_report.union(mart_report(warehouse)))
-    if strict:
-        raise_on_failure(report)
-    return report
+    return _store_report(warehouse, _staging_report(warehouse))
+
+
+def build_and_validate(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
+    """``build_models`` and ``validate_models``, checking staging while the marts are built."""
+    with Scratch(warehouse.spark) as scratch:
+
+        def check_staging() -> DataFrame:
+            attach_sources(warehouse, feeds)
+            publish_staging(warehouse)
+            return scratch.materialize(_staging_report(warehouse))
+
+        marts = partial(build_marts, warehouse, feeds)
+        return _store_report(warehouse, run_together(warehouse.spark, check_staging, marts)[0])
+
+
+def _staging_report(warehouse: Warehouse) -> DataFrame:
+    return validate(staging.stacked(warehouse.landing.table), STAGING_CHECKS)
+
+
+def _store_report(warehouse: Warehouse, staging_report: DataFrame) -> DataFrame:
+    return warehouse.models.store("quality_report", staging_report.union(mart_report(warehouse)))
+
+
+def _snapshots(warehouse: Warehouse, feeds: Feeds) -> dict[FeedKind, KeyedTable]:
+    """The landed tables; raises ``MissingTable`` for one that is neither stored nor fed."""
+    tables = {kind: snapshot_table(warehouse.landing.folder, feeds, kind) for kind in FEED_KINDS}
+    for kind, table in tables.items():
+        if not table.exists():
+            feeds.location(kind.table)
+    return tables

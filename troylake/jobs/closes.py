@@ -19,12 +19,14 @@ _SCHEMA = struct(
 class CloseTable:
     """One close per source and day.
 
-    It is bucketed by day, since new quotes cover many sources but few days. The newest version wins
-    a merge, so merges can come in any order and any number of times, and nothing is ever deleted.
+    Each year has its own source buckets, so today's quotes rewrite no old history and one source's
+    history rewrites no other bucket. The newest version wins a merge, so merges can come in any
+    order and any number of times, and nothing is ever deleted.
     """
 
     def __init__(self, location: Location, buckets: int | None = None):
-        self._table = KeyedTable(location, _SCHEMA, "quote_date", buckets)
+        years = F.year("quote_date")
+        self._table = KeyedTable(location, _SCHEMA, "source_id", buckets, ranges=years)
 
     def start_from(self, quotes: DataFrame) -> None:
         """Create the table with the current closes of ``quotes``, unless it exists."""

@@ -1,120 +1,270 @@
-"""Keeping marts current by rebuilding only the instruments that new rows affect.
+"""Keeping the published marts current by rebuilding only the instruments that a change affects.
 
 Appending can't work: one late row changes up to twelve correlations, and a new extreme rescales all
 of an instrument's scores. But no instrument depends on another, so it is the unit of a rebuild.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from troylake.functions.dates import clock_time
-from troylake.jobs.mart_tables import PANEL_MARTS, Mart
+from troylake.jobs.mart_tables import MARKET_DRIVERS, MARTS, PANEL_MARTS, SUPPLY_VS_PRICE, Mart
 from troylake.operators.joins import lookup, union_all
-from troylake.plans import marts
-from troylake.plans.catalog import instruments, prefilter, sources
-from troylake.runtime.files import Location
+from troylake.plans import marts, monthly, staging
+from troylake.plans.catalog import instruments, sources
+from troylake.runtime.files import Journal
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
-from troylake.schemas import LONG, SERIES, TEXT, TIME, struct
-from troylake.storage.tables import KeyedTable, read_table, replace_table
+from troylake.schemas import (
+    DATE,
+    DOUBLE,
+    FEED_KINDS,
+    LONG,
+    QUOTES,
+    SERIES,
+    TABLES,
+    TEXT,
+    TIME,
+    FeedKind,
+    struct,
+)
+from troylake.storage.tables import KeyedTable, empty_frame, read_table, replace_table
+from troylake.storage.warehouse import Namespace
 
-_COVERAGE = struct(source_id=TEXT, market_id=LONG, feed_role=TEXT, row_count=LONG, last_load=TIME)
+MONTH_KEY = ("source_id", "month")
+_TOTALS = struct(
+    source_id=TEXT,
+    month=DATE,
+    total=DOUBLE,
+    row_count=LONG,
+    checksum=LONG,
+    last_load=TIME,
+    batch_id=LONG,
+)
+# A catalog entry, or a supply plan as an entry with a role of its own.
+_ENTRY = struct(source_id=TEXT, market_id=LONG, feed_role=TEXT, parameters=TEXT)
+_PLAN_ROLE = "supply_plan"
 
+Landed = Mapping[FeedKind, DataFrame]
 
-def valuation_sources(catalog: DataFrame) -> DataFrame:
-    """The catalog entries that the valuation depends on."""
-    return sources(catalog, "price", *SERIES.roles)
 
+def affected_catalog(
+    catalog: DataFrame, changed: DataFrame, drivers: Sequence[str] = SERIES.roles
+) -> DataFrame:
+    """The instruments that the ``changed`` catalog entries affect, and the drivers they need.
 
-def affected_catalog(catalog: DataFrame, changed: DataFrame) -> DataFrame:
-    """The instruments that the ``changed`` catalog entries affect, and the series they need.
-
-    An instrument is affected by its own rows and by those of its market's economic series.
+    An instrument is affected by its own rows and by those of its market's ``drivers``.
     """
-    changed, is_series = valuation_sources(changed), F.col("feed_role") != "price"
-    markets = changed.groupBy("market_id").agg(F.bool_or(is_series).alias("series_changed"))
-    flags = changed.select("source_id").distinct().withColumn("changed", F.lit(True))
+    changed, is_driver = sources(changed, "price", *drivers), F.col("feed_role") != "price"
+    markets = changed.groupBy("market_id").agg(F.bool_or(is_driver).alias("driver_changed"))
+    flags = instruments(changed).select("source_id").distinct().withColumn("changed", F.lit(True))
     return (
-        lookup(valuation_sources(catalog), markets, ["market_id"])
+        lookup(sources(catalog, "price", *drivers), markets, ["market_id"])
         .join(flags, "source_id", "left")
-        .where(is_series | F.col("series_changed") | F.col("changed"))
+        .where(is_driver | F.col("driver_changed") | F.col("changed"))
         .select("source_id", "market_id", "feed_role")
     )
 
 
-class InstrumentMarts:
-    """The correlation, summary and valuation marts, stored so that instruments can be replaced.
+def traced_readings(rows: DataFrame, kind: FeedKind) -> DataFrame:
+    """Each value as a total of one row, with its load time and a checksum that can be added up."""
+    readings = monthly.readings(rows, kind, F.col("ingested_at").alias("last_load"))
+    return readings.withColumn("checksum", F.shiftright(F.xxhash64("total"), 32))
+
+
+def added_up(groups: GroupedData) -> DataFrame:
+    """The totals of groups of readings, or of totals."""
+    sums = (F.sum(name).alias(name) for name in ("total", "row_count", "checksum"))
+    return groups.agg(*sums, F.max("last_load").alias("last_load"))
+
+
+class _Family(NamedTuple):
+    """Marts that are read off one ``plan`` of the catalog and the totals of some ``kinds``."""
+
+    marts: Sequence[Mart]
+    plan: Callable[..., DataFrame]
+    kinds: Sequence[FeedKind]
+    drivers: Sequence[str]
 
-    Beside them lies their coverage: each source's market, role, row count and last load time as of
-    the last build. Unlike a single cut-off time, that also reveals rows that land with an old load
-    time, and edits of the catalog.
+
+class MartSet:
+    """The marts of a namespace, and the monthly totals per source that they are built from.
+
+    Totals and marts are bucketed by source, so a change reads and rewrites only its own buckets.
+    Every mart is replaced in one commit. After an update that didn't finish, the next one rebuilds
+    everything.
     """
 
     def __init__(
-        self, folder: Location, buckets: int | None = None, kept: Sequence[Mart] | None = None
+        self,
+        models: Namespace,
+        catalog: DataFrame,
+        plans: DataFrame | None = None,
+        kept: Sequence[Mart] = MARTS,
     ):
-        self.spark, self._coverage = folder.spark, folder / "coverage"
-        self._read_off = {m.name: read for m, read in PANEL_MARTS if kept is None or m in kept}
-        self._tables = {
-            mart.name: KeyedTable(folder / mart.name, mart.schema, "source_id", buckets)
-            for mart, _ in PANEL_MARTS
-        }
+        self.spark, self.catalog, self._models, self._kept = models.spark, catalog, models, kept
+        self._plans = empty_frame(self.spark, TABLES["supply_plans"]) if plans is None else plans
+        folder = models.folder / "mart_inputs"
+        self.totals = {k: KeyedTable(folder / k.name, _TOTALS, "source_id") for k in FEED_KINDS}
+        self._built_entries, self._updates = folder / "entries", Journal(folder / "updates")
 
-    def read(self, name: str) -> DataFrame:
-        return self._tables[name].read()
+    def read(self, mart: Mart) -> DataFrame:
+        return mart.files(self._models).read()
 
     def covered_through(self) -> datetime | None:
         """The last load time that the marts reflect, if any."""
-        return read_table(self._coverage, _COVERAGE).agg(F.max("last_load")).first()[0]
+        totals = union_all(table.read() for table in self.totals.values())
+        return totals.agg(F.max("last_load")).first()[0]
 
-    def advance(
-        self,
-        catalog: DataFrame,
-        quotes: DataFrame,
-        observations: DataFrame,
-        until: datetime | None = None,
-    ) -> None:
-        """Take in the rows ingested before ``until``, or all, whatever dates they describe.
+    def build(self, snapshots: Mapping[FeedKind, KeyedTable]) -> None:
+        """Rebuild everything from one scan of each landed table."""
+        with self.update(_revisions(snapshots)) as scratch:
+            self._build({kind: table.read() for kind, table in snapshots.items()}, scratch)
+
+    def catch_up(self, snapshots: Mapping[FeedKind, KeyedTable]) -> None:
+        """Make the marts equal to a rebuild, after any change to snapshots, catalog or plans.
+
+        Only the snapshot buckets that were written since the last update are read. Their checksums
+        show which sources really differ, whatever their row counts and load times say.
+        """
+        seen = self._last_update()
+        if seen is None:
+            self.build(snapshots)
+            return
 
-        The marts never go back in time. Their coverage is stored last, so a stopped or repeated
-        call is harmless.
+        def changed_sources(kind: FeedKind, scratch: Scratch) -> list[DataFrame]:
+            share = snapshots[kind].changed_since(seen.get(kind.name, 0))
+            if not share:
+                return []
+            fresh = scratch.materialize(_totals(traced_readings(snapshots[kind].read(share), kind)))
+            figures = [*MONTH_KEY, "row_count", "checksum"]
+            months = _differing(fresh, self.totals[kind].read(share), figures)
+            changed = scratch.materialize(months.select("source_id").distinct())
+            self.totals[kind].replace(changed, lookup(fresh, changed, ["source_id"], "left_semi"))
+            return [changed]
+
+        with self.update(_revisions(snapshots)) as scratch:
+            steps = [partial(changed_sources, kind, scratch) for kind in FEED_KINDS]
+            self.refresh(sum(run_together(self.spark, *steps), []), scratch)
+
+    def advance(self, landed: Landed, until: datetime | None = None) -> None:
+        """Take in the rows of append-only tables that were loaded since the last call.
+
+        That is all of them, or those loaded before ``until``, whatever dates they describe. Both
+        bounds reach the scans. The marts never go back in time, and a repeated call is harmless.
         """
-        landed, built = [quotes, observations], self._coverage.exists()
-        if until is not None:
-            if built and until <= (self.covered_through() or datetime.min):
-                return
-            landed = [rows.where(F.col("ingested_at") < clock_time(until)) for rows in landed]
+        load_time = F.col("ingested_at")
+        due = F.lit(True) if until is None else load_time < clock_time(until)
+        is_built = self._last_update() is not None
+        if is_built and (covered := self.covered_through()) is not None:
+            due &= load_time > clock_time(covered)
+
+        def added_sources(kind: FeedKind, scratch: Scratch) -> DataFrame:
+            added = scratch.materialize(_totals(traced_readings(landed[kind].where(due), kind)))
+            self.totals[kind].merge(added, _totals)
+            return added
+
+        with self.update() as scratch:
+            if is_built:
+                steps = [partial(added_sources, kind, scratch) for kind in FEED_KINDS]
+                self.refresh(run_together(self.spark, *steps), scratch)
+            else:
+                self._build({kind: rows.where(due) for kind, rows in landed.items()}, scratch)
+
+    @contextmanager
+    def update(self, revisions: Mapping[str, int] | None = None) -> Iterator[Scratch]:
+        """Bracket a change of the totals, after which they reflect these snapshot ``revisions``."""
+        self._updates.append(revisions=None)
         with Scratch(self.spark) as scratch:
-            coverage = scratch.materialize(_coverage_of(catalog, landed))
-            changed = affected = valuation_sources(catalog)
-            if built:
-                both = coverage.unionByName(read_table(self._coverage, _COVERAGE))
-                differing = both.groupBy(*both.columns).count().where(F.col("count") == 1)
-                changed = scratch.materialize(valuation_sources(differing))
-                affected = scratch.materialize(affected_catalog(catalog, changed))
-            panel = marts.panel(affected, *(prefilter(rows, affected) for rows in landed))
-            scored = scratch.materialize(marts.with_score(panel).drop(*marts.COMPONENTS))
-            self.replace(affected.unionByName(changed), scored)
-            replace_table(coverage, self._coverage)
-
-    def replace(self, catalog: DataFrame, scored: DataFrame) -> None:
-        """Swap the rows of the instruments in ``catalog`` for those of a ``scored`` panel."""
-        affected = instruments(catalog).select("source_id")
-        swaps = [
-            partial(self._tables[name].replace, affected, read_off(scored))
-            for name, read_off in self._read_off.items()
+            yield scratch
+        self._updates.append(revisions=revisions or {})
+
+    def refresh(self, changes: Sequence[DataFrame], scratch: Scratch) -> None:
+        """Rebuild what is affected by the sources in ``changes``, or by edited entries."""
+        built = read_table(self._built_entries, _ENTRY)
+        edited = _differing(self._entries(), built, _ENTRY.names).withColumn("edited", F.lit(True))
+        found = (self._entries().join(rows, "source_id", "left_semi") for rows in changes)
+        changed = scratch.materialize(union_all([edited, *found], fill_missing=True))
+        roles, edits = changed.agg(F.collect_set("feed_role"), F.count("edited")).first()
+
+        def rebuild(family: _Family) -> None:
+            catalog = scratch.materialize(affected_catalog(self.catalog, changed, family.drivers))
+            totals = [self.totals[kind].read_keys(catalog) for kind in family.kinds]
+            replaced = instruments(catalog).union(instruments(changed)).select("source_id")
+            self._store(family, family.plan(catalog, *totals), scratch, replaced)
+
+        due = [family for family in self._families() if {"price", *family.drivers} & {*roles}]
+        run_together(self.spark, *(partial(rebuild, family) for family in due))
+        if edits:
+            replace_table(self._entries(), self._built_entries)
+
+    def _last_update(self) -> Mapping[str, int] | None:
+        """The snapshot revisions that the last update saw, if there was one and it finished."""
+        return (self._updates.latest() or {}).get("revisions")
+
+    def _entries(self) -> DataFrame:
+        plans = self._plans.select(
+            F.col("plan_id").cast("string").alias("source_id"),
+            "market_id",
+            F.lit(_PLAN_ROLE).alias("feed_role"),
+            F.to_json(F.struct("*")).alias("parameters"),
+        )
+        used = sources(self.catalog, *QUOTES.roles, *SERIES.roles)
+        return union_all([plans, used], fill_missing=True)
+
+    def _build(self, landed: Landed, scratch: Scratch) -> None:
+        def total(kind: FeedKind) -> None:
+            self.totals[kind].overwrite(_totals(traced_readings(landed[kind], kind)))
+
+        def build(family: _Family) -> None:
+            totals = [self.totals[kind].read() for kind in family.kinds]
+            self._store(family, family.plan(self.catalog, *totals), scratch)
+
+        note_entries = partial(replace_table, self._entries(), self._built_entries)
+        run_together(self.spark, note_entries, *(partial(total, kind) for kind in FEED_KINDS))
+        run_together(self.spark, *(partial(build, family) for family in self._families()))
+
+    def _families(self) -> list[_Family]:
+        def scored(catalog: DataFrame, *totals: DataFrame) -> DataFrame:
+            return marts.with_score(marts.panel_of_totals(catalog, *totals)).drop(*marts.COMPONENTS)
+
+        def supply(catalog: DataFrame, totals: DataFrame) -> DataFrame:
+            estimate = staging.stage("stage_supply_estimate", lambda _: self._plans)
+            return marts.supply_vs_price(catalog, totals, estimate)
+
+        def kept(*candidates: Mart) -> list[Mart]:
+            return [mart for mart in candidates if mart in self._kept]
+
+        families = [
+            _Family(kept(*PANEL_MARTS), scored, [QUOTES, SERIES], SERIES.roles),
+            _Family(kept(MARKET_DRIVERS), marts.market_drivers, [QUOTES], monthly.QUOTED_DRIVERS),
+            _Family(kept(SUPPLY_VS_PRICE), supply, [QUOTES], [_PLAN_ROLE]),
         ]
-        run_together(self.spark, *swaps)
+        return [family for family in families if family.marts]
 
+    def _store(
+        self, family: _Family, rows: DataFrame, scratch: Scratch, only: DataFrame | None = None
+    ) -> None:
+        rows = scratch.materialize(rows) if len(family.marts) > 1 else rows
+        writes = (partial(m.store, self._models, m.read_off(rows), only) for m in family.marts)
+        run_together(self.spark, *writes)
 
-def _coverage_of(catalog: DataFrame, landed: Sequence[DataFrame]) -> DataFrame:
-    loads = (
-        union_all(rows.select("source_id", "ingested_at") for rows in landed)
-        .groupBy("source_id")
-        .agg(F.count("*").alias("row_count"), F.max("ingested_at").alias("last_load"))
-    )
-    return valuation_sources(catalog).join(loads, "source_id", "left")
+
+def _totals(parts: DataFrame) -> DataFrame:
+    return added_up(parts.groupBy(*MONTH_KEY)).withColumn("batch_id", F.lit(-1).cast("long"))
+
+
+def _differing(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that only one of two tables without repeats has."""
+    both = one.select(*columns).union(other.select(*columns))
+    return both.groupBy(*columns).count().where(F.col("count") == 1).drop("count")
+
+
+def _revisions(snapshots: Mapping[FeedKind, KeyedTable]) -> dict[str, int]:
+    return {kind.name: table.revision() for kind, table in snapshots.items()}

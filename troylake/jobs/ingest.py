@@ -14,7 +14,7 @@ from troylake.runtime.session import run_together
 from troylake.schemas import FAILED, FEED_KINDS, TABLES, FeedKind
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider
-from troylake.sources.replies import fetch_outcomes, latest_successes, snapshot_rows
+from troylake.sources.replies import Retries, fetch_outcomes, latest_successes, snapshot_rows
 from troylake.storage.audit import AuditLog
 from troylake.storage.tables import KeyedTable
 from troylake.storage.warehouse import Warehouse
@@ -33,22 +33,25 @@ def ingest(
     feeds: Feeds,
     provider: Provider,
     kind: FeedKind,
+    retries: Retries = Retries(),
     load_id: str | None = None,
 ) -> KeyedTable:
     """Refresh the warehouse's snapshots of one kind from ``provider``, and return their table."""
     table = snapshot_table(warehouse.landing.folder, feeds, kind)
-
-    def publish() -> None:
-        warehouse.landing.register_partitioned(kind.table, table.files)
-
+    publish = partial(warehouse.landing.publish, kind.table, table)
     log = AuditLog(warehouse.landing)
-    refresh_snapshots(table, feeds.catalog, provider, kind, log, publish, load_id)
+    with Scratch(warehouse.spark) as scratch:
+        refresh_snapshots(
+            table, feeds.catalog, provider, kind, log, publish, scratch, retries, load_id
+        )
     return table
 
 
-def ingest_all(warehouse: Warehouse, feeds: Feeds, provider: Provider) -> None:
+def ingest_all(
+    warehouse: Warehouse, feeds: Feeds, provider: Provider, retries: Retries = Retries()
+) -> None:
     """Refresh the snapshots of series and of quotes side by side."""
-    steps = [partial(ingest, warehouse, feeds, provider, kind) for kind in FEED_KINDS]
+    steps = [partial(ingest, warehouse, feeds, provider, kind, retries) for kind in FEED_KINDS]
     run_together(warehouse.spark, *steps)
 
 
@@ -59,28 +62,30 @@ def refresh_snapshots(
     kind: FeedKind,
     log: AuditLog,
     publish: Callable[[], object],
+    scratch: Scratch,
+    retries: Retries = Retries(),
     load_id: str | None = None,
-) -> None:
+) -> DataFrame:
     """Replace the snapshot of every source with a successful fetch, ``publish``, and log.
 
     Providers return whole histories, so a replacement also absorbs late and revised values. Any
     other source keeps its rows. Successes are logged only once they are published; if that fails
     they are logged as failures and the error is raised. Runs that share a ``load_id`` leave one set
-    of audit rows between them.
+    of audit rows between them. The outcomes are returned, and read from ``scratch``.
     """
     load_id = load_id or f"{kind.name}-{uuid.uuid4().hex}"
-    replies = provider.replies(kind, catalog)
-    with Scratch(catalog.sparkSession) as scratch:
-        outcomes = scratch.materialize(fetch_outcomes(replies, catalog, kind))
-        chosen = latest_successes(outcomes)
-        try:
-            table.replace(chosen.select("source_id"), snapshot_rows(replies, chosen, kind))
-            publish()
-        except Exception as error:
-            log.append(_not_landed(outcomes, error), load_id)
-            raise
-        log.append(outcomes, load_id)
-        _announce(outcomes, load_id)
+    replies = provider.replies(kind, catalog, scratch, retries)
+    outcomes = scratch.materialize(fetch_outcomes(replies, catalog, kind, retries))
+    chosen = latest_successes(outcomes)
+    try:
+        table.replace(chosen.select("source_id"), snapshot_rows(replies, chosen, kind))
+        publish()
+    except Exception as error:
+        log.append(_not_landed(outcomes, error), load_id)
+        raise
+    log.append(outcomes, load_id)
+    _announce(outcomes, load_id)
+    return outcomes
 
 
 def _announce(outcomes: DataFrame, load_id: str) -> None:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from troylake.jobs.ingest import refresh_snapshots, snapshot_table
 from troylake.operators.joins import union_all
 from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import FEED_KINDS, FeedKind
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider
+from troylake.sources.replies import Retries
 from troylake.storage.audit import AuditLog
 from troylake.storage.warehouse import Warehouse
 
@@ -33,13 +35,14 @@ class LakeLoader:
         """Replace the contents of the warehouse tables with the current snapshot files."""
         run_together(self.warehouse.spark, *(partial(self._load, kind) for kind in FEED_KINDS))
 
-    def refresh(self, provider: Provider) -> None:
+    def refresh(self, provider: Provider, retries: Retries = Retries()) -> None:
         """Fetch into the lake and load the tables. A success is logged only after its load."""
         log, catalog = AuditLog(self.warehouse.landing), self.feeds.catalog
 
         def refresh_kind(kind: FeedKind) -> None:
-            load = partial(self._load, kind)
-            refresh_snapshots(self.snapshots[kind], catalog, provider, kind, log, load)
+            table, load = self.snapshots[kind], partial(self._load, kind)
+            with Scratch(self.warehouse.spark) as scratch:
+                refresh_snapshots(table, catalog, provider, kind, log, load, scratch, retries)
 
         run_together(self.warehouse.spark, *(partial(refresh_kind, kind) for kind in FEED_KINDS))
 

@@ -1,64 +1,55 @@
 """The stored form of the marts: schemas, descriptions and partitioning."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from troylake.plans import marts
-from troylake.runtime.sizing import fits_broadcast, task_count
 from troylake.schemas import DATE, DOUBLE, INT, TEXT, struct
-from troylake.storage.tables import PartitionedTable, current_contents, replace_table
+from troylake.storage.tables import KeyedTable
 from troylake.storage.warehouse import Namespace
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart table. ``columns`` gives each column's type and description."""
+    """A mart table, bucketed by instrument so that a few of them can be replaced cheaply.
+
+    ``columns`` gives each column's type and description. ``read_off`` takes the mart's rows from
+    the plan that it shares with other marts.
+    """
 
     name: str
     description: str
     columns: dict[str, tuple[DataType, str]]
+    read_off: Callable[[DataFrame], DataFrame] = lambda rows: rows
     partition_by: str | None = None
+    inputs: tuple[str, ...] = ("feed_catalog", "daily_quotes", "macro_observations")
 
     @property
     def schema(self) -> StructType:
         return struct(**{name: kind for name, (kind, _) in self.columns.items()})
 
-    def store(self, namespace: Namespace, rows: DataFrame) -> DataFrame:
-        """Rebuild the table in full from ``rows``, and read it back by name."""
+    def files(self, namespace: Namespace) -> KeyedTable:
         folder = namespace.place_for(self.name)
-        if self.partition_by is None:
-            replace_table(rows, folder)
+        return KeyedTable(folder, self.schema, "source_id", split_by=self.partition_by)
+
+    def store(
+        self, namespace: Namespace, rows: DataFrame, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace all instruments, or ``only`` some, by ``rows``; read the table back by name."""
+        if only is None:
+            self.files(namespace).overwrite(rows)
         else:
-            table = PartitionedTable(folder, self.schema, self.partition_by)
-            table.overwrite(_by_partition(rows, self.partition_by), sort_by=["source_id"])
-        self.register(namespace)
+            self.files(namespace).replace(only, rows)
+        self.publish(namespace)
         return namespace.table(self.name).select(*self.columns)
 
-    def is_stored(self, namespace: Namespace) -> bool:
-        return (namespace.folder / self.name).exists()
-
-    def register(self, namespace: Namespace) -> None:
+    def publish(self, namespace: Namespace) -> None:
         """Name the stored files in the catalog, with the descriptions as comments."""
-        folder = namespace.folder / self.name
-        namespace.register(
-            self.name,
-            folder if self.partition_by else current_contents(folder),
-            self.schema,
-            self.partition_by,
-            self.description,
-            {name: description for name, (_, description) in self.columns.items()},
-        )
-
-
-def _by_partition(rows: DataFrame, column: str) -> DataFrame:
-    """Give each writer whole partitions, or a share of a large one.
-
-    A small table costs files rather than bytes, so it is kept from being coalesced into one task.
-    """
-    shuffle = "repartition" if fits_broadcast(rows) else "rebalance"
-    return rows.hint(shuffle, task_count(rows.sparkSession), column)
+        comments = {name: description for name, (_, description) in self.columns.items()}
+        namespace.publish(self.name, self.files(namespace), self.description, comments)
 
 
 _INSTRUMENT = (TEXT, "The instrument.")
@@ -76,6 +67,7 @@ PRICE_RATE_CORRELATION = Mart(
         "avg_rate": (DOUBLE, "Mean ten-year real rate of the market, in percent."),
         "rolling_corr_12m": _CORRELATION,
     },
+    marts.price_rate_correlation,
 )
 MARKET_SUMMARY = Mart(
     "market_summary",
@@ -90,6 +82,7 @@ MARKET_SUMMARY = Mart(
         "rolling_corr_12m": _CORRELATION,
         "gold_price_eur": (DOUBLE, "Mean price divided by mean rate, in EUR per troy ounce."),
     },
+    marts.market_summary,
     partition_by="month",
 )
 VALUATION_INDEX = Mart(
@@ -101,6 +94,7 @@ VALUATION_INDEX = Mart(
         "avg_gold_price_usd": _MONTHLY_PRICE,
         "valuation_score": (DOUBLE, "0 to 100: reserves 40, currency 30, safe-haven behaviour 30."),
     },
+    marts.index_rows,
 )
 MARKET_DRIVERS = Mart(
     "market_drivers",
@@ -113,6 +107,7 @@ MARKET_DRIVERS = Mart(
         "avg_dxy": (DOUBLE, "Mean close of the dollar index."),
         "avg_yield_10y": (DOUBLE, "Mean ten-year yield, in percent."),
     },
+    inputs=("feed_catalog", "daily_quotes"),
 )
 SUPPLY_VS_PRICE = Mart(
     "supply_vs_price",
@@ -123,12 +118,8 @@ SUPPLY_VS_PRICE = Mart(
         "total_mining_production_tonnes": (DOUBLE, "Estimated output of all regions, in tonnes."),
         "avg_gold_price_usd": (DOUBLE, "Mean close of the year, in USD per troy ounce."),
     },
+    inputs=("feed_catalog", "daily_quotes", "supply_plans"),
 )
 MARTS = (PRICE_RATE_CORRELATION, MARKET_SUMMARY, VALUATION_INDEX, MARKET_DRIVERS, SUPPLY_VS_PRICE)
-
-# The marts that build on one another, in that order, and how each is read off a scored panel.
-PANEL_MARTS = (
-    (PRICE_RATE_CORRELATION, marts.price_rate_correlation),
-    (MARKET_SUMMARY, marts.market_summary),
-    (VALUATION_INDEX, marts.index_rows),
-)
+# The marts that are read off a scored panel.
+PANEL_MARTS = (PRICE_RATE_CORRELATION, MARKET_SUMMARY, VALUATION_INDEX)

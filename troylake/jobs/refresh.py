@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from troylake.jobs.build import attach_models, build_models, validate_models
+from troylake.jobs.build import attach_models, build_and_validate, build_models, validate_models
 from troylake.jobs.ingest import ingest, ingest_all
 from troylake.operators.checks import raise_on_failure
 from troylake.runtime.files import Journal
@@ -17,6 +17,7 @@ from troylake.runtime.session import run_together
 from troylake.schemas import FAILED, QUOTES, SERIES, SUCCESS, FeedKind
 from troylake.sources.feeds import Feeds
 from troylake.sources.providers import Provider, RecordedProvider
+from troylake.sources.replies import Retries
 from troylake.storage.audit import AuditLog
 from troylake.storage.lease import exclusive_run
 from troylake.storage.warehouse import Warehouse
@@ -30,7 +31,11 @@ TASK_RETRY_SECONDS = 300
 
 
 def full_refresh(
-    warehouse: Warehouse, feeds: Feeds, provider: Provider | None = None, strict: bool = False
+    warehouse: Warehouse,
+    feeds: Feeds,
+    provider: Provider | None = None,
+    strict: bool = False,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Fetch and land all sources, rebuild all models, and return the report of all checks.
 
@@ -43,11 +48,13 @@ def full_refresh(
         run_together(
             warehouse.spark,
             partial(_take_over_log, warehouse, feeds),
-            partial(ingest_all, warehouse, feeds, provider),
+            partial(ingest_all, warehouse, feeds, provider, retries),
         )
         check_lease()
-        build_models(warehouse, feeds)
-        return validate_models(warehouse, strict=strict)
+        report = build_and_validate(warehouse, feeds)
+    if strict:
+        raise_on_failure(report)
+    return report
 
 
 class DailyRun:
@@ -66,11 +73,12 @@ class DailyRun:
         provider: Provider | None = None,
         retry_seconds: float = TASK_RETRY_SECONDS,
         sleep: Callable[[float], None] = time.sleep,
+        retries: Retries = Retries(),
     ):
         if not re.fullmatch(r"\w[\w.-]*", run_id, re.ASCII):
             raise ValueError(f"A run id is made of letters, digits, '_', '.' and '-': {run_id!r}")
         self.warehouse, self.feeds, self.run_id = warehouse, feeds, run_id
-        self.provider = provider or RecordedProvider(feeds)
+        self.provider, self.retries = provider or RecordedProvider(feeds), retries
         self.journal = Journal(warehouse.root / "runs" / run_id)
         self._pause = partial(sleep, retry_seconds)
         self._report: DataFrame | None = None
@@ -117,7 +125,7 @@ class DailyRun:
         run_together(
             self.warehouse.spark,
             partial(_take_over_log, self.warehouse, self.feeds),
-            partial(ingest, self.warehouse, self.feeds, self.provider, kind, load_id),
+            partial(ingest, self.warehouse, self.feeds, self.provider, kind, self.retries, load_id),
         )
 
     def _run_task(self, task: str, check_lease: Callable[[], None]) -> bool:

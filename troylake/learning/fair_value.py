@@ -21,7 +21,7 @@ def examples(catalog: DataFrame, quotes: DataFrame, observations: DataFrame) ->
     totals = monthly.totals(drop_missing(quotes, "quote_date"), QUOTES)
     prices = monthly.instrument_prices(totals, catalog)
     drivers = monthly.macro_conditions(catalog, totals, observations)
-    return join_market(prices, drivers, catalog, ["month"], "inner").select(
+    return join_market(prices, drivers, ["month"], "inner").select(
         "source_id", "month", "avg_price", *MACRO_DRIVERS
     )
 

@@ -41,14 +41,14 @@ class AsOfHistory:
         horizons = self._months.groupBy(*self.on).agg(F.max("_month").alias("_horizon"))
         return lookup(rows, measured(horizons), self.on, "left")
 
-    def join(self, rows: DataFrame, date: str, census: DataFrame | None = None) -> DataFrame:
+    def join(self, rows: DataFrame, date: str) -> DataFrame:
         """Give each row its key's latest entry dated on or before it, however old, or nulls."""
         month = month_number(date)
         day = F.when(month > F.col("_horizon"), 31).otherwise(F.dayofmonth(date))
         started = F.bit_count(F.col("_start_days").bitwiseAND(_bit(day + 1) - 1))
         dated = rows.withColumn("_month", F.least("_horizon", month))
         return (
-            lookup(dated, self._months, [*self.on, "_month"], "left", census)
+            lookup(dated, self._months, [*self.on, "_month"], "left")
             .withColumn("_entry", F.get("_entries", started - 1))
             .select(*rows.drop("_horizon").columns, "_entry.*")
         )

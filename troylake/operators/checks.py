@@ -23,10 +23,15 @@ def out_of_range(value: Column, low: Column, high: Column, inclusive: bool = Tru
 
 @dataclass(frozen=True)
 class NotNull:
-    """Each null is a failure."""
+    """Each null is a failure.
+
+    For a model of distinct rows, ``once_per`` names its other columns. The check can then run on
+    the rows before they are made distinct, which spares a shuffle of all that pass.
+    """
 
     name: ClassVar[str] = "not_null"
     column: str
+    once_per: tuple[str, ...] = ()
 
     def fails(self) -> Column:
         return F.col(self.column).isNull()
@@ -110,6 +115,7 @@ def _count_failures(stacked: DataFrame, checks: Checks) -> DataFrame:
     """
     keys: dict[str, list[Column]] = {}
     counters: dict[str, list[Column]] = {}
+    counted_once: dict[str, list[str]] = {}
     repeats, relevant, lines = F.lit(False), F.lit(False), []
     for model, declared in checks.items():
         in_model = F.col("model") == model
@@ -118,25 +124,36 @@ def _count_failures(stacked: DataFrame, checks: Checks) -> DataFrame:
             if isinstance(check, Unique):
                 repeats |= in_model & check.fails()
                 relevant = in_model | relevant
-                for name in check.key:
-                    keys.setdefault(name, []).append(F.when(in_model, F.col(name)))
             else:
                 relevant |= in_model & check.fails()
                 counters.setdefault(counter, []).append(F.when(in_model, check.fails()))
+            for name in _grouping(check):
+                keys.setdefault(name, []).append(F.when(in_model, F.col(name)))
+                counted_once.setdefault(counter, []).append(model)
             lines.append(_report_line(model, check, F.sum(F.when(in_model, F.col(counter)))))
 
+    def failures(counter: str) -> Column:
+        once = F.col("model").isin(counted_once.get(counter, []))
+        return F.sum(F.when(once, F.least(counter, F.lit(1))).otherwise(F.col(counter)))
+
     rows = stacked.where(relevant)
     groups = rows.groupBy("model", *(F.coalesce(*key).alias(n) for n, key in keys.items())).agg(
         F.count("*").alias("_copies"),
-        *(F.count_if(F.coalesce(*failures)).alias(name) for name, failures in counters.items()),
+        *(F.count_if(F.coalesce(*tests)).alias(name) for name, tests in counters.items()),
     )
     models = groups.groupBy("model").agg(
         F.count_if(repeats).alias("_repeats"),
-        *(F.sum(name).alias(name) for name in counters),
+        *(failures(name).alias(name) for name in counters),
     )
     return models.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def _grouping(check: Check) -> tuple[str, ...]:
+    if isinstance(check, Unique):
+        return check.key
+    return check.once_per if isinstance(check, NotNull) else ()
+
+
 def _report_line(model: str, check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(model).alias("model"),

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.runtime.scratch import Scratch
-from troylake.runtime.sizing import MAX_SPLITS, fits_broadcast, rows_per_split
-
-# A census that has this column counts each of its rows that many times.
-CENSUS_WEIGHT = "census_weight"
+from troylake.runtime.session import FORCE_SKEW_SETTING, set_unless_chosen
+from troylake.runtime.sizing import fits_broadcast, is_plain_scan, outgrows_estimate
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -19,37 +17,20 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda above, below: above.unionByName(below, fill_missing), frames)
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    census: DataFrame | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table``: inner, left, left_semi or left_anti.
 
-    A table that passes the size check is broadcast. A larger one is shuffled, with the hot keys of
-    ``rows`` salted so that no task receives one of them whole.
-
-    Hot keys are found by counting ``rows``. Where that is costly, pass as ``census`` a cheaper
-    frame, with some or all of the key columns, in which each key is about as frequent.
+    A table that passes the size check is broadcast. A larger one is shuffled, and Spark splits the
+    hot keys of ``rows`` once it has seen their real sizes. Either way it is an ordinary join, so a
+    caller's filters reach the scans, and ``rows`` are read once.
     """
-    on = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    census = rows if census is None else census
-    if CENSUS_WEIGHT not in census.columns and fits_broadcast(census):
-        return rows.join(table, on, how)
-
-    keys = [name for name in on if name in census.columns]
-    hot_keys = F.broadcast(_hot_keys(census, keys))
-    splits = F.coalesce("_splits", F.lit(1))
-    # The input partition is the salt: it parts identical rows and is the same on a retry.
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % splits)
-    copies = table.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
-    )
-    return salted.drop("_splits").join(copies.drop("_splits"), [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), list(on), how)
+    set_unless_chosen(rows.sparkSession, FORCE_SKEW_SETTING, "true")
+    if not is_plain_scan(table):
+        # Spark splits no join that reuses the partitioning of an earlier step.
+        table = table.hint("rebalance")
+    return rows.join(table.hint("merge") if outgrows_estimate(table) else table, list(on), how)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
@@ -61,20 +42,6 @@ def without_keys(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFram
     on = keys.columns
     if fits_broadcast(keys) or fits_broadcast(rows):
         return lookup(rows, keys, on, "left_anti")
-    sizes = scratch.materialize(rows.groupBy(*on).agg(F.count("*").alias(CENSUS_WEIGHT)))
-    staying = scratch.materialize(sizes.select(*on).join(keys, on, "left_anti"))
+    staying = scratch.materialize(rows.select(*on).distinct().join(keys, on, "left_anti"))
     keyless = rows.where(reduce(or_, (F.col(name).isNull() for name in on)))
-    return lookup(rows, staying, on, "left_semi", census=sizes).unionByName(keyless)
-
-
-def _hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent keys and their ``_splits``. Any others are joined all the same, unsplit."""
-    size = F.sum(CENSUS_WEIGHT) if CENSUS_WEIGHT in census.columns else F.count("*")
-    splits = F.least(F.ceil(size / rows_per_split(census.sparkSession)), F.lit(MAX_SPLITS))
-    return (
-        census.groupBy(*keys)
-        .agg(splits.cast("int").alias("_splits"))
-        .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"), *keys)
-        .limit(MAX_SPLITS)
-    )
+    return lookup(rows, staying, on, "left_semi").unionByName(keyless)

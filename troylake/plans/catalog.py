@@ -30,11 +30,6 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids), "source_id", "left_semi") if fits_broadcast(ids) else rows
 
 
-def join_market(
-    rows: DataFrame, shared: DataFrame, catalog: DataFrame, period: Sequence[str], how: str
-) -> DataFrame:
-    """Join per-source rows to the figures that their market shares in the same ``period``.
-
-    The catalog shows which markets are hot, so ``rows`` need not be counted.
-    """
-    return lookup(rows, shared, ["market_id", *period], how, census=catalog)
+def join_market(rows: DataFrame, shared: DataFrame, period: Sequence[str], how: str) -> DataFrame:
+    """Join per-source rows to the figures that their market shares in the same ``period``."""
+    return lookup(rows, shared, ["market_id", *period], how)

@@ -57,7 +57,7 @@ def driver_correlations(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
     price, level = F.col("avg_price"), F.col("level")
     both_vary = varies(F.min(price), F.max(price)) & varies(F.min(level), F.max(level))
     return (
-        join_market(monthly.instrument_prices(totals, catalog), levels, catalog, ["month"], "inner")
+        join_market(monthly.instrument_prices(totals, catalog), levels, ["month"], "inner")
         .unpivot(["source_id", "avg_price"], list(QUOTED_DRIVERS), "driver", "level")
         .where(level.isNotNull())
         .groupBy("source_id", "driver")
@@ -106,7 +106,7 @@ def daily_dollar_correlation(
         .groupBy("market_id", "quote_date")
         .agg(F.avg("close_price").alias("dxy_close"))
     )
-    shared_days = join_market(closes.where(is_price), index, catalog, ["quote_date"], "inner")
+    shared_days = join_market(closes.where(is_price), index, ["quote_date"], "inner")
     aligned = shared_days.select("source_id", "quote_date", "close_price", "dxy_close")
     window = rolling.Trailing(["source_id"], "quote_date", window_days)
     return rolling.with_correlation(aligned, "close_price", "dxy_close", window, "rolling_corr")

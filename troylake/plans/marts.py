@@ -57,7 +57,7 @@ def panel_of_totals(
     )
     economics = monthly.market_economics(observation_totals, catalog, by)
     aligned = (
-        join_market(prices, economics, catalog, [*by, "month"], "left")
+        join_market(prices, economics, [*by, "month"], "left")
         .withColumn("has_rate", F.col("avg_rate").isNotNull())
         .repartition("source_id")
     )
@@ -171,7 +171,7 @@ def market_drivers(catalog: DataFrame, quote_totals: DataFrame) -> DataFrame:
     prices = prices.withColumn("period", F.coalesce(month, F.lit(-1)))
     drivers = monthly.market_quotes(quote_totals, catalog)
     drivers = drivers.withColumn("period", F.coalesce(month, F.lit(-2))).drop("month")
-    return join_market(prices, drivers, catalog, ["period"], "left").select(
+    return join_market(prices, drivers, ["period"], "left").select(
         "source_id",
         F.col("month").alias("market_month"),
         F.col("avg_price").alias("gold_price_usd"),
@@ -197,6 +197,6 @@ def supply_vs_price(
         .agg(monthly.pooled_mean().alias("avg_gold_price_usd"))
         .join(instruments(catalog), "source_id")
     )
-    return join_market(
-        prices, yearly_supply(supply_estimate), catalog, ["market_year"], "inner"
-    ).select("source_id", "market_year", "total_mining_production_tonnes", "avg_gold_price_usd")
+    return join_market(prices, yearly_supply(supply_estimate), ["market_year"], "inner").select(
+        "source_id", "market_year", "total_mining_production_tonnes", "avg_gold_price_usd"
+    )

@@ -17,6 +17,7 @@ from troylake.runtime.sizing import fits_broadcast
 from troylake.schemas import SERIES, FeedKind
 
 MACRO_DRIVERS = ("avg_rate", "avg_dxy", "avg_yield_10y")
+QUOTED_DRIVERS = ("etf", "dollar_index", "yield_10y")
 
 
 def totals(rows: DataFrame, kind: FeedKind) -> DataFrame:
@@ -28,13 +29,14 @@ def totals(rows: DataFrame, kind: FeedKind) -> DataFrame:
     )
 
 
-def readings(rows: DataFrame, kind: FeedKind) -> DataFrame:
+def readings(rows: DataFrame, kind: FeedKind, *also: Column) -> DataFrame:
     """Each non-null value as a total of one row."""
     return drop_missing(rows, kind.value).select(
         "source_id",
         F.trunc(kind.date, "month").alias("month"),
         F.col(kind.value).alias("total"),
         F.lit(1).cast("bigint").alias("row_count"),
+        *also,
     )
 
 
@@ -80,7 +82,7 @@ def market_economics(
 def market_quotes(quote_totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per market and month: fund activity, the mean dollar index and the mean ten-year yield."""
     return (
-        quote_totals.join(sources(catalog, "etf", "dollar_index", "yield_10y"), "source_id")
+        quote_totals.join(sources(catalog, *QUOTED_DRIVERS), "source_id")
         .groupBy("market_id", "month")
         .agg(
             pooled_sum("etf").alias("total_etf_flow_usd_mn"),

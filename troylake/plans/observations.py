@@ -69,7 +69,7 @@ def reserve_accumulation(catalog: DataFrame, observations: DataFrame) -> DataFra
     )
     tonnes, market_tonnes = F.col("reserves_tonnes"), F.col("market_tonnes")
     markets = levels.groupBy("market_id", "month").agg(F.sum(tonnes).alias("market_tonnes"))
-    return join_market(levels, markets, catalog, ["month"], "inner").select(
+    return join_market(levels, markets, ["month"], "inner").select(
         "source_id",
         "month",
         "market_id",

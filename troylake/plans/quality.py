@@ -29,7 +29,7 @@ STAGING_CHECKS: dict[str, list[Check]] = {
     "stage_yields": _key("market_date"),
     "stage_equity_index": _key("market_date"),
     "stage_supply_estimate": [NotNull("production_year")],
-    "stage_demand_estimate": [NotNull("quarter_date")],
+    "stage_demand_estimate": [NotNull("quarter_date", once_per=("source_id",))],
 }
 
 MART_CHECKS: dict[str, list[Check]] = {

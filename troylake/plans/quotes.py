@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from troylake.functions import numbers
 from troylake.operators import series
 from troylake.operators.as_of import AsOfHistory
-from troylake.operators.joins import CENSUS_WEIGHT, lookup
+from troylake.operators.joins import lookup
 from troylake.operators.series import drop_missing
 from troylake.plans.catalog import instruments, prefilter
 from troylake.runtime.scratch import measured
@@ -107,9 +107,7 @@ def daily_price_eur(catalog: DataFrame, quotes: DataFrame, fx: DataFrame) -> Dat
     )
     rates = AsOfHistory(daily_rates, ["market_id"], "fx_date")
     wanted, closes = measured(rates.with_horizon(instruments(catalog))), dated_closes(quotes)
-    sizes = closes.groupBy("source_id").agg(F.count("*").alias(CENSUS_WEIGHT))
-    prices = lookup(closes, wanted, ["source_id"], census=sizes)
-    return rates.join(prices, "quote_date", census=sizes.join(wanted, "source_id")).select(
+    return rates.join(lookup(closes, wanted, ["source_id"]), "quote_date").select(
         "source_id",
         F.col("quote_date").alias("price_date"),
         F.col("close_price").alias("price_usd_per_oz"),

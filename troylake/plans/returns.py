@@ -41,4 +41,4 @@ def returns_and_rates(catalog: DataFrame, quotes: DataFrame, observations: DataF
         "market_id", "month", change.alias("rate_change")
     )
     prices = monthly_prices(catalog, quotes)
-    return with_returns(join_market(prices, changes, catalog, ["month"], "left"))
+    return with_returns(join_market(prices, changes, ["month"], "left"))

@@ -74,9 +74,10 @@ def period_daily_prices(
 
     An omitted bound is the instrument's first or last price date.
     """
-    closes = dated_closes(quotes).where(within(F.col("quote_date"), start, end))
+    in_period = dated_closes(quotes).where(within(F.col("quote_date"), start, end))
+    closes = prefilter(in_period, instruments(catalog))
     ranked = Slices(closes, ["source_id"], ["quote_date"]).with_descending_rank("date_rank")
-    return PRICES.apply(ranked, catalog, also=["date_rank"], census=closes).drop("market_id")
+    return PRICES.apply(ranked, catalog, also=["date_rank"]).drop("market_id")
 
 
 def price_date_bounds(catalog: DataFrame, quotes: DataFrame) -> DataFrame:

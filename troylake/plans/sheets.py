@@ -10,6 +10,7 @@ from troylake.plans.marts import yearly_supply
 SHEET_LABELS = ("target_table", "market_id", "topic")
 HEADER_LABEL = "Item"
 TOTAL_LABEL = "Total"
+BALANCE_TOPICS = ("supply", "demand")
 
 
 def unpivot(grids: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from troylake.functions.units import OUNCES_PER_RESERVE_UNIT, OUNCES_PER_TONNE
 from troylake.operators.checks import stack
 from troylake.operators.joins import lookup, union_all
-from troylake.operators.series import drop_missing
-from troylake.runtime.scratch import measured
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES, FeedKind
 
 INPUT_TABLES = ("feed_catalog", QUOTES.table, SERIES.table, "supply_plans")
@@ -33,6 +31,10 @@ class RoleModel:
     columns: Mapping[str, str]
     keeps_missing_values: bool = False
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return self.kind.table, "feed_catalog"
+
     @property
     def row_filter(self) -> str:
         return "true" if self.keeps_missing_values else f"{self.kind.value} IS NOT NULL"
@@ -42,19 +44,13 @@ class RoleModel:
         return [f"{expression} AS {name}" for name, expression in self.columns.items()]
 
     def frame(self, read: Reader) -> DataFrame:
-        return self.apply(read(self.kind.table), read("feed_catalog"))
-
-    def apply(
-        self,
-        landed: DataFrame,
-        catalog: DataFrame,
-        also: Sequence[str] = (),
-        census: DataFrame | None = None,
-    ) -> DataFrame:
+        return self.apply(*map(read, self.inputs))
+
+    def apply(self, landed: DataFrame, catalog: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """The model over any part of the landed rows, passing on the columns named in ``also``."""
         of_role = catalog.where(F.col("feed_role") == self.role)
-        entries = measured(of_role.select("source_id", "market_id", "provider"))
-        rows = lookup(landed.where(self.row_filter), entries, ["source_id"], census=census)
+        entries = of_role.select("source_id", "market_id", "provider")
+        rows = lookup(landed.where(self.row_filter), entries, ["source_id"])
         return rows.selectExpr(*self.select_list, *also)
 
     def view(self, qualify: Qualifier) -> str:
@@ -70,6 +66,7 @@ class Estimate:
     """Figures that stand in for observations. ``{name}`` in the statement is one of ``inputs``."""
 
     inputs: tuple[str, ...]
+    columns: tuple[str, ...]
     statement: str
 
     def frame(self, read: Reader) -> DataFrame:
@@ -125,6 +122,7 @@ _ETF_ACTIVITY = RoleModel(
 # rising by 20 a year until 2026.
 _SUPPLY = Estimate(
     ("supply_plans",),
+    ("plan_id", "market_id", "production_year", "region_or_country", "production_tonnes"),
     """
     SELECT plan_id, market_id, production_year, region_or_country,
            base_tonnes + step_tonnes * (production_year - first_year) AS production_tonnes
@@ -147,6 +145,7 @@ _SUPPLY = Estimate(
 # golden ratio, which covers the range evenly.
 _DEMAND = Estimate(
     ("daily_quotes", "feed_catalog"),
+    ("source_id", "quarter_date", "demand_category", "demand_tonnes"),
     """
     SELECT source_id, quarter_date, 'Total Demand' AS demand_category,
            1100 + 100 * mod(
@@ -163,6 +162,8 @@ _DEMAND = Estimate(
     WHERE feed_role = 'price'
     """,
 )
+# The quarters of that model before they are made distinct, which is all that its check needs.
+_PRICED_QUARTERS = RoleModel(QUOTES, "price", {"quarter_date": "trunc(quote_date, 'quarter')"})
 
 MODELS: dict[str, RoleModel | Estimate] = {
     "stage_prices": PRICES,
@@ -192,6 +193,35 @@ DESCRIPTIONS = {
     "stage_supply_estimate": "Yearly mine output along a straight line: not an observation.",
     "stage_demand_estimate": "A placeholder for quarterly demand: not an observation.",
 }
+COLUMN_DESCRIPTIONS = {
+    "source_id": "The ticker or economic series, as the catalog names it.",
+    "ticker": "The fund, as the catalog names it.",
+    "source": "The provider and the id under which it serves the series.",
+    "market_id": "The market whose instruments share their drivers.",
+    "price_date": "Local trading day of the close; null if the provider gave none.",
+    "currency": "Currency of the prices, always USD.",
+    "price_usd_per_oz": "Closing price in USD per troy ounce.",
+    "price_usd_per_ton": "Closing price in USD per metric tonne.",
+    "observation_date": "First day of the period that the value describes.",
+    "real_rate_10y": "Ten-year real interest rate in percent.",
+    "gold_reserves_ozt": "The holder's official reserves in troy ounces.",
+    "gold_reserves_tonnes": "The holder's official reserves in metric tonnes.",
+    "usd_per_eur": "Exchange rate in US dollars per euro.",
+    "flow_date": "Local trading day of the fund.",
+    "flow_tonnes": "Number of fund shares traded: an activity proxy, not tonnes.",
+    "flow_usd_mn": "The fund's close in USD per share: an activity proxy, not a flow.",
+    "market_date": "Local trading day of the close.",
+    "dxy_close": "Close of the dollar index in index points.",
+    "yield_10y": "Close of the ten-year government bond yield in percent.",
+    "sp500_close": "Close of the equity index in index points.",
+    "plan_id": "The supply plan that the estimate follows.",
+    "production_year": "Calendar year of the estimate.",
+    "region_or_country": "Where the metal is mined; WORLD if the plan names no region.",
+    "production_tonnes": "Estimated mine output in metric tonnes a year.",
+    "quarter_date": "First day of a quarter in which the instrument has a price.",
+    "demand_category": "The kind of demand, always the total.",
+    "demand_tonnes": "Placeholder demand from 1,100 to 1,200 metric tonnes a quarter.",
+}
 
 
 def stage(model: str, read: Reader) -> DataFrame:
@@ -200,12 +230,10 @@ def stage(model: str, read: Reader) -> DataFrame:
 
 
 def stacked(read: Reader) -> DataFrame:
-    """All staging models as one stack, for the checks.
-
-    A source has one role, so the eight role models take one scan per landed table between them.
-    """
+    """All staging models as one stack for the checks, from one scan of each input table."""
+    checked = MODELS | {"stage_demand_estimate": _PRICED_QUARTERS}
     estimates, by_kind = {}, {kind: {} for kind in FEED_KINDS}
-    for name, model in MODELS.items():
+    for name, model in checked.items():
         if isinstance(model, Estimate):
             estimates[name] = model.frame(read)
         else:
@@ -218,13 +246,11 @@ def _in_one_scan(read: Reader, kind: FeedKind, models: Mapping[str, RoleModel])
     labels = [F.when(F.col("feed_role") == model.role, name) for name, model in models.items()]
     unfiltered = [name for name, model in models.items() if model.keeps_missing_values]
     columns = dict.fromkeys(column for model in models.values() for column in model.select_list)
-    entries = (
-        read("feed_catalog")
-        .select("source_id", "market_id", "provider", F.coalesce(*labels).alias("model"))
-        .withColumn("keeps_missing", F.col("model").isin(unfiltered))
-    )
+    fed = F.array_compact(F.array(*labels)).alias("models")
+    entries = read("feed_catalog").select("source_id", "market_id", "provider", fed)
     return (
-        lookup(read(kind.table), drop_missing(entries, "model"), ["source_id"])
-        .where(F.col("keeps_missing") | F.col(kind.value).isNotNull())
+        lookup(read(kind.table), entries, ["source_id"])
+        .withColumn("model", F.explode("models"))
+        .where(F.col(kind.value).isNotNull() | F.col("model").isin(unfiltered))
         .selectExpr("model", *columns)
     )

@@ -1,19 +1,22 @@
 """Landing the recorded provider replies, and reports on the audit log."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.jobs import closes
-from troylake.jobs.ingest import ingest
+from troylake.jobs.ingest import ingest, ingest_all
 from troylake.jobs.lake_load import LakeLoader, load_report
+from troylake.jobs.recovery import recover_stale_sources
 from troylake.operators.joins import union_all
 from troylake.plans import lineage
-from troylake.runtime.scratch import materialize
+from troylake.runtime.scratch import Scratch, materialize
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES
+from troylake.sources.clients import Client, public_clients
 from troylake.sources.feeds import Feeds
-from troylake.sources.providers import Provider, RecordedProvider
-from troylake.sources.replies import fetch_outcomes
+from troylake.sources.providers import LiveProvider, Provider, RecordedProvider
+from troylake.sources.replies import Retries, fetch_outcomes
 from troylake.storage.audit import AuditLog
-from troylake.storage.tables import buckets_for
 from troylake.storage.warehouse import Warehouse
 
 
@@ -22,13 +25,36 @@ def resilient_ingest(
 ) -> DataFrame:
     """The outcome of every fetch of quotes and series, after up to three calls each."""
     feeds = Feeds(spark, data_dir)
-    provider = provider or RecordedProvider(feeds)
+    provider, catalog, scratch = provider or RecordedProvider(feeds), feeds.catalog, Scratch(spark)
     return union_all(
-        fetch_outcomes(provider.replies(kind, feeds.catalog), feeds.catalog, kind)
+        fetch_outcomes(provider.replies(kind, catalog, scratch, Retries()), catalog, kind)
         for kind in FEED_KINDS
     ).drop("returned")
 
 
+def live_provider_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    clients: Mapping[str, Client] | None = None,
+    retries: Retries = Retries(),
+) -> DataFrame:
+    """Fetch and land every catalog source from the executors, and return what was logged.
+
+    ``clients`` has one for ``quotes`` and one for ``series``, by default the public providers'.
+    """
+    warehouse, provider = Warehouse.scratch(spark), LiveProvider(clients or public_clients())
+    ingest_all(warehouse, Feeds(spark, data_dir), provider, retries)
+    return AuditLog(warehouse.landing).read()
+
+
+def stale_source_recovery(
+    spark: SparkSession, data_dir: str, retries: Retries = Retries(max_attempts=4, base_delay=1)
+) -> DataFrame:
+    """Fetch only the stale sources again, and report which of them recovered."""
+    feeds = Feeds(spark, data_dir)
+    return recover_stale_sources(Warehouse.scratch(spark), feeds, RecordedProvider(feeds), retries)
+
+
 def macro_series_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations after each fetched series has replaced its snapshot."""
     feeds = Feeds(spark, data_dir)
@@ -62,7 +88,7 @@ def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily closes after merging in all fetched bars, and what the merge changed."""
     feeds, folder = Feeds(spark, data_dir), Warehouse.scratch(spark).root / "daily_closes"
-    table = closes.CloseTable(folder, buckets_for(feeds.quotes))
+    table = closes.CloseTable(folder)
     table.start_from(feeds.quotes)
     table.merge_replies(feeds.read(QUOTES.reply_table), feeds.catalog)
     return table.read_with_changes()

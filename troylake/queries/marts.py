@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troylake.jobs import build, mart_tables, refresh
-from troylake.jobs.incremental import InstrumentMarts
+from troylake.jobs.incremental import MartSet
 from troylake.plans import marts, monthly
 from troylake.plans.staging import stage
 from troylake.runtime.scratch import materialize
 from troylake.schemas import QUOTES, SUCCESS
 from troylake.sources.feeds import Feeds
-from troylake.storage.tables import buckets_for
 from troylake.storage.warehouse import Warehouse
 
 
@@ -24,7 +23,7 @@ def price_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly prices with reserves, exchange rate and correlation, stored by month."""
-    rows = marts.market_summary(materialize(marts.panel(*Feeds(spark, data_dir).market_data)))
+    rows = marts.market_summary(marts.panel(*Feeds(spark, data_dir).market_data))
     return mart_tables.MARKET_SUMMARY.store(Warehouse.scratch(spark).models, rows)
 
 
@@ -56,6 +55,13 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.model_inventory(warehouse)
 
 
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the published models, with its type, description, checks and sources."""
+    warehouse = Warehouse.scratch(spark)
+    build.build_models(warehouse, Feeds(spark, data_dir))
+    return build.model_catalog(warehouse)
+
+
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the recorded replies, rebuild all models under ``output_dir``, and report all checks."""
     return refresh.full_refresh(Warehouse.scratch(spark, output_dir), Feeds(spark, data_dir))
@@ -85,14 +91,14 @@ def incremental_mart_refresh(
 
     The catch-up pauses at each load time in ``increments``, then takes in the remaining rows.
     """
-    feeds, mart = Feeds(spark, data_dir), mart_tables.VALUATION_INDEX.name
-    stored = InstrumentMarts(Warehouse.scratch(spark).root, buckets_for(feeds.quotes))
-    stored.advance(*feeds.market_data, until=first_build)
+    feeds, mart = Feeds(spark, data_dir), mart_tables.VALUATION_INDEX
+    stored = MartSet(Warehouse.scratch(spark).models, feeds.catalog, kept=mart_tables.PANEL_MARTS)
+    stored.advance(feeds.landed, until=first_build)
     previous = materialize(
         stored.read(mart).select(
             "source_id", "month", F.col("valuation_score").alias("previous_score")
         )
     )
     for until in (*increments, None):
-        stored.advance(*feeds.market_data, until=until)
+        stored.advance(feeds.landed, until=until)
     return stored.read(mart).join(previous, ["source_id", "month"], "left")

@@ -12,8 +12,7 @@ from troylake.storage.warehouse import Warehouse
 
 def _with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    build.attach_sources(warehouse, Feeds(spark, data_dir))
-    build.build_marts(warehouse)
+    build.build_marts(warehouse, Feeds(spark, data_dir))
     return warehouse
 
 

@@ -1,6 +1,7 @@
 """Spreadsheets and provider frames as text, and typed tables made from that text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from troylake.jobs import raw_load
 from troylake.plans import sheets
@@ -28,19 +29,23 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks whose sheet can't be read, each with its path and the reason."""
     workbooks = Feeds(spark, data_dir).read("workbooks")
-    return skipped_files(scan_workbooks(workbooks, ["target_table", "file_path"]))
+    return skipped_files(scan_workbooks(workbooks, ["target_table", "file_path"], with_rows=False))
+
+
+def _amounts(workbooks: DataFrame) -> DataFrame:
+    return sheets.unpivot(sheet_grids(scan_workbooks(workbooks, sheets.SHEET_LABELS)))
 
 
 def sheet_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in all workbooks as one long table of items and periods."""
-    scanned = scan_workbooks(Feeds(spark, data_dir).read("workbooks"), sheets.SHEET_LABELS)
-    return sheets.unpivot(sheet_grids(scanned))
+    return _amounts(Feeds(spark, data_dir).read("workbooks"))
 
 
 def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported supply minus reported demand per market and year, beside the supply estimate."""
-    estimate = stage("stage_supply_estimate", Feeds(spark, data_dir).read)
-    return sheets.supply_demand_balance(sheet_unpivot(spark, data_dir), estimate)
+    read = Feeds(spark, data_dir).read
+    amounts = _amounts(read("workbooks").where(F.col("topic").isin(*sheets.BALANCE_TOPICS)))
+    return sheets.supply_demand_balance(amounts, stage("stage_supply_estimate", read))
 
 
 def _land_as_text(spark: SparkSession, data_dir: str, kind: FeedKind) -> DataFrame:

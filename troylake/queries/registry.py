@@ -36,10 +36,11 @@ def plain_sql(name: str) -> str | None:
     """A query in DuckDB's SQL over the input tables, or ``None`` if SQL can't state its result.
 
     The statements are written for clarity, not speed, and the tests hold the queries to them.
-    ``{name}`` in a file stands for the statement in ``name.sql``.
     """
     file = files(__package__) / "sql" / f"{name}.sql"
-    if not file.is_file():
-        return None
-    statement = file.read_text("utf-8")
+    return expanded(file.read_text("utf-8")) if file.is_file() else None
+
+
+def expanded(statement: str) -> str:
+    """A statement with the one in ``name.sql`` in place of each ``{name}``."""
     return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{plain_sql(part[1])})", statement)

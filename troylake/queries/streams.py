@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from troylake.jobs.incremental import MartSet
+from troylake.jobs.mart_tables import VALUATION_INDEX
 from troylake.runtime.scratch import Scratch
 from troylake.schemas import QUOTES, SERIES, FeedKind
 from troylake.sources.feeds import Feeds
-from troylake.storage.tables import buckets_for
+from troylake.storage.warehouse import Warehouse
 from troylake.streaming.ingestion import ProviderHealth, SnapshotIngest
 from troylake.streaming.job import backfill_stream
 from troylake.streaming.quotes import DailyCloses, MonthlyPrices, PriceTiles, QuoteLanding
@@ -35,29 +37,30 @@ def stream_series_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current daily closes after a stream of repeated, corrected and late quotes."""
     feeds = Feeds(spark, data_dir)
-    job = DailyCloses(Scratch(spark).folder, buckets_for(feeds.quotes))
+    job = DailyCloses(Scratch(spark).folder)
     return job.catch_up(_values(feeds, QUOTES, "ingested_at"))
 
 
 def stream_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's monthly mean price after a stream of quotes."""
     feeds = Feeds(spark, data_dir)
-    job = MonthlyPrices(Scratch(spark).folder, feeds.catalog, buckets_for(feeds.quotes))
+    job = MonthlyPrices(Scratch(spark).folder, feeds.catalog)
     return job.catch_up(_values(feeds, QUOTES))
 
 
 def stream_price_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's price tile after a stream of quotes."""
     feeds = Feeds(spark, data_dir)
-    job = PriceTiles(Scratch(spark).folder, feeds.catalog, buckets_for(feeds.catalog))
+    job = PriceTiles(Scratch(spark).folder, feeds.catalog)
     return job.catch_up(_values(feeds, QUOTES, "ingested_at"))
 
 
 def stream_valuation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation mart after streams of quotes and of observations."""
-    feeds = Feeds(spark, data_dir)
-    job = LiveValuation(Scratch(spark).folder, feeds.catalog, buckets_for(feeds.quotes))
-    return job.catch_up(_values(feeds, QUOTES), _values(feeds, SERIES))
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    marts = MartSet(warehouse.models, feeds.catalog, kept=[VALUATION_INDEX])
+    streams = (_values(feeds, kind, "ingested_at") for kind in (QUOTES, SERIES))
+    return LiveValuation(warehouse.root, marts).catch_up(*streams)
 
 
 def stream_ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:

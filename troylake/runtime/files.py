@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -42,6 +43,11 @@ class Location:
         """When each name in this folder was last changed, in seconds since the epoch."""
         return {e.getPath().getName(): e.getModificationTime() / 1000 for e in self._entries()}
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        files, path = self.hadoop()
+        return files.getContentSummary(path).getLength()
+
     def read_json(self) -> dict:
         files, path = self.hadoop()
         stream = files.open(path)
@@ -83,15 +89,26 @@ class Journal:
 
     folder: Location
 
+    def __len__(self) -> int:
+        """Found by bisection, since a stream adds records for as long as it runs."""
+        bound = 1
+        while self._file(bound - 1).exists():
+            bound *= 2
+        numbers = range(bound - 1)
+        return bisect_left(numbers, True, bound // 2, key=lambda n: not self._file(n).exists())
+
+    def __getitem__(self, number: int) -> dict:
+        return self._file(number).read_json()
+
     def append(self, **record: Any) -> None:
-        (self.folder / f"{len(self._names()):08d}.json").write_json(record)
+        self._file(len(self)).write_json(record)
 
     def records(self) -> list[dict]:
-        return [(self.folder / name).read_json() for name in self._names()]
+        return [self[number] for number in range(len(self))]
 
     def latest(self) -> dict | None:
-        names = self._names()
-        return (self.folder / names[-1]).read_json() if names else None
+        count = len(self)
+        return self[count - 1] if count else None
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:08d}.json"

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.runtime.files import Location
-from troylake.runtime.sizing import fits_broadcast
+from troylake.runtime.sizing import fits_broadcast, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="troylake-"))
         folder = context.getCheckpointDir()

@@ -12,11 +12,12 @@ import troylake
 
 T = TypeVar("T")
 
+FORCE_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_SETTING: "true",
     # The default lists each month of a partitioned mart in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
@@ -31,6 +32,12 @@ def build_session(app_name: str = "troylake") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, key: str, value: object) -> None:
+    """Give the session a setting that a lazy plan relies on, unless its owner has set it."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(value))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""
@@ -50,7 +57,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     Every step runs to its end before the first error, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

@@ -1,12 +1,14 @@
 """Size checks that decide between broadcasting, shuffling and splitting."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_SPLIT_SETTING = "spark.troylake.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 25_000
 
-# Nothing is split into more pieces than this, and no more keys than this count as hot. It is the
-# proven bound of every helper table that the operators broadcast or collect.
+# Ordered work is cut into at most so many slices, which grow beyond that. It is the proven bound of
+# every helper table that the operators broadcast or collect.
 MAX_SPLITS = 32_768
 
 _BYTES_PER_SCAN_TASK = 128 * 2**20
@@ -22,10 +24,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def outgrows_estimate(rows: DataFrame) -> bool:
+    """Whether a step can multiply rows, as ``explode`` does. The estimate ignores that."""
+    return not _steps(rows).isdisjoint({"Generate", "MapInArrow"})
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    return _steps(rows) <= {"Project", "Filter", "Relation"}
+
+
+def _steps(rows: DataFrame) -> set[str]:
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the size is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit and not outgrows_estimate(rows)
 
 
 def use_all_cores(rows: DataFrame, bytes_per_task: int = 2**18) -> DataFrame:
@@ -37,7 +53,16 @@ def use_all_cores(rows: DataFrame, bytes_per_task: int = 2**18) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """A partition count for steps whose cost isn't their size, which Spark would coalesce."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    """A partition count for steps whose cost isn't their size, which Spark would coalesce.
+
+    It is ``spark.sql.shuffle.partitions``. Only a local session that leaves that unset goes by its
+    cores, since a cluster's executors may not have arrived yet.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(key))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -117,11 +117,6 @@ class FeedKind:
     reply_table: str
     entries: str
 
-    @property
-    def entry_schema(self) -> StructType:
-        """The fields of one entry in a reply's history."""
-        return TABLES[self.reply_table][self.entries].dataType.elementType
-
 
 QUOTES = FeedKind(
     name="quotes",

@@ -3,9 +3,12 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from importlib.util import find_spec
 from urllib.parse import quote
 from urllib.request import urlopen
 
+from troylake.schemas import QUOTES, SERIES
+
 # The history columns of the yfinance package, and the bar fields they fill.
 _YFINANCE_FIELDS = {
     "Open": "open_price",
@@ -17,6 +20,8 @@ _YFINANCE_FIELDS = {
     "Stock Splits": "stock_splits",
     "Capital Gains": "capital_gains",
 }
+# The usual names of the unit and of the observation status in statistical agencies' data sets.
+_UNIT_COLUMNS, _FLAG_COLUMNS = ("unit", "unit_measure"), ("obs_status", "obs_flag")
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,13 @@ class JsonClient:
         return Reply(document["entries"], document.get("unit_label"))
 
 
+def public_clients() -> dict[str, Client]:
+    """The clients of Yahoo Finance and DBnomics, by the name of the kind that they serve."""
+    if not (find_spec("yfinance") and find_spec("dbnomics")):
+        raise ModuleNotFoundError("Live fetching needs optional packages: install troylake[live]")
+    return {QUOTES.name: yfinance_client, SERIES.name: dbnomics_client}
+
+
 def yfinance_client(provider: str, source_id: str) -> Reply:
     """A ticker's daily bars through the optional ``yfinance`` package."""
     import yfinance
@@ -66,8 +78,11 @@ def dbnomics_client(provider: str, source_id: str) -> Reply:
     frame = dbnomics.fetch_series(source_id)
     if frame is None or frame.empty:
         return Reply([])
-    points = frame.assign(date_text=frame["period"].astype("string"), obs_value=frame["value"])
-    return Reply(_records(points[["date_text", "obs_value"]]))
+    texts = {str(name).lower(): frame[name].astype("string") for name in frame.columns}
+    flags = {"obs_flag": texts[name] for name in _FLAG_COLUMNS if name in texts}
+    units = (unit for name in _UNIT_COLUMNS if name in texts for unit in texts[name].dropna())
+    points = frame[[]].assign(date_text=texts["period"], obs_value=frame["value"], **flags)
+    return Reply(_records(points), next(units, None))
 
 
 def _records(frame) -> list[dict]:

@@ -14,21 +14,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from troylake.functions.dates import clock_time
-from troylake.runtime.scratch import materialize
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import ship_code_with_tasks
 from troylake.schemas import TABLES, FeedKind
 from troylake.sources.clients import Client
 from troylake.sources.feeds import Feeds
-from troylake.sources.replies import MAX_ATTEMPTS
+from troylake.sources.replies import Retries
 
-FIRST_WAIT_SECONDS = 2
 # Bounds a task's memory while its other calls overtake one that is slow or waiting to retry.
 _REPLIES_HELD_PER_CALL = 16
 
 
 class Provider(Protocol):
-    def replies(self, kind: FeedKind, catalog: DataFrame) -> DataFrame:
-        """Rows of ``kind.reply_table``'s schema. Reading them twice must give the same rows."""
+    def replies(
+        self, kind: FeedKind, catalog: DataFrame, scratch: Scratch, retries: Retries
+    ) -> DataFrame:
+        """Rows of ``kind.reply_table``'s schema. Reading them twice must give the same rows.
+
+        A provider that has to keep them for that does so in the caller's ``scratch``.
+        """
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,9 @@ class RecordedProvider:
 
     feeds: Feeds
 
-    def replies(self, kind: FeedKind, catalog: DataFrame) -> DataFrame:
+    def replies(
+        self, kind: FeedKind, catalog: DataFrame, scratch: Scratch, retries: Retries
+    ) -> DataFrame:
         return self.feeds.read(kind.reply_table)
 
 
@@ -45,8 +51,8 @@ class RecordedProvider:
 class LiveProvider:
     """Calls a client for every catalog source, from the executors.
 
-    ``clients`` maps a feed kind's name to its client. A call that raises is repeated after 2 s and
-    again after 4 s. Errors become rows, so one source can't fail the task of another. At most
+    ``clients`` maps a feed kind's name to its client. A call that raises is repeated as often as
+    the job allows. Errors become rows, so one source can't fail the task of another. At most
     ``tasks * calls_per_task`` calls are open at once, which is the knob for a provider's quota.
     """
 
@@ -56,7 +62,9 @@ class LiveProvider:
     fetched_at: datetime | None = None
     sleep: Callable[[float], None] = time.sleep
 
-    def replies(self, kind: FeedKind, catalog: DataFrame) -> DataFrame:
+    def replies(
+        self, kind: FeedKind, catalog: DataFrame, scratch: Scratch, retries: Retries
+    ) -> DataFrame:
         table = TABLES[kind.reply_table]
         call_schema = StructType([field for field in table if field.name != "fetched_at"])
         arrow_schema = to_arrow_schema(call_schema)
@@ -64,7 +72,7 @@ class LiveProvider:
         entries, held = kind.entries, threads * _REPLIES_HELD_PER_CALL
 
         def fetch(source: dict) -> list[pa.RecordBatch]:
-            return _fetch(client, source, entries, arrow_schema, sleep)
+            return _fetch(client, source, entries, arrow_schema, retries, sleep)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
@@ -84,17 +92,22 @@ class LiveProvider:
             .select(*table.names)
         )
         # Written out at once: a lazy plan would call the provider again for every reader.
-        return materialize(calls)
+        return scratch.materialize(calls)
 
 
 def _fetch(
-    client: Client, source: dict, entries: str, schema: pa.Schema, sleep: Callable[[float], None]
+    client: Client,
+    source: dict,
+    entries: str,
+    schema: pa.Schema,
+    retries: Retries,
+    sleep: Callable[[float], None],
 ) -> list[pa.RecordBatch]:
     """Call until one call returns, even with nothing, and give a one-row batch for each call."""
     calls = []
-    for attempt in range(1, MAX_ATTEMPTS + 1):
+    for attempt in range(1, retries.max_attempts + 1):
         if attempt > 1:
-            sleep(FIRST_WAIT_SECONDS * 2 ** (attempt - 2))
+            sleep(retries.wait_before(attempt))
         call = {"source_id": source["source_id"], "attempt": attempt}
         try:
             reply = client(source["provider"], source["source_id"])

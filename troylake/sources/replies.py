@@ -1,10 +1,11 @@
 """From a provider's replies to fetch outcomes and landed rows.
 
-A *fetch* is up to three calls for one source that share a ``fetched_at``. Replies are judged where
+A *fetch* is a few calls for one source that share a ``fetched_at``. Replies are judged where
 they are read, so deciding a fetch shuffles a few small fields and never the histories.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,27 @@ from troylake.operators.joins import lookup
 from troylake.operators.series import newest_version
 from troylake.schemas import DOUBLE, FAILED, SUCCESS, TABLES, FeedKind
 
-MAX_ATTEMPTS = 3
 CALL_KEY = ("source_id", "fetched_at", "attempt")
 
 
+@dataclass(frozen=True)
+class Retries:
+    """How many calls a fetch may take, and the seconds before the second. Later waits double."""
+
+    max_attempts: int = 3
+    base_delay: float = 2
+
+    def __post_init__(self) -> None:
+        if self.max_attempts < 1 or self.base_delay < 0:
+            raise ValueError(f"A fetch takes at least one call and no negative wait: {self}")
+
+    def wait_before(self, attempt: int) -> float:
+        return self.base_delay * 2 ** (attempt - 2)
+
+
+SINGLE_CALL = Retries(max_attempts=1)
+
+
 def judged(replies: DataFrame, kind: FeedKind, check_dates: bool = True) -> DataFrame:
     """Add each reply's ``entry_count``, and the ``defect`` that keeps its history from landing."""
     dates = F.col(kind.entries).getField("date_text")
@@ -32,20 +50,26 @@ def judged(replies: DataFrame, kind: FeedKind, check_dates: bool = True) -> Data
 
 
 def fetch_outcomes(
-    replies: DataFrame, catalog: DataFrame, kind: FeedKind, check_dates: bool = True
+    replies: DataFrame,
+    catalog: DataFrame,
+    kind: FeedKind,
+    retries: Retries = Retries(),
+    check_dates: bool = True,
 ) -> DataFrame:
     """One audit row per fetch of a catalog source, with the ``attempts`` it took.
 
     The first call that ``returned`` decides. It is a failure all the same if its history is empty
     or holds an unreadable date. If no call returned, the last error is reported.
     """
-    return outcomes_of_judged(judged(replies, kind, check_dates), catalog, kind)
+    return outcomes_of_judged(judged(replies, kind, check_dates), catalog, kind, retries)
 
 
-def outcomes_of_judged(replies: DataFrame, catalog: DataFrame, kind: FeedKind) -> DataFrame:
+def outcomes_of_judged(
+    replies: DataFrame, catalog: DataFrame, kind: FeedKind, retries: Retries = Retries()
+) -> DataFrame:
     """``fetch_outcomes`` of replies that are ``judged`` already. Their histories aren't read."""
     attempt, returned = F.col("attempt"), F.col("error_message").isNull()
-    calls = replies.where(attempt.between(1, MAX_ATTEMPTS)).select(
+    calls = replies.where(attempt.between(1, retries.max_attempts)).select(
         "source_id",
         F.col("fetched_at").alias("last_updated"),
         returned.alias("returned"),
@@ -58,7 +82,7 @@ def outcomes_of_judged(replies: DataFrame, catalog: DataFrame, kind: FeedKind) -
     )
     tables = catalog.select("source_id", "target_table")
     succeeded = F.col("error_message").isNull()
-    return lookup(fetches, tables, ["source_id"], census=replies).select(
+    return lookup(fetches, tables, ["source_id"]).select(
         F.lit(kind.name).alias("kind"),
         "source_id",
         "target_table",
@@ -95,7 +119,7 @@ def reply_entries(
     entry = F.col("entry")
     fields = [
         (nan_to_null(entry[f.name]) if f.dataType == DOUBLE else entry[f.name]).alias(f.name)
-        for f in kind.entry_schema
+        for f in replies.schema[kind.entries].dataType.elementType
     ]
     return (
         replies.join(chosen, list(on))

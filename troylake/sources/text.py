@@ -10,14 +10,11 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 from troylake.functions.dates import local_date, strict_date
 from troylake.functions.numbers import nan_to_null, strict_double
 from troylake.schemas import DATE, DOUBLE, QUOTES, SERIES, FeedKind
-from troylake.sources.replies import fetch_outcomes, latest_successes, reply_entries
+from troylake.sources.replies import CALL_KEY, latest_successes, reply_entries
 
 # The roles whose quotes the text loader lands.
 TEXT_QUOTE_ROLES = ("dollar_index", "equity_index", "yield_10y", "crude_oil")
 
-# The columns of a series frame, in the order that names them by position.
-SERIES_FRAME_COLUMNS = ("source_id", "unit_label", "date_text", "obs_value", "obs_flag")
-
 # The text column that each field of a bar lands in.
 QUOTE_TEXT_COLUMNS = {
     "quote_date": "date_text",
@@ -30,7 +27,6 @@ QUOTE_TEXT_COLUMNS = {
     "stock_splits": "stock_splits_text",
     "capital_gains": "capital_gains_text",
 }
-SERIES_WIDTH, QUOTE_WIDTH = len(SERIES_FRAME_COLUMNS), len(QUOTE_TEXT_COLUMNS)
 
 # For each text column of a landed quote: the name and the type that it takes.
 QUOTE_TYPES = {
@@ -77,20 +73,16 @@ def text_sources(catalog: DataFrame, kind: FeedKind) -> DataFrame:
     return catalog.where(F.col("feed_role").isin(*TEXT_QUOTE_ROLES)) if kind is QUOTES else catalog
 
 
-def first_call_outcomes(replies: DataFrame, catalog: DataFrame, kind: FeedKind) -> DataFrame:
-    """Fetch outcomes as the text loaders see them.
+def series_frames(replies: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each source's latest successful series reply, whole, as positional text.
 
-    They never retry. Series are landed unread, so a bad date fails quotes alone.
+    After the source come the reply's own columns and then its points' fields, however many.
     """
-    first_calls = replies.where(F.col("attempt") == 1)
-    return fetch_outcomes(first_calls, text_sources(catalog, kind), kind, kind is QUOTES)
-
-
-def series_frames(replies: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each source's latest successful series reply, whole, as positional text."""
-    keep = ["target_table", "row_no"]
+    keep, not_landed = ["target_table", "row_no"], (*CALL_KEY, "error_message", SERIES.entries)
+    labels = [name for name in replies.columns if name not in not_landed]
+    fields = replies.schema[SERIES.entries].dataType.elementType.names
     entries = reply_entries(replies, latest_successes(outcomes), SERIES)
-    return as_positional_text(entries.select(*keep, *SERIES_FRAME_COLUMNS), keep)
+    return as_positional_text(entries.select(*keep, "source_id", *labels, *fields), keep)
 
 
 def quote_texts(replies: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from troylake.schemas import TABLES, TEXT
-from troylake.storage.tables import PartitionedTable
+from troylake.storage.batches import BatchTable
 from troylake.storage.warehouse import Namespace
 
 logger = logging.getLogger(__name__)
@@ -23,36 +22,37 @@ _EARLIER_ROWS = "earlier"
 class AuditLog:
     """The ``ingestion_log`` table of a namespace; both are created by the first append.
 
-    Each load appends a partition of its own, named by its ``load_id``, so the rows of earlier loads
-    are never rewritten. A load that is repeated after a stop logs each of its fetches once.
+    Each append adds a partition of its own, named after its ``load_id``, which appears whole or not
+    at all. Nothing is ever rewritten. A load that is repeated after a stop logs each fetch once.
     """
 
     def __init__(self, namespace: Namespace, sleep: Callable[[float], None] = time.sleep):
         self._namespace, self._sleep = namespace, sleep
         schema = StructType([*TABLES[TABLE], StructField("load_id", TEXT)])
-        self._table = PartitionedTable(namespace.place_for(TABLE), schema, "load_id")
+        self._table = BatchTable(namespace.place_for(TABLE), schema, "load_id")
 
     def start_from(self, earlier_rows: DataFrame | None) -> None:
         """Take over the rows of a log that was kept elsewhere until now. Happens only once."""
-        if earlier_rows is not None and _EARLIER_ROWS not in self._table.partitions():
+        if earlier_rows is not None and _EARLIER_ROWS not in self._table.batches():
             self.append(earlier_rows, _EARLIER_ROWS)
 
     def append(self, outcomes: DataFrame, load_id: str) -> None:
         """Add one row per outcome, trying up to three times."""
-        table = self._table
-        rows = outcomes.withColumn("load_id", F.lit(load_id)).to(table.schema)
-        fetches = rows.select("source_id", "last_updated")
         for attempt in range(1, APPEND_TRIES + 1):
             try:
-                earlier_tries = table.read(only=[load_id]).join(fetches, fetches.columns, "anti")
-                table.overwrite_partitions(rows.unionByName(earlier_tries))
+                self._add_new(outcomes, load_id)
                 break
             except Exception:
                 if attempt == APPEND_TRIES:
                     raise
                 logger.warning("Audit append %s failed, trying again", load_id, exc_info=True)
                 self._sleep(APPEND_WAIT_SECONDS)
-        self._namespace.register_partitioned(TABLE, table)
+        self._namespace.publish(TABLE, self._table)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("load_id")
+
+    def _add_new(self, rows: DataFrame, load_id: str) -> None:
+        tries = [batch for batch in self._table.batches() if batch.partition("~")[0] == load_id]
+        new_rows = rows.join(self._table.read(only=tries), ["source_id", "last_updated"], "anti")
+        self._table.add(f"{load_id}~{len(tries) + 1}" if tries else load_id, new_rows)

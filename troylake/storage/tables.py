@@ -1,30 +1,35 @@
-"""Parquet tables that keep their old contents when a write fails.
+"""Parquet tables that a reader sees wholly before a write or wholly after it.
 
-A plain overwrite empties the folder before the first task runs. Every write here is a dynamic
-partition overwrite instead: Spark stages the new files and swaps whole partitions in once all
-tasks have succeeded. A table has one writer per partition at a time.
+A write goes to a version folder that no reader uses, and takes effect when one small commit record
+names that folder. Whatever fails before then leaves the table as it was. The folder of a version
+that neither of the last two commits uses is written over, so a query may outlast one later write.
+A table has one writer at a time.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from troylake.operators.joins import without_keys
+from troylake.operators.joins import lookup, without_keys
 from troylake.runtime.files import Journal, Location
 from troylake.runtime.scratch import Scratch
-from troylake.runtime.sizing import MAX_SPLITS, estimated_bytes, task_count
-from troylake.schemas import INT, TEXT
+from troylake.runtime.sizing import estimated_bytes, fits_broadcast, task_count
 
+BUCKET = "bucket"
 BUCKETS_SETTING = "spark.troylake.buckets"
-DEFAULT_BUCKETS = 64
-_MIN_BUCKETS = 4
-_SMALLEST_BUCKET_BYTES, _LARGEST_BUCKET_BYTES = 2**20, 256 * 2**20
-_EMPTY_MARKER, _SWAPPED_MARKER = "_EMPTY", "_SWAPPED"
-# Where Spark keeps the finished files of an overwrite until they are swapped in.
-_STAGING = ".spark-staging-"
+BUCKET_BYTES_SETTING = "spark.troylake.bucketBytes"
+_SMALLEST_BUCKET_BYTES, _DEFAULT_BUCKET_BYTES = 2**20, 256 * 2**20
+# A bucket with a folder per month spreads its rows over about so many files.
+_FILES_OF_SPLIT_BUCKET = 64
+# A bucket's number is its range times this, plus its place among the hashes.
+_RANGE_STEP = 10**9
 
 
 class IncompleteTable(OSError):
@@ -39,114 +44,74 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def buckets_for(rows: DataFrame) -> int:
     """``spark.troylake.buckets``, or else as many buckets as suit the stored ``rows``."""
-    size = estimated_bytes(rows)
-    busy_cores = min(size / _SMALLEST_BUCKET_BYTES, task_count(rows.sparkSession))
-    suited = min(math.ceil(max(size / _LARGEST_BUCKET_BYTES, busy_cores, _MIN_BUCKETS)), MAX_SPLITS)
-    return _configured_buckets(rows.sparkSession, suited)
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    busy_cores = min(size / _SMALLEST_BUCKET_BYTES, task_count(spark))
+    return _configured_buckets(spark, _power_of_two(max(size / _bucket_bytes(spark), busy_cores)))
 
 
 def _configured_buckets(spark: SparkSession, default: int) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, str(default)))
 
 
-class PartitionedTable:
-    """A folder with a subfolder per value of ``partition_by``: a number, date or plain word."""
+def _bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
 
-    def __init__(self, location: Location, schema: StructType, partition_by: str):
-        self.location, self.schema, self.partition_by = location, schema, partition_by
 
-    def partitions(self) -> list[str]:
-        """The stored values of the partition column, as text."""
-        prefix = f"{self.partition_by}="
-        names = self.location.names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+def _power_of_two(least: float) -> int:
+    """With such counts, the keys of one table's bucket lie in few buckets of any other."""
+    return 2 ** max(math.ceil(least) - 1, 0).bit_length()
 
-    def read(self, only: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or ``only`` those of some partitions, in which case no other is even listed."""
-        spark = self.location.spark
-        wanted = [self.location] if only is None else map(self._folder, only)
-        folders = [str(folder) for folder in wanted if folder.exists()]
-        if not folders:
-            return empty_frame(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", str(self.location))
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the table's only contents."""
-        self.overwrite_partitions(rows, sort_by, self.partitions())
 
-    def overwrite_partitions(
-        self, rows: DataFrame, sort_by: Sequence[str] = (), also: Iterable[object] = ()
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in. The others among ``also`` become empty."""
-        old_files = {value: self._folder(value).names() for value in also}
-        (
-            rows.select(*self.schema.names)
-            .sortWithinPartitions(self.partition_by, *sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
-            .parquet(str(self.location))
-        )
-        # Every write names its files anew, so a partition with its old files got no rows.
-        for value, names in old_files.items():
-            if names and _EMPTY_MARKER not in names and self._folder(value).names() == names:
-                self.write_empty(value)
-
-    def write_empty(self, value: object) -> None:
-        """Give a partition a file without rows."""
-        nothing = empty_frame(self.location.spark, self.schema).drop(self.partition_by)
-        # This overwrite isn't staged, so note first that a stop may leave the folder missing.
-        (self.location / f"{_EMPTY_MARKER}-{value}").touch()
-        nothing.write.mode("overwrite").parquet(str(self._folder(value)))
-        (self._folder(value) / _EMPTY_MARKER).touch()
-
-    def finish_swap(self) -> None:
-        """Complete the overwrite of a writer that was killed while it swapped partitions in."""
-        for staging in self._unfinished_swaps():
-            staged = PartitionedTable(staging, self.schema, self.partition_by)
-            self.overwrite_partitions(staged.read(only=staged.partitions()))
-            (staging / _SWAPPED_MARKER).touch()
-
-    def check_whole(self, expected: Iterable[str]) -> None:
-        """Raise ``IncompleteTable`` during a swap, or if an ``expected`` partition has gone."""
-        if self._unfinished_swaps():
-            raise IncompleteTable(f"A write to {self.location} is unfinished; wait or run it again")
-        for value in set(expected) - set(self.partitions()):
-            if not (self.location / f"{_EMPTY_MARKER}-{value}").exists():
-                raise IncompleteTable(f"{self._folder(value)} is missing; restore it from a backup")
-
-    def _unfinished_swaps(self) -> list[Location]:
-        leftovers = (self.location / n for n in self.location.names() if n.startswith(_STAGING))
-        return [
-            staging
-            for staging in leftovers
-            if (staging / "_SUCCESS").exists() and not (staging / _SWAPPED_MARKER).exists()
-        ]
-
-    def _folder(self, value: object) -> Location:
-        return self.location / f"{self.partition_by}={value}"
+def _version_folder(location: Location, version: int) -> Location:
+    return location / f"version={version}"
 
 
 def replace_table(rows: DataFrame, location: Location) -> Location:
     """Store ``rows`` in place of an unpartitioned table, and return the folder of its files."""
-    whole = rows.withColumn("contents", F.lit("current"))
-    table = PartitionedTable(location, whole.schema, "contents")
-    table.overwrite(whole)
-    if not table.partitions():
-        table.write_empty("current")
-    return current_contents(location)
+    commits = Journal(location / "_commits")
+    version = len(commits) % 3
+    rows.write.mode("overwrite").parquet(str(_version_folder(location, version)))
+    commits.append(version=version)
+    return _version_folder(location, version)
 
 
 def read_table(location: Location, schema: StructType) -> DataFrame:
     """What ``replace_table`` last stored there, or no rows."""
-    whole = StructType([*schema, StructField("contents", TEXT)])
-    return PartitionedTable(location, whole, "contents").read().drop("contents")
+    commit = Journal(location / "_commits").latest()
+    if commit is None:
+        return empty_frame(location.spark, schema)
+    return location.spark.read.schema(schema).parquet(str(_version_folder(location, **commit)))
+
+
+@dataclass(frozen=True)
+class KeyShare:
+    """The keys whose hash leaves one of ``remainders``. By default that is every key."""
+
+    modulus: int = 1
+    remainders: frozenset[int] = frozenset({0})
+
+    def __bool__(self) -> bool:
+        return bool(self.remainders)
+
+    def holds(self, key: str) -> Column:
+        if len(self.remainders) == self.modulus:
+            return F.lit(True)
+        return F.pmod(F.hash(key), F.lit(self.modulus)).isin(*self.remainders)
+
+
+class _Bucket(NamedTuple):
+    """Where a bucket lies, which revision of the table wrote it, and its approximate bytes."""
 
+    version: int
+    revision: int
+    size: int
 
-def current_contents(location: Location) -> Location:
-    """The folder in which ``replace_table`` keeps a table's files."""
-    return location / "contents=current"
+
+class _Layout(NamedTuple):
+    """A commit: among how many places the keys are hashed, and the buckets that hold rows."""
+
+    places: int
+    buckets: dict[int, _Bucket]
 
 
 class KeyedTable:
@@ -156,8 +121,13 @@ class KeyedTable:
     the buckets it touches, and reading one key skips the other buckets and most row groups. A
     folder per key would do the same with millions of tiny files.
 
-    Until its first write, the table holds ``seed``. That write fixes the number of buckets for
-    good: ``buckets``, or else ``spark.troylake.buckets``, or else as many as suit the seed.
+    With ``ranges``, an integer expression such as a year, each of its values has its own buckets,
+    so merging recent rows leaves the past alone. With ``split_by``, each bucket has a folder per
+    value of that column, which lets readers skip the others.
+
+    Until its first write, the table holds ``seed``. It starts with ``buckets`` buckets, or else
+    ``spark.troylake.buckets``, or else as many as suit the seed. Whenever they have grown to twice
+    ``spark.troylake.bucketBytes``, it is written again with more.
     """
 
     def __init__(
@@ -167,84 +137,164 @@ class KeyedTable:
         key: str,
         buckets: int | None = None,
         seed: DataFrame | None = None,
+        ranges: Column | None = None,
+        split_by: str | None = None,
     ):
-        self.schema, self.key = schema, key
-        stored_schema = StructType([*schema, StructField("bucket", INT)])
-        self.files = PartitionedTable(location, stored_schema, "bucket")
-        self._layout = Journal(location / "_layout")
-        self._wanted_buckets, self._seed = buckets, seed
+        self.location, self.spark, self.schema, self.key = location, location.spark, schema, key
+        self.partition_by = [BUCKET, split_by] if split_by else [BUCKET]
+        self._commits = Journal(location / "_commits")
+        self._first_places, self._seed, self._ranges = buckets, seed, ranges
 
-    def exists(self) -> bool:
-        return self._layout.latest() is not None
+    def revision(self) -> int:
+        """The number of writes so far."""
+        return len(self._commits)
 
-    def check_whole(self) -> None:
-        """Raise ``IncompleteTable`` unless all buckets that were written are in place."""
-        self.files.check_whole(self._layout.latest()["written"])
-
-    def read(self) -> DataFrame:
-        if self.exists():
-            self.check_whole()
-            return self.files.read().drop("bucket")
-        if self._seed is None:
-            return empty_frame(self.files.location.spark, self.schema)
-        return self._seed
+    def exists(self) -> bool:
+        return self.revision() > 0
+
+    def changed_since(self, revision: int) -> KeyShare:
+        """The keys whose rows may differ from those of an earlier revision."""
+        if not revision:
+            return KeyShare()
+        then, now = self._layout(revision), self._layout()
+        if then.places != now.places:
+            return KeyShare()
+        differing = then.buckets.items() ^ now.buckets.items()
+        return KeyShare(now.places, frozenset(number % _RANGE_STEP for number, _ in differing))
+
+    def partitions(self) -> dict[tuple[str, ...], Location]:
+        """The current folder for each combination of values of ``partition_by``."""
+        folders = {(str(n),): folder for n, folder in self._folders(self._layout()).items()}
+        if len(self.partition_by) == 1:
+            return folders
+        return {
+            (*values, name.partition("=")[2]): folder / name
+            for values, folder in folders.items()
+            for name in folder.names()
+        }
+
+    def read(self, share: KeyShare = KeyShare()) -> DataFrame:
+        """All rows, or those of a ``share`` of the keys from only the buckets that can hold it."""
+        layout = self._layout()
+        common = math.gcd(layout.places, share.modulus)
+        wanted = {remainder % common for remainder in share.remainders}
+        numbers = [number for number in layout.buckets if number % _RANGE_STEP % common in wanted]
+        return self._read(layout, numbers).where(share.holds(self.key))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the ``key`` values in ``keys``, from their buckets alone."""
+        places, keys, share = self._layout().places, keys.select(self.key), KeyShare()
+        if places > 1:
+            found = keys.agg(F.collect_set(self._place(places))).first()[0]
+            share = KeyShare(places, frozenset(found))
+        return lookup(self.read(share), keys, [self.key], "left_semi")
 
     def read_key(self, value: object) -> DataFrame:
-        """The rows of one key, from its bucket alone."""
+        """The rows of one key."""
         wanted = F.lit(value).cast(self.schema[self.key].dataType)
-        if not self.exists():
-            return self.read().where(F.col(self.key) == wanted)
-        self.check_whole()
-        bucket = self.files.location.spark.range(1).select(self._bucket(wanted)).first()
-        return self.files.read(only=bucket).where(F.col(self.key) == wanted).drop("bucket")
+        keys = self.spark.range(1).select(wanted.alias(self.key))
+        return self.read_keys(keys).where(F.col(self.key) == wanted)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
-        self.files.finish_swap()
-        self.files.overwrite(self._in_buckets(rows), [self.key])
-        self._record_layout()
+        self._write(rows, self._layout()._replace(buckets={}))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, which match one too."""
-        with Scratch(keys.sparkSession) as scratch:
-            self._rewrite(keys, lambda old: without_keys(old, keys, scratch).unionByName(rows))
+        with Scratch(self.spark) as scratch:
+            self.rewrite(keys, lambda old: without_keys(old, keys, scratch).unionByName(rows))
 
     def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: ``resolve`` reduces stored rows and ``updates`` together to the rows to keep."""
-        self._rewrite(updates, lambda stored: resolve(stored.unionByName(updates)))
+        self.rewrite(updates, lambda stored: resolve(stored.unionByName(updates)))
 
-    def _rewrite(self, changed: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, changed: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that ``changed`` rows fall in by what ``rebuild`` makes of them."""
         if not self.exists():
             self.overwrite(rebuild(self.read()))
             return
-        self.files.finish_swap()
-        self.check_whole()
-        touched = changed.agg(F.collect_set(self._bucket(F.col(self.key)))).first()[0]
+        layout = self._layout()
+        touched = set(changed.agg(F.collect_set(self._bucket(layout.places))).first()[0])
         if touched:
-            stored = self.files.read(only=touched).drop("bucket")
-            self.files.overwrite_partitions(self._in_buckets(rebuild(stored)), [self.key], touched)
-            self._record_layout()
-
-    def _record_layout(self) -> None:
-        layout = {"buckets": self._bucket_count(), "written": self.files.partitions()}
-        if layout != self._layout.latest():
-            self._layout.append(**layout)
-
-    def _bucket_count(self) -> int:
-        layout = self._layout.latest()
-        if layout is not None:
-            return layout["buckets"]
-        if self._wanted_buckets is None and self._seed is not None:
-            self._wanted_buckets = buckets_for(self._seed)
-        elif self._wanted_buckets is None:
-            self._wanted_buckets = _configured_buckets(self.files.location.spark, DEFAULT_BUCKETS)
-        return self._wanted_buckets
-
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.hash(key), F.lit(self._bucket_count()))
-
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        # The shuffle hashes keys as the buckets do, so each bucket gets a writer of its own. Unlike
-        # a repartition, a rebalance shares the bucket of a hot key among several writers.
-        balanced = rows.hint("rebalance", self._bucket_count(), self.key)
-        return balanced.withColumn("bucket", self._bucket(F.col(self.key)))
+            others = {n: bucket for n, bucket in layout.buckets.items() if n not in touched}
+            stored = self._read(layout, touched & layout.buckets.keys())
+            self._write(rebuild(stored), layout._replace(buckets=others))
+
+    def _layout(self, revision: int | None = None) -> _Layout:
+        revision = self.revision() if revision is None else revision
+        if revision > 0:
+            commit = self._commits[revision - 1]
+            buckets = {int(number): _Bucket(*entry) for number, entry in commit["buckets"].items()}
+            return _Layout(commit["places"], buckets)
+        if self._first_places is None and self._seed is not None:
+            self._first_places = buckets_for(self._seed)
+        return _Layout(self._first_places or _configured_buckets(self.spark, 1), {})
+
+    def _folders(self, layout: _Layout, only: Iterable[int] | None = None) -> dict[int, Location]:
+        folders = {
+            n: _version_folder(self.location, layout.buckets[n].version) / f"{BUCKET}={n}"
+            for n in sorted(layout.buckets if only is None else only)
+        }
+        for folder in folders.values():
+            if not folder.exists():
+                raise IncompleteTable(f"{folder} is missing; restore it from a backup")
+        return folders
+
+    def _read(self, layout: _Layout, numbers: Iterable[int]) -> DataFrame:
+        if self._seed is not None and not self.exists():
+            return self._seed
+        folders = [str(folder) for folder in self._folders(layout, numbers).values()]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.location))
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, beside: _Layout) -> None:
+        layout = self._commit(rows, beside)
+        sizes = Counter()
+        for number, bucket in layout.buckets.items():
+            sizes[number // _RANGE_STEP] += bucket.size
+        files = _FILES_OF_SPLIT_BUCKET if len(self.partition_by) > 1 else 1
+        needed = max(sizes.values(), default=0) / (_bucket_bytes(self.spark) * files)
+        if needed > 2 * layout.places:
+            self._commit(self.read(), _Layout(_power_of_two(needed), {}))
+
+    def _commit(self, rows: DataFrame, beside: _Layout) -> _Layout:
+        """Write ``rows`` to a free version, and make them the table with the buckets ``beside``."""
+        revision = self.revision()
+        recent = (self._layout(number).buckets for number in (revision - 1, revision))
+        in_use = {bucket.version for buckets in recent for bucket in buckets.values()}
+        version = next(number for number in count() if number not in in_use)
+        folder = _version_folder(self.location, version)
+        (
+            self._distributed(rows.select(*self.schema.names), beside.places)
+            .sortWithinPartitions(*self.partition_by, self.key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*self.partition_by)
+            .parquet(str(folder))
+        )
+        written = [int(name.partition("=")[2]) for name in folder.names() if "=" in name]
+        bucket = _Bucket(version, revision + 1, folder.size() // max(len(written), 1))
+        layout = _Layout(beside.places, beside.buckets | dict.fromkeys(written, bucket))
+        self._commits.append(**layout._asdict())
+        return layout
+
+    def _place(self, places: int) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(places))
+
+    def _bucket(self, places: int) -> Column:
+        if self._ranges is None:
+            return self._place(places)
+        return self._ranges.cast("long") * _RANGE_STEP + self._place(places)
+
+    def _distributed(self, rows: DataFrame, places: int) -> DataFrame:
+        """Give each writer whole folders, or a share of the bucket of a hot key."""
+        placed = rows.withColumn(BUCKET, self._bucket(places))
+        if self._ranges is None and len(self.partition_by) == 1:
+            # This shuffle hashes keys as the buckets do, so each bucket gets its own writer.
+            return placed.hint("rebalance", places, self.key) if places > 1 else placed
+        # Few rows in many folders cost files rather than bytes, and must not be coalesced.
+        is_small = places == 1 and self._ranges is None or fits_broadcast(rows)
+        writers = max(task_count(self.spark), places)
+        return placed.hint("repartition" if is_small else "rebalance", writers, *self.partition_by)

@@ -3,18 +3,21 @@
 import hashlib
 import re
 import threading
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
-from troylake.schemas import MissingTable
-from troylake.storage.tables import PartitionedTable, replace_table
+from troylake.schemas import LONG, MissingTable
+from troylake.storage.batches import BatchTable
+from troylake.storage.tables import BUCKET, KeyedTable, replace_table
 
-_CATALOG_CHANGE = threading.Lock()
+_CATALOG_CHANGE = threading.RLock()
 # The table property that marks a table as ours, with a digest of the statement that defined it.
 _DEFINITION = "troylake.definition"
 
@@ -23,6 +26,22 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _comment(text: str | None) -> str:
+    return f" COMMENT {_quoted(text)}" if text else ""
+
+
+def _columns(fields: Iterable[StructField], descriptions: Mapping[str, str] | None = None) -> str:
+    return ", ".join(
+        f"{field.name} {field.dataType.simpleString()}"
+        + _comment((descriptions or {}).get(field.name))
+        for field in fields
+    )
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
+
 class Namespace:
     """A catalog database of views and external tables.
 
@@ -45,64 +64,88 @@ class Namespace:
         if not self.has(table):
             known = self.spark.catalog.listTables(self.name) if self._exists() else []
             raise MissingTable(table, self.name, [t.name for t in known if not t.isTemporary])
-        return self.spark.table(self.qualified(table))
+        return self.spark.table(self.qualified(table)).drop(BUCKET)
 
     def place_for(self, table: str) -> Location:
         """The folder to write a table to; raises if someone else's table has the name."""
-        self._definition_of(table)
+        with _CATALOG_CHANGE:
+            self._definition_of(table)
         return self.folder / table
 
-    def publish_view(self, view: str, query: str, description: str) -> None:
-        name, comment = self.qualified(view), _quoted(description)
+    def publish_view(
+        self, view: str, query: str, description: str, column_descriptions: Mapping[str, str]
+    ) -> None:
+        """Define a view. ``column_descriptions`` lists all its columns, in order."""
+        columns = ", ".join(name + _comment(text) for name, text in column_descriptions.items())
+        heading = f"{self.qualified(view)} ({columns}){_comment(description)}"
+        with _CATALOG_CHANGE:
+            self._create()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
+
+    def register(self, table: str, location: Location, schema: StructType) -> None:
+        """Point a table name at a folder of Parquet files, in one step if it keeps its columns."""
+        name, folder = self.qualified(table), _quoted(location.absolute())
+        layout = f"({_columns(schema)}) USING parquet"
         with _CATALOG_CHANGE:
             self._create()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {query}")
+            if self._definition_of(table) == _digest(layout):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+                self.spark.catalog.refreshTable(name)
+            else:
+                self._define(table, f"{layout} LOCATION {folder}", _digest(layout))
 
-    def register(
+    def publish(
         self,
         table: str,
-        location: Location,
-        schema: StructType,
-        partition_by: str | None = None,
+        files: KeyedTable | BatchTable,
         description: str = "",
         column_descriptions: Mapping[str, str] | None = None,
     ) -> None:
-        """Point a table name at Parquet files, or bring it up to date. No file is touched.
-
-        The name is only redefined if the definition has changed, so readers don't lose it.
-        """
-        name, notes = self.qualified(table), column_descriptions or {}
-        columns = ", ".join(
-            f"{field.name} {field.dataType.simpleString()}"
-            + (f" COMMENT {_quoted(notes[field.name])}" if field.name in notes else "")
-            for field in schema
-        )
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        statement = (
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
-            f"COMMENT {_quoted(description)} LOCATION {_quoted(location.absolute())}"
+        """Point a table name at the current partitions of ``files``, and at no others."""
+        added = [StructField(n, LONG) for n in files.partition_by if n not in files.schema.names]
+        root, base = str(files.location).rstrip("/"), files.location.absolute()
+        definition = (
+            f"({_columns([*files.schema, *added], column_descriptions)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(files.partition_by)}){_comment(description)} "
+            f"LOCATION {_quoted(base)}"
         )
-        digest = hashlib.sha256(statement.encode()).hexdigest()
         with _CATALOG_CHANGE:
             self._create()
-            registered = self._definition_of(table)
-            if registered == digest:
-                self.spark.catalog.refreshTable(name)
+            partitions = [
+                f"PARTITION ({', '.join(map('{} = {!r}'.format, files.partition_by, values))}) "
+                f"LOCATION {_quoted(base + str(folder).removeprefix(root))}"
+                for values, folder in files.partitions().items()
+            ]
+            digest = _digest(definition, *partitions)
+            if self._definition_of(table) == digest:
+                self.spark.catalog.refreshTable(self.qualified(table))
             else:
-                if registered is not None:
-                    self.spark.sql(f"DROP TABLE {name}")
-                self.spark.sql(f"{statement} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
-            if partition_by and location.exists():
-                self.spark.catalog.recoverPartitions(name)
-
-    def register_partitioned(self, table: str, files: PartitionedTable) -> None:
-        self.register(table, files.location, files.schema, files.partition_by)
+                self._define(table, definition, digest, partitions)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table with ``rows`` and read it back."""
         self.register(table, replace_table(rows, self.place_for(table)), rows.schema)
         return self.table(table)
 
+    def _define(
+        self, table: str, definition: str, digest: str, partitions: Sequence[str] = ()
+    ) -> None:
+        """Complete the table under a spare name, so that nobody sees some of its partitions."""
+        name, sql, spare = self.qualified(table), self.spark.sql, uuid.uuid4().hex
+        draft, former = f"{name}_draft_{spare}", f"{name}_former_{spare}"
+        sql(f"CREATE TABLE {draft} {definition} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
+        with ExitStack() as undo:
+            undo.callback(sql, f"DROP TABLE {draft}")
+            if partitions:
+                sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
+            if replaces := self.has(table):
+                sql(f"ALTER TABLE {name} RENAME TO {former}")
+                undo.callback(sql, f"ALTER TABLE {former} RENAME TO {name}")
+            sql(f"ALTER TABLE {draft} RENAME TO {name}")
+            undo.pop_all()
+        if replaces:
+            sql(f"DROP TABLE {former}")
+
     def _definition_of(self, table: str) -> str | None:
         if not self.has(table):
             return None

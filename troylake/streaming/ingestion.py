@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from troylake.operators.joins import lookup
 from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
-from troylake.schemas import DATE, FAILED, INT, LONG, TABLES, TEXT, FeedKind, struct
+from troylake.runtime.session import run_together
+from troylake.schemas import DATE, FAILED, INT, LONG, TABLES, TEXT, TIME, FeedKind, struct
 from troylake.sources.replies import (
     CALL_KEY,
     judged,
@@ -15,7 +16,8 @@ from troylake.sources.replies import (
     outcomes_of_judged,
     snapshot_rows,
 )
-from troylake.storage.tables import KeyedTable, PartitionedTable
+from troylake.storage.batches import BatchTable
+from troylake.storage.tables import KeyedTable
 from troylake.streaming.job import StreamJob, merge_once, summed
 
 
@@ -23,44 +25,58 @@ class SnapshotIngest(StreamJob):
     """Replaces snapshots as replies arrive, in whatever order.
 
     A late reply can overturn a success: an empty first attempt fails a fetch whose second attempt
-    has been landed already. So all replies are kept, and each batch decides its sources afresh. A
-    source that is left without a success returns to its ``original`` rows, which must not change
+    has been landed already. So the verdict on every call is kept in a small table, bucketed by
+    source, from which a batch decides its sources afresh. Only a source whose deciding reply has
+    changed is replaced, and only the batch that brought that reply is read.
+
+    A source that is left without a success returns to its ``original`` rows, which must not change
     while the job exists. Of a reply that is delivered more than once, the first copy counts.
     """
 
+    _VERDICT = struct(batch_id=LONG, error_message=TEXT, defect=TEXT, entry_count=INT)
+    _CALLS = StructType([*struct(source_id=TEXT, fetched_at=TIME, attempt=INT), *_VERDICT])
+    _COPY_KEY = [*CALL_KEY, "batch_id"]
+
     def __init__(self, folder: Location, catalog: DataFrame, original: DataFrame, kind: FeedKind):
         super().__init__(folder)
         self.catalog, self.original, self.kind = catalog, original, kind
-        added = struct(entry_count=INT, defect=TEXT, batch_id=LONG)
-        reply_schema = StructType([*TABLES[kind.reply_table], *added])
-        self.replies = PartitionedTable(folder / kind.reply_table, reply_schema, "batch_id")
+        reply_schema = StructType([*TABLES[kind.reply_table], *struct(batch_id=LONG)])
+        self.replies = BatchTable(folder / kind.reply_table, reply_schema, "batch_id")
+        self.calls = KeyedTable(folder / "calls", self._CALLS, "source_id")
         self.snapshots = KeyedTable(
             folder / kind.table, TABLES[kind.table], "source_id", seed=original
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = judged(batch.dropDuplicates(list(CALL_KEY)), self.kind)
-        self.replies.overwrite_partitions(arrived.withColumn("batch_id", F.lit(batch_id)))
-        touched = self.replies.read(only=[batch_id]).select("source_id").distinct()
+        self.replies.put(batch_id, batch.dropDuplicates(list(CALL_KEY)))
+        verdicts = judged(self.replies.read(only=[batch_id]), self.kind).select(self._CALLS.names)
         with Scratch(self.spark) as scratch:
-            chosen = scratch.materialize(self._deciding_replies(touched))
-            histories = self.replies.read(only=chosen.agg(F.collect_set("batch_id")).first()[0])
-            fetched = snapshot_rows(histories, chosen, self.kind, on=[*CALL_KEY, "batch_id"])
-            unsuccessful = touched.join(chosen, "source_id", "left_anti")
-            restored = lookup(self.original, unsuccessful, ["source_id"], "left_semi")
-            self.snapshots.replace(touched, fetched.unionByName(restored))
-
-    def _deciding_replies(self, sources: DataFrame) -> DataFrame:
-        """Each source's latest successful reply so far, and the batch that brought it."""
-        first_copy = F.min(F.struct("batch_id", "error_message", "defect", "entry_count"))
-        calls = (
-            lookup(self.replies.read(), sources, ["source_id"], "left_semi")
-            .groupBy(*CALL_KEY)
-            .agg(first_copy.alias("copy"))
-            .select(*CALL_KEY, "copy.*")
-        )
+            arrived = scratch.materialize(verdicts)
+            self.calls.merge(arrived, self._first_copies)
+            calls = self.calls.read_keys(arrived)
+            now, before = run_together(
+                self.spark,
+                lambda: scratch.materialize(self._deciding(calls)),
+                lambda: scratch.materialize(self._deciding(calls.where(calls.batch_id < batch_id))),
+            )
+            undone = before.join(now, "source_id", "left_anti")
+            self._land(now.join(before, self._COPY_KEY, "left_anti"), undone)
+
+    def _land(self, chosen: DataFrame, undone: DataFrame) -> None:
+        histories = self.replies.read(only=chosen.agg(F.collect_set("batch_id")).first()[0])
+        rows = snapshot_rows(histories, chosen, self.kind, on=self._COPY_KEY)
+        if not undone.isEmpty():
+            rows = rows.unionByName(lookup(self.original, undone, ["source_id"], "left_semi"))
+        self.snapshots.replace(chosen.unionByName(undone).select("source_id"), rows)
+
+    def _first_copies(self, calls: DataFrame) -> DataFrame:
+        first = F.min(F.struct(*self._VERDICT.names)).alias("first")
+        return calls.groupBy(*CALL_KEY).agg(first).select(*CALL_KEY, "first.*")
+
+    def _deciding(self, calls: DataFrame) -> DataFrame:
+        """Each source's latest successful reply, and the batch that brought it."""
         deciding = latest_successes(outcomes_of_judged(calls, self.catalog, self.kind))
-        return deciding.join(calls.select(*CALL_KEY, "batch_id"), list(CALL_KEY))
+        return deciding.join(calls.select(self._COPY_KEY), list(CALL_KEY))
 
     def read(self) -> DataFrame:
         return self.snapshots.read()
@@ -75,7 +91,7 @@ class ProviderHealth(StreamJob):
     def __init__(self, folder: Location, catalog: DataFrame, alert_share: float = 0.25):
         super().__init__(folder)
         self.providers, self.alert_share = catalog.select("source_id", "provider"), alert_share
-        self.days = KeyedTable(folder / "provider_days", self._SCHEMA, "run_date", buckets=1)
+        self.days = KeyedTable(folder / "provider_days", self._SCHEMA, "run_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = (
@@ -90,7 +106,9 @@ class ProviderHealth(StreamJob):
                 F.sum("row_count").alias("rows_landed"),
             )
         )
-        merge_once(self.days, counts, ["provider", "run_date"], batch_id, summed(*self._COUNTS))
+        with Scratch(self.spark) as scratch:
+            updates, add = scratch.materialize(counts), summed(*self._COUNTS)
+            merge_once(self.days, updates, ["provider", "run_date"], batch_id, add)
 
     def read(self) -> DataFrame:
         alert = F.col("failed_jobs") > self.alert_share * F.col("jobs")

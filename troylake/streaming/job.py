@@ -1,7 +1,6 @@
 """What all streaming jobs share: file sources, checkpoints and merges that are safe to repeat."""
 
 import math
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
@@ -11,16 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
-from troylake.runtime.session import setting
-from troylake.runtime.sizing import task_count
 from troylake.schemas import TABLES
 from troylake.sources.feeds import Feeds
 from troylake.storage.tables import KeyedTable
 
 _BACKFILL_FILE_ROWS = 250_000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -76,21 +70,13 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until the backlog is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = (
+        return (
             self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", str(self.folder / "_checkpoint"))
+            .writeStream.option("checkpointLocation", str(self.folder / "_checkpoint"))
             .foreachBatch(self.process)
             .trigger(**trigger)
+            .start()
         )
-        # A query keeps the settings it started with. Rows of any age are accepted, so its state
-        # has to be able to outgrow the heap, and its partitions are never coalesced.
-        with (
-            _STARTING,
-            setting(self.spark, _STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB)),
-            setting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)),
-        ):
-            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the stored result."""
@@ -108,18 +94,17 @@ def merge_once(
     """Fold a batch's ``updates``, one per key, into running figures exactly once.
 
     Sums would double if a batch were merged twice, so stored rows carry the ``batch_id`` they last
-    saw, and a key that has seen this one ignores its update.
+    saw, and a key that has seen this one ignores its update. The updates are read twice, so they
+    should be written out.
     """
 
     def resolve(rows: DataFrame) -> DataFrame:
         last_seen = F.coalesce(F.max("batch_id").over(Window.partitionBy(*keys)), F.lit(-1))
-        counts = F.col("batch_id").isNotNull() | (last_seen < batch_id)
+        counts = F.col("batch_id").isNotNull() | (last_seen != batch_id)
         counted = rows.withColumn("counts", counts).where("counts")
         return combine(counted.groupBy(*keys)).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-    with Scratch(table.files.location.spark) as scratch:
-        pending = scratch.materialize(updates).withColumn("batch_id", F.lit(None).cast("long"))
-        table.merge(pending, resolve)
+    table.merge(updates.withColumn("batch_id", F.lit(None).cast("long")), resolve)
 
 
 def summed(*columns: str) -> Callable[[GroupedData], DataFrame]:

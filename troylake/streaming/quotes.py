@@ -9,14 +9,15 @@ from troylake.jobs.closes import CloseTable
 from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import drop_missing
 from troylake.plans import monthly
-from troylake.plans.catalog import instruments
+from troylake.plans.catalog import instruments, prefilter
 from troylake.plans.serving import last_two_quotes, with_price_tile
 from troylake.runtime.files import Location
 from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import DATE, DOUBLE, LONG, QUOTES, TABLES, TEXT, TIME, struct
-from troylake.storage.tables import KeyedTable, PartitionedTable
-from troylake.streaming.job import StreamJob, merge_once
+from troylake.storage.batches import BatchTable
+from troylake.storage.tables import KeyedTable
+from troylake.streaming.job import StreamJob, merge_once, summed
 
 
 class QuoteLanding(StreamJob):
@@ -30,8 +31,8 @@ class QuoteLanding(StreamJob):
     def __init__(self, folder: Location, catalog: DataFrame):
         super().__init__(folder)
         self.roles = catalog.select("source_id", "feed_role")
-        self.accepted = PartitionedTable(folder / "accepted", self._SCHEMA, "batch_id")
-        self.quarantine = PartitionedTable(folder / "quarantine", self._SCHEMA, "batch_id")
+        self.accepted = BatchTable(folder / "accepted", self._SCHEMA, "batch_id")
+        self.quarantine = BatchTable(folder / "quarantine", self._SCHEMA, "batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         role = F.col("feed_role")
@@ -40,14 +41,13 @@ class QuoteLanding(StreamJob):
             .when(F.col("quote_date").isNull(), "null_date")
             .when((role == "price") & (F.col("close_price") < 0), "negative_price")
         )
-        screened = lookup(batch, self.roles, ["source_id"], "left").withColumns(
-            {"reject_reason": reason, "batch_id": F.lit(batch_id)}
-        )
+        screened = lookup(batch, self.roles, ["source_id"], "left")
+        screened = screened.withColumn("reject_reason", reason)
         passed = F.col("reject_reason").isNull()
         run_together(
             self.spark,
-            lambda: self.accepted.overwrite_partitions(screened.where(passed), also=[batch_id]),
-            lambda: self.quarantine.overwrite_partitions(screened.where(~passed), also=[batch_id]),
+            lambda: self.accepted.put(batch_id, screened.where(passed)),
+            lambda: self.quarantine.put(batch_id, screened.where(~passed)),
         )
 
     def read(self) -> DataFrame:
@@ -71,35 +71,35 @@ class DailyCloses(StreamJob):
 class MonthlyPrices(StreamJob):
     """Keeps each instrument's monthly mean price.
 
-    The running totals live in Spark's state store, which emits the months that a batch changed.
-    Counts only grow, so between a stored month and an update the larger count is the newer.
+    A batch is reduced to its instruments' monthly totals, which are added to the stored ones. Each
+    year has its own source buckets, so a batch rewrites only the years and sources that it has.
     """
 
-    _SCHEMA = struct(source_id=TEXT, month=DATE, quote_count=LONG, avg_gold_price_usd=DOUBLE)
+    _SCHEMA = struct(source_id=TEXT, month=DATE, total=DOUBLE, row_count=LONG, batch_id=LONG)
 
     def __init__(self, folder: Location, catalog: DataFrame, buckets: int | None = None):
         super().__init__(folder)
-        self.catalog = catalog
-        self.months = KeyedTable(folder / "monthly_prices", self._SCHEMA, "month", buckets)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly.totals(drop_missing(stream, QUOTES.date), QUOTES)
+        self.instruments = instruments(catalog)
+        self.months = KeyedTable(
+            folder / "monthly_prices", self._SCHEMA, "source_id", buckets, ranges=F.year("month")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("source_id", "month").agg(
-                F.max("quote_count").alias("quote_count"),
-                F.max_by("avg_gold_price_usd", "quote_count").alias("avg_gold_price_usd"),
-            )
-
+        dated = prefilter(drop_missing(batch, QUOTES.date), self.instruments)
+        totals = monthly.totals(dated, QUOTES).join(self.instruments, "source_id", "left_semi")
         with Scratch(self.spark) as scratch:
-            changed = monthly.instrument_prices(scratch.materialize(batch), self.catalog)
-            updates = changed.select("source_id", "month", "row_count", "avg_price")
-            self.months.merge(updates.toDF(*self._SCHEMA.names), newest)
+            updates, add = scratch.materialize(totals), summed("total", "row_count")
+            merge_once(self.months, updates, ["source_id", "month"], batch_id, add)
 
     def read(self) -> DataFrame:
-        price = F.col("avg_gold_price_usd")
-        return self.months.read().withColumn("avg_gold_price_usd_ton", per_tonne(price))
+        price = F.col("total") / F.col("row_count")
+        return self.months.read().select(
+            "source_id",
+            "month",
+            F.col("row_count").alias("quote_count"),
+            price.alias("avg_gold_price_usd"),
+            per_tonne(price).alias("avg_gold_price_usd_ton"),
+        )
 
 
 class PriceTiles(StreamJob):
@@ -129,7 +129,9 @@ class PriceTiles(StreamJob):
             return with_price_tile(groups.agg(F.slice(quotes, 1, 2).alias("last_two")))
 
         updates = last_two_quotes(batch).join(self.instruments, "source_id").drop("market_id")
-        merge_once(self.tiles, with_price_tile(updates), ["source_id"], batch_id, keep_last_two)
+        with Scratch(self.spark) as scratch:
+            tiles = scratch.materialize(with_price_tile(updates))
+            merge_once(self.tiles, tiles, ["source_id"], batch_id, keep_last_two)
 
     def read(self) -> DataFrame:
         return self.tiles.read().drop("last_two", "batch_id")

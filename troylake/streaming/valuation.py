@@ -1,87 +1,46 @@
-"""The valuation mart, kept current from streams instead of rebuilt daily."""
+"""The published marts, kept current from streams instead of rebuilt daily."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.jobs.incremental import InstrumentMarts, affected_catalog
+from troylake.jobs.incremental import MONTH_KEY, MartSet, added_up, traced_readings
 from troylake.jobs.mart_tables import VALUATION_INDEX
 from troylake.operators.joins import union_all
-from troylake.operators.series import drop_missing
-from troylake.plans import marts, monthly
-from troylake.plans.catalog import prefilter
 from troylake.runtime.files import Location
-from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
-from troylake.schemas import DATE, DOUBLE, INT, LONG, QUOTES, SERIES, TEXT, struct
-from troylake.storage.tables import PartitionedTable
-from troylake.streaming.job import StreamJob, summed
-
-_KEYS = ("kind", "source_id", "month")
-_TOTALS = struct(kind=TEXT, source_id=TEXT, month=DATE, total=DOUBLE, row_count=LONG, slot=INT)
-
-
-def _added_up(totals: DataFrame) -> DataFrame:
-    return summed("total", "row_count")(totals.groupBy(*_KEYS))
-
-
-class RunningTotals:
-    """Monthly totals per source over all batches, kept without rewriting them for each.
-
-    A batch writes only its own totals, into one of a ring of partitions. Every ``fold_every``
-    batches, one writes the totals so far instead, which frees the other half of the ring. A batch
-    that is delivered again finds its inputs untouched and overwrites only itself.
-    """
-
-    def __init__(self, location: Location, fold_every: int = 32):
-        self._half = fold_every
-        self._ring = PartitionedTable(location, _TOTALS, "slot")
-
-    def add(self, readings: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % self._half == 0:
-            readings = readings.unionByName(self.parts(batch_id - 1))
-        slot = batch_id % (2 * self._half)
-        totals = _added_up(readings).withColumn("slot", F.lit(slot))
-        self._ring.overwrite_partitions(totals, also=[slot])
-
-    def parts(self, batch_id: int) -> DataFrame:
-        """Rows that add up to the totals after a batch."""
-        slot = batch_id % (2 * self._half)
-        return self._ring.read(only=range(slot - slot % self._half, slot + 1)).drop("slot")
+from troylake.schemas import FEED_KINDS, QUOTES, SERIES, FeedKind
+from troylake.streaming.job import StreamJob, merge_once
 
 
 class LiveValuation(StreamJob):
-    """Takes a stream of quotes and one of observations.
+    """Takes a stream of quotes and one of observations, and adds them to what ``marts`` hold.
 
     Batches are reduced to monthly totals per source, so it doesn't matter how long a price waits
-    for its drivers. The instruments that a batch affects are then rescored from those totals, which
+    for its drivers. The instruments that a batch affects are then rescored from their totals, which
     revises their past and removes months that no longer qualify.
     """
 
-    def __init__(self, folder: Location, catalog: DataFrame, buckets: int | None = None):
+    def __init__(self, folder: Location, marts: MartSet):
         super().__init__(folder)
-        self.catalog = catalog
-        self.totals = RunningTotals(folder / "monthly_totals")
-        self.marts = InstrumentMarts(folder, buckets, [VALUATION_INDEX])
+        self.marts = marts
 
     def prepare(self, quotes: DataFrame, observations: DataFrame) -> DataFrame:
-        readings = union_all(
-            monthly.readings(rows, kind).withColumn("kind", F.lit(kind.name))
+        return union_all(
+            traced_readings(rows, kind).withColumn("kind", F.lit(kind.name))
             for kind, rows in ((QUOTES, quotes), (SERIES, observations))
         )
-        return drop_missing(readings, "month")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.catalog.join(batch.select("source_id").distinct(), "source_id")
-        with Scratch(self.spark) as scratch:
-            affected, _ = run_together(
-                self.spark,
-                lambda: scratch.materialize(affected_catalog(self.catalog, changed)),
-                lambda: self.totals.add(batch, batch_id),
-            )
-            parts = prefilter(self.totals.parts(batch_id), affected)
-            quoted, observed = (parts.where(F.col("kind") == k.name) for k in (QUOTES, SERIES))
-            panel = marts.panel_of_totals(affected, _added_up(quoted), observed)
-            self.marts.replace(affected, marts.with_score(panel))
+        def add(totals: DataFrame, kind: FeedKind) -> None:
+            of_kind = totals.where(F.col("kind") == kind.name).drop("kind")
+            merge_once(self.marts.totals[kind], of_kind, MONTH_KEY, batch_id, added_up)
+
+        with self.marts.update() as scratch:
+            totals = scratch.materialize(added_up(batch.groupBy("kind", *MONTH_KEY)))
+            run_together(self.spark, *(partial(add, totals, kind) for kind in FEED_KINDS))
+            self.marts.refresh([totals], scratch)
 
     def read(self) -> DataFrame:
-        return self.marts.read(VALUATION_INDEX.name)
+        return self.marts.read(VALUATION_INDEX)
