@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from troylake.llm.arrays import offsets_of, run_heads, run_offsets
 from troylake.runtime.scratch import Scratch
-from troylake.runtime.session import setting, ship_code_with_tasks
+from troylake.runtime.session import set_unless_chosen, setting, ship_code_with_tasks
 from troylake.runtime.sizing import use_all_cores
 
 Columns = Mapping[str, Any]
@@ -54,8 +54,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def prepare_python_tasks(spark: SparkSession) -> None:
     """Ship the code, and keep Arrow batches of text small unless the session sets their size."""
     ship_code_with_tasks()
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+    set_unless_chosen(spark, _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
