@@ -170,8 +170,9 @@ def test_macro_gap_fill(run):
 
 
 def test_reserve_accumulation(run):
-    tonnes = [("a", month(0), 10), ("a", month(24), 25), ("a", month(24), 20), ("b", month(24), -25)]
-    tonnes += [("a", month(36), 99), ("a", "2023-01-02", 30), ("b", month(36), 10)]
+    tonnes = [("a", month(0), 10), ("a", month(24), 25), ("a", month(24), 20)]
+    tonnes += [("a", month(36), 99), ("a", "2023-01-02", 30)]
+    tonnes += [("b", month(24), -25), ("b", month(36), 10)]
     assert_same_rows(
         run(
             "reserve_accumulation",

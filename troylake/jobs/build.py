@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from troylake.jobs import mart_tables
 from troylake.jobs.incremental import MartSet
 from troylake.jobs.ingest import snapshot_table
-from troylake.operators.checks import raise_on_failure, stack, validate
+from troylake.operators.checks import stack, validate
 from troylake.operators.joins import union_all
 from troylake.plans import staging
 from troylake.plans.quality import MART_CHECKS, STAGING_CHECKS
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import FEED_KINDS, TABLES, FeedKind
 from troylake.sources.feeds import Feeds

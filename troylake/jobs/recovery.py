@@ -26,7 +26,7 @@ def recover_stale_sources(
     """Fetch, land and log the sources that the audit log shows as stale. No other is called.
 
     Returns the stored ``recovery_report``. For each stale source it has the ``outcome``, the
-    fetches, calls and seconds of waiting that it took, and its rows in snapshots and log afterwards.
+    fetches, calls and seconds of waiting that it took, and its rows in snapshots and log by now.
     """
     log = AuditLog(warehouse.landing)
     log.start_from(feeds.read_if_present("ingestion_log"))
