@@ -4,7 +4,8 @@ from tests.llm.corpora import by_id, documents, patchwork, prose, table
 from troylake.llm.exact_dedup import exact_duplicates
 
 LONG = prose(1, 3000)
-ODD = ["Ab", "aB", "ab ", None, "", "É", "é", "a\0", "a", LONG, LONG.upper(), LONG[:-1], LONG[:4096]]
+ODD = ["Ab", "aB", "ab ", None, "", "É", "é", "a\0", "a"]
+ODD += [LONG, LONG.upper(), LONG[:-1], LONG[:4096]]
 
 
 @pytest.mark.parametrize(

@@ -33,7 +33,8 @@ def page(seed: int, layout: str | None = None, paragraphs: int | None = None) ->
     menu = "".join(f"<li><a href=/>{words(1, 1)}</a>" for _ in range(draw.randint(3, 6)))
     article = f"<h1>{title}</h1>" + "".join(f"<p>{text}</p>" for text in body)
     furniture = words(2, 6), words(5, 40), words(15, 60), words(2, 6)
-    html = (layout or LAYOUTS[seed % 3]).format(*furniture, menu=f"<ul>{menu}</ul>", article=article)
+    layout = layout or LAYOUTS[seed % 3]
+    html = layout.format(*furniture, menu=f"<ul>{menu}</ul>", article=article)
     return f"<title>{title}</title><script>a = '</p>'</script>{html}", "\n\n".join([title, *body])
 
 
@@ -47,7 +48,8 @@ def extracted(spark, labeller, htmls):
 
 @pytest.fixture(scope="module")
 def labeller(spark) -> BlockLabeller:
-    return BlockLabeller.fit(pages(spark, [None, "", *(page(seed % 150)[0] for seed in range(200))]))
+    crawl = [None, "", *(page(seed % 150)[0] for seed in range(200))]
+    return BlockLabeller.fit(pages(spark, crawl))
 
 
 def test_held_out_pages_give_exactly_their_articles(spark, labeller):

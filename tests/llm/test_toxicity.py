@@ -60,7 +60,7 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_a_weight_stays_zero_until_its_gradients_pass_the_l1_term():
     state = Ftrl(np.zeros(2), np.zeros(2), Training(alpha=1, beta=1, l1=0.75, l2=0))
-    state.learn(np.array([0, 1]), 1, 0)
+    state.learn(np.array([0, 1]), np.ones(2), 1, 0)
     assert state.weights().tolist() == [0, 0]
-    state.learn(np.array([0]), 1, 0)
+    state.learn(np.array([0]), np.ones(1), 1, 0)
     assert state.weights().tolist() == pytest.approx([0.25 / (1 + 0.5**0.5), 0])

@@ -6,12 +6,14 @@ term leaves weights at exactly zero, so the model is small enough to send to eve
 
 Features are 64-bit hashes. In a table of a few million slots, a long clean text would hit the slots
 of toxic words by chance. Memory is bounded instead by admitting only features that tell something
-about the label. A feature counts once per text, so an insult isn't diluted by what surrounds it.
+about the label. A feature's value is one plus the logarithm of its count, whatever the length of
+the text, so an insult isn't diluted by what surrounds it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from troylake.llm.arrays import (
     pack_lists,
     rows_of,
     run_heads,
+    run_offsets,
     unpack_lists,
 )
 from troylake.llm.documents import doc_id, one_row_per_id, readable_text
@@ -46,9 +49,10 @@ from troylake.llm.text import split_words
 
 _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
-_STEM_LETTERS = 4
+_STEM_LETTERS = (3, 4, 6)
 # Pairs of words at these distances: bigrams, and skip-grams that pass over one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
+_TELLING_REPEATS = (2, 3, 4)
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ class Training:
 
     max_examples: int = 50_000
     max_features: int = 2**19
-    min_evidence: float = 12.0
+    min_evidence: float = 16.0
     shard_examples: int = 10_000
     epochs: int = 8
     alpha: float = 2.0
@@ -117,8 +121,9 @@ class ToxicityModel:
             for texts in batches:
                 margins = [np.empty(0)]
                 for part in slices(pa.record_batch({"text": texts})):
-                    owners, found = _present(part["text"], index)
-                    margins.append(np.bincount(owners, weights[found], part.num_rows))
+                    found = _found(part["text"], index)
+                    terms = weights[found.numbers] * _values(found.counts)
+                    margins.append(np.bincount(found.owners, terms, part.num_rows))
                 yield pa.array(_sigmoid(intercept + np.concatenate(margins)))
 
         return scores(readable_text(column))
@@ -135,10 +140,10 @@ class Ftrl:
         shrunk = np.clip(z, -rates.l1, rates.l1) - z
         return shrunk / ((rates.beta + np.sqrt(self.n[at])) / rates.alpha + rates.l2)
 
-    def learn(self, at: np.ndarray, label: int, offset: float) -> None:
-        """Take one step for an example that has the distinct features ``at``."""
+    def learn(self, at: np.ndarray, values: np.ndarray, label: int, offset: float) -> None:
+        """Take one step for an example that has ``values`` for the distinct features ``at``."""
         weights, n = self.weights(at), self.n[at]
-        gradient = _sigmoid(offset + weights.sum()) - label
+        gradient = (_sigmoid(offset + weights @ values) - label) * values
         sigma = (np.sqrt(n + gradient**2) - np.sqrt(n)) / self._rates.alpha
         self.z[at] += gradient - sigma * weights
         self.n[at] = n + gradient**2
@@ -148,17 +153,25 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _values(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and hash of each word, word stem, bigram and skip-gram, with repeats.
 
-    Words are lower-cased runs of letters and digits. A stem is a word's first letters, which
-    carries what is learned over to inflections that no example had.
+    Words are lower-cased runs of letters and digits. Stems are a word's first letters, which
+    carry what is learned over to inflections that no example had.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     words, offsets = split_words(plain, _WORD_BYTES)
-    hashes, owners = hash_strings(words), rows_of(np.diff(offsets))
-    stems = pc.utf8_slice_codeunits(words.view(pa.string()), 0, _STEM_LETTERS)
-    found, first = [(owners, hashes), (owners, mix(hash_strings(stems)))], hashes
+    words, owners = words.view(pa.string()).dictionary_encode(), rows_of(np.diff(offsets))
+    distinct, word = words.dictionary, words.indices.to_numpy()
+    first = hashes = hash_strings(distinct)[word]
+    found = [(owners, hashes)]
+    for letters in _STEM_LETTERS:
+        stems = hash_strings(pc.utf8_slice_codeunits(distinct, 0, letters))
+        found.append((owners, mix(stems + np.uint64(letters))[word]))
     for distance in _PAIR_DISTANCES:
         first = first * GOLDEN_STEP
         inside = owners[distance:] == owners[:-distance]
@@ -166,12 +179,20 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _present(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of an indexed feature in it, in order."""
+class _Found(NamedTuple):
+    """Which text has which of the indexed features how often, in that order."""
+
+    owners: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+
+
+def _found(texts: pa.Array, index: HashIndex) -> _Found:
     owners, hashes = _features(texts)
-    hits, features = index.find(hashes)
-    pairs = np.sort((owners[hits] << 32) + features)
-    return np.divmod(pairs[run_heads(pairs)], 2**32)
+    hits, numbers = index.find(hashes)
+    pairs = np.sort((owners[hits] << 32) + numbers)
+    heads = run_heads(pairs)
+    return _Found(*np.divmod(pairs[heads], 2**32), np.diff(run_offsets(heads)))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -198,23 +219,33 @@ def _candidates(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _with_features(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """``doc_id, toxic`` and as ``features`` the numbers of those that the text has."""
+    """``doc_id, toxic``, and the ``numbers`` and ``counts`` of the features that the text has."""
     shared = examples.sparkSession.sparkContext.broadcast(features)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index = HashIndex(shared.value)
         for rows in (part for batch in batches for part in slices(batch)):
-            owners, found = _present(rows["text"], index)
-            listed = pack_lists(found, offsets_of(np.bincount(owners, minlength=rows.num_rows)))
-            yield {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "features": listed}
+            found = _found(rows["text"], index)
+            offsets = offsets_of(np.bincount(found.owners, minlength=rows.num_rows))
+            yield {
+                "doc_id": rows["doc_id"],
+                "toxic": rows["toxic"],
+                "numbers": pack_lists(found.numbers, offsets),
+                "counts": pack_lists(found.counts, offsets),
+            }
 
-    return map_partitions(examples, extract, "doc_id long, toxic int, features array<int>")
+    schema = "doc_id long, toxic int, numbers array<int>, counts array<int>"
+    return map_partitions(examples, extract, schema)
 
 
 def _informative(
     examples: DataFrame, candidates: np.ndarray, count: int, toxic: int, min_evidence: float
 ) -> np.ndarray:
-    """The candidates whose presence and the label depend on each other, by the G-test."""
+    """The candidates whose presence and the label depend on each other, by the G-test.
+
+    Being repeated mostly within toxic texts is further evidence. It admits a slur that few examples
+    have, but not a word that they share by chance.
+    """
 
     def x_log_x(x: Column) -> Column:
         return F.when(x > 0, x * F.log(x)).otherwise(0.0)
@@ -222,14 +253,18 @@ def _informative(
     def likelihood(hits: Column, total: Column) -> Column:
         return x_log_x(hits) + x_log_x(total - hits) - x_log_x(total)
 
-    holders, hits = F.count("*"), F.sum("toxic")
-    split = likelihood(hits, holders) + likelihood(toxic - hits, count - holders)
-    evidence = 2 * (split - likelihood(F.lit(toxic), F.lit(count)))
+    def evidence(times: int) -> Column:
+        has = F.col("counts") >= times
+        holders, hits = F.count_if(has), F.count_if(has & (F.col("toxic") == 1))
+        split = likelihood(hits, holders) + likelihood(toxic - hits, count - holders)
+        statistic = 2 * (split - likelihood(F.lit(toxic), F.lit(count)))
+        return statistic if times == 1 else F.when(2 * hits >= holders, statistic).otherwise(0.0)
+
     admitted = (
         _with_features(examples, candidates)
-        .select("toxic", F.explode("features").alias("number"))
-        .groupBy("number")
-        .agg(evidence.alias("evidence"))
+        .select("toxic", F.inline(F.arrays_zip("numbers", "counts")))
+        .groupBy(F.col("numbers").alias("number"))
+        .agg(sum(map(evidence, _TELLING_REPEATS), evidence(1)).alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
     )
     return candidates[np.sort(admitted.toArrow()["number"].to_numpy())]
@@ -243,13 +278,14 @@ def _learn(
 
     def learn_shard(shard: pa.Table) -> pa.Table:
         rows = one_batch(shard.sort_by("doc_id"))
-        numbers, offsets = unpack_lists(rows["features"])
-        numbers = np.insert(numbers.to_numpy(), offsets[1:], size - 1)
-        by_example = np.split(numbers, offsets[1:-1] + np.arange(1, rows.num_rows))
+        (numbers, offsets), counts = unpack_lists(rows["numbers"]), rows["counts"].flatten()
+        ends = offsets[1:] + np.arange(1, len(offsets))
+        numbers = np.split(np.insert(numbers.to_numpy(), offsets[1:], size - 1), ends)
+        values = np.split(np.insert(_values(counts.to_numpy()), offsets[1:], 1), ends)
         labels, state = rows["toxic"].to_numpy(), Ftrl(np.zeros(size), np.zeros(size), training)
         for epoch in range(training.epochs):
             for example in np.random.default_rng(epoch).permutation(rows.num_rows):
-                state.learn(by_example[example], labels[example], prior)
+                state.learn(numbers[example], values[example], labels[example], prior)
         return pa.table({"number": np.arange(size), "z": state.z, "n": state.n})
 
     def mean(name: str) -> Column:
