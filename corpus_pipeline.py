@@ -3,8 +3,11 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, whatever their names. A null text counts as an
 empty one, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py <corpus folder> <new folder for the tokens>
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from troylake.llm.mixing import cyclic_weights, mix_sources
 from troylake.llm.near_dedup import near_duplicate_classes
 from troylake.llm.queries import RANK_FILE, TOXICITY_THRESHOLD, read_table
 from troylake.llm.toxicity import ToxicityModel
+from troylake.runtime.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -72,16 +76,31 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each is written as Parquet and read back.
+
+    Only the last stays, in the new folder ``output`` or else in the session's shared folder.
+    """
     *filters, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for stage in filters:
             docs = work.materialize(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        tokens = last(spark, docs, sf_dir)
+        if output is None:
+            return keep(tokens)
+        tokens.write.parquet(output)
+        return spark.read.parquet(output)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     kept = one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.corpus, options.output)
