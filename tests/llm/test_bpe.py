@@ -19,19 +19,23 @@ TEXTS = [
 ]
 
 
+def library_encoding(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
+    return tiktoken.Encoding(
+        "", pat_str=vocabulary.pattern, mergeable_ranks=dict(vocabulary.ranks), special_tokens={}
+    )
+
+
 @pytest.fixture(scope="module")
 def vocabulary() -> bpe.Vocabulary:
     return bpe.Vocabulary.load(RANK_FILE)
 
 
 @pytest.mark.parametrize(
-    ("texts", "lexicon_words"), [(TEXTS, 200), (TEXTS, 0), ([], 200)], ids=["mixed", "rare", "empty"]
+    ("texts", "lexicon_bytes"), [(TEXTS, 5000), (TEXTS, 0), ([], 9)], ids=["mixed", "rare", "empty"]
 )
-def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, texts, lexicon_words):
-    ranks = dict(vocabulary.ranks)
-    library = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = documents(spark, texts)
-    encoded = bpe.encode(rows, vocabulary, lexicon_words)
+def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, texts, lexicon_bytes):
+    library, rows = library_encoding(vocabulary), documents(spark, texts)
+    encoded = bpe.encode(rows, vocabulary, lexicon_bytes)
     found = encoded.withColumn("text", bpe.decoded(F.col("ids"), vocabulary)).collect()
     given = [(row.doc_id, row.text or "") for row in rows.collect()]
     assert found == [(name, library.encode_ordinary(text), text.encode()) for name, text in given]

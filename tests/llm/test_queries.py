@@ -5,15 +5,16 @@ import html
 import re
 import struct
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-import tiktoken
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose, table
+from tests.llm.test_bpe import library_encoding
 from tests.llm.test_repeats import as_bytes, brute_force
 from troylake.llm import bpe, queries
 
@@ -43,23 +44,24 @@ def test_a_query_returns_what_its_sql_states(spark, folder, query):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = database.sql(queries.plain_sql(query.__name__)).to_arrow_table()
     found = query(spark, folder).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 
 def test_repeated_bytes(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     texts = column(folder, "documents", "text")
+    removals = brute_force(as_bytes(texts.values()), 400, keep_first=False)
     expected = [
         (name, size, size - len(kept), len(spans), sha256(bytes(kept)))
-        for name, (size, spans, kept) in zip(texts, brute_force(as_bytes(texts.values()), 400, False))
+        for name, (size, spans, kept) in zip(texts, removals)
     ]
     assert_same_rows(queries.repeated_bytes(spark, folder), expected)
 
 
 def test_token_round_trip(spark, folder):
-    ranks = dict(bpe.Vocabulary.load(queries.RANK_FILE).ranks)
-    library = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = library_encoding(bpe.Vocabulary.load(queries.RANK_FILE))
     expected = []
     for name, text in column(folder, "documents", "text").items():
         ids = library.encode_ordinary(text)
@@ -68,20 +70,25 @@ def test_token_round_trip(spark, folder):
     assert_same_rows(queries.token_round_trip(spark, folder), expected)
 
 
-@pytest.mark.parametrize(
-    ("query", "truth", "guess", "fold"),
-    [
-        (queries.languages, ("documents", "lang"), "lang_pred", (3, 1)),
-        (queries.toxicity_scores, ("labels", "toxic"), "predicted", (4, 2)),
-    ],
-    ids=["languages", "toxicity"],
-)
-def test_held_out_accuracy(spark, sample_data, query, truth, guess, fold):
-    folder, (count, remainder) = str(sample_data / "sf0.1"), fold
-    rows, truth = query(spark, folder).collect(), column(folder, *truth)
+def held_out(rows, count: int, remainder: int) -> list:
     assert all(row.held_out == (zlib.crc32(b"%d" % row[0]) % count == remainder) for row in rows)
-    right = [row[guess] == truth[row[0]] for row in rows if row.held_out and row[0] in truth]
-    assert sum(right) > 0.99 * len(right)
+    return [row for row in rows if row.held_out]
+
+
+def test_languages_of_held_out_documents(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    rows = held_out(queries.languages(spark, folder).collect(), 3, 1)
+    truth = column(folder, "documents", "lang")
+    assert sum(row.lang_pred == truth[row.doc_id] for row in rows) > 0.99 * len(rows)
+
+
+def test_toxicity_of_held_out_documents(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    rows = held_out(queries.toxicity_scores(spark, folder).collect(), 4, 2)
+    truth = column(folder, "labels", "toxic")
+    outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in rows)
+    caught, missed, wronged = outcomes[1, 1], outcomes[1, 0], outcomes[0, 1]
+    assert caught / (caught + missed) > 0.9 and caught / (caught + wronged) > 0.95
 
 
 def test_main_texts_are_the_articles_of_the_sample_pages(spark, folder):

@@ -13,7 +13,7 @@ import base64
 import heapq
 import json
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troylake.llm.arrays import (
+    HashIndex,
+    hash_strings,
     offsets_of,
     pack_bytes,
     pack_lists,
@@ -32,16 +34,19 @@ from troylake.llm.arrays import (
     unpack_lists,
 )
 from troylake.llm.documents import doc_id, readable_text
-from troylake.llm.execution import Columns, map_batches, spread
+from troylake.llm.execution import Columns, Workspace, map_partitions, one_batch, spread
 from troylake.runtime.session import ship_code_with_tasks
 from troylake.runtime.sizing import task_count
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEXICON_WORDS = 2**18
+# The lexicon goes to every task. Its words, with a hash for each, take at most so many bytes.
+LEXICON_BYTES = 16 * 2**20
 # A fold takes time in the square of a word's length. Longer words are merged with a heap.
 FOLD_BYTES = 256
 _RANK_BUCKETS = 2**14
+_PAD = "--"
+_PLACES, _NO_RANK = 2**10, 2**21 - 1
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
+        if max(self.ranks.values()) >= _NO_RANK:
+            raise ValueError(f"Ranks must be below {_NO_RANK:,}")
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -64,7 +71,7 @@ class Vocabulary:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS
+    documents: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEXICON_BYTES
 ) -> DataFrame:
     """``doc_id, ids`` for every row. The size of the lexicon changes no result."""
     spark = documents.sparkSession
@@ -72,11 +79,16 @@ def encode(
     split = F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)
     texts = spread(documents.select(doc_id(), readable_text()))
     words = texts.select("doc_id", split.alias("words"))
-    lexicon = _lexicon(words, rank_map, lexicon_words)
+    lexicon = _lexicon(words, rank_map, lexicon_bytes)
     shared = spark.sparkContext.broadcast((lexicon, vocabulary.ranks))
 
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        entries, ranks = shared.value
+        index = HashIndex(entries["hash"].to_numpy())
+        return (_known_runs(rows, entries, index, ranks) for rows in batches)
+
     schema = "doc_id long, runs array<array<int>>, gaps array<int>, rare array<binary>"
-    known = map_batches(words, lambda rows: _known_runs(rows, *shared.value), schema)
+    known = map_partitions(words, look_up, schema)
     ids = _let(
         _encoded(F.col("rare"), rank_map),
         lambda rare: F.zip_with(
@@ -114,12 +126,12 @@ def _bucket(piece: Column) -> Column:
 
 
 def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
-    """The ranks as a literal, with each byte of a piece spelled as one Latin-1 character.
+    """The ranks as a literal, with the bytes of each piece in hexadecimal.
 
     Spark searches a map key by key, so the literal is an array of small maps, indexed by a hash.
     It is built from JSON, which the optimizer folds into a single constant.
     """
-    ranks = {piece.decode("latin-1"): rank for piece, rank in vocabulary.ranks.items()}
+    ranks = {piece.hex().upper(): rank for piece, rank in vocabulary.ranks.items()}
     pieces = spark.createDataFrame(pa.table({"piece": list(ranks)}))
     hashed = pieces.select("piece", _bucket(F.col("piece"))).toArrow()
     buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
@@ -136,65 +148,76 @@ def _encoded(words: Column, rank_map: Column) -> Column:
             return F.try_element_at(F.get(buckets, _bucket(piece)), piece)
 
         def ids(word: Column) -> Column:
-            merged = F.transform(_let(F.split(word, ""), lambda parts: _merged(parts, rank)), rank)
-            return F.when(rank(word).isNull(), merged).otherwise(F.array(rank(word)))
+            whole, padded = rank(F.hex(word)), F.concat(F.lit(_PAD), F.hex(word), F.lit(_PAD))
+            merged = _let(padded, lambda digits: _merged(digits, rank))
+            return F.when(whole.isNull(), merged).otherwise(F.array(whole))
 
-        return F.transform(words, lambda word: _let(F.decode(word, "ISO-8859-1"), ids))
+        return F.transform(words, ids)
 
     return _let(rank_map, with_map)
 
 
-def _merged(single_bytes: Column, rank: Callable[[Column], Column]) -> Column:
-    """Fold an array of bytes: join the leftmost pair of lowest rank until no pair has a rank.
+def _merged(digits: Column, rank: Callable[[Column], Column]) -> Column:
+    """Fold the bytes of a word: join the leftmost pair of lowest rank until no pair has a rank.
 
-    The state holds the parts and the rank of each part joined with the next, so that a step has
-    only two ranks to look up.
+    A part is one integer: the rank of the part joined with the next, above the place where it
+    starts. The smallest part is thus the one to join, and a step has only two ranks to look up.
+    The pads at both ends join with nothing, and give every pair its neighbours.
     """
 
-    def state(parts: Column, ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+    def start(part: Column) -> Column:
+        return part.bitwiseAND(_PLACES - 1)
 
-    def step(current: Column, _: Column) -> Column:
-        parts, ranks = current["parts"], current["ranks"]
+    def part(first: Column, pair_length: Column | int) -> Column:
+        pair_rank = F.coalesce(rank(F.substring(digits, first, pair_length)), F.lit(_NO_RANK))
+        return pair_rank * _PLACES + first
 
+    def step(parts: Column, _: Column) -> Column:
         def join(right: Column) -> Column:
-            joined = F.concat(F.get(parts, right - 1), F.get(parts, right))
-            before = F.array(rank(F.concat(F.get(parts, right - 2), joined)))
-            after = F.array(rank(F.concat(joined, F.get(parts, right + 1))))
-            head = F.when(right > 1, F.concat(F.slice(ranks, 1, right - 2), before, after))
-            return state(
-                F.concat(F.slice(parts, 1, right - 1), F.array(joined), _tail(parts, right + 2)),
-                F.concat(head.otherwise(after), _tail(ranks, right + 2)),
-            )
-
-        lowest = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        return _let(lowest, lambda right: F.when(right.isNull(), current).otherwise(join(right)))
-
-    pairs = F.transform(
-        single_bytes, lambda part, at: rank(F.concat(part, F.get(single_bytes, at + 1)))
-    )
-    return F.aggregate(single_bytes, state(single_bytes, pairs), step)["parts"]
+            before, left, after, end = (start(F.get(parts, right + at)) for at in (-2, -1, 1, 2))
+            changed = F.array(part(before, after - before), part(left, end - left))
+            head, tail = F.slice(parts, 1, right - 2), F.slice(parts, right + 2, _PLACES)
+            return F.concat(head, changed, tail)
 
+        lowest = F.array_min(parts)
+        joined = _let(F.array_position(parts, lowest).cast("int"), join)
+        return F.when(lowest < _NO_RANK * _PLACES, joined).otherwise(parts)
 
-def _tail(values: Column, start: Column) -> Column:
-    return F.slice(values, start, FOLD_BYTES)
+    def ids(parts: Column) -> Column:
+        def token(own: Column, at: Column) -> Column:
+            return rank(F.substring(digits, start(own), start(F.get(parts, at + 2)) - start(own)))
 
+        return F.transform(F.slice(parts, 2, F.size(parts) - 3), token)
 
-def _lexicon(words: DataFrame, rank_map: Column, size: int) -> pa.Table:
-    """``word, ids`` for the ``size`` most frequent words of at most ``FOLD_BYTES`` bytes."""
-    counts = words.select(F.explode_outer("words").alias("word")).groupBy("word").count()
-    frequent = (
-        counts.where((F.col("count") > 1) & (F.octet_length("word") <= FOLD_BYTES))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-        .repartition(task_count(words.sparkSession))
-        .select(F.col("word").cast("binary"))
-    )
-    ids = _encoded(F.array("word"), rank_map)[0]
-    return frequent.select("word", ids.alias("ids")).toArrow().combine_chunks()
+    places = F.sequence(F.lit(1), F.length(digits) + 1, F.lit(2))
+    merges = F.array_repeat(F.lit(0), F.shiftright(F.length(digits), 1) - 3)
+    return F.aggregate(merges, F.transform(places, lambda place: part(place, 4)), step, ids)
 
 
-def _known_runs(rows: pa.RecordBatch, lexicon: pa.Table, ranks: Mapping[bytes, int]) -> Columns:
+def _lexicon(words: DataFrame, rank_map: Column, budget: int) -> pa.RecordBatch:
+    """``word, ids, hash``, sorted by hash, for the most frequent words that fit the ``budget``."""
+    counts = words.select(F.explode_outer("words").alias("word")).groupBy("word").count()
+    repeated = counts.where((F.col("count") > 1) & (F.octet_length("word") <= FOLD_BYTES))
+    # A few thousand classes of frequency spare a sort. A hash cuts up the large rare ones.
+    priority = F.floor(4 * F.log2("count")) * 16 + F.hash("word").bitwiseAND(15)
+    with Workspace(words.sparkSession) as work:
+        classed = work.materialize(repeated.select("word", priority.alias("priority")))
+        sizes = classed.groupBy("priority").agg(F.sum(F.octet_length("word") + 8)).collect()
+        fitting = []
+        for number, size in sorted(sizes, reverse=True):
+            if size <= budget:
+                fitting.append(number)
+                budget -= size
+        chosen = classed.where(F.col("priority").isin(fitting)).select(F.col("word").cast("binary"))
+        ids = _encoded(F.array("word"), rank_map)[0]
+        entries = chosen.repartition(task_count(words.sparkSession)).withColumn("ids", ids)
+        entries = one_batch(entries.toArrow())
+    return entries.append_column("hash", pa.array(hash_strings(entries["word"]))).sort_by("hash")
+
+
+def _known_runs(
+    rows: pa.RecordBatch, lexicon: pa.RecordBatch, index: HashIndex, ranks: Mapping[bytes, int]
+) -> Columns:
     """Replace the words that need no fold by their ids.
 
     A document becomes ``runs`` of ids, its distinct ``rare`` words, and ``gaps``: the number of the
@@ -204,15 +227,17 @@ def _known_runs(rows: pa.RecordBatch, lexicon: pa.Table, ranks: Mapping[bytes, i
     words = words.cast(pa.binary()).dictionary_encode()
     distinct, word = words.dictionary, words.indices.to_numpy()
 
-    # The table lists the lexicon, then no ids for the rare words, then the long words.
-    entry = pc.index_in(distinct, lexicon["word"]).fill_null(len(lexicon)).to_numpy().copy()
+    hits, places = index.find(hash_strings(distinct))
+    equal = np.flatnonzero(pc.equal(distinct.take(hits), lexicon["word"].take(places)))
     long = np.flatnonzero(pc.binary_length(distinct).to_numpy() > FOLD_BYTES)
-    entry[long] = len(lexicon) + 1 + np.arange(len(long))
-    added = [[], *(_heap_merge(text, ranks) for text in distinct.take(long).to_pylist())]
-    table = pa.concat_arrays([*lexicon["ids"].chunks, pa.array(added, lexicon["ids"].type)])
-    ids, id_offsets = unpack_lists(table.take(entry).take(word))
-
-    gaps = np.flatnonzero((entry == len(lexicon))[word])
+    merged = [_heap_merge(text, ranks) for text in distinct.take(long).to_pylist()]
+    # Entry 0 has no ids and stands for the rare words.
+    entries = [pa.array([[], *merged], lexicon["ids"].type), lexicon["ids"].take(places[equal])]
+    entry = np.zeros(len(distinct), np.int64)
+    entry[np.append(long, hits[equal])] = 1 + np.arange(len(long) + len(equal))
+    ids, id_offsets = unpack_lists(pa.concat_arrays(entries).take(entry[word]))
+
+    gaps = np.flatnonzero(entry[word] == 0)
     gap_offsets = np.searchsorted(gaps, offsets)
     owners = rows_of(np.diff(gap_offsets))
     rare, rare_no = np.unique((owners << 32) + word[gaps], return_inverse=True)
