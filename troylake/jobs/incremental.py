@@ -124,7 +124,7 @@ class MartSet:
 
     def build(self, snapshots: Mapping[FeedKind, KeyedTable]) -> None:
         """Rebuild everything from one scan of each landed table."""
-        with self.update(_revisions(snapshots)) as scratch:
+        with self._update(_revisions(snapshots)) as scratch:
             self._build({kind: table.read() for kind, table in snapshots.items()}, scratch)
 
     def catch_up(self, snapshots: Mapping[FeedKind, KeyedTable]) -> None:
@@ -149,7 +149,7 @@ class MartSet:
             self.totals[kind].replace(changed, lookup(fresh, changed, ["source_id"], "left_semi"))
             return [changed]
 
-        with self.update(_revisions(snapshots)) as scratch:
+        with self._update(_revisions(snapshots)) as scratch:
             steps = [partial(changed_sources, kind, scratch) for kind in FEED_KINDS]
             self.refresh(sum(run_together(self.spark, *steps), []), scratch)
 
@@ -170,20 +170,17 @@ class MartSet:
             self.totals[kind].merge(added, _totals)
             return added
 
-        with self.update() as scratch:
+        with self._update() as scratch:
             if is_built:
                 steps = [partial(added_sources, kind, scratch) for kind in FEED_KINDS]
                 self.refresh(run_together(self.spark, *steps), scratch)
             else:
                 self._build({kind: rows.where(due) for kind, rows in landed.items()}, scratch)
 
-    @contextmanager
-    def update(self, revisions: Mapping[str, int] | None = None) -> Iterator[Scratch]:
-        """Bracket a change of the totals, after which they reflect these snapshot ``revisions``."""
-        self._updates.append(revisions=None)
-        with Scratch(self.spark) as scratch:
-            yield scratch
-        self._updates.append(revisions=revisions or {})
+    def leave_snapshots(self) -> None:
+        """Note that the totals no longer mirror what is landed, so the next update rebuilds."""
+        if self._last_update() is not None:
+            self._updates.append(revisions=None)
 
     def refresh(self, changes: Sequence[DataFrame], scratch: Scratch) -> None:
         """Rebuild what is affected by the sources in ``changes``, or by edited entries."""
@@ -195,7 +192,7 @@ class MartSet:
 
         def rebuild(family: _Family) -> None:
             catalog = scratch.materialize(affected_catalog(self.catalog, changed, family.drivers))
-            totals = [self.totals[kind].read_keys(catalog) for kind in family.kinds]
+            totals = [self.totals[k].read_keys(sources(catalog, *k.roles)) for k in family.kinds]
             replaced = instruments(catalog).union(instruments(changed)).select("source_id")
             self._store(family, family.plan(catalog, *totals), scratch, replaced)
 
@@ -204,6 +201,14 @@ class MartSet:
         if edits:
             replace_table(self._entries(), self._built_entries)
 
+    @contextmanager
+    def _update(self, revisions: Mapping[str, int] | None = None) -> Iterator[Scratch]:
+        """Bracket a change of the totals, after which they reflect these snapshot ``revisions``."""
+        self.leave_snapshots()
+        with Scratch(self.spark) as scratch:
+            yield scratch
+        self._updates.append(revisions=revisions or {})
+
     def _last_update(self) -> Mapping[str, int] | None:
         """The snapshot revisions that the last update saw, if there was one and it finished."""
         return (self._updates.latest() or {}).get("revisions")

@@ -9,6 +9,7 @@ from troylake.jobs.incremental import MONTH_KEY, MartSet, added_up, traced_readi
 from troylake.jobs.mart_tables import VALUATION_INDEX
 from troylake.operators.joins import union_all
 from troylake.runtime.files import Location
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import run_together
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES, FeedKind
 from troylake.streaming.job import StreamJob, merge_once
@@ -37,7 +38,8 @@ class LiveValuation(StreamJob):
             of_kind = totals.where(F.col("kind") == kind.name).drop("kind")
             merge_once(self.marts.totals[kind], of_kind, MONTH_KEY, batch_id, added_up)
 
-        with self.marts.update() as scratch:
+        self.marts.leave_snapshots()
+        with Scratch(self.spark) as scratch:
             totals = scratch.materialize(added_up(batch.groupBy("kind", *MONTH_KEY)))
             run_together(self.spark, *(partial(add, totals, kind) for kind in FEED_KINDS))
             self.marts.refresh([totals], scratch)
