@@ -77,6 +77,14 @@ def maximal_repeats(
 
 def _repeats(texts: DataFrame, window: int, subtree_leaves: int, work: Workspace) -> DataFrame:
     segments = shared_segments(texts, Segmenter(Words(), window, (3 * window + 4) // 5), work)
+    with Workspace(texts.sparkSession) as tree:
+        nodes = work.materialize(_nodes(segments, window, subtree_leaves, tree))
+    placed = segments.drop("length").join(nodes, SEGMENT_KEY)
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return placed.select("doc_id", start, "length", "n_occurrences", "first")
+
+
+def _nodes(segments: DataFrame, window: int, subtree_leaves: int, work: Workspace) -> DataFrame:
     distinct = _distinct_segments(segments, work)
     # With its anchor to itself, a segment is a path that branches only at its end, into its copies.
     unbranched = distinct.where(~F.col("branches")).select(
@@ -87,10 +95,7 @@ def _repeats(texts: DataFrame, window: int, subtree_leaves: int, work: Workspace
         "first",
     )
     suffixes = _suffixes(distinct.where("branches"), window)
-    nodes = union_all([unbranched, *_deep_nodes(suffixes, window, subtree_leaves, work)])
-    placed = segments.drop("length").join(work.materialize(nodes), SEGMENT_KEY)
-    start = (F.col("start") + F.col("offset")).alias("start")
-    return placed.select("doc_id", start, "length", "n_occurrences", "first")
+    return union_all([unbranched, *_deep_nodes(suffixes, window, subtree_leaves, work)])
 
 
 def _distinct_segments(segments: DataFrame, work: Workspace) -> DataFrame:
@@ -131,25 +136,28 @@ def _prefix(text: Column, words: int) -> Column:
 def _deep_nodes(
     suffixes: DataFrame, window: int, subtree_leaves: int, work: Workspace
 ) -> Iterator[DataFrame]:
-    """Partition the suffixes by prefixes of 1, 3, 9, ... words and evaluate each subtree."""
-    words, text = 1, F.col("text")
-    suffixes = suffixes.withColumns({"prefix": _prefix(text, words), "crowded": F.lit(True)})
+    """Partition the suffixes by prefixes of 1, 3, 9, ... words and evaluate each subtree.
+
+    A suffix is set aside as soon as its group is small enough, so each pass sees fewer of them.
+    """
+    settled, words = [], 1
     while True:
-        groups = suffixes.where("crowded").groupBy("prefix").count()
-        crowded = groups.where(F.col("count") > subtree_leaves).drop("count")
-        crowded = work.materialize(crowded.withColumn("crowded", F.lit(True)))
+        pending = suffixes.withColumn("prefix", _prefix(F.col("text"), words))
+        groups = pending.groupBy("prefix").count()
+        crowded = work.materialize(groups.where(F.col("count") > subtree_leaves))
         if crowded.isEmpty():
+            leaves = union_all([*settled, pending])
             break
-        suffixes = suffixes.drop("crowded").join(crowded, "prefix", "left")
+        counted = work.materialize(pending.join(crowded, "prefix", "left"))
+        settled.append(counted.where(F.col("count").isNull()).drop("count"))
+        suffixes = counted.where(F.col("count").isNotNull()).drop("count")
         if words == window:
-            yield _window_nodes(suffixes.where("crowded"), window, work)
-            suffixes = _restarted(suffixes.where(F.col("crowded").isNull()), crowded)
+            yield _window_nodes(suffixes, window, work)
+            leaves = _restarted(union_all(settled), crowded)
             break
         words = min(3 * words, window)
-        longer = F.when(F.col("crowded"), _prefix(text, words)).otherwise(F.col("prefix"))
-        suffixes = suffixes.withColumn("prefix", longer)
     evaluate = partial(_subtree_nodes, window=window)
-    yield map_groups(suffixes.drop("crowded"), "prefix", evaluate, _NODES, _BATCH_LEAVES)
+    yield map_groups(leaves, "prefix", evaluate, _NODES, _BATCH_LEAVES)
 
 
 def _window_nodes(suffixes: DataFrame, window: int, work: Workspace) -> DataFrame:
