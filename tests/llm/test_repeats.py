@@ -132,23 +132,19 @@ def places_of(texts, repeat):
 SHARING = [f"{prose(seed % 5, 9)} {PASSAGE[: 150 + 30 * seed]}" for seed in (0, 1, 2, 3, 3, 6, 7)]
 
 
-def test_byte_groups_list_all_their_occurrences(spark):
-    groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, SHARING), 60).collect():
-        groups[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
-    texts = as_bytes(SHARING)
-    assert max(map(len, groups.values())) >= len(texts)
-    for (_, length, count), ((number, start), *others) in groups.items():
-        expected = places_of(texts, texts[number][start : start + length])
-        assert (sorted([(number, start), *others]), count) == (expected, len(expected))
-
-
-def test_word_repeats_list_all_their_occurrences(spark):
+@pytest.mark.parametrize(
+    ("listing", "size", "units"), [(repeat_groups, 60, as_bytes), (maximal_repeats, 10, as_words)]
+)
+def test_whole_passages_are_listed_with_all_their_occurrences(spark, listing, size, units):
+    quoted = prose(20, 400)
+    texts = [*SHARING, quoted, f"> {quoted} <", f"{quoted}\n~"]
     groups = defaultdict(list)
-    for row in maximal_repeats(documents(spark, SHARING), 10).collect():
+    for row in listing(documents(spark, texts), size).collect():
         groups[tuple(row.first), row.length, row.n_occurrences].append((row.doc_id, row.start))
-    texts = as_words(SHARING)
-    assert max(map(len, groups.values())) >= len(texts)
+
+    texts = units(texts)
+    assert [key[1:] for key in groups if key[0][0] >= len(SHARING)] == [(len(texts[-3]), 3)]
+    assert max(map(len, groups.values())) == len(SHARING)
     for ((number, start), length, count), places in groups.items():
         expected = places_of(texts, texts[number][start : start + length])
         assert (sorted(places), count, (number, start)) == (expected, len(expected), expected[0])

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.llm.arrays import (
@@ -120,6 +120,43 @@ def _named(segments: DataFrame) -> DataFrame:
     return segments.withColumn("segment", F.xxhash64("text"))
 
 
+def whole_passages(occurrences: DataFrame, work: Workspace) -> DataFrame:
+    """Join up the repeats that segment boundaries have cut.
+
+    ``occurrences`` has ``repeat, length, doc_id, start``. Repeats that overlap, and occur at the
+    same distances from each other, are parts of one passage. Returns every occurrence of every
+    passage as ``first, length, n_occurrences, doc_id, start``; the place of the ``first``
+    occurrence and the length name a passage. Of one that encloses a long passage with more
+    occurrences, only the parts around that one's ends are listed.
+    """
+    occurrences, start = work.materialize(occurrences), F.col("first.start")
+    earliest = F.min(F.struct("doc_id", "start")).alias("first")
+    firsts = work.materialize(occurrences.groupBy("repeat").agg(earliest))
+    repeats = (
+        occurrences.join(firsts, "repeat")
+        .groupBy("repeat", "first", "length")
+        .agg(
+            F.count("*").alias("n_occurrences"),
+            F.bit_xor(F.xxhash64("doc_id", F.col("start") - start)).alias("pattern"),
+        )
+    )
+    along = Window.partitionBy("first.doc_id", "pattern").orderBy(start, "length")
+    reach = F.max(start + F.col("length")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        repeats.withColumn("continues", F.coalesce(start <= reach, F.lit(False)))
+        .withColumn("passage", F.count_if(~F.col("continues")).over(along))
+        .groupBy("first.doc_id", "pattern", "passage", "n_occurrences")
+        .agg(
+            F.min_by("repeat", start).alias("repeat"),
+            F.min("first").alias("first"),
+            (F.max(start + F.col("length")) - F.min(start)).alias("length"),
+        )
+        .drop("doc_id")
+    )
+    placed = occurrences.drop("length").join(work.materialize(passages), "repeat")
+    return keep(placed.select("first", "length", "n_occurrences", "doc_id", "start"))
+
+
 def cut_out(texts: DataFrame, spans: DataFrame, units: Units) -> DataFrame:
     """Remove ``spans``, rows of ``doc_id, start, length`` that may overlap, from the texts.
 

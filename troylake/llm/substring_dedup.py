@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from troylake.llm.arrays import numpy_columns, rows_of, run_heads, run_offsets
 from troylake.llm.documents import binary_texts
 from troylake.llm.execution import Columns, Workspace, keep, map_groups
-from troylake.llm.segments import SEGMENT_KEY, Segmenter, cut_out, shared_segments
+from troylake.llm.segments import SEGMENT_KEY, Segmenter, cut_out, shared_segments, whole_passages
 from troylake.llm.text import Words, split_words
 from troylake.operators.joins import union_all
 
@@ -32,10 +32,7 @@ SUBTREE_LEAVES = 8192
 _BATCH_LEAVES = 4096
 _NOTHING_BEFORE = 0
 # One row for each deep node above a leaf.
-_NODES = (
-    "anchor long, segment long, offset int, length int, n_occurrences long,"
-    " first struct<doc_id: long, start: long>"
-)
+_NODES = "anchor long, segment long, offset int, length int, first struct<doc_id:long, start:long>"
 
 
 def remove_later_repeats(
@@ -66,13 +63,13 @@ def maximal_repeats(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``window`` words.
 
-    Returns ``doc_id, start, length, n_occurrences`` and the place of the ``first`` occurrence,
-    which with the length names the repeat. Repeats are maximal within their segments, so a long
-    passage comes as an overlapping chain. A window with too many leaves for a subtree comes as is.
+    The columns are those of :func:`troylake.llm.segments.whole_passages`, counted in words.
     """
     texts = binary_texts(documents)
     with Workspace(texts.sparkSession) as work:
-        return keep(_repeats(texts, window, subtree_leaves, work))
+        found = _repeats(texts, window, subtree_leaves, work)
+        repeat = F.struct("first", "length").alias("repeat")
+        return whole_passages(found.select(repeat, "length", "doc_id", "start"), work)
 
 
 def _repeats(texts: DataFrame, window: int, subtree_leaves: int, work: Workspace) -> DataFrame:
@@ -81,19 +78,14 @@ def _repeats(texts: DataFrame, window: int, subtree_leaves: int, work: Workspace
         nodes = work.materialize(_nodes(segments, window, subtree_leaves, tree))
     placed = segments.drop("length").join(nodes, SEGMENT_KEY)
     start = (F.col("start") + F.col("offset")).alias("start")
-    return placed.select("doc_id", start, "length", "n_occurrences", "first")
+    return placed.select("doc_id", start, "length", "first")
 
 
 def _nodes(segments: DataFrame, window: int, subtree_leaves: int, work: Workspace) -> DataFrame:
     distinct = _distinct_segments(segments, work)
     # With its anchor to itself, a segment is a path that branches only at its end, into its copies.
-    unbranched = distinct.where(~F.col("branches")).select(
-        *SEGMENT_KEY,
-        F.lit(0).alias("offset"),
-        "length",
-        F.col("copies").alias("n_occurrences"),
-        "first",
-    )
+    unbranched = distinct.where(~F.col("branches"))
+    unbranched = unbranched.select(*SEGMENT_KEY, F.lit(0).alias("offset"), "length", "first")
     suffixes = _suffixes(distinct.where("branches"), window)
     return union_all([unbranched, *_deep_nodes(suffixes, window, subtree_leaves, work)])
 
@@ -163,9 +155,7 @@ def _deep_nodes(
 def _window_nodes(suffixes: DataFrame, window: int, work: Workspace) -> DataFrame:
     """A prefix that is still crowded at full length is a deep node itself. Spark evaluates it."""
     leaves = suffixes.withColumn("text", _first_words(F.col("text"), F.lit(window)))
-    nodes = leaves.groupBy("text").agg(
-        F.sum("copies").alias("n_occurrences"), F.min("first").alias("first")
-    )
+    nodes = leaves.groupBy("text").agg(F.min("first").alias("first"))
     places = leaves.select(*SEGMENT_KEY, "offset", F.lit(window).alias("length"), "text")
     return places.join(work.materialize(nodes), "text").drop("text")
 
@@ -193,7 +183,7 @@ def _subtree_nodes(suffixes: pa.RecordBatch, window: int) -> Columns:
     suffixes = suffixes.take(in_order)
     copies, before = numpy_columns(suffixes, "copies", "before")
 
-    found = [np.empty((4, 0), np.int64)]
+    found = [np.empty((3, 0), np.int64)]
     for depth, leaves, bounds, internal in _levels(suffixes["text"], copies):
         if depth < window:
             continue
@@ -201,15 +191,13 @@ def _subtree_nodes(suffixes: pa.RecordBatch, window: int) -> Columns:
         differs = (left != left[heads][node]) | (left == _NOTHING_BEFORE)
         maximal = internal & np.logical_or.reduceat(differs, heads)
         earliest = np.minimum.reduceat(leaves, heads)
-        occurrences = np.add.reduceat(copies[leaves], heads)
-        rows = [leaves, np.full(len(leaves), depth), occurrences[node], earliest[node]]
+        rows = [leaves, np.full(len(leaves), depth), earliest[node]]
         found.append(np.stack(rows)[:, maximal[node]])
 
-    leaves, depths, occurrences, earliest = np.hstack(found)
+    leaves, depths, earliest = np.hstack(found)
     return {
         **{name: suffixes[name].take(leaves) for name in (*SEGMENT_KEY, "offset")},
         "length": depths,
-        "n_occurrences": occurrences,
         "first": suffixes["first"].take(earliest),
     }
 

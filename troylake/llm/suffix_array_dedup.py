@@ -18,10 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.llm.arrays import numpy_columns, offsets_of, ranges, rows_of, run_heads
+from troylake.llm.arrays import numpy_columns, ranges, run_heads
 from troylake.llm.documents import binary_texts
 from troylake.llm.execution import Columns, Workspace, keep, map_groups
-from troylake.llm.segments import SEGMENT_KEY, Segmenter, cut_again, cut_out, shared_segments
+from troylake.llm.segments import (
+    SEGMENT_KEY,
+    Segmenter,
+    cut_again,
+    cut_out,
+    shared_segments,
+    whole_passages,
+)
 from troylake.llm.suffix_array import EnhancedSuffixArray, Interval
 from troylake.llm.text import Bytes
 from troylake.operators.joins import union_all
@@ -46,7 +53,7 @@ def remove_repeats(
     """
     texts = binary_texts(documents)
     with Workspace(texts.sparkSession) as work:
-        spans = _scan(texts, min_length, group_segments, _covered_spans, _PLACES, work)
+        spans = _scan(texts, min_length, group_segments, _covered_spans, work)
         return cut_out(texts, spans, Bytes()).withColumnRenamed("size", "n_bytes")
 
 
@@ -55,16 +62,13 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_length`` bytes.
 
-    Returns ``repeat_id, length, n_occurrences, doc_id, start``. Repeats are maximal within their
-    segments, so a long passage comes as a chain of overlapping groups.
+    The columns are those of :func:`troylake.llm.segments.whole_passages`.
     """
     texts = binary_texts(documents)
-    schema = f"{_PLACES}, n_occurrences long"
     with Workspace(texts.sparkSession) as work:
-        found = _scan(texts, min_length, group_segments, _occurrences, schema, work)
-        repeat = F.substring("text", F.col("offset") + 1, F.col("length"))
-        columns = ["length", "n_occurrences", "doc_id", "start"]
-        return keep(found.select(F.md5(repeat).alias("repeat_id"), *columns))
+        found = _scan(texts, min_length, group_segments, _occurrences, work)
+        repeat = F.md5(F.substring("text", F.col("offset") + 1, F.col("length"))).alias("repeat")
+        return whole_passages(found.select(repeat, "length", "doc_id", "start"), work)
 
 
 def _scan(
@@ -72,7 +76,6 @@ def _scan(
     min_length: int,
     group_segments: int,
     report: Callable[[pa.RecordBatch, int], Columns],
-    schema: str,
     work: Workspace,
 ) -> DataFrame:
     """What ``report`` finds in the distinct segments, at each of their places in the documents."""
@@ -80,7 +83,7 @@ def _scan(
     copies = F.count("*").alias("copies")
     distinct = segments.groupBy(*SEGMENT_KEY, "length", "periodic", "text").agg(copies)
     step = partial(report, min_length=min_length)
-    found = map_groups(distinct, "anchor", step, schema, _BATCH_SEGMENTS)
+    found = map_groups(distinct, "anchor", step, _PLACES, _BATCH_SEGMENTS)
     placed = segments.drop("length").join(work.materialize(found), SEGMENT_KEY)
     return placed.withColumn("start", F.col("start") + F.col("offset"))
 
@@ -123,7 +126,7 @@ class _Repeats:
 
         self.segment = np.append(others[array.segment], whole)
         self.offset = np.pad(array.offset, (0, len(whole)))
-        self.copies = copies[self.segment] * ~np.pad(array.twin, (0, len(whole)))
+        self.twin = np.pad(array.twin, (0, len(whole)))
         appended = enumerate(lengths[whole].tolist(), len(array.segment))
         self.intervals = array.maximal_repeats()
         self.intervals += [Interval(length, row, row + 1) for row, length in appended]
@@ -137,14 +140,9 @@ class _Repeats:
 def _occurrences(segments: pa.RecordBatch, min_length: int) -> Columns:
     repeats = _Repeats(segments, min_length)
     lengths, firsts, ends = np.array(repeats.intervals, np.int64).reshape(-1, 3).T
-    copies_above = offsets_of(repeats.copies)
-    suffixes = ranges(firsts, ends - firsts)
-    no_twin = repeats.copies[suffixes] > 0
-    repeat = rows_of(ends - firsts)[no_twin]
-    return {
-        **repeats.places(suffixes[no_twin], lengths[repeat]),
-        "n_occurrences": (copies_above[ends] - copies_above[firsts])[repeat],
-    }
+    suffixes, lengths = ranges(firsts, ends - firsts), np.repeat(lengths, ends - firsts)
+    listed = ~repeats.twin[suffixes]
+    return repeats.places(suffixes[listed], lengths[listed])
 
 
 def _covered_spans(segments: pa.RecordBatch, min_length: int) -> Columns:
