@@ -103,7 +103,8 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
 
     vectors = np.empty((len(blocks), VECTOR_SIZE), np.float32)
     vectors[:, :PATH_SIZE] = path_bits.reshape(-1, PATH_SIZE)
-    vectors[:, PATH_SIZE:-2] = bags / lengths[:, None]
+    # Smoothed, so that the only word of a block doesn't weigh as much as its markup.
+    vectors[:, PATH_SIZE:-2] = bags / (lengths[:, None] + 16)
     vectors[:, -2] = np.log1p(lengths) / 4
     vectors[:, -1] = [block.link_share for block in blocks]
     return vectors

@@ -22,7 +22,9 @@ from troylake.llm.bilstm import BiLstm, Examples
 from troylake.llm.documents import readable_text
 from troylake.llm.execution import Columns, map_texts, spread
 from troylake.llm.html_blocks import (
+    ARTICLE,
     FURNITURE,
+    MAIN,
     PATH_SIZE,
     VECTOR_SIZE,
     block_vectors,
@@ -31,6 +33,8 @@ from troylake.llm.html_blocks import (
 )
 
 _Page = tuple[np.ndarray, np.ndarray]
+# How the article of a training example is marked.
+_REGION_MARKS = ("as given", "as given", "also main", "main", "none")
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class Training:
     max_pages: int = 512
     max_blocks: int = 48
     hidden_size: int = 24
-    steps: int = 300
+    steps: int = 500
     batch_pages: int = 16
     seed: int = 0
 
@@ -119,23 +123,48 @@ def _batches(pages: list[_Page], size: int, random: np.random.Generator) -> Iter
 
 
 def _varied(page: _Page, random: np.random.Generator) -> _Page:
-    """A page as another site might have laid it out."""
-    vectors, labels = page[0].copy(), page[1]
-    variant = random.integers(4)
-    if variant == 0:
-        # No markup to go by.
-        vectors[:, :PATH_SIZE] = 0
-    elif variant == 1:
-        # Furniture amid the article that reads just like it, as comments and teasers do.
-        lookalikes = vectors[random.integers(len(labels), size=random.integers(1, 6))]
-        lookalikes[:, FURNITURE] = 1
-        places = random.integers(len(labels) + 1, size=len(lookalikes))
-        vectors = np.insert(vectors, places, lookalikes, axis=0)
-        labels = np.insert(labels, places, False)
-    if random.random() < 0.5:
+    """A page as another site might have laid it out and marked it up."""
+    marks_furniture, region = random.random() < 0.8, random.choice(_REGION_MARKS)
+    vectors, labels = _rearranged(page, random)
+    # Comments and teasers read just like the article. They are marked, or stand outside it.
+    if marks_furniture and random.random() < 0.5:
+        places = random.integers(len(labels) + 1, size=random.integers(1, 6))
+        vectors, labels = _with_lookalikes((vectors, labels), places, {FURNITURE: 1}, random)
+    if region != "none" and vectors[labels, ARTICLE].any() and random.random() < 0.5:
+        places = random.choice([0, len(labels)], size=random.integers(1, 6))
+        vectors, labels = _with_lookalikes((vectors, labels), places, {ARTICLE: 0}, random)
+
+    vectors[:, FURNITURE] *= marks_furniture
+    if region == "also main":
+        vectors[:, MAIN] = np.maximum(vectors[:, MAIN], vectors[:, ARTICLE])
+    elif region == "main" and vectors[:, ARTICLE].any():
+        vectors[:, MAIN], vectors[:, ARTICLE] = vectors[:, ARTICLE], 0
+    elif region == "none":
+        vectors[:, [ARTICLE, MAIN]] = 0
+    if random.random() < 0.8:
         # Other tags and class names.
         details = vectors[:, FURNITURE + 1 : PATH_SIZE]
-        details *= random.random(details.shape[1]) < 0.7
+        details *= random.random(details.shape[1]) < 0.5
         details[random.random(details.shape) < 0.01] = 1
         details[:, random.random(details.shape[1]) < 0.02] = 1
     return vectors, labels
+
+
+def _with_lookalikes(
+    page: _Page, places: np.ndarray, marks: dict[int, int], random: np.random.Generator
+) -> _Page:
+    """Insert copies of random blocks that differ only in these ``marks``, and are no content."""
+    vectors, labels = page
+    lookalikes = vectors[random.integers(len(labels), size=len(places))]
+    lookalikes[:, list(marks)] = list(marks.values())
+    return np.insert(vectors, places, lookalikes, axis=0), np.insert(labels, places, False)
+
+
+def _rearranged(page: _Page, random: np.random.Generator) -> _Page:
+    """A copy of the page. In half of them, what surrounds the article is drawn anew."""
+    vectors, labels = page
+    order, others = np.arange(len(labels)), np.flatnonzero(~labels)
+    if 0 < len(others) < len(labels) and random.random() < 0.5:
+        before, after = (random.choice(others, random.geometric(0.25) - 1) for _ in range(2))
+        order = np.concatenate([before, np.flatnonzero(labels), after])
+    return vectors[order], labels[order]
