@@ -13,6 +13,9 @@ import numpy as np
 Parameters = dict[str, np.ndarray]
 
 _DIRECTIONS = np.array([[0], [1]])
+# A cell that isn't refreshed fades. Otherwise it would drift, over a sequence far longer than any
+# example, into states that training never saw.
+_RETENTION = 0.97
 
 
 class Examples(NamedTuple):
@@ -81,14 +84,14 @@ class BiLstm:
             d_memory = d_cell[:, :active] + d_out * show * (1 - squashed**2)
             d_gates = [
                 d_memory * content * write * (1 - write),
-                d_memory * cell_before * forget * (1 - forget),
+                d_memory * _RETENTION * cell_before * forget * (1 - forget),
                 d_out * squashed * show * (1 - show),
                 d_memory * write * (1 - content**2),
             ]
             d_sums[_DIRECTIONS, rows] = d_sum = np.concatenate(d_gates, axis=2)
             d_recurrent += hidden_before.mT @ d_sum
             d_hidden[:, :active] = d_sum @ self.parameters["recurrent"].mT
-            d_cell[:, :active] = d_memory * forget
+            d_cell[:, :active] = d_memory * _RETENTION * forget
         return {
             "input": batch.inputs.T @ d_sums,
             "recurrent": d_recurrent,
@@ -118,7 +121,7 @@ class BiLstm:
             total = sums[_DIRECTIONS, rows] + hidden_before @ weights["recurrent"]
             write, forget, show = np.split(_sigmoid(total[..., :-n_hidden]), 3, axis=2)
             content = np.tanh(total[..., -n_hidden:])
-            cell = forget * cell_before + write * content
+            cell = _RETENTION * forget * cell_before + write * content
             squashed = np.tanh(cell)
             states[_DIRECTIONS, rows] = hidden = show * squashed
             if steps is not None:

@@ -9,8 +9,10 @@ own markup. The examples are rearranged and often stripped of that markup, so th
 also learns from the length, links and neighbours of a block.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ from troylake.llm.html_blocks import (
 _Page = tuple[np.ndarray, np.ndarray]
 # How the article of a training example is marked.
 _REGION_MARKS = ("as given", "as given", "also main", "main", "none")
+_LONG_ARTICLE = 100
 
 
 @dataclass(frozen=True)
@@ -115,13 +118,22 @@ def _labelled_sample(pages: DataFrame, training: Training) -> list[_Page]:
 
 
 def _batches(pages: list[_Page], size: int, random: np.random.Generator) -> Iterator[Examples]:
-    while True:
+    """Varied pages. Every eighth batch is drawn out, to teach what very long pages are like."""
+    for number in count():
         drawn = [_varied(pages[page], random) for page in random.integers(len(pages), size=size)]
+        if number % 8 == 0:
+            drawn = [_drawn_out(page) for page in drawn]
         vectors, labels = zip(*drawn)
         offsets = offsets_of([len(page) for page in labels])
         yield Examples(np.concatenate(vectors), offsets, np.concatenate(labels))
 
 
+def _drawn_out(page: _Page) -> _Page:
+    vectors, labels = page
+    times = np.where(labels, math.ceil(_LONG_ARTICLE / max(labels.sum(), 1)), 1)
+    return np.repeat(vectors, times, axis=0), np.repeat(labels, times)
+
+
 def _varied(page: _Page, random: np.random.Generator) -> _Page:
     """A page as another site might have laid it out and marked it up."""
     marks_furniture, region = random.random() < 0.8, random.choice(_REGION_MARKS)
