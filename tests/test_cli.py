@@ -73,6 +73,29 @@ def test_the_loaders_and_a_stream(run, folder_of, tmp_path):
     assert tiles.first().latest_price == 3
 
 
+def test_a_streamed_valuation_starts_from_the_build(run, folder_of, tmp_path):
+    feeds = folder_of(**worked_example())
+    run(feeds, "build")
+    late = [quote("price", "2020-02-20", 1400.0)]
+    for name, rows in (("daily_quotes", late), ("macro_observations", [])):
+        (tmp_path / name).mkdir()
+        pq.write_table(as_arrow(name, rows), tmp_path / name / "new.parquet")
+    assert run(feeds, "stream", "valuation", "--arrivals", str(tmp_path)).count() == 3
+    assert run(feeds, "describe").where("model = 'valuation_index'").first().row_count == 3
+
+
+def test_recovery_and_a_manifest(run, folder_of, warehouse, tmp_path, capsys):
+    assert run(folder_of(**worked_example()), "recover").where("outcome = 'NO_REPLY'").count() == 8
+
+    (tmp_path / "a.xlsx").write_bytes(xlsx_of(["cell"]))
+    entries = [{"target_table": name, "file_path": f"{name}.xlsx"} for name in "ab"]
+    (tmp_path / "manifest.json").write_text("\n".join(map(json.dumps, entries)))
+    files = ["--workbooks", str(tmp_path), "--manifest", str(tmp_path / "manifest.json")]
+    assert main(["load-workbooks", *places(None, warehouse)[2:], *files]) == 0
+    shown = capsys.readouterr().out
+    assert "a| LOADED" in shown and "b|MISSING" in shown
+
+
 def test_a_daily_task_can_be_started_on_its_own(folder_of, warehouse, capsys):
     daily = ["daily", *places(folder_of(), warehouse), "--retry-seconds", "0", "--task"]
     assert main([*daily, "ingest_quotes"]) == 0

@@ -15,6 +15,7 @@ from troylake.jobs.lake_load import LakeLoader
 from troylake.jobs.recovery import recover_stale_sources
 from troylake.operators.checks import ChecksFailed
 from troylake.queries.registry import QUERIES
+from troylake.runtime.scratch import Scratch
 from troylake.runtime.session import build_session
 from troylake.schemas import FEED_KINDS, QUOTES, SERIES, SUCCESS, TABLES, MissingTable
 from troylake.sources.clients import JsonClient, public_clients
@@ -171,9 +172,10 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Show one panel from the stored models."""
-    panel = getattr(Dashboard(*_places(options), options.instrument), options.panel)
-    period = {name: getattr(options, name) for name in inspect.signature(panel).parameters}
-    _deliver(panel(**period), options)
+    with Scratch(build_session()) as scratch:
+        panel = getattr(Dashboard(*_places(options), options.instrument, scratch), options.panel)
+        period = {name: getattr(options, name) for name in inspect.signature(panel).parameters}
+        _deliver(panel(**period), options)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from troylake.jobs.build import attach_models
 from troylake.plans import lineage, serving
+from troylake.runtime.scratch import Scratch
 from troylake.schemas import QUOTES
 from troylake.sources.feeds import Feeds
 from troylake.storage.audit import AuditLog
@@ -29,12 +30,19 @@ class Dashboard:
     """Each method is one panel, in the order in which it is shown.
 
     With an ``instrument``, the market panels show that one alone, and its id is pushed down to the
-    scans. A model that hasn't been built raises ``MissingTable``.
+    scans. A model that hasn't been built raises ``MissingTable``. What a panel writes out goes to
+    ``scratch``, which the caller can close once the panel is shown.
     """
 
-    def __init__(self, warehouse: Warehouse, feeds: Feeds, instrument: str | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        feeds: Feeds,
+        instrument: str | None = None,
+        scratch: Scratch | None = None,
+    ):
         attach_models(warehouse, feeds)
-        self._warehouse = warehouse
+        self._warehouse, self._scratch = warehouse, scratch
         self._shown = F.lit(True) if instrument is None else F.col("source_id") == instrument
 
     def kpis(self) -> DataFrame:
@@ -52,7 +60,8 @@ class Dashboard:
 
     def price_chart(self) -> DataFrame:
         """The whole price history in at most 100 points."""
-        return serving.chart_points(*self._quotes()).orderBy("source_id", "bucket_no")
+        points = serving.chart_points(*self._quotes(), scratch=self._scratch)
+        return points.orderBy("source_id", "bucket_no")
 
     def overview(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The monthly summary and score of a period."""

@@ -32,7 +32,7 @@ def recover_stale_sources(
     log.start_from(feeds.read_if_present("ingestion_log"))
     snapshots = {kind: snapshot_table(warehouse.landing.folder, feeds, kind) for kind in FEED_KINDS}
     with Scratch(warehouse.spark) as scratch:
-        overdue = freshness(feeds.catalog, log.read()).where("stale")
+        overdue = freshness(feeds.catalog, log.read(), scratch=scratch).where("stale")
         stale = scratch.materialize(feeds.catalog.join(overdue, "source_id", "left_semi"))
 
         def fetch(kind: FeedKind) -> DataFrame:

@@ -9,7 +9,7 @@ from troylake.functions.dates import hours_between
 from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import newest_version
 from troylake.operators.slices import Slices
-from troylake.runtime.scratch import measured
+from troylake.runtime.scratch import Scratch, measured
 from troylake.schemas import FAILED, SUCCESS, FeedKind
 
 STALE_AFTER_HOURS = 24
@@ -42,7 +42,10 @@ def health(log: DataFrame) -> DataFrame:
 
 
 def freshness(
-    catalog: DataFrame, log: DataFrame, stale_after_hours: float = STALE_AFTER_HOURS
+    catalog: DataFrame,
+    log: DataFrame,
+    stale_after_hours: float = STALE_AFTER_HOURS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """How long ago each configured source last succeeded, and how often it has failed since.
 
@@ -53,7 +56,8 @@ def freshness(
         log.groupBy("source_id").agg(
             F.max(time).alias("last_run_at"),
             F.max(F.when(F.col("status") == SUCCESS, time)).alias("last_success_at"),
-        )
+        ),
+        scratch,
     )
     failures = (
         lookup(failed_jobs(log), runs, ["source_id"])

@@ -13,7 +13,7 @@ from troylake.operators.slices import Slices
 from troylake.plans.catalog import instruments, prefilter
 from troylake.plans.quotes import QUOTE_ORDER, dated_closes, last_quotes
 from troylake.plans.staging import PRICES
-from troylake.runtime.scratch import measured
+from troylake.runtime.scratch import Scratch, measured
 
 # Each driver chart: the column of the drivers mart that it draws, and its first month.
 DRIVER_CHARTS = {
@@ -135,9 +135,11 @@ def driver_series(drivers: DataFrame) -> DataFrame:
     )
 
 
-def chart_points(catalog: DataFrame, quotes: DataFrame, points: int = 100) -> DataFrame:
+def chart_points(
+    catalog: DataFrame, quotes: DataFrame, points: int = 100, scratch: Scratch | None = None
+) -> DataFrame:
     """Each instrument's history cut into ``points`` equal spans, keeping each span's extremes."""
-    bounds = measured(price_date_bounds(catalog, quotes))
+    bounds = measured(price_date_bounds(catalog, quotes), scratch)
     elapsed = F.datediff("quote_date", "first_date").cast("bigint")
     bucket_no = F.floor(points * elapsed / (F.datediff("last_date", "first_date") + 1)).cast("int")
     return (

@@ -53,10 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).materialize(rows)
 
 
-def measured(table: DataFrame) -> DataFrame:
+def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``table`` with a size that a join can trust.
 
     The estimate for an aggregate is as large as its input. Writing it out shows the real size,
-    which often spares the other side of the join its shuffle.
+    which often spares the other side of the join its shuffle. A job passes its own ``scratch``.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    if fits_broadcast(table):
+        return table
+    return (scratch or Scratch(table.sparkSession)).materialize(table)
