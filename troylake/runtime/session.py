@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     FORCE_SKEW_SETTING: "true",
     # The default lists each month of a partitioned mart in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Noting the Python line behind every column expression costs several JVM calls for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
