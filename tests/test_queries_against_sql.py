@@ -29,6 +29,8 @@ def outcomes(request, spark, strained, messy_folder, empty_folder):
         result, statement = QUERIES[name](session, folder), plain_sql(name)
         if statement is not None:
             assert_matches_sql(result, folder, statement)
+        elif request.param == "empty" and name == "model_catalog":
+            assert [row.row_count for row in result.collect()] == [0] * 75
         elif request.param == "empty":
             assert result.collect() == ROWS_WITHOUT_INPUT.get(name, [])
         else:
