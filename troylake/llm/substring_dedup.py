@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from troylake.llm.arrays import numpy_columns, rows_of, run_heads, run_offsets
 from troylake.llm.documents import binary_texts
-from troylake.llm.execution import Columns, Workspace, keep, map_groups
+from troylake.llm.execution import Columns, Workspace, map_groups
 from troylake.llm.segments import SEGMENT_KEY, Segmenter, cut_out, shared_segments, whole_passages
 from troylake.llm.text import Words, split_words
 from troylake.operators.joins import union_all

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from troylake.llm.arrays import numpy_columns, ranges, run_heads
 from troylake.llm.documents import binary_texts
-from troylake.llm.execution import Columns, Workspace, keep, map_groups
+from troylake.llm.execution import Columns, Workspace, map_groups
 from troylake.llm.segments import (
     SEGMENT_KEY,
     Segmenter,
