@@ -1,6 +1,6 @@
 import pytest
 import tiktoken
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, patchwork, prose
@@ -52,10 +52,10 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie(spark):
 def test_null_decodes_to_nothing_and_an_unknown_id_is_an_error(spark, vocabulary):
     def decode(ids):
         rows = spark.createDataFrame([(ids,)], "ids array<int>")
-        return rows.select(bpe.decoded(F.col("ids"), vocabulary)).first()[0]
+        return rows.select(bpe.decoded(F.col("ids"), vocabulary).alias("text")).first()[0]
 
     assert decode(None) == b""
-    with pytest.raises(PythonException, match="IndexError"):
+    with pytest.raises(PySparkException, match="not in the vocabulary"):
         decode([10**6])
 
 

@@ -11,6 +11,7 @@ and a null list decodes, like an empty one. Special tokens are ordinary text.
 
 import base64
 import heapq
+import io
 import json
 import os
 from collections.abc import Callable, Iterator, Mapping
@@ -27,15 +28,12 @@ from troylake.llm.arrays import (
     HashIndex,
     hash_strings,
     offsets_of,
-    pack_bytes,
     pack_lists,
     rows_of,
-    unpack_bytes,
     unpack_lists,
 )
 from troylake.llm.documents import doc_id, readable_text
-from troylake.llm.execution import Columns, Workspace, map_partitions, one_batch, spread
-from troylake.runtime.session import ship_code_with_tasks
+from troylake.llm.execution import Columns, Workspace, map_batches, map_partitions, spread
 from troylake.runtime.sizing import task_count
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
@@ -45,6 +43,7 @@ LEXICON_BYTES = 16 * 2**20
 # A fold takes time in the square of a word's length. Longer words are merged with a heap.
 FOLD_BYTES = 256
 _RANK_BUCKETS = 2**14
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _PAD = "--"
 _PLACES, _NO_RANK = 2**10, 2**21 - 1
 
@@ -79,13 +78,14 @@ def encode(
     split = F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)
     texts = spread(documents.select(doc_id(), readable_text()))
     words = texts.select("doc_id", split.alias("words"))
-    lexicon = _lexicon(words, rank_map, lexicon_bytes)
-    shared = spark.sparkContext.broadcast((lexicon, vocabulary.ranks))
+    packed = _packed_lexicon(words, rank_map, lexicon_bytes)
+    shared = spark.sparkContext.broadcast((packed, vocabulary.ranks))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        entries, ranks = shared.value
-        index = HashIndex(entries["hash"].to_numpy())
-        return (_known_runs(rows, entries, index, ranks) for rows in batches)
+        (parts, ranks), lexicon = shared.value, None
+        for rows in batches:
+            lexicon = lexicon or _Lexicon(parts)
+            yield _known_runs(rows, lexicon, ranks)
 
     schema = "doc_id long, runs array<array<int>>, gaps array<int>, rare array<binary>"
     known = map_partitions(words, look_up, schema)
@@ -100,20 +100,13 @@ def encode(
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of token ids stands for. An id that has no piece is an error."""
-    ship_code_with_tasks()
-    by_rank = {rank: piece for piece, rank in vocabulary.ranks.items()}
-    pieces = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-
-    @F.arrow_udf("binary")
-    def concatenated(lists: pa.Array) -> pa.Array:
-        values, offsets = unpack_lists(lists)
-        chosen = pieces.take(values)
-        if chosen.null_count:
-            raise IndexError("A token id is null or not in the vocabulary")
-        data, piece_offsets = unpack_bytes(chosen)
-        return pack_bytes(data, piece_offsets[offsets])
-
-    return concatenated(ids)
+    by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    listed = F.lit(json.dumps([by_rank.get(rank) for rank in range(max(by_rank) + 1)]))
+    # Only strings can be joined. Casting between them and binaries leaves the bytes as they are.
+    pieces = F.from_json(listed, "array<binary>").cast("array<string>")
+    unknown = F.raise_error("A token id is null or not in the vocabulary")
+    chosen = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
+    return F.coalesce(F.array_join(chosen, ""), F.lit("")).cast("binary")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -194,8 +187,8 @@ def _merged(digits: Column, rank: Callable[[Column], Column]) -> Column:
     return F.aggregate(merges, F.transform(places, lambda place: part(place, 4)), step, ids)
 
 
-def _lexicon(words: DataFrame, rank_map: Column, budget: int) -> pa.RecordBatch:
-    """``word, ids, hash``, sorted by hash, for the most frequent words that fit the ``budget``."""
+def _packed_lexicon(words: DataFrame, rank_map: Column, budget: int) -> list[bytes]:
+    """The most frequent words that fit the ``budget``, with their ids, as compressed parts."""
     counts = words.select(F.explode_outer("words").alias("word")).groupBy("word").count()
     repeated = counts.where((F.col("count") > 1) & (F.octet_length("word") <= FOLD_BYTES))
     # A few thousand classes of frequency spare a sort. A hash cuts up the large rare ones.
@@ -209,15 +202,38 @@ def _lexicon(words: DataFrame, rank_map: Column, budget: int) -> pa.RecordBatch:
                 fitting.append(number)
                 budget -= size
         chosen = classed.where(F.col("priority").isin(fitting)).select(F.col("word").cast("binary"))
-        ids = _encoded(F.array("word"), rank_map)[0]
-        entries = chosen.repartition(task_count(words.sparkSession)).withColumn("ids", ids)
-        entries = one_batch(entries.toArrow())
-    return entries.append_column("hash", pa.array(hash_strings(entries["word"]))).sort_by("hash")
+        dealt = chosen.repartition(task_count(words.sparkSession)).sortWithinPartitions("word")
+        entries = dealt.withColumn("ids", _encoded(F.array("word"), rank_map)[0])
+        return [part for (part,) in map_batches(entries, _compressed, "part binary").collect()]
+
+
+def _compressed(rows: pa.RecordBatch) -> Columns:
+    sink, options = io.BytesIO(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, _ENTRIES, options=options) as writer:
+        writer.write(rows.cast(_ENTRIES))
+    return {"part": [sink.getvalue()]}
+
+
+class _Lexicon:
+    """The lexicon as one task unpacks it. Between tasks it stays compressed."""
+
+    def __init__(self, parts: list[bytes]):
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        batches = [batch for part in parts for batch in pa.ipc.open_stream(part, options=options)]
+        batches.append(pa.RecordBatch.from_pylist([], _ENTRIES))
+        hashes = np.concatenate([hash_strings(batch["word"]) for batch in batches])
+        self._order = np.argsort(hashes).astype(np.int32)
+        self._index, self._entries = HashIndex(hashes[self._order]), pa.concat_batches(batches)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words are listed, and their ids."""
+        hits, places = self._index.find(hash_strings(words))
+        entries = self._entries.take(self._order[places])
+        equal = np.flatnonzero(pc.equal(words.take(hits), entries["word"]))
+        return hits[equal], entries["ids"].take(equal)
 
 
-def _known_runs(
-    rows: pa.RecordBatch, lexicon: pa.RecordBatch, index: HashIndex, ranks: Mapping[bytes, int]
-) -> Columns:
+def _known_runs(rows: pa.RecordBatch, lexicon: _Lexicon, ranks: Mapping[bytes, int]) -> Columns:
     """Replace the words that need no fold by their ids.
 
     A document becomes ``runs`` of ids, its distinct ``rare`` words, and ``gaps``: the number of the
@@ -227,14 +243,13 @@ def _known_runs(
     words = words.cast(pa.binary()).dictionary_encode()
     distinct, word = words.dictionary, words.indices.to_numpy()
 
-    hits, places = index.find(hash_strings(distinct))
-    equal = np.flatnonzero(pc.equal(distinct.take(hits), lexicon["word"].take(places)))
+    listed, listed_ids = lexicon.find(distinct)
     long = np.flatnonzero(pc.binary_length(distinct).to_numpy() > FOLD_BYTES)
     merged = [_heap_merge(text, ranks) for text in distinct.take(long).to_pylist()]
     # Entry 0 has no ids and stands for the rare words.
-    entries = [pa.array([[], *merged], lexicon["ids"].type), lexicon["ids"].take(places[equal])]
+    entries = [pa.array([[], *merged], listed_ids.type), listed_ids]
     entry = np.zeros(len(distinct), np.int64)
-    entry[np.append(long, hits[equal])] = 1 + np.arange(len(long) + len(equal))
+    entry[np.append(long, listed)] = 1 + np.arange(len(long) + len(listed))
     ids, id_offsets = unpack_lists(pa.concat_arrays(entries).take(entry[word]))
 
     gaps = np.flatnonzero(entry[word] == 0)

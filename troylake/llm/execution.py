@@ -83,6 +83,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, target)
+        # A worker outlives its task, and would otherwise hold on to its peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
