@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from troylake.schemas import TABLES
-
 TOLERANCE = 1e-7
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
@@ -18,11 +16,9 @@ Rows = DataFrame | pa.Table | Iterable[Sequence]
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a feed folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
