@@ -59,6 +59,12 @@ def test_null_decodes_to_nothing_and_an_unknown_id_is_an_error(spark, vocabulary
         decode([10**6])
 
 
+def test_the_vocabulary_stays_out_of_the_plan_text(spark, vocabulary, capsys):
+    encoded = bpe.encode(documents(spark, ["a"]), vocabulary)
+    encoded.withColumn("text", bpe.decoded(F.col("ids"), vocabulary)).explain("formatted")
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})

@@ -14,6 +14,7 @@ import heapq
 import io
 import json
 import os
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troylake.llm.arrays import (
@@ -73,13 +74,12 @@ def encode(
     documents: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = LEXICON_BYTES
 ) -> DataFrame:
     """``doc_id, ids`` for every row. The size of the lexicon changes no result."""
-    spark = documents.sparkSession
-    rank_map = _rank_map(spark, vocabulary)
+    rank_map = _rank_map(vocabulary)
     split = F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)
     texts = spread(documents.select(doc_id(), readable_text()))
     words = texts.select("doc_id", split.alias("words"))
     packed = _packed_lexicon(words, rank_map, lexicon_bytes)
-    shared = spark.sparkContext.broadcast((packed, vocabulary.ranks))
+    shared = documents.sparkSession.sparkContext.broadcast((packed, vocabulary.ranks))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         (parts, ranks), lexicon = shared.value, None
@@ -105,8 +105,11 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     # Only strings can be joined. Casting between them and binaries leaves the bytes as they are.
     pieces = F.from_json(listed, "array<binary>").cast("array<string>")
     unknown = F.raise_error("A token id is null or not in the vocabulary")
-    chosen = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
-    return F.coalesce(F.array_join(chosen, ""), F.lit("")).cast("binary")
+
+    def chosen(tokens: Column, table: Column) -> Column:
+        return F.transform(tokens, lambda token: F.coalesce(F.get(table, token), unknown))
+
+    return F.coalesce(F.array_join(_with_table(ids, pieces, chosen), ""), F.lit("")).cast("binary")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -114,40 +117,46 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _bucket(piece: Column) -> Column:
-    return F.hash(piece).bitwiseAND(_RANK_BUCKETS - 1)
+def _with_table(value: Column, table: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``body`` to a value and a large literal, without the literal showing in any plan.
+
+    A session keeps the text of its last thousand plans, each several times. Spark prints only the
+    first 25 arguments of a function, so behind a dozen other fields the literal costs no memory.
+    """
+    padding = [F.lit(0).alias(f"padding_{number}") for number in range(12)]
+    fields = F.struct(value.alias("value"), *padding, table.alias("table"))
+    return _let(fields, lambda bound: _let(bound["table"], lambda own: body(bound["value"], own)))
 
 
-def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+def _rank_map(vocabulary: Vocabulary) -> Column:
     """The ranks as a literal, with the bytes of each piece in hexadecimal.
 
     Spark searches a map key by key, so the literal is an array of small maps, indexed by a hash.
     It is built from JSON, which the optimizer folds into a single constant.
     """
-    ranks = {piece.hex().upper(): rank for piece, rank in vocabulary.ranks.items()}
-    pieces = spark.createDataFrame(pa.table({"piece": list(ranks)}))
-    hashed = pieces.select("piece", _bucket(F.col("piece"))).toArrow()
     buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for piece, bucket in zip(*hashed.to_pydict().values()):
-        buckets[bucket][piece] = ranks[piece]
+    for piece, rank in vocabulary.ranks.items():
+        digits = piece.hex().upper()
+        buckets[zlib.crc32(digits.encode()) % _RANK_BUCKETS][digits] = rank
     return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
 
 
 def _encoded(words: Column, rank_map: Column) -> Column:
     """The token ids of each word in an array of binaries."""
 
-    def with_map(buckets: Column) -> Column:
+    def with_map(listed: Column, buckets: Column) -> Column:
         def rank(piece: Column) -> Column:
-            return F.try_element_at(F.get(buckets, _bucket(piece)), piece)
+            bucket = F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1)
+            return F.try_element_at(buckets[bucket], piece)
 
         def ids(word: Column) -> Column:
             whole, padded = rank(F.hex(word)), F.concat(F.lit(_PAD), F.hex(word), F.lit(_PAD))
             merged = _let(padded, lambda digits: _merged(digits, rank))
             return F.when(whole.isNull(), merged).otherwise(F.array(whole))
 
-        return F.transform(words, ids)
+        return F.transform(listed, ids)
 
-    return _let(rank_map, with_map)
+    return _with_table(words, rank_map, with_map)
 
 
 def _merged(digits: Column, rank: Callable[[Column], Column]) -> Column:
