@@ -29,12 +29,15 @@ from troylake.llm.arrays import (
     HashIndex,
     hash_strings,
     offsets_of,
+    pack_bytes,
     pack_lists,
     rows_of,
+    unpack_bytes,
     unpack_lists,
 )
 from troylake.llm.documents import doc_id, readable_text
 from troylake.llm.execution import Columns, Workspace, map_batches, map_partitions, spread
+from troylake.runtime.session import ship_code_with_tasks
 from troylake.runtime.sizing import task_count
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
@@ -112,6 +115,24 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.coalesce(F.array_join(_with_table(ids, pieces, chosen), ""), F.lit("")).cast("binary")
 
 
+def decoded_with_arrow(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The same as :func:`decoded`. It is cheaper where the ids go to a Python worker anyway."""
+    ship_code_with_tasks()
+    by_rank = {rank: piece for piece, rank in vocabulary.ranks.items()}
+    pieces = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+
+    @F.arrow_udf("binary")
+    def concatenated(lists: pa.Array) -> pa.Array:
+        values, offsets = unpack_lists(lists)
+        chosen = pieces.take(values)
+        if chosen.null_count:
+            raise IndexError("A token id is null or not in the vocabulary")
+        data, piece_offsets = unpack_bytes(chosen)
+        return pack_bytes(data, piece_offsets[offsets])
+
+    return concatenated(ids)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

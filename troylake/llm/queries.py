@@ -47,7 +47,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded_with_arrow(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 
 
