@@ -20,7 +20,8 @@ def brute_force(texts):
     vectors = [Counter({key: n * idf[key] for key, n in counted.items()}) for counted in counts]
     classes = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(vectors), 2):
-        if (one & other).total() >= 0.8 * (one | other).total():
+        pairs = [(one, other), (counts[a], counts[b])]
+        if any((x & y).total() >= 0.8 * (x | y).total() for x, y in pairs):
             low, high = sorted((classes[a], classes[b]))
             classes = [low if name == high else name for name in classes]
     return classes
@@ -55,6 +56,23 @@ def test_classes_are_those_of_all_pairs(spark, texts, tile):
     assert by_id(result, "class_id", "class_size", "kept") == expected
 
 
+def edited(text: str, seed: int, n_edits: int) -> str:
+    """The text with new words in places so far apart that each changes five shingles."""
+    words = text.split()
+    for at in random.Random(seed).sample(range(4, len(words) - 4, 5), n_edits):
+        words[at] = f"edit{seed}"
+    return " ".join(words)
+
+
+def test_near_copies_are_found_however_large_their_group(spark):
+    original = prose(5, 200)
+    # Four edits leave 176 of 216 shingles in common with the original, and five 171 of 221.
+    near = [edited(original, seed, 4) for seed in range(300)]
+    far = [edited(original, seed, 5) for seed in range(300, 350)]
+    result = near_duplicate_classes(documents(spark, [original] * 100 + near + far))
+    assert by_id(result, "class_id") == [0] * 400 + list(range(400, 450))
+
+
 @pytest.mark.parametrize("size", [3, 50, 3000])
 def test_samples_agree_as_often_as_the_weighted_similarity(size):
     random = np.random.default_rng(size)
