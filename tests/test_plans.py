@@ -118,6 +118,20 @@ def test_spark_splits_a_hot_source_in_a_published_view(spark, tmp_path, plan_of)
     assert "skew=true" in plan_of(warehouse.models.table("stage_prices"), run=True)
 
 
+def test_repeated_dates_are_counted_after_one_shuffle_that_grows_with_the_table(
+    spark, folder_of, plan_of
+):
+    def tasks(n_rows):
+        quotes = [quote(f"S{n}", "2020-01-01", n / 7) for n in range(n_rows)]
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+            plan = plan_of(quality.check_unique(spark, folder_of(daily_quotes=quotes)))
+        assert final_tree(plan).count("Exchange") == 2
+        assert not re.search(r"Exchange .*\n.*HashAggregate", final_tree(plan))
+        return int(re.search(r"hashpartitioning\(source_id#\d+, quote_date#\d+, (\d+)\)", plan)[1])
+
+    assert tasks(20_000) > 5 * tasks(2_000)
+
+
 def test_a_period_reaches_every_scan(strained, messy_folder, plan_of):
     scans = scans_of("daily_quotes", plan_of(dashboard.period_daily_prices(strained, messy_folder)))
     assert scans and all("GreaterThanOrEqual(quote_date,2019-03-15)" in scan for scan in scans)

@@ -12,6 +12,7 @@ from troylake.operators.joins import lookup, union_all
 from troylake.operators.series import drop_missing
 from troylake.plans import monthly
 from troylake.plans.catalog import sources
+from troylake.runtime.sizing import grouping_tasks
 from troylake.schemas import QUOTES, SERIES, FeedKind
 
 
@@ -102,9 +103,14 @@ def missing_months(rows: DataFrame, kind: FeedKind) -> DataFrame:
 
 
 def repeated_dates(rows: DataFrame, kind: FeedKind) -> DataFrame:
-    """The dates that a source holds more than once, and how many different values they have."""
+    """The dates that a source holds more than once, and how many different values they have.
+
+    Nearly every row is a group of its own, so counting before the shuffle would only fill memory.
+    The rows are shuffled once, to more tasks as they grow. A hot source is spread by its dates.
+    """
+    dated = drop_missing(rows, kind.date).select("source_id", kind.date, kind.value)
     return (
-        drop_missing(rows, kind.date)
+        dated.repartition(grouping_tasks(dated), "source_id", kind.date)
         .groupBy("source_id", F.col(kind.date).alias("repeated_date"))
         .agg(F.count("*").alias("copies"), F.count_distinct(kind.value).alias("distinct_values"))
         .where(F.col("copies") > 1)
