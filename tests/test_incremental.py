@@ -11,6 +11,7 @@ from troylake.jobs.incremental import MartSet, affected_catalog
 from troylake.jobs.ingest import snapshot_table
 from troylake.jobs.mart_tables import MARKET_SUMMARY, MARTS, PANEL_MARTS, VALUATION_INDEX, Mart
 from troylake.plans import marts, monthly, staging
+from troylake.runtime.scratch import Scratch
 from troylake.schemas import FEED_KINDS, QUOTES
 from troylake.storage.warehouse import Warehouse
 
@@ -117,6 +118,30 @@ def test_a_correction_in_place_is_noticed_and_an_idle_rewrite_is_not(built, ware
     assert_equal_to_a_rebuild(warehouse, feeds, quotes.read())
 
 
+def test_closes_that_swap_months_are_noticed_without_totalling_other_sources(
+    feeds_of, tables, warehouse, monkeypatch
+):
+    idle = [quote("idle", month(n, 1970), 1.0) for n in range(500)]
+    landed, sizes, materialize = tables.pop("daily_quotes") + idle, [], Scratch.materialize
+
+    def catch_up(*closes):
+        added = [quote("other", month(n), close) for n, close in enumerate(closes)]
+        feeds = feeds_of(**tables, daily_quotes=landed + added)
+        build.catch_up(warehouse, feeds)
+        return feeds
+
+    def noting_materialize(scratch, rows):
+        written = materialize(scratch, rows)
+        sizes.append(written.count())
+        return written
+
+    catch_up(10.0, 20.0)
+    monkeypatch.setattr(Scratch, "materialize", noting_materialize)
+    feeds = catch_up(20.0, 10.0)
+    assert max(sizes) < len(idle)
+    assert_equal_to_a_rebuild(warehouse, feeds, feeds.quotes, [MARKET_SUMMARY])
+
+
 def test_a_failed_catch_up_leaves_whole_marts_and_the_next_mends_them(
     built, warehouse, monkeypatch
 ):

@@ -49,6 +49,21 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, place):
     assert len(files_before - set(table.read().inputFiles())) == 1
 
 
+def test_a_large_table_copies_the_rows_that_stay_until_its_files_need_compacting(spark, place):
+    table, files = KeyedTable(place, SCHEMA, "key", buckets=2), []
+    table.overwrite(numbers(spark, 5000))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2k"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "1m"),
+    ):
+        for start in range(0, 80, 20):
+            new = numbers(spark, start, start + 20, value=1)
+            table.replace(new.select("key"), new)
+            files.append(len(table.read().inputFiles()))
+    assert files == [4, 6, 8, 2]
+    assert_same_rows(table.read(), [(key, int(key < 80)) for key in range(5000)])
+
+
 def test_a_table_keeps_its_bucket_count_when_reopened(spark, place):
     KeyedTable(place, SCHEMA, "key", buckets=8).overwrite(numbers(spark, 20))
     reopened = KeyedTable(place, SCHEMA, "key", buckets=3)

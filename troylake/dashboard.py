@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.jobs.build import attach_models
+from troylake.operators.joins import union_all
 from troylake.plans import lineage, serving
 from troylake.runtime.scratch import Scratch
 from troylake.schemas import QUOTES
@@ -47,7 +48,10 @@ class Dashboard:
 
     def kpis(self) -> DataFrame:
         """The latest price, change, correlation, score and reserves."""
-        return serving.kpi_snapshot(*self._quotes(), self._scored_summary()).orderBy("source_id")
+        # Each figure is chosen on its own, so the months of the two marts need not be joined.
+        marts = map(self._model, ("market_summary", "valuation_index"))
+        figures = union_all(marts, fill_missing=True)
+        return serving.kpi_snapshot(*self._quotes(), figures).orderBy("source_id")
 
     def date_bounds(self) -> DataFrame:
         """The widest period that can be chosen."""

@@ -75,7 +75,7 @@ def affected_catalog(
 def traced_readings(rows: DataFrame, kind: FeedKind) -> DataFrame:
     """Each value as a total of one row, with its load time and a checksum that can be added up."""
     readings = monthly.readings(rows, kind, F.col("ingested_at").alias("last_load"))
-    return readings.withColumn("checksum", F.shiftright(F.xxhash64("total"), 32))
+    return readings.withColumn("checksum", F.shiftright(F.xxhash64("month", "total"), 32))
 
 
 def added_up(groups: GroupedData) -> DataFrame:
@@ -131,7 +131,8 @@ class MartSet:
         """Make the marts equal to a rebuild, after any change to snapshots, catalog or plans.
 
         Only the snapshot buckets that were written since the last update are read. Their checksums
-        show which sources really differ, whatever their row counts and load times say.
+        show which sources really differ, whatever their row counts and load times say. They are
+        compared in one row per source, and only those that differ are totalled by month again.
         """
         seen = self._last_update()
         if seen is None:
@@ -142,11 +143,10 @@ class MartSet:
             share = snapshots[kind].changed_since(seen.get(kind.name, 0))
             if not share:
                 return []
-            fresh = scratch.materialize(_totals(traced_readings(snapshots[kind].read(share), kind)))
-            figures = [*MONTH_KEY, "row_count", "checksum"]
-            months = _differing(fresh, self.totals[kind].read(share), figures)
-            changed = scratch.materialize(months.select("source_id").distinct())
-            self.totals[kind].replace(changed, lookup(fresh, changed, ["source_id"], "left_semi"))
+            readings = traced_readings(snapshots[kind].read(share), kind)
+            changed = scratch.materialize(_unbalanced(readings, self.totals[kind].read(share)))
+            fresh = lookup(_totals(readings), changed, ["source_id"], "left_semi")
+            self.totals[kind].replace(changed, fresh)
             return [changed]
 
         with self._update(_revisions(snapshots)) as scratch:
@@ -265,6 +265,20 @@ def _totals(parts: DataFrame) -> DataFrame:
     return added_up(parts.groupBy(*MONTH_KEY)).withColumn("batch_id", F.lit(-1).cast("long"))
 
 
+def _unbalanced(readings: DataFrame, totals: DataFrame) -> DataFrame:
+    """The sources whose readings don't add up to the row count and checksum of their totals."""
+    figures = ("row_count", "checksum")
+    negated = totals.select("source_id", *((-F.col(name)).alias(name) for name in figures))
+    return (
+        readings.select("source_id", *figures)
+        .union(negated)
+        .groupBy("source_id")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .where((F.col("row_count") != 0) | (F.col("checksum") != 0))
+        .select("source_id")
+    )
+
+
 def _differing(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that only one of two tables without repeats has."""
     both = one.select(*columns).union(other.select(*columns))
